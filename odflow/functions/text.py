@@ -36,9 +36,14 @@ def sequence_number(text) -> Column:
     return F.when(s.rlike(SEQUENCE_NUMBER), s.cast("int"))
 
 
+def strip_space(text) -> Column:
+    """The text without leading and trailing white space."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def clean_code(text) -> Column:
     """Trimmed, upper-cased code; an empty result becomes NULL."""
-    t = F.upper(F.trim(_col(text)))
+    t = F.upper(strip_space(text))
     return F.when(F.length(t) > 0, t)
 
 

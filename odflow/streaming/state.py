@@ -1,0 +1,54 @@
+"""Versioned result tables written from ``foreachBatch``.
+
+Each micro-batch writes its new version of a table under ``v=<batch_id>``
+and then records the batch as committed. A batch run again after a failure
+rewrites the same version from the same previous version, so the outcome
+neither loses nor repeats work; readers only look at committed versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/v={int(version)}"
+
+    def latest_before(self, spark: SparkSession, version: int | None = None) -> int | None:
+        """The newest committed version below ``version`` (any, if None)."""
+        try:
+            commits = spark.read.parquet(self._commits())
+        except AnalysisException:
+            return None
+        if version is not None:
+            commits = commits.filter(F.col("batch_id") < version)
+        return commits.agg(F.max("batch_id")).first()[0]
+
+    def read(self, spark: SparkSession, version: int) -> DataFrame:
+        return spark.read.parquet(self.version_path(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+
+    def commit(self, spark: SparkSession, version: int) -> None:
+        marker = spark.range(1).select(F.lit(int(version)).cast("long").alias("committed"))
+        (
+            marker.withColumn("batch_id", F.lit(int(version)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self._commits())
+        )
+
+    def read_latest(self, spark: SparkSession) -> DataFrame | None:
+        v = self.latest_before(spark)
+        return None if v is None else self.read(spark, v)
