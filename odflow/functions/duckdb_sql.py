@@ -108,8 +108,8 @@ resolved AS (
 AIRPORT_COORDINATES_CTE = f"""
 picked AS (
   SELECT ap_cd_val,
-         arg_min(latitude, ((latitude IS NULL)::INT, latitude, (longitude IS NULL)::INT, longitude)) AS latitude,
-         arg_min(longitude, ((latitude IS NULL)::INT, latitude, (longitude IS NULL)::INT, longitude)) AS longitude
+         arg_min_null(latitude, ((latitude IS NULL)::INT, latitude, (longitude IS NULL)::INT, longitude)) AS latitude,
+         arg_min_null(longitude, ((latitude IS NULL)::INT, latitude, (longitude IS NULL)::INT, longitude)) AS longitude
   FROM airport_locations GROUP BY ap_cd_val
 ),
 coords AS (

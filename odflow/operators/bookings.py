@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions import duckdb_sql
 from odflow.operators.routes import match_routes
 from odflow.operators.skew import broadcast_if_small
 
@@ -124,3 +125,50 @@ def approx_booking_distance_quantiles(totals: DataFrame, quantiles=(0.5, 0.9, 0.
         F.element_at(F.array(*[F.lit(x) for x in q]), F.col("i") + 1).cast("double").alias("quantile"),
         F.col("value").cast("long").alias("value"),
     )
+
+
+# DuckDB SQL stating each query's result over tables named as the inputs.
+
+_WEIGHTED_LEGS_CTE = f"""{duckdb_sql.RESOLVED_ROUTES_CTE.strip()},
+legs AS (
+  SELECT s.PNRHash, s.SEG_SEQ_NBR, s.ORIG_AP_CD, s.DESTN_AP_CD, s.OPT_ALN_CD,
+         w.ID, w.airport_origin_code, w.airport_destination_code, w.distance_in_km, w.weight
+  FROM pnr_segments s JOIN resolved w
+    ON s.ORIG_AP_CD = w.airport_origin_code AND s.DESTN_AP_CD = w.airport_destination_code
+)"""
+
+ROUTE_TOTAL_DISTANCE_SQL = f"""
+WITH {_WEIGHTED_LEGS_CTE}
+SELECT ID, CAST(sum(weight) AS BIGINT) AS total_journey_distance FROM legs GROUP BY ID
+"""
+
+BOOKING_DISTANCE_TOTALS_SQL = f"""
+WITH {_WEIGHTED_LEGS_CTE},
+t AS (SELECT PNRHash AS id, CAST(sum(weight) AS BIGINT) AS direct_displacement,
+             CAST(1.6 * min(distance_in_km) AS DECIMAL(13, 1)) AS allowed_displacement
+      FROM legs GROUP BY PNRHash)
+SELECT *, CASE WHEN direct_displacement < allowed_displacement THEN 'Circuit rule' ELSE 'Default rule' END AS break_reason
+FROM t
+"""
+
+BOOKING_DISTANCE_HISTOGRAM_SQL = f"""
+WITH t AS ({BOOKING_DISTANCE_TOTALS_SQL})
+SELECT CAST(floor(direct_displacement / 1000.0) * 1000 AS BIGINT) AS bucket, count(*) AS bookings,
+       count(*) FILTER (WHERE break_reason = 'Circuit rule') AS circuit
+FROM t WHERE id IS NOT NULL AND direct_displacement IS NOT NULL GROUP BY 1
+"""
+
+ONLINE_BOOKING_DISTANCE_SQL = f"""
+WITH {_WEIGHTED_LEGS_CTE},
+t AS (SELECT PNRHash, CAST(sum(weight) AS BIGINT) AS total_km,
+             CAST(sum(weight) FILTER (WHERE OPT_ALN_CD = 'EY') AS BIGINT) AS host_km,
+             count(*) FILTER (WHERE OPT_ALN_CD = 'EY') AS host_legs
+      FROM legs WHERE PNRHash IS NOT NULL GROUP BY PNRHash)
+SELECT *, CASE WHEN total_km <> 0 THEN CAST(host_km AS DOUBLE) / total_km END AS host_share FROM t
+"""
+
+TOP_ROUTES_BY_FLOWN_DISTANCE_SQL = f"""
+WITH t AS ({ROUTE_TOTAL_DISTANCE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_journey_distance DESC, ID ASC) AS INTEGER) AS rank, ID, total_journey_distance
+FROM t ORDER BY total_journey_distance DESC, ID ASC LIMIT 20
+"""

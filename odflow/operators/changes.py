@@ -133,3 +133,78 @@ def changes_per_hour(changes: DataFrame) -> DataFrame:
     return d.groupBy(w.alias("w"), "change_type").agg(F.count(F.lit(1)).alias("changes")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "change_type", "changes"
     )
+
+
+# DuckDB SQL stating each query's result over tables named as the inputs.
+# Timestamps are given as UTC wall-clock values.
+
+_UTC = "timezone('UTC', {c})"
+_CHANGES_UTC = (
+    "SELECT change_id, change_type, "
+    + _UTC.format(c="changed_at") + " AS changed_at, "
+    + _UTC.format(c="received_at") + " AS received_at, "
+    "PNRHash, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD, OPT_ALN_FLT_NBR, MKT_ALN_CD, fl_dt "
+    "FROM segment_changes"
+)
+_DEDUP = f"SELECT * FROM ({_CHANGES_UTC}) QUALIFY row_number() OVER (PARTITION BY change_id) = 1"
+_KEYED = f"SELECT * FROM ({_DEDUP}) WHERE PNRHash IS NOT NULL AND SEG_SEQ_NBR IS NOT NULL"
+
+SEGMENT_CHANGES_DEDUP_SQL = _DEDUP
+
+SEGMENT_SNAPSHOT_MERGE_SQL = f"""
+WITH k AS ({_KEYED}),
+d AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY PNRHash, SEG_SEQ_NBR ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT s.* FROM pnr_segments s
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.PNRHash = s.PNRHash AND d.SEG_SEQ_NBR = s.SEG_SEQ_NBR)
+UNION ALL
+SELECT PNRHash, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD, OPT_ALN_FLT_NBR, MKT_ALN_CD, fl_dt
+FROM d WHERE change_type IN ('I', 'U')
+"""
+
+SEGMENT_HISTORY_SQL = f"""
+WITH k AS ({_KEYED})
+SELECT change_id, change_type, PNRHash, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD, OPT_ALN_FLT_NBR, MKT_ALN_CD, fl_dt,
+       changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY PNRHash, SEG_SEQ_NBR ORDER BY changed_at, change_id) AS valid_to,
+       (lead(changed_at) OVER (PARTITION BY PNRHash, SEG_SEQ_NBR ORDER BY changed_at, change_id) IS NULL
+        AND change_type <> 'D') AS is_current
+FROM k
+"""
+
+BOOKING_CHANGE_ACTIVITY_SQL = f"""
+WITH d AS ({_DEDUP})
+SELECT PNRHash, count(*) AS changes,
+       count(*) FILTER (WHERE change_type = 'I') AS inserts,
+       count(*) FILTER (WHERE change_type = 'U') AS updates,
+       count(*) FILTER (WHERE change_type = 'D') AS deletes,
+       max(changed_at) AS last_changed_at,
+       arg_max_null(change_type, (changed_at, change_id)) AS last_change_type
+FROM d GROUP BY PNRHash
+"""
+
+LATE_CHANGES_REPORT_SQL = f"""
+WITH d AS ({_DEDUP}),
+l AS (SELECT *, epoch_us(received_at) - epoch_us(changed_at) AS us FROM d)
+SELECT CAST(received_at AS DATE) AS received_day, count(*) AS changes,
+       count(*) FILTER (WHERE us > 3600000000) AS late_changes,
+       CAST(trunc(max(us) / 1000000.0) AS BIGINT) AS max_lateness_seconds
+FROM l GROUP BY 1
+"""
+
+QUARANTINE_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN change_type IS NULL OR change_type NOT IN ('I', 'U', 'D') THEN 'bad_type'
+    WHEN PNRHash IS NULL OR regexp_full_match(PNRHash, '\\s*') OR SEG_SEQ_NBR IS NULL
+         OR regexp_full_match(SEG_SEQ_NBR, '\\s*') THEN 'no_key'
+    WHEN change_type IN ('I', 'U') AND (ORIG_AP_CD IS NULL OR DESTN_AP_CD IS NULL) THEN 'no_image'
+    WHEN changed_at > received_at + INTERVAL 5 MINUTE THEN 'future_event'
+  END AS reason FROM ({_CHANGES_UTC})) WHERE reason IS NOT NULL
+"""
+
+CHANGES_PER_HOUR_SQL = f"""
+WITH d AS ({_DEDUP})
+SELECT date_trunc('hour', changed_at) AS window_start, date_trunc('hour', changed_at) + INTERVAL 1 HOUR AS window_end,
+       change_type, count(*) AS changes
+FROM d GROUP BY 1, 2, 3
+"""

@@ -16,6 +16,7 @@ from odflow.functions.coordinates import (
     trusted_latitude,
     trusted_longitude,
 )
+from odflow.functions import duckdb_sql
 from odflow.functions.text import is_airport_code
 
 ROBUST_SCALE = 1.4826  # makes the median absolute deviation estimate a standard deviation
@@ -263,3 +264,89 @@ def location_quality(locations: DataFrame) -> DataFrame:
         is_airport_code(F.col("ap_cd_val")).alias("clean_code"),
     )
 
+
+
+# DuckDB SQL stating each query's result over tables named as the inputs.
+
+NORMALIZE_COORDINATES_SQL = f"""
+SELECT ap_cd_val, latitude, longitude,
+       {duckdb_sql.compat_degrees('latitude', 'S')} AS lat_deg,
+       {duckdb_sql.compat_degrees('longitude', 'W')} AS lon_deg
+FROM airport_locations
+"""
+
+AIRPORT_COORDINATES_SQL = f"""
+WITH {duckdb_sql.AIRPORT_COORDINATES_CTE.strip()}
+SELECT * FROM coords
+"""
+
+GUARDED_DISTANCES_SQL = f"""
+WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()}
+SELECT ID, origin_latitude, origin_longitude, destination_latitude, destination_longitude, compat_km
+FROM guarded
+"""
+
+HAVERSINE_SQL_FUNCTION_SQL = f"""
+WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()}
+SELECT ID, {duckdb_sql.guarded_km('origin_latitude', 'origin_longitude', 'destination_latitude', 'destination_longitude')} AS km
+FROM combos
+"""
+
+RESOLVED_ROUTE_DISTANCES_SQL = f"""
+WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()}
+SELECT * FROM resolved
+"""
+
+GREAT_CIRCLE_DISTANCES_SQL = f"""
+WITH {duckdb_sql.GREAT_CIRCLE_CTE.strip()}
+SELECT * FROM gc
+"""
+
+FALLBACK_COMPAT_VS_CORRECTED_SQL = f"""
+WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()}, {duckdb_sql.GREAT_CIRCLE_CTE.strip()}
+SELECT r.ID, r.airport_origin_code, r.airport_destination_code, r.fallback_km AS compat_km, g.gc_km,
+       CASE WHEN g.gc_km IS NULL THEN 'missing' WHEN r.fallback_km = g.gc_km THEN 'equal' ELSE 'differs' END AS status
+FROM resolved r LEFT JOIN gc g USING (airport_origin_code, airport_destination_code)
+WHERE r.distance_in_km IS NULL
+"""
+
+ROUTE_DISTANCE_DEVIATION_SQL = f"""
+WITH {duckdb_sql.GREAT_CIRCLE_CTE.strip()}
+SELECT r.ID, r.airport_origin_code, r.airport_destination_code, r.distance_in_km, g.gc_km,
+       CAST(r.distance_in_km AS DOUBLE) / g.gc_km AS ratio
+FROM route_distances r JOIN gc g USING (airport_origin_code, airport_destination_code)
+WHERE r.distance_in_km > 0 AND g.gc_km > 0
+"""
+
+DISTANCE_OUTLIER_ROUTES_SQL = f"""
+WITH dev AS ({ROUTE_DISTANCE_DEVIATION_SQL}),
+m AS (SELECT median(ratio) AS m FROM dev),
+s AS (SELECT median(abs(ratio - m.m)) AS s FROM dev, m),
+scored AS (SELECT dev.*, (ratio - m.m) / (1.4826 * s.s) AS score FROM dev, m, s WHERE s.s <> 0)
+SELECT ID, airport_origin_code, airport_destination_code, ratio, score FROM scored WHERE abs(score) > 5
+"""
+
+ROUTE_DISTANCE_MODEL_SQL = f"""
+WITH {duckdb_sql.GREAT_CIRCLE_CTE.strip()},
+r AS (SELECT route_distances.*, gc.gc_km FROM route_distances LEFT JOIN gc USING (airport_origin_code, airport_destination_code)),
+fit AS (SELECT regr_intercept(CAST(distance_in_km AS DOUBLE), CAST(gc_km AS DOUBLE)) AS a,
+               regr_slope(CAST(distance_in_km AS DOUBLE), CAST(gc_km AS DOUBLE)) AS b
+        FROM r WHERE distance_in_km > 0 AND gc_km > 0)
+SELECT ID, gc_km, a AS intercept, b AS slope, a + b * gc_km AS predicted_km
+FROM r, fit WHERE distance_in_km IS NULL AND gc_km IS NOT NULL
+"""
+
+LOCATION_QUALITY_SQL = f"""
+WITH p AS (
+  SELECT ap_cd_val, latitude, longitude,
+         {duckdb_sql.trusted_degrees('latitude', 'N', 'S')} AS lat_deg,
+         {duckdb_sql.trusted_degrees('longitude', 'E', 'W')} AS lon_deg
+  FROM airport_locations
+)
+SELECT ap_cd_val, count(*) AS "rows",
+       count(DISTINCT (coalesce(latitude, chr(1)) , coalesce(longitude, chr(1)), latitude IS NULL, longitude IS NULL)) AS distinct_texts,
+       count(*) FILTER (WHERE lat_deg IS NOT NULL AND lon_deg IS NOT NULL) AS parsed_rows,
+       count(DISTINCT (lat_deg, lon_deg)) FILTER (WHERE lat_deg IS NOT NULL AND lon_deg IS NOT NULL) > 1 AS conflicting,
+       coalesce(regexp_full_match(ap_cd_val, '[A-Z]{{3}}'), false) AS clean_code
+FROM p GROUP BY ap_cd_val
+"""

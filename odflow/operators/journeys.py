@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions import duckdb_sql
 from odflow.functions.text import iso_date, sequence_number
 from odflow.operators import sequences
 from odflow.operators.distances import airport_coordinates, airport_pair_distances
@@ -202,3 +203,103 @@ def backtrack_legs(journeys: DataFrame, exceptions: DataFrame, locations: DataFr
     return kept.select(
         "PNRHash", "journey_no", "SEG_SEQ_NBR", "ORIG_AP_CD", "DESTN_AP_CD", "journey_origin", "km_before", "km_after"
     )
+
+
+# DuckDB SQL stating each query's result over tables named as the inputs.
+
+_D = duckdb_sql.iso_date("fl_dt")
+_ORDER = (
+    "CAST(SEG_SEQ_NBR AS INTEGER), SEG_SEQ_NBR NULLS FIRST, ORIG_AP_CD NULLS FIRST, DESTN_AP_CD NULLS FIRST, "
+    "fl_dt NULLS FIRST, OPT_ALN_CD NULLS FIRST, OPT_ALN_FLT_NBR NULLS FIRST, MKT_ALN_CD NULLS FIRST"
+)
+
+JOURNEY_ROWS_CTE = f"""
+kept AS (SELECT DISTINCT * FROM pnr_segments
+         WHERE PNRHash IS NOT NULL AND regexp_full_match(SEG_SEQ_NBR, '[0-9]{{1,9}}')),
+ordered AS (
+  SELECT *, CAST(SEG_SEQ_NBR AS INTEGER) AS seq, {_D} AS d,
+         row_number() OVER w AS pos, lag(DESTN_AP_CD) OVER w AS prev_dest,
+         lag({_D}) OVER w AS prev_d, lag(OPT_ALN_CD) OVER w AS prev_carrier
+  FROM kept WINDOW w AS (PARTITION BY PNRHash ORDER BY {_ORDER})
+),
+flagged AS (
+  SELECT *, (pos = 1 OR ORIG_AP_CD IS NULL OR prev_dest IS NULL OR ORIG_AP_CD <> prev_dest
+             OR coalesce(abs(d - prev_d) > 1, false)) AS is_start
+  FROM ordered
+),
+numbered AS (
+  SELECT *, CAST(sum(CAST(is_start AS INTEGER)) OVER (PARTITION BY PNRHash ORDER BY pos) AS INTEGER) AS journey_no
+  FROM flagged
+),
+journeys AS (
+  SELECT *, first_value(ORIG_AP_CD) OVER jw AS journey_origin, last_value(DESTN_AP_CD) OVER jw AS journey_destination
+  FROM numbered
+  WINDOW jw AS (PARTITION BY PNRHash, journey_no ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)"""
+
+JOURNEY_SEGMENTS_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()}
+SELECT PNRHash, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD, OPT_ALN_FLT_NBR, MKT_ALN_CD, fl_dt,
+       seq, journey_no, journey_origin, journey_destination
+FROM journeys
+"""
+
+JOURNEY_OD_MARKETS_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()}
+SELECT journey_origin, journey_destination, count(DISTINCT (PNRHash, journey_no)) AS journeys,
+       count(DISTINCT PNRHash) AS bookings, count(*) AS segments
+FROM journeys GROUP BY 1, 2
+"""
+
+HOST_JOURNEY_SHARE_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()},
+per AS (SELECT PNRHash, journey_no, journey_origin, journey_destination,
+               bool_and(coalesce(OPT_ALN_CD = 'EY', false)) AS online
+        FROM journeys GROUP BY 1, 2, 3, 4)
+SELECT journey_origin, journey_destination, count(*) AS journeys, count(*) FILTER (WHERE online) AS online_journeys,
+       CAST(count(*) FILTER (WHERE online) AS DOUBLE) / count(*) AS online_share
+FROM per GROUP BY 1, 2
+"""
+
+CONNECTION_AIRPORTS_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()}
+SELECT prev_dest AS airport, count(*) AS connections, count(DISTINCT PNRHash) AS bookings,
+       count(*) FILTER (WHERE OPT_ALN_CD = 'EY' AND prev_carrier = 'EY') AS host_connections
+FROM journeys WHERE NOT is_start GROUP BY 1
+"""
+
+ONLINE_OD_JOURNEYS_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()},
+r AS (SELECT *, coalesce(OPT_ALN_CD = 'EY', false) AS h,
+             coalesce(OPT_ALN_CD = 'EY', false) AND (is_start OR NOT coalesce(prev_carrier = 'EY', false)) AS run_start
+      FROM journeys),
+n AS (SELECT *, sum(CAST(run_start AS INTEGER)) OVER (PARTITION BY PNRHash, journey_no ORDER BY pos) AS online_no FROM r)
+SELECT PNRHash, journey_no, CAST(online_no AS INTEGER) AS online_no,
+       arg_min_null(ORIG_AP_CD, pos) AS online_origin, arg_max_null(DESTN_AP_CD, pos) AS online_destination, count(*) AS legs
+FROM n WHERE h GROUP BY 1, 2, 3
+"""
+
+JOURNEY_CIRCUITY_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()}, {duckdb_sql.AIRPORT_COORDINATES_CTE.strip()},
+cur AS (SELECT * FROM route_distances
+        QUALIFY row_number() OVER (PARTITION BY airport_origin_code, airport_destination_code ORDER BY from_dt DESC, ID ASC) = 1),
+per AS (SELECT j.PNRHash, j.journey_no, j.journey_origin, j.journey_destination, count(*) AS legs,
+               CASE WHEN count(*) = count(c.distance_in_km) THEN CAST(sum(c.distance_in_km) AS BIGINT) END AS flown_km
+        FROM journeys j LEFT JOIN cur c ON j.ORIG_AP_CD = c.airport_origin_code AND j.DESTN_AP_CD = c.airport_destination_code
+        GROUP BY 1, 2, 3, 4),
+dist AS (SELECT per.*, {duckdb_sql.great_circle_km('a.lat_deg', 'a.lon_deg', 'b.lat_deg', 'b.lon_deg')} AS direct_km
+         FROM per LEFT JOIN coords a ON per.journey_origin = a.ap_cd_val LEFT JOIN coords b ON per.journey_destination = b.ap_cd_val)
+SELECT *, CASE WHEN direct_km <> 0 THEN CAST(flown_km AS DOUBLE) / direct_km END AS circuity FROM dist
+"""
+
+BACKTRACK_LEGS_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()}, {duckdb_sql.AIRPORT_COORDINATES_CTE.strip()},
+g AS (SELECT j.*, {duckdb_sql.great_circle_km('s.lat_deg', 's.lon_deg', 'o.lat_deg', 'o.lon_deg')} AS km_before,
+             {duckdb_sql.great_circle_km('s.lat_deg', 's.lon_deg', 'e.lat_deg', 'e.lon_deg')} AS km_after
+      FROM journeys j LEFT JOIN coords s ON j.journey_origin = s.ap_cd_val
+      LEFT JOIN coords o ON j.ORIG_AP_CD = o.ap_cd_val LEFT JOIN coords e ON j.DESTN_AP_CD = e.ap_cd_val
+      WHERE NOT j.is_start)
+SELECT PNRHash, journey_no, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, journey_origin, km_before, km_after
+FROM g WHERE km_after < km_before
+  AND NOT EXISTS (SELECT 1 FROM backtrack_exceptions x WHERE x.orig = g.ORIG_AP_CD AND x.dest = g.DESTN_AP_CD)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.functions import duckdb_sql
 from odflow.functions.text import any_date, blank, clean_code, is_airport_code, iso_date, strip_space
 from odflow.schemas import SEGMENT_COLUMNS
 
@@ -82,3 +83,55 @@ def booking_sequence_issues(segments: DataFrame) -> DataFrame:
         "has_gap", F.coalesce(F.col("max_number") > F.col("_in_range"), F.lit(False))
     ).drop("_in_range")
     return agg.filter((F.col("bad_numbers") > 0) | F.col("has_repeat") | F.col("has_gap"))
+
+
+# DuckDB SQL stating each query's result over tables named as the inputs.
+
+_AIRPORT_OK = "coalesce(regexp_full_match({c}, '[A-Z]{{3}}'), false)"
+
+QUARANTINE_SEGMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN PNRHash IS NULL OR regexp_full_match(PNRHash, '\\s*') THEN 'no_booking'
+    WHEN NOT {_AIRPORT_OK.format(c='ORIG_AP_CD')} OR NOT {_AIRPORT_OK.format(c='DESTN_AP_CD')} THEN 'bad_airport'
+    WHEN SEG_SEQ_NBR IS NULL OR NOT regexp_full_match(SEG_SEQ_NBR, '[0-9]+') OR regexp_full_match(SEG_SEQ_NBR, '0+') THEN 'bad_sequence'
+    WHEN {duckdb_sql.iso_date('fl_dt')} IS NULL THEN 'bad_date'
+  END AS reason FROM pnr_segments) WHERE reason IS NOT NULL
+"""
+
+_CLEAN = "CASE WHEN upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) = '' THEN NULL ELSE upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) END"
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+CLEAN_SEGMENTS_SQL = f"""
+SELECT DISTINCT
+  {_CLEAN.format(c='PNRHash')} AS PNRHash,
+  CASE WHEN regexp_full_match({_TRIM.format(c='SEG_SEQ_NBR')}, '[0-9]{{1,9}}') THEN CAST({_TRIM.format(c='SEG_SEQ_NBR')} AS INTEGER) END AS seq,
+  {_CLEAN.format(c='ORIG_AP_CD')} AS ORIG_AP_CD,
+  {_CLEAN.format(c='DESTN_AP_CD')} AS DESTN_AP_CD,
+  {_CLEAN.format(c='OPT_ALN_CD')} AS OPT_ALN_CD,
+  CASE WHEN length(regexp_extract({_TRIM.format(c='OPT_ALN_FLT_NBR')}, '^[0-9]*')) BETWEEN 1 AND 9
+       THEN CAST(regexp_extract({_TRIM.format(c='OPT_ALN_FLT_NBR')}, '^[0-9]*') AS INTEGER) END AS flight_number,
+  {_CLEAN.format(c='MKT_ALN_CD')} AS MKT_ALN_CD,
+  coalesce({duckdb_sql.iso_date('fl_dt')},
+           CASE WHEN regexp_full_match(fl_dt, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN TRY_CAST(try_strptime(fl_dt, '%d/%m/%Y') AS DATE) END,
+           CASE WHEN regexp_full_match(fl_dt, '[0-9]{{8}}') THEN TRY_CAST(try_strptime(fl_dt, '%Y%m%d') AS DATE) END) AS flight_date
+FROM pnr_segments
+"""
+
+SEGMENT_DUPLICATES_SQL = """
+SELECT PNRHash, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD, OPT_ALN_FLT_NBR, MKT_ALN_CD, fl_dt, count(*) AS copies
+FROM pnr_segments GROUP BY ALL HAVING count(*) > 1
+"""
+
+BOOKING_SEQUENCE_ISSUES_SQL = """
+WITH s AS (SELECT PNRHash, CASE WHEN regexp_full_match(SEG_SEQ_NBR, '[0-9]{1,9}') THEN CAST(SEG_SEQ_NBR AS INTEGER) END AS n
+           FROM pnr_segments WHERE PNRHash IS NOT NULL),
+c AS (SELECT PNRHash, n, count(*) AS c FROM s GROUP BY PNRHash, n),
+b AS (SELECT PNRHash, CAST(sum(c) AS BIGINT) AS segments,
+             CAST(coalesce(sum(c) FILTER (WHERE n IS NULL), 0) AS BIGINT) AS bad_numbers,
+             count(n) AS distinct_numbers, max(n) AS max_number,
+             coalesce(bool_or(n IS NOT NULL AND c > 1), false) AS has_repeat,
+             coalesce(max(n) > count(n) FILTER (WHERE n >= 1), false) AS has_gap
+      FROM c GROUP BY PNRHash)
+SELECT * FROM b WHERE bad_numbers > 0 OR has_repeat OR has_gap
+"""

@@ -186,3 +186,81 @@ def missing_route_pairs(segments: DataFrame, routes: DataFrame) -> DataFrame:
         "bookings",
         F.coalesce(F.col("reverse_exists"), F.lit(False)).alias("reverse_exists"),
     )
+
+
+# DuckDB SQL stating each query's result over tables named as the inputs.
+
+ROUTE_LEGS_SQL = """
+SELECT s.PNRHash, s.SEG_SEQ_NBR, s.ORIG_AP_CD, s.DESTN_AP_CD, s.OPT_ALN_CD, r.ID, r.distance_in_km
+FROM pnr_segments s JOIN route_distances r
+  ON s.ORIG_AP_CD = r.airport_origin_code AND s.DESTN_AP_CD = r.airport_destination_code
+"""
+
+UNMATCHED_SEGMENTS_SQL = """
+SELECT s.* FROM pnr_segments s
+WHERE NOT EXISTS (SELECT 1 FROM route_distances r
+                  WHERE r.airport_origin_code = s.ORIG_AP_CD AND r.airport_destination_code = s.DESTN_AP_CD)
+"""
+
+CURRENT_ROUTES_SQL = """
+SELECT ID, airport_origin_code, airport_destination_code, distance_in_km, distance_in_miles, source, from_dt, thru_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY airport_origin_code, airport_destination_code
+                                   ORDER BY from_dt DESC, ID ASC) AS rn FROM route_distances)
+WHERE rn = 1
+"""
+
+DATED_ROUTE_LEGS_SQL = """
+WITH seg AS (
+  SELECT *, row_number() OVER () AS row_id,
+         CASE WHEN regexp_full_match(fl_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(try_strptime(fl_dt, '%Y-%m-%d') AS DATE) END AS flight_date
+  FROM pnr_segments
+),
+cand AS (
+  SELECT s.*, r.ID, r.distance_in_km,
+         row_number() OVER (PARTITION BY s.row_id ORDER BY r.from_dt DESC, r.ID ASC) AS rn
+  FROM seg s JOIN route_distances r
+    ON s.ORIG_AP_CD = r.airport_origin_code AND s.DESTN_AP_CD = r.airport_destination_code
+   AND s.flight_date BETWEEN r.from_dt AND r.thru_dt
+)
+SELECT PNRHash, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD, flight_date, ID, distance_in_km
+FROM cand WHERE rn = 1
+"""
+
+OVERLAPPING_ROUTE_VERSIONS_SQL = """
+SELECT a.airport_origin_code, a.airport_destination_code, a.ID AS id_1, b.ID AS id_2,
+       a.distance_in_km AS km_1, b.distance_in_km AS km_2,
+       greatest(a.from_dt, b.from_dt) AS overlap_from, least(a.thru_dt, b.thru_dt) AS overlap_thru
+FROM route_distances a JOIN route_distances b
+  ON a.airport_origin_code = b.airport_origin_code AND a.airport_destination_code = b.airport_destination_code
+ AND a.ID < b.ID AND a.from_dt <= b.thru_dt AND b.from_dt <= a.thru_dt
+"""
+
+REVERSE_ROUTE_ASYMMETRY_SQL = f"""
+WITH cur AS ({CURRENT_ROUTES_SQL})
+SELECT a.airport_origin_code AS airport_a, a.airport_destination_code AS airport_b,
+       a.distance_in_km AS km_ab, b.distance_in_km AS km_ba, a.distance_in_km - b.distance_in_km AS difference
+FROM cur a JOIN cur b
+  ON a.airport_origin_code = b.airport_destination_code AND a.airport_destination_code = b.airport_origin_code
+WHERE a.airport_origin_code < a.airport_destination_code
+  AND a.distance_in_km IS NOT NULL AND b.distance_in_km IS NOT NULL AND a.distance_in_km <> b.distance_in_km
+"""
+
+MISSING_ROUTE_PAIRS_SQL = """
+SELECT s.ORIG_AP_CD, s.DESTN_AP_CD, count(*) AS segments, count(DISTINCT s.PNRHash) AS bookings,
+       EXISTS (SELECT 1 FROM route_distances r WHERE r.airport_origin_code = s.DESTN_AP_CD
+                                               AND r.airport_destination_code = s.ORIG_AP_CD) AS reverse_exists
+FROM pnr_segments s
+WHERE s.ORIG_AP_CD IS NOT NULL AND s.DESTN_AP_CD IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM route_distances r WHERE r.airport_origin_code = s.ORIG_AP_CD
+                                                  AND r.airport_destination_code = s.DESTN_AP_CD)
+GROUP BY s.ORIG_AP_CD, s.DESTN_AP_CD
+"""
+
+BACKTRACK_EXCEPTION_LEGS_SQL = """
+SELECT s.PNRHash, s.SEG_SEQ_NBR, s.ORIG_AP_CD, s.DESTN_AP_CD, r.ID, e.matches
+FROM pnr_segments s
+JOIN route_distances r ON s.ORIG_AP_CD = r.airport_origin_code AND s.DESTN_AP_CD = r.airport_destination_code
+JOIN (SELECT orig, dest, count(*) AS matches FROM backtrack_exceptions GROUP BY orig, dest) e
+  ON s.ORIG_AP_CD = e.orig AND s.DESTN_AP_CD = e.dest
+"""

@@ -27,6 +27,11 @@ def range_buckets(df: DataFrame, key: str, order: list[str], partitions: int | N
     Adds ``_bucket`` (range partition), ``_rn`` (position in the key's part
     of the bucket) and ``_pos`` (a position increasing in (key, order) over
     the whole table). ``key`` must not be NULL.
+
+    Range bounds come from a sample taken when the exchange runs, so a
+    recomputed exchange could draw other bounds. The numbered rows are
+    therefore checkpointed once: every later branch, and any task rerun
+    after a lost executor, reads the same bucket assignment.
     """
     spark = df.sparkSession
     partitions = partitions or settings.shuffle_partitions(spark)
@@ -34,7 +39,8 @@ def range_buckets(df: DataFrame, key: str, order: list[str], partitions: int | N
     ranged = ranged.withColumn(BUCKET, F.spark_partition_id())
     w = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     ranged = ranged.withColumn(RN, F.row_number().over(w))
-    return ranged.withColumn(POS, F.col(BUCKET).cast("long") * F.lit(1 << 31) + F.col(RN))
+    ranged = ranged.withColumn(POS, F.col(BUCKET).cast("long") * F.lit(1 << 31) + F.col(RN))
+    return ranged.checkpoint(eager=True)
 
 
 def _local_window(key: str) -> Window:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.functions import duckdb_sql
 from odflow.functions.text import iso_date
 from odflow.operators.skew import broadcast_if_small
 from odflow.settings import HOST_CARRIER
@@ -112,3 +113,52 @@ def booking_profile(segments: DataFrame, routes: DataFrame, host: str = HOST_CAR
         F.max("_date").alias("last_date"),
         F.count("_routed").alias("routed_segments"),
     )
+
+
+# DuckDB SQL stating each query's result over tables named as the inputs.
+
+_ISO = duckdb_sql.iso_date("fl_dt")
+
+CARRIER_ROUTE_SHARE_SQL = """
+SELECT ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD, count(*) AS segments,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY ORIG_AP_CD, DESTN_AP_CD) AS share
+FROM pnr_segments WHERE ORIG_AP_CD IS NOT NULL AND DESTN_AP_CD IS NOT NULL
+GROUP BY ORIG_AP_CD, DESTN_AP_CD, OPT_ALN_CD
+"""
+
+CODESHARE_PAIRS_SQL = """
+SELECT MKT_ALN_CD, OPT_ALN_CD, count(*) AS segments, count(DISTINCT PNRHash) AS bookings
+FROM pnr_segments WHERE MKT_ALN_CD IS NOT NULL AND OPT_ALN_CD IS NOT NULL AND MKT_ALN_CD <> OPT_ALN_CD
+GROUP BY MKT_ALN_CD, OPT_ALN_CD
+"""
+
+DAILY_ROUTE_TRAFFIC_SQL = f"""
+SELECT {_ISO} AS flight_date, ORIG_AP_CD, DESTN_AP_CD, count(*) AS segments,
+       count(DISTINCT PNRHash) AS bookings, count(*) FILTER (WHERE OPT_ALN_CD = 'EY') AS host_segments
+FROM pnr_segments WHERE ORIG_AP_CD IS NOT NULL AND DESTN_AP_CD IS NOT NULL AND {_ISO} IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+MONTHLY_HOST_SHARE_SQL = f"""
+SELECT CAST(date_trunc('month', {_ISO}) AS DATE) AS month, count(*) AS segments,
+       count(*) FILTER (WHERE OPT_ALN_CD = 'EY') AS host_segments,
+       CAST(count(*) FILTER (WHERE OPT_ALN_CD = 'EY') AS DOUBLE) / count(*) AS host_share
+FROM pnr_segments WHERE {_ISO} IS NOT NULL GROUP BY 1
+"""
+
+TOP_DESTINATIONS_PER_ORIGIN_SQL = """
+SELECT ORIG_AP_CD, CAST(rank AS INTEGER) AS rank, DESTN_AP_CD, segments FROM (
+  SELECT ORIG_AP_CD, DESTN_AP_CD, count(*) AS segments,
+         row_number() OVER (PARTITION BY ORIG_AP_CD ORDER BY count(*) DESC, DESTN_AP_CD ASC) AS rank
+  FROM pnr_segments WHERE ORIG_AP_CD IS NOT NULL AND DESTN_AP_CD IS NOT NULL
+  GROUP BY ORIG_AP_CD, DESTN_AP_CD) WHERE rank <= 5
+"""
+
+BOOKING_PROFILE_SQL = f"""
+SELECT PNRHash, count(*) AS segments, count(DISTINCT OPT_ALN_CD) AS carriers,
+       count(*) FILTER (WHERE OPT_ALN_CD = 'EY') AS host_segments,
+       min({_ISO}) AS first_date, max({_ISO}) AS last_date,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM route_distances r WHERE r.airport_origin_code = s.ORIG_AP_CD
+                                     AND r.airport_destination_code = s.DESTN_AP_CD)) AS routed_segments
+FROM pnr_segments s WHERE PNRHash IS NOT NULL GROUP BY PNRHash
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from odflow import schemas
 from odflow.functions import duckdb_sql
 from odflow.functions.text import itinerary
-from odflow.operators import bookings, distances, routes
+from odflow.operators import bookings, changes, distances, routes
 from odflow.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, salted_join
 from odflow.settings import HOST_CARRIER
 from odflow.sources.tables import OdTables
@@ -190,3 +190,108 @@ totals AS (
 )
 {duckdb_sql.report_select("legs", "backtrack_exceptions", "totals")}
 """
+
+
+_LOCATION_COUNTS = "(SELECT ap_cd_val, count(*) AS n FROM airport_locations GROUP BY ap_cd_val)"
+
+# The interactive report: the saved report repeated by the segments' own location rows.
+OD_REPORT_INTERACTIVE_SQL = f"""
+WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()},
+legs AS (
+  SELECT s.PNRHash, s.SEG_SEQ_NBR, s.ORIG_AP_CD, s.DESTN_AP_CD, s.OPT_ALN_CD,
+         w.ID, w.airport_origin_code, w.airport_destination_code, w.distance_in_km, w.weight
+  FROM pnr_segments s JOIN resolved w
+    ON s.ORIG_AP_CD = w.airport_origin_code AND s.DESTN_AP_CD = w.airport_destination_code
+),
+totals AS (
+  SELECT PNRHash, CAST(sum(weight) AS BIGINT) AS t, CAST(1.6 * min(distance_in_km) AS DECIMAL(13, 1)) AS a
+  FROM legs WHERE PNRHash IS NOT NULL GROUP BY PNRHash
+),
+rep AS ({duckdb_sql.report_select("legs", "backtrack_exceptions", "totals").replace("SELECT l.PNRHash AS PNR", "SELECT l.ORIG_AP_CD AS _o, l.DESTN_AP_CD AS _d, l.PNRHash AS PNR", 1)})
+SELECT PNR, IssueAirlineCode, SegSequenceNumber, true_od, online_od, point_of_commencement, point_of_finish,
+       distance_in_km, true_od_iteinerary, online_od_iteinerary, true_od__break_reason, true_od_distance, online_od_distance
+FROM rep
+LEFT JOIN airport_locations lo ON rep._o = lo.ap_cd_val
+LEFT JOIN airport_locations ld ON rep._d = ld.ap_cd_val
+"""
+
+# The report with the known defects fixed.
+OD_REPORT_CORRECTED_SQL = f"""
+WITH {duckdb_sql.GREAT_CIRCLE_CTE.strip()},
+cur AS (SELECT * FROM route_distances
+        QUALIFY row_number() OVER (PARTITION BY airport_origin_code, airport_destination_code ORDER BY from_dt DESC, ID ASC) = 1),
+w AS (SELECT cur.ID, cur.airport_origin_code, cur.airport_destination_code, cur.distance_in_km,
+             CAST(coalesce(cur.distance_in_km, gc.gc_km) AS BIGINT) AS weight
+      FROM cur LEFT JOIN gc USING (airport_origin_code, airport_destination_code)),
+legs AS (
+  SELECT s.PNRHash, s.SEG_SEQ_NBR, s.ORIG_AP_CD, s.DESTN_AP_CD, s.OPT_ALN_CD,
+         w.ID, w.airport_origin_code, w.airport_destination_code, w.distance_in_km, w.weight
+  FROM pnr_segments s JOIN w ON s.ORIG_AP_CD = w.airport_origin_code AND s.DESTN_AP_CD = w.airport_destination_code
+),
+totals AS (
+  SELECT PNRHash, CAST(sum(weight) AS BIGINT) AS t, CAST(1.6 * min(distance_in_km) AS DECIMAL(13, 1)) AS a
+  FROM legs WHERE PNRHash IS NOT NULL GROUP BY PNRHash
+),
+exc AS (SELECT DISTINCT orig, dest FROM backtrack_exceptions)
+{duckdb_sql.report_select("legs", "exc", "totals")}
+"""
+
+# The report with each segment matched to the route row valid on its flight date.
+OD_REPORT_DATED_ROUTES_SQL = f"""
+WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()},
+seg AS (SELECT *, row_number() OVER () AS row_id, {duckdb_sql.iso_date("fl_dt")} AS flight_date FROM pnr_segments),
+cand AS (
+  SELECT s.PNRHash, s.SEG_SEQ_NBR, s.ORIG_AP_CD, s.DESTN_AP_CD, s.OPT_ALN_CD,
+         r.ID, r.airport_origin_code, r.airport_destination_code, r.distance_in_km,
+         row_number() OVER (PARTITION BY s.row_id ORDER BY r.from_dt DESC, r.ID ASC) AS rn
+  FROM seg s JOIN route_distances r
+    ON s.ORIG_AP_CD = r.airport_origin_code AND s.DESTN_AP_CD = r.airport_destination_code
+   AND s.flight_date BETWEEN r.from_dt AND r.thru_dt
+),
+legs AS (SELECT c.*, w.weight FROM cand c JOIN resolved w ON c.ID = w.ID WHERE rn = 1),
+totals AS (
+  SELECT PNRHash, CAST(sum(weight) AS BIGINT) AS t, CAST(1.6 * min(distance_in_km) AS DECIMAL(13, 1)) AS a
+  FROM legs WHERE PNRHash IS NOT NULL GROUP BY PNRHash
+)
+{duckdb_sql.report_select("legs", "backtrack_exceptions", "totals")}
+"""
+
+
+def report_over(segments_sql: str) -> str:
+    """The saved report's SQL with ``pnr_segments`` replaced by another query."""
+    return f"WITH pnr_segments AS ({segments_sql}) SELECT * FROM ({OD_REPORT_SQL})"
+
+
+BREAK_RULE_SUMMARY_SQL = f"""
+SELECT true_od__break_reason, count(*) AS report_rows, count(DISTINCT PNR) AS bookings, count(online_od) AS host_rows
+FROM ({OD_REPORT_SQL}) GROUP BY 1
+"""
+
+ONLINE_OD_SUMMARY_SQL = f"""
+SELECT online_od, point_of_commencement, point_of_finish, count(*) AS report_rows, count(DISTINCT PNR) AS bookings
+FROM ({OD_REPORT_SQL}) WHERE online_od IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+OD_COVERAGE_SUMMARY_SQL = f"""
+WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()},
+legs AS (SELECT s.*, w.distance_in_km, w.fallback_km FROM pnr_segments s JOIN resolved w
+           ON s.ORIG_AP_CD = w.airport_origin_code AND s.DESTN_AP_CD = w.airport_destination_code)
+SELECT (SELECT count(*) FROM pnr_segments) AS segments,
+       (SELECT count(*) FROM pnr_segments s WHERE NOT EXISTS (SELECT 1 FROM route_distances r
+            WHERE r.airport_origin_code = s.ORIG_AP_CD AND r.airport_destination_code = s.DESTN_AP_CD)) AS unmatched,
+       (SELECT count(*) FROM legs) AS legs,
+       (SELECT count(*) FROM legs WHERE distance_in_km IS NULL) AS fallback_legs,
+       (SELECT count(*) FROM legs WHERE distance_in_km IS NULL AND fallback_km < 0) AS failed_fallback_legs,
+       (SELECT count(*) FROM pnr_segments WHERE PNRHash IS NULL) AS null_booking_segments,
+       (SELECT count(*) FROM pnr_segments WHERE OPT_ALN_CD = 'EY') AS host_segments
+"""
+
+REGISTER_OD_VIEWS_SQL = """
+SELECT 'pnr_sample' AS view_name, count(*) AS "rows" FROM pnr_segments
+UNION ALL SELECT 'distance_master', count(*) FROM route_distances
+UNION ALL SELECT 'BacktrackExceptionmaster', count(*) FROM backtrack_exceptions
+UNION ALL SELECT 'Location_master', count(*) FROM airport_locations
+"""
+
+# The report over the segments after the change feed is applied.
+OD_REPORT_AFTER_CHANGES_SQL = report_over(changes.SEGMENT_SNAPSHOT_MERGE_SQL)
