@@ -18,6 +18,7 @@ from odflow.operators import (
     journeys,
     network,
     quality,
+    regions,
     routes,
     traffic,
 )
@@ -395,3 +396,7 @@ def late_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.late_changes_report(_read(spark, data_dir, "segment_changes"))
 
 
+
+
+def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regions.airport_clusters(_read(spark, data_dir, "airport_locations"))
