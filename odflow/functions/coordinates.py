@@ -93,9 +93,19 @@ def guarded_km(a, b, c, d) -> Column:
     haversine distance on a 6371 km sphere truncated toward zero.
     """
     a, b, c, d = _col(a), _col(b), _col(c), _col(d)
-    pa, pc = compat_degrees(a, "S"), compat_degrees(c, "S")
-    pb, pd = compat_degrees(b, "W"), compat_degrees(d, "W")
-    km = _km_from_x(_haversine_core(pa, pb, pc, pd))
+    return guarded_km_parsed(
+        a, c, compat_degrees(a, "S"), compat_degrees(b, "W"), compat_degrees(c, "S"), compat_degrees(d, "W")
+    )
+
+
+def guarded_km_parsed(a, c, pa, pb, pc, pd) -> Column:
+    """:func:`guarded_km` from the raw texts ``a``, ``c`` and all four parsed values.
+
+    Lets a job parse each location row once and reuse the degrees for every
+    route that touches the airport.
+    """
+    a, c = _col(a), _col(c)
+    km = _km_from_x(_haversine_core(_col(pa), _col(pb), _col(pc), _col(pd)))
     whole = F.when(~F.isnan(km), km.try_cast("int"))
     return (
         F.when(a.isNull() | c.isNull(), F.lit(-1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from odflow.functions.coordinates import (
     compat_degrees,
     great_circle_km,
-    guarded_km,
+    guarded_km_parsed,
     trusted_latitude,
     trusted_longitude,
 )
@@ -59,17 +59,31 @@ def _route_location_combinations(routes: DataFrame, locations: DataFrame) -> Dat
     """Each route row with every pair of its origin and destination location rows.
 
     A side without location rows contributes one row of NULL coordinates.
+    Each location row's texts are parsed once by the compat rule
+    (``*_lat_c``, ``*_lon_c``) before the joins.
     """
-    lo = F.broadcast(locations.select(
-        F.col("ap_cd_val").alias("_o"),
-        F.col("latitude").alias("origin_latitude"),
-        F.col("longitude").alias("origin_longitude"),
-    ))
-    ld = F.broadcast(locations.select(
-        F.col("ap_cd_val").alias("_d"),
-        F.col("latitude").alias("destination_latitude"),
-        F.col("longitude").alias("destination_longitude"),
-    ))
+    parsed = locations.select(
+        "ap_cd_val",
+        "latitude",
+        "longitude",
+        compat_degrees("latitude", "S").alias("lat_c"),
+        compat_degrees("longitude", "W").alias("lon_c"),
+        compat_degrees("longitude", "S").alias("lon_as_lat_c"),
+        compat_degrees("latitude", "W").alias("lat_as_lon_c"),
+    )
+
+    def side(prefix, key):
+        return F.broadcast(parsed.select(
+            F.col("ap_cd_val").alias(key),
+            F.col("latitude").alias(f"{prefix}_latitude"),
+            F.col("longitude").alias(f"{prefix}_longitude"),
+            F.col("lat_c").alias(f"{prefix}_lat_c"),
+            F.col("lon_c").alias(f"{prefix}_lon_c"),
+            F.col("lon_as_lat_c").alias(f"{prefix}_lon_as_lat_c"),
+            F.col("lat_as_lon_c").alias(f"{prefix}_lat_as_lon_c"),
+        ))
+
+    lo, ld = side("origin", "_o"), side("destination", "_d")
     r = routes.select("ID", "airport_origin_code", "airport_destination_code", "distance_in_km")
     return (
         r.join(lo, r["airport_origin_code"] == lo["_o"], "left")
@@ -78,6 +92,18 @@ def _route_location_combinations(routes: DataFrame, locations: DataFrame) -> Dat
     )
 
 
+def _swapped_guarded_km() -> "F.Column":
+    """The fallback as the original queries call it: longitude in the latitude slots."""
+    return guarded_km_parsed(
+        "origin_longitude",
+        "destination_longitude",
+        "origin_lon_as_lat_c",
+        "origin_lat_as_lon_c",
+        "destination_lon_as_lat_c",
+        "destination_lat_as_lon_c",
+    )
+
+
 def guarded_distances(routes: DataFrame, locations: DataFrame) -> DataFrame:
     """The original fallback for every route row and location-row combination.
 
@@ -91,9 +117,7 @@ def guarded_distances(routes: DataFrame, locations: DataFrame) -> DataFrame:
         "origin_longitude",
         "destination_latitude",
         "destination_longitude",
-        guarded_km(
-            "origin_longitude", "origin_latitude", "destination_longitude", "destination_latitude"
-        ).alias("compat_km"),
+        _swapped_guarded_km().alias("compat_km"),
     )
 
 
@@ -106,12 +130,7 @@ def resolved_route_distances(routes: DataFrame, locations: DataFrame) -> DataFra
     booking jobs join segments to one row per route instead of repeating
     segment rows.
     """
-    combos = _route_location_combinations(routes, locations).withColumn(
-        "compat_km",
-        guarded_km(
-            "origin_longitude", "origin_latitude", "destination_longitude", "destination_latitude"
-        ),
-    )
+    combos = _route_location_combinations(routes, locations).withColumn("compat_km", _swapped_guarded_km())
     per_route = combos.groupBy(
         "ID", "airport_origin_code", "airport_destination_code", "distance_in_km"
     ).agg(F.count(F.lit(1)).alias("combos"), F.sum("compat_km").alias("fallback_km"))

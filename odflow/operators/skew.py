@@ -21,6 +21,8 @@ MAX_BROADCAST_ROWS_KEY = "odflow.broadcast.maxRows"
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 SAMPLE_ROWS_KEY = "odflow.skew.sampleRows"
 DEFAULT_SAMPLE_ROWS = 1_000_000
+MIN_HOT_ROWS_KEY = "odflow.skew.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -49,8 +51,15 @@ class HotKeys:
         return bool(self.rows)
 
     def frame(self, spark) -> DataFrame:
-        schema = ", ".join(f"`{c}` string" for c in self.columns) + ", _fanout int"
-        return spark.createDataFrame(list(self.rows), schema)
+        """The hot keys as a small DataFrame built from literals (no Python rows)."""
+        rows = [
+            F.struct(
+                *[F.lit(v).cast("string").alias(c) for c, v in zip(self.columns, r[:-1])],
+                F.lit(int(r[-1])).alias("_fanout"),
+            )
+            for r in self.rows
+        ]
+        return spark.range(1).select(F.explode(F.array(*rows)).alias("_h")).select("_h.*")
 
 
 def find_hot_keys(
@@ -64,8 +73,11 @@ def find_hot_keys(
 
     Counted on a seeded sample of about ``sample_rows`` rows that reads only
     the key columns. At most 2·partitions keys can pass the threshold, so the
-    result is bounded whatever the data size. Each hot key gets a fan-out
-    proportional to its share, so one salted slice is about a task's worth.
+    result is bounded whatever the data size. A key must also hold at least
+    ``odflow.skew.minHotRows`` rows: below a task's worth of rows skew costs
+    nothing, and adaptive execution may then broadcast the smaller side.
+    Each hot key gets a fan-out proportional to its share, so one salted
+    slice is about a task's worth.
     """
     spark = df.sparkSession
     partitions = partitions or settings.shuffle_partitions(spark)
@@ -78,7 +90,8 @@ def find_hot_keys(
     fraction = min(1.0, sample_rows / total)
     sample = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
     sampled = max(1, int(total * fraction))
-    threshold = sampled / (2.0 * partitions)
+    min_rows = settings.int_setting(spark, MIN_HOT_ROWS_KEY, DEFAULT_MIN_HOT_ROWS)
+    threshold = max(sampled / (2.0 * partitions), min_rows * fraction)
     limit = 2 * partitions
     found = (
         sample.groupBy(*columns)
