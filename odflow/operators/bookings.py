@@ -172,3 +172,17 @@ WITH t AS ({ROUTE_TOTAL_DISTANCE_SQL})
 SELECT CAST(row_number() OVER (ORDER BY total_journey_distance DESC, ID ASC) AS INTEGER) AS rank, ID, total_journey_distance
 FROM t ORDER BY total_journey_distance DESC, ID ASC LIMIT 20
 """
+
+
+def booking_total_distance(legs: DataFrame) -> DataFrame:
+    """Per booking (NULL bookings form one group): the summed leg weight."""
+    return legs.groupBy(F.col("PNRHash").alias("id")).agg(
+        F.sum("weight").cast("long").alias("direct_displacement")
+    )
+
+
+def booking_allowed_distance(legs: DataFrame, factor: Decimal = CIRCUIT_FACTOR) -> DataFrame:
+    """Per booking: ``factor`` times its shortest published leg; NULL if none."""
+    return legs.groupBy(F.col("PNRHash").alias("id")).agg(
+        allowance(F.min("distance_in_km"), factor).alias("allowed_displacement")
+    )

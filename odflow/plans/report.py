@@ -33,6 +33,59 @@ COMPAT = "compat"
 CORRECTED = "corrected"
 
 
+def resolve_distances(routes_df: DataFrame, locations: DataFrame, mode: str = COMPAT) -> DataFrame:
+    """Weighted route rows: published km, else the fallback of ``mode``."""
+    if mode == COMPAT:
+        return distances.resolved_route_distances(routes_df, locations)
+    if mode == CORRECTED:
+        return distances.corrected_route_distances(routes.current_routes(routes_df), locations)
+    raise ValueError(f"unknown mode {mode!r}")
+
+
+def attach_booking_totals(
+    legs: DataFrame, factor: Decimal = bookings.CIRCUIT_FACTOR, hot: HotKeys | None = None
+) -> DataFrame:
+    """Each leg with its booking's total (``_total``) and break rule (``_rule``).
+
+    The totals are a map-side combined aggregate; the join back is salted on
+    hot booking references so no task receives a hot booking's legs alone.
+    NULL bookings keep their legs with NULL totals.
+    """
+    totals = bookings.booking_totals(legs, factor).select(
+        "PNRHash",
+        F.col("direct_displacement").alias("_total"),
+        F.col("break_reason").alias("_rule"),
+    )
+    return salted_join(legs, totals, ["PNRHash"], "left", hot or HotKeys(("PNRHash",), ()))
+
+
+def attach_route_totals(legs: DataFrame, route_totals: DataFrame) -> DataFrame:
+    """The original query's join of route totals on booking id = route id.
+
+    The two keys are unrelated, so the added column is almost always NULL;
+    the report does not select it and leaves this join out.
+    """
+    rt = route_totals.select(F.col("ID").alias("_route_id"), "total_journey_distance")
+    return legs.join(rt, legs["PNRHash"] == rt["_route_id"], "left").drop("_route_id")
+
+
+def match_backtrack_exceptions(legs: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Left join to the exception list on the directed pair; each listed copy repeats the leg."""
+    exc = broadcast_if_small(exceptions.select("orig", "dest"))
+    return legs.join(
+        exc, (legs["ORIG_AP_CD"] == exc["orig"]) & (legs["DESTN_AP_CD"] == exc["dest"]), "left"
+    )
+
+
+def segment_coordinates(legs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Left joins to the location rows of the segment's own origin and destination."""
+    loc = broadcast_if_small(locations.select("ap_cd_val"))
+    lo = loc.select(F.col("ap_cd_val").alias("_lo"))
+    ld = loc.select(F.col("ap_cd_val").alias("_ld"))
+    rows = legs.join(lo, legs["ORIG_AP_CD"] == lo["_lo"], "left")
+    return rows.join(ld, rows["DESTN_AP_CD"] == ld["_ld"], "left").drop("_lo", "_ld")
+
+
 def report_from_legs(
     legs: DataFrame,
     exceptions: DataFrame,
@@ -46,38 +99,62 @@ def report_from_legs(
     DESTN_AP_CD, OPT_ALN_CD and the route columns ID, airport_origin_code,
     airport_destination_code, distance_in_km and weight.
     """
-    totals = bookings.booking_totals(legs, factor).select(
-        "PNRHash",
-        F.col("direct_displacement").alias("_total"),
-        F.col("break_reason").alias("_rule"),
-    )
-    with_totals = salted_join(legs, totals, ["PNRHash"], "left", hot or HotKeys(("PNRHash",), ()))
-    exc = broadcast_if_small(exceptions.select("orig", "dest"))
-    rows = with_totals.join(
-        exc,
-        (with_totals["ORIG_AP_CD"] == exc["orig"]) & (with_totals["DESTN_AP_CD"] == exc["dest"]),
-        "left",
-    )
+    rows = match_backtrack_exceptions(attach_booking_totals(legs, factor, hot), exceptions)
     return project_report(rows, host)
 
 
-def project_report(rows: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
-    is_host = F.col("OPT_ALN_CD") == host
-    trip = itinerary("airport_origin_code", "OPT_ALN_CD", "airport_destination_code")
-    return rows.select(
+def _is_host(host: str):
+    return F.col("OPT_ALN_CD") == host
+
+
+def true_od_itinerary() -> "F.Column":
+    """``origin-carrier-destination`` of the matched route, NULL if any part is NULL."""
+    return itinerary("airport_origin_code", "OPT_ALN_CD", "airport_destination_code")
+
+
+def online_od_itinerary(host: str = HOST_CARRIER) -> "F.Column":
+    return F.when(_is_host(host), true_od_itinerary())
+
+
+def online_od(host: str = HOST_CARRIER) -> "F.Column":
+    """The route id on host-carrier rows, NULL on the rest (a mask, not a filter)."""
+    return F.when(_is_host(host), F.col("ID"))
+
+
+def online_od_distance(host: str = HOST_CARRIER) -> "F.Column":
+    """The whole booking's total on host-carrier rows, other carriers' legs included."""
+    return F.when(_is_host(host), F.col("_total")).cast("long")
+
+
+def true_od_segments() -> list:
+    """Report columns 1-4 and 6-8: the segment and its matched route."""
+    return [
         F.col("PNRHash").alias("PNR"),
         F.col("OPT_ALN_CD").alias("IssueAirlineCode"),
         F.col("SEG_SEQ_NBR").alias("SegSequenceNumber"),
         F.col("ID").alias("true_od"),
-        F.when(is_host, F.col("ID")).alias("online_od"),
         F.col("airport_origin_code").alias("point_of_commencement"),
         F.col("airport_destination_code").alias("point_of_finish"),
         F.col("distance_in_km").cast("int").alias("distance_in_km"),
-        trip.alias("true_od_iteinerary"),
-        F.when(is_host, trip).alias("online_od_iteinerary"),
+    ]
+
+
+def project_report(rows: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
+    seg = true_od_segments()
+    return rows.select(
+        seg[0],
+        seg[1],
+        seg[2],
+        seg[3],
+        online_od(host).alias("online_od"),
+        seg[4],
+        seg[5],
+        seg[6],
+        true_od_itinerary().alias("true_od_iteinerary"),
+        online_od_itinerary(host).alias("online_od_iteinerary"),
         F.coalesce(F.col("_rule"), F.lit(bookings.DEFAULT_RULE)).alias("true_od__break_reason"),
         F.col("_total").cast("long").alias("true_od_distance"),
-        F.when(is_host, F.col("_total")).cast("long").alias("online_od_distance"),
+        online_od_distance(host).alias("online_od_distance"),
     )
 
 
@@ -103,16 +180,10 @@ def od_report(
     """
     if hot is None:
         hot = booking_hot_keys(tables.segments)
-    if mode == COMPAT:
-        weights = distances.resolved_route_distances(tables.routes, tables.locations)
-        exceptions = tables.exceptions
-    elif mode == CORRECTED:
-        weights = distances.corrected_route_distances(
-            routes.current_routes(tables.routes), tables.locations
-        )
-        exceptions = tables.exceptions.select("orig", "dest").distinct()
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
+    weights = resolve_distances(tables.routes, tables.locations, mode)
+    exceptions = tables.exceptions
+    if mode == CORRECTED:
+        exceptions = exceptions.select("orig", "dest").distinct()
     legs = bookings.weighted_legs(tables.segments, weights)
     return report_from_legs(legs, exceptions, host, factor, hot)
 
@@ -133,19 +204,8 @@ def od_report_interactive(
         hot = booking_hot_keys(tables.segments)
     weights = distances.resolved_route_distances(tables.routes, tables.locations)
     legs = bookings.weighted_legs(tables.segments, weights)
-    totals = bookings.booking_totals(legs, factor).select(
-        "PNRHash", F.col("direct_displacement").alias("_total"), F.col("break_reason").alias("_rule")
-    )
-    rows = salted_join(legs, totals, ["PNRHash"], "left", hot)
-    exc = broadcast_if_small(tables.exceptions.select("orig", "dest"))
-    rows = rows.join(
-        exc, (rows["ORIG_AP_CD"] == exc["orig"]) & (rows["DESTN_AP_CD"] == exc["dest"]), "left"
-    )
-    loc = broadcast_if_small(tables.locations.select("ap_cd_val"))
-    lo = loc.select(F.col("ap_cd_val").alias("_lo"))
-    ld = loc.select(F.col("ap_cd_val").alias("_ld"))
-    rows = rows.join(lo, rows["ORIG_AP_CD"] == lo["_lo"], "left")
-    rows = rows.join(ld, rows["DESTN_AP_CD"] == ld["_ld"], "left")
+    rows = match_backtrack_exceptions(attach_booking_totals(legs, factor, hot), tables.exceptions)
+    rows = segment_coordinates(rows, tables.locations)
     return project_report(rows, host)
 
 

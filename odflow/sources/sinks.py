@@ -43,3 +43,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
         .partitionBy("batch_id")
         .save(path)
     )
+
+
+def write_od_table(df: DataFrame, path: str | None, fmt: str = "parquet") -> bool:
+    """Replace the saved report at ``path`` (unpartitioned); no path means no write."""
+    return write_table(df, path, fmt)
+
+
+def read_od_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Every column of a saved report."""
+    return read_report_table(spark, path, fmt)
