@@ -58,8 +58,11 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
     flagged = with_prev.withColumn("is_start", starts).withColumn(
         "run_start", is_host & (F.col("is_start") | ~prev_host)
     )
-    numbered = sequences.running_sum(flagged, "PNRHash", F.col("is_start").cast("int"), "journey_no")
-    numbered = sequences.running_sum(numbered, "PNRHash", F.col("run_start").cast("int"), "_run_cum")
+    numbered = sequences.running_sums(
+        flagged,
+        "PNRHash",
+        {"journey_no": F.col("is_start").cast("int"), "_run_cum": F.col("run_start").cast("int")},
+    )
     per_journey = numbered.groupBy("PNRHash", "journey_no").agg(
         F.min_by("ORIG_AP_CD", sequences.POS).alias("journey_origin"),
         F.max_by("DESTN_AP_CD", sequences.POS).alias("journey_destination"),

@@ -83,38 +83,40 @@ def shortest_route_distance(routes: DataFrame, max_rounds: int = 100000) -> Data
 
     Semi-naive Bellman-Ford: each round extends only the paths improved in
     the previous round by one edge. Costs compare as (km, legs), so zero-km
-    edges cannot loop forever.
+    edges cannot loop forever. One checkpoint per round holds the merged
+    best paths with a flag for the ones that improved.
     """
     edges = _checkpoint(_directed_edges(routes, weighted=True))
     e = broadcast_if_small(edges)
     best = _checkpoint(edges.select(
         F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"),
-        F.col("w").alias("shortest_km"), F.lit(1).alias("legs"),
+        F.struct(F.col("w").alias("km"), F.lit(1).alias("n")).alias("c"), F.lit(True).alias("improved"),
     ))
-    frontier = best
     for _ in range(max_rounds):
+        frontier = best.filter("improved")
         ext = frontier.join(e, frontier["to_airport"] == e["src"]).filter(
             F.col("from_airport") != F.col("dst")
         ).select(
             "from_airport",
             F.col("dst").alias("to_airport"),
-            (F.col("shortest_km") + F.col("w")).alias("km"),
-            (F.col("legs") + 1).alias("n"),
+            F.struct((F.col("c.km") + F.col("w")).alias("km"), (F.col("c.n") + 1).alias("n")).alias("c"),
         )
-        cand = ext.groupBy("from_airport", "to_airport").agg(F.min(F.struct("km", "n")).alias("c"))
-        old = best.select("from_airport", "to_airport", F.struct(F.col("shortest_km").alias("km"), F.col("legs").alias("n")).alias("o"))
-        joined = cand.join(old, ["from_airport", "to_airport"], "left")
-        improved = _checkpoint(joined.filter(F.col("o").isNull() | (F.col("c") < F.col("o"))).select(
-            "from_airport", "to_airport", F.col("c.km").alias("shortest_km"), F.col("c.n").alias("legs")
+        cand = ext.groupBy("from_airport", "to_airport").agg(F.min("c").alias("cand"))
+        merged = best.select("from_airport", "to_airport", F.col("c").alias("old")).join(
+            cand, ["from_airport", "to_airport"], "full"
+        )
+        better = F.col("old").isNull() | (F.col("cand").isNotNull() & (F.col("cand") < F.col("old")))
+        best = _checkpoint(merged.select(
+            "from_airport",
+            "to_airport",
+            F.when(better, F.col("cand")).otherwise(F.col("old")).alias("c"),
+            better.alias("improved"),
         ))
-        if improved.limit(1).count() == 0:
+        if best.filter("improved").limit(1).count() == 0:
             break
-        best = _checkpoint(
-            best.join(improved.select("from_airport", "to_airport"), ["from_airport", "to_airport"], "left_anti")
-            .unionByName(improved)
-        )
-        frontier = improved
-    return best.select("from_airport", "to_airport", "shortest_km", F.col("legs").cast("int").alias("legs"))
+    return best.select(
+        "from_airport", "to_airport", F.col("c.km").alias("shortest_km"), F.col("c.n").cast("int").alias("legs")
+    )
 
 
 def min_legs_between_airports(routes: DataFrame, max_rounds: int = 100000) -> DataFrame:
@@ -124,22 +126,22 @@ def min_legs_between_airports(routes: DataFrame, max_rounds: int = 100000) -> Da
     best = _checkpoint(edges.select(
         F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"), F.lit(1).alias("legs")
     ))
-    frontier = best
     for step in range(2, max_rounds + 2):
+        frontier = best.filter(F.col("legs") == step - 1)
         ext = frontier.join(e, frontier["to_airport"] == e["src"]).select(
-            "from_airport", F.col("dst").alias("to_airport")
-        ).filter(F.col("from_airport") != F.col("to_airport")).distinct()
-        new = _checkpoint(
-            ext.join(best, ["from_airport", "to_airport"], "left_anti").withColumn("legs", F.lit(step))
+            "from_airport", F.col("dst").alias("to_airport"), F.lit(step).alias("legs")
+        ).filter(F.col("from_airport") != F.col("to_airport"))
+        best = _checkpoint(
+            best.unionByName(ext).groupBy("from_airport", "to_airport").agg(F.min("legs").alias("legs"))
         )
-        if new.limit(1).count() == 0:
+        if best.filter(F.col("legs") == step).limit(1).count() == 0:
             break
-        best = _checkpoint(best.unionByName(new))
-        frontier = new
     return best.select("from_airport", "to_airport", F.col("legs").cast("int").alias("legs"))
 
 
-def airport_traffic_rank(segments: DataFrame, tolerance: float = 1e-12, max_rounds: int = 1000, rounds_per_checkpoint: int = 10) -> DataFrame:
+def airport_traffic_rank(
+    segments: DataFrame, tolerance: float = 1e-9, max_rounds: int = 2000, rounds_per_checkpoint: int = 5
+) -> DataFrame:
     """PageRank of airports over booked segments (damping 0.85, repeats count).
 
     Segments are first aggregated to one weighted edge per directed pair.

@@ -83,22 +83,37 @@ def with_previous(df: DataFrame, key: str, columns: list[str], prefix: str = "pr
     return out.drop("_prev_last")
 
 
-def running_sum(df: DataFrame, key: str, value: Column | str, out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
-    v = F.col(value) if isinstance(value, str) else value
-    tmp = f"_v_{out}"
-    df = df.withColumn(tmp, v.cast("long"))
+def running_sums(df: DataFrame, key: str, values: dict[str, Column | str]) -> DataFrame:
+    """Add, for each ``out: value``, the sum of ``value`` over the key's rows up to this one.
+
+    All sums share one window pass and one boundary table.
+    """
+    tmp = {out: f"_v_{out}" for out in values}
+    for out, v in values.items():
+        col = F.col(v) if isinstance(v, str) else v
+        df = df.withColumn(tmp[out], col.cast("long"))
     w = _local_window(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn(f"_local_{out}", F.sum(tmp).over(w))
-    sums = _edge_groups(df, key).groupBy(key, BUCKET).agg(F.sum(tmp).alias("_group_sum"))
-    ew = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(key, BUCKET, F.sum("_group_sum").over(ew).alias("_offset")).filter(
-        F.col("_offset").isNotNull()
+    local = df
+    for out in values:
+        local = local.withColumn(f"_local_{out}", F.sum(tmp[out]).over(w))
+    sums = _edge_groups(df, key).groupBy(key, BUCKET).agg(
+        *[F.sum(tmp[out]).alias(f"_group_{out}") for out in values]
     )
+    ew = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        key, BUCKET, *[F.sum(f"_group_{out}").over(ew).alias(f"_offset_{out}") for out in values]
+    ).filter(F.col(f"_offset_{next(iter(values))}").isNotNull())
     joined = local.join(F.broadcast(offsets), [key, BUCKET], "left")
-    return joined.withColumn(
-        out, F.col(f"_local_{out}") + F.coalesce(F.col("_offset"), F.lit(0))
-    ).drop(tmp, f"_local_{out}", "_offset")
+    for out in values:
+        joined = joined.withColumn(
+            out, F.col(f"_local_{out}") + F.coalesce(F.col(f"_offset_{out}"), F.lit(0))
+        ).drop(tmp[out], f"_local_{out}", f"_offset_{out}")
+    return joined
+
+
+def running_sum(df: DataFrame, key: str, value: Column | str, out: str) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
+    return running_sums(df, key, {out: value})
 
 
 def with_next(df: DataFrame, key: str, columns: list[str], prefix: str = "next_") -> DataFrame:
