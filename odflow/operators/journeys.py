@@ -87,6 +87,34 @@ def journey_segments(segments: DataFrame) -> DataFrame:
     return journey_rows(segments).select(*JOURNEY_COLUMNS)
 
 
+def booking_journey_breaks(journeys: DataFrame) -> DataFrame:
+    """Per booking: journeys, and why each journey after the first began.
+
+    ``airport_breaks`` count journeys starting away from the previous
+    segment's destination (including unknown airports); ``stopover_breaks``
+    count those that connect by airport but wait more than a day.
+    ``connected_segments`` are rows in journeys of two or more segments.
+    """
+    later = F.col("is_start") & (F.col("journey_no") > 1)
+    orig, prev_dest = F.col("ORIG_AP_CD"), F.col("prev_DESTN_AP_CD")
+    airport_break = later & (orig.isNull() | prev_dest.isNull() | (orig != prev_dest))
+    rows = journeys.withColumn("_airport_break", airport_break).withColumn(
+        "_stopover_break", later & ~airport_break
+    )
+    per_journey = rows.groupBy("PNRHash", "journey_no").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.col("_airport_break").cast("int")).alias("_a"),
+        F.max(F.col("_stopover_break").cast("int")).alias("_s"),
+    )
+    return per_journey.groupBy("PNRHash").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.sum("_n").cast("long").alias("segments"),
+        F.sum("_a").cast("long").alias("airport_breaks"),
+        F.sum("_s").cast("long").alias("stopover_breaks"),
+        F.sum(F.when(F.col("_n") >= 2, F.col("_n")).otherwise(0)).cast("long").alias("connected_segments"),
+    )
+
+
 def journey_od_markets(journeys: DataFrame) -> DataFrame:
     """Journeys, bookings and segments per journey origin and final destination."""
     per_journey = journeys.groupBy("PNRHash", "journey_no", "journey_origin", "journey_destination").agg(
@@ -177,9 +205,9 @@ def journey_detour(journeys: DataFrame, routes: DataFrame, shortest: DataFrame)
         & F.col("journey_destination").isNotNull()
         & (F.col("journey_origin") != F.col("journey_destination"))
     )
-    sp = shortest.select(
+    sp = broadcast_if_small(shortest.select(
         F.col("from_airport").alias("_f"), F.col("to_airport").alias("_t"), F.col("shortest_km")
-    )
+    ))
     j = flown.join(
         sp, (flown["journey_origin"] == sp["_f"]) & (flown["journey_destination"] == sp["_t"]), "left"
     )
@@ -306,3 +334,16 @@ SELECT PNRHash, journey_no, SEG_SEQ_NBR, ORIG_AP_CD, DESTN_AP_CD, journey_origin
 FROM g WHERE km_after < km_before
   AND NOT EXISTS (SELECT 1 FROM backtrack_exceptions x WHERE x.orig = g.ORIG_AP_CD AND x.dest = g.DESTN_AP_CD)
 """
+
+BOOKING_JOURNEY_BREAKS_SQL = f"""
+WITH {JOURNEY_ROWS_CTE.strip()},
+b AS (SELECT *, is_start AND journey_no > 1 AS later FROM journeys),
+f AS (SELECT *, later AND (ORIG_AP_CD IS NULL OR prev_dest IS NULL OR ORIG_AP_CD <> prev_dest) AS a,
+             later AND NOT (ORIG_AP_CD IS NULL OR prev_dest IS NULL OR ORIG_AP_CD <> prev_dest) AS s FROM b),
+j AS (SELECT PNRHash, journey_no, count(*) AS n, max(CAST(a AS INTEGER)) AS a, max(CAST(s AS INTEGER)) AS s
+      FROM f GROUP BY PNRHash, journey_no)
+SELECT PNRHash, count(*) AS journeys, CAST(sum(n) AS BIGINT) AS segments,
+       CAST(sum(a) AS BIGINT) AS airport_breaks, CAST(sum(s) AS BIGINT) AS stopover_breaks,
+       CAST(sum(CASE WHEN n >= 2 THEN n ELSE 0 END) AS BIGINT) AS connected_segments
+FROM j GROUP BY PNRHash
+"""

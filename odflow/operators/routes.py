@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.functions import duckdb_sql
 from odflow.functions.text import iso_date
 from odflow.operators.skew import broadcast_if_small
 
@@ -154,6 +155,44 @@ def reverse_route_asymmetry(routes: DataFrame) -> DataFrame:
     )
 
 
+def airport_route_profile(routes: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """Per airport of the route master: its routes out and in, how many are published,
+    its distinct destinations and whether it has a trusted coordinate.
+
+    For master-data triage: airports whose routes mostly lack a distance, or
+    that have routes but no usable coordinate, make the fallback fail.
+    """
+    out_side = routes.select(
+        F.col("airport_origin_code").alias("airport"),
+        F.lit(1).alias("_out"),
+        F.lit(0).alias("_in"),
+        F.col("distance_in_km").isNotNull().cast("int").alias("_pub_out"),
+        F.col("airport_destination_code").alias("_dest"),
+    )
+    in_side = routes.select(
+        F.col("airport_destination_code").alias("airport"),
+        F.lit(0).alias("_out"),
+        F.lit(1).alias("_in"),
+        F.lit(0).alias("_pub_out"),
+        F.lit(None).cast("string").alias("_dest"),
+    )
+    prof = out_side.unionByName(in_side).filter(F.col("airport").isNotNull()).groupBy("airport").agg(
+        F.sum("_out").cast("long").alias("routes_out"),
+        F.sum("_in").cast("long").alias("routes_in"),
+        F.sum("_pub_out").cast("long").alias("published_out"),
+        F.count_distinct("_dest").alias("destinations"),
+    )
+    located = broadcast_if_small(
+        coordinates.filter(F.col("lat_deg").isNotNull() & F.col("lon_deg").isNotNull())
+        .select(F.col("ap_cd_val").alias("_code"), F.lit(True).alias("_has"))
+    )
+    j = prof.join(located, prof["airport"] == located["_code"], "left")
+    return j.select(
+        "airport", "routes_out", "routes_in", "published_out", "destinations",
+        F.coalesce(F.col("_has"), F.lit(False)).alias("has_coordinates"),
+    )
+
+
 def missing_route_pairs(segments: DataFrame, routes: DataFrame) -> DataFrame:
     """Booked pairs absent from the route master, with volume and a reverse check.
 
@@ -264,3 +303,18 @@ JOIN route_distances r ON s.ORIG_AP_CD = r.airport_origin_code AND s.DESTN_AP_CD
 JOIN (SELECT orig, dest, count(*) AS matches FROM backtrack_exceptions GROUP BY orig, dest) e
   ON s.ORIG_AP_CD = e.orig AND s.DESTN_AP_CD = e.dest
 """
+
+AIRPORT_ROUTE_PROFILE_SQL = f"""
+WITH {duckdb_sql.AIRPORT_COORDINATES_CTE.strip()},
+sides AS (
+  SELECT airport_origin_code AS airport, 1 AS o, 0 AS i, CAST(distance_in_km IS NOT NULL AS INTEGER) AS p,
+         airport_destination_code AS dest FROM route_distances
+  UNION ALL
+  SELECT airport_destination_code, 0, 1, 0, NULL FROM route_distances
+)
+SELECT airport, CAST(sum(o) AS BIGINT) AS routes_out, CAST(sum(i) AS BIGINT) AS routes_in,
+       CAST(sum(p) AS BIGINT) AS published_out, count(DISTINCT dest) AS destinations,
+       EXISTS (SELECT 1 FROM coords c WHERE c.ap_cd_val = sides.airport
+               AND c.lat_deg IS NOT NULL AND c.lon_deg IS NOT NULL) AS has_coordinates
+FROM sides WHERE airport IS NOT NULL GROUP BY airport
+"""

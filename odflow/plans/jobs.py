@@ -400,3 +400,14 @@ def late_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.airport_clusters(_read(spark, data_dir, "airport_locations"))
+
+
+def airport_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.airport_route_profile(
+        _read(spark, data_dir, "route_distances"),
+        distances.airport_coordinates(_read(spark, data_dir, "airport_locations")),
+    )
+
+
+def booking_journey_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.booking_journey_breaks(_journeys(spark, data_dir))
