@@ -39,10 +39,9 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
         .withColumn("seq", sequence_number("SEG_SEQ_NBR"))
         .filter(F.col("seq").isNotNull())
         .select(*SEGMENT_COLUMNS, "seq")
-        .distinct()
-        .withColumn("_date", iso_date("fl_dt"))
     )
-    ranked = sequences.range_buckets(kept, "PNRHash", ORDER)
+    ranked = sequences.range_buckets(kept, "PNRHash", ORDER, distinct_rows=True)
+    ranked = ranked.withColumn("_date", iso_date("fl_dt"))
     with_prev = sequences.with_previous(ranked, "PNRHash", ["DESTN_AP_CD", "_date", "OPT_ALN_CD"])
     orig, prev_dest = F.col("ORIG_AP_CD"), F.col("prev_DESTN_AP_CD")
     gap = F.abs(F.datediff(F.col("_date"), F.col("prev__date"))) > 1

@@ -21,12 +21,16 @@ RN = "_rn"
 POS = "_pos"
 
 
-def range_buckets(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+def range_buckets(
+    df: DataFrame, key: str, order: list[str], partitions: int | None = None, distinct_rows: bool = False
+) -> DataFrame:
     """Range-partition rows on (key, order) and number them within (key, bucket).
 
     Adds ``_bucket`` (range partition), ``_rn`` (position in the key's part
     of the bucket) and ``_pos`` (a position increasing in (key, order) over
-    the whole table). ``key`` must not be NULL.
+    the whole table). ``key`` must not be NULL. With ``distinct_rows``
+    identical rows are kept once; when ``order`` with ``key`` covers every
+    column, the range exchange already groups copies together.
 
     Range bounds come from a sample taken when the exchange runs, so a
     recomputed exchange could draw other bounds. The numbered rows are
@@ -36,6 +40,9 @@ def range_buckets(df: DataFrame, key: str, order: list[str], partitions: int | N
     spark = df.sparkSession
     partitions = partitions or settings.shuffle_partitions(spark)
     ranged = df.repartitionByRange(partitions, F.col(key), *[F.col(c).asc_nulls_first() for c in order])
+    if distinct_rows:
+        # identical rows share a range partition, so this needs no second shuffle
+        ranged = ranged.dropDuplicates(df.columns)
     ranged = ranged.withColumn(BUCKET, F.spark_partition_id())
     w = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     ranged = ranged.withColumn(RN, F.row_number().over(w))

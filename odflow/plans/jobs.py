@@ -59,8 +59,11 @@ def od_report_dated_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def od_report_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir, with_changes=True)
+    # hot bookings are found on the raw references of both inputs, a cheap
+    # column scan, rather than by running the merge once more
+    hot = report.booking_hot_keys(t.segments.select("PNRHash").unionByName(t.changes.select("PNRHash")))
     current = changes.segment_snapshot_merge(t.segments, t.changes)
-    return report.od_report(OdTables(current, t.routes, t.exceptions, t.locations))
+    return report.od_report(OdTables(current, t.routes, t.exceptions, t.locations), hot=hot)
 
 
 def register_od_views(spark: SparkSession, data_dir: str) -> DataFrame:
