@@ -62,6 +62,10 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
         "PNRHash",
         {"journey_no": F.col("is_start").cast("int"), "_run_cum": F.col("run_start").cast("int")},
     )
+    # the journey ends are aggregated from the same rows they are joined to;
+    # materialising the numbered rows once keeps both sides from recomputing
+    # the whole chain of windows
+    numbered = numbered.checkpoint(eager=True)
     per_journey = numbered.groupBy("PNRHash", "journey_no").agg(
         F.min_by("ORIG_AP_CD", sequences.POS).alias("journey_origin"),
         F.max_by("DESTN_AP_CD", sequences.POS).alias("journey_destination"),
