@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow import schemas
 from odflow.functions.coordinates import register_haversine
 from odflow.operators import (
     bookings,
