@@ -10,7 +10,7 @@ rows of one booking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions import duckdb_sql
@@ -27,12 +27,82 @@ ORDER = ["seq", "SEG_SEQ_NBR", "ORIG_AP_CD", "DESTN_AP_CD", "fl_dt", "OPT_ALN_CD
 JOURNEY_COLUMNS = SEGMENT_COLUMNS + ["seq", "journey_no", "journey_origin", "journey_destination"]
 
 
+def _breaks(orig, prev_dest, date, prev_date):
+    """A journey starts here: the airports do not connect or the stopover exceeds a day."""
+    gap = F.abs(F.datediff(date, prev_date)) > 1
+    return orig.isNull() | prev_dest.isNull() | (orig != prev_dest) | F.coalesce(gap, F.lit(False))
+
+
+def _within_bucket(host: str):
+    """Window steps run once, before the checkpoint: previous row, local break and
+    run-start flags for every row but a bucket's first, and their running sums."""
+
+    def prepare(df, w):
+        is_host = F.coalesce(F.col("OPT_ALN_CD") == host, F.lit(False))
+        df = df.withColumn("_date", iso_date("fl_dt")).withColumn("_host", is_host)
+        df = (
+            df.withColumn("_lag_dest", F.lag("DESTN_AP_CD").over(w))
+            .withColumn("_lag_date", F.lag("_date").over(w))
+            .withColumn("_lag_carrier", F.lag("OPT_ALN_CD").over(w))
+            .withColumn("_first_host", F.first("_host").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        )
+        later = F.col(sequences.RN) > 1
+        local_start = later & _breaks(F.col("ORIG_AP_CD"), F.col("_lag_dest"), F.col("_date"), F.col("_lag_date"))
+        prev_host = F.coalesce(F.col("_lag_carrier") == host, F.lit(False))
+        local_run = later & F.col("_host") & (local_start | ~prev_host)
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            df.withColumn("_ls", local_start.cast("int"))
+            .withColumn("_lr", local_run.cast("int"))
+            .withColumn("_cs", F.sum("_ls").over(upto))
+            .withColumn("_cr", F.sum("_lr").over(upto))
+        )
+
+    return prepare
+
+
+def _boundaries(ranked: DataFrame, host: str) -> DataFrame:
+    """Per (booking, bucket) that continues a booking from an earlier bucket: the
+    previous row, whether its first row starts a journey or a host run, and the
+    journeys and runs begun in earlier buckets. At most two rows per bucket."""
+    edges = sequences.edge_groups(ranked, "PNRHash").groupBy("PNRHash", sequences.BUCKET).agg(
+        F.min_by(F.struct("ORIG_AP_CD", "_date", "_host"), sequences.RN).alias("first"),
+        F.max_by(F.struct("DESTN_AP_CD", "_date", "OPT_ALN_CD"), sequences.RN).alias("last"),
+        F.max_by(F.struct("_cs", "_cr"), sequences.RN).alias("sums"),
+    )
+    ew = Window.partitionBy("PNRHash").orderBy(sequences.BUCKET)
+    prev = F.lag("last").over(ew)
+    edges = edges.withColumn("prev", prev)
+    first_start = F.when(
+        F.col("prev").isNull(), F.lit(True)
+    ).otherwise(_breaks(F.col("first.ORIG_AP_CD"), F.col("prev.DESTN_AP_CD"), F.col("first._date"), F.col("prev._date")))
+    prev_host = F.coalesce(F.col("prev.OPT_ALN_CD") == host, F.lit(False))
+    first_run = F.col("first._host") & (F.col("g_start") | ~prev_host)
+    edges = edges.withColumn("g_start", first_start).withColumn("g_run", first_run)
+    before = ew.rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.withColumn(
+        "off_j", F.sum(F.col("g_start").cast("long") + F.col("sums._cs")).over(before)
+    ).withColumn("off_r", F.sum(F.col("g_run").cast("long") + F.col("sums._cr")).over(before))
+    return edges.filter(F.col("prev").isNotNull()).select(
+        "PNRHash",
+        sequences.BUCKET,
+        F.col("prev.DESTN_AP_CD").alias("_edge_dest"),
+        F.col("prev.OPT_ALN_CD").alias("_edge_carrier"),
+        "g_start",
+        "g_run",
+        "off_j",
+        "off_r",
+    )
+
+
 def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
     """Stitched rows with their journey and internal helper columns.
 
     Besides the journey columns this keeps ``_pos`` (global order),
     ``is_start``, ``prev_DESTN_AP_CD``, ``prev_OPT_ALN_CD`` and ``online_no``
     (the host-carrier run of the row within its journey, NULL off the host).
+    All windows run before one checkpoint; afterwards only a boundary table
+    of at most two rows per bucket is aggregated and broadcast.
     """
     kept = (
         segments.filter(F.col("PNRHash").isNotNull())
@@ -40,38 +110,31 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
         .filter(F.col("seq").isNotNull())
         .select(*SEGMENT_COLUMNS, "seq")
     )
-    ranked = sequences.range_buckets(kept, "PNRHash", ORDER, distinct_rows=True)
-    ranked = ranked.withColumn("_date", iso_date("fl_dt"))
-    with_prev = sequences.with_previous(ranked, "PNRHash", ["DESTN_AP_CD", "_date", "OPT_ALN_CD"])
-    orig, prev_dest = F.col("ORIG_AP_CD"), F.col("prev_DESTN_AP_CD")
-    gap = F.abs(F.datediff(F.col("_date"), F.col("prev__date"))) > 1
-    starts = (
-        F.col("_first")
-        | orig.isNull()
-        | prev_dest.isNull()
-        | (orig != prev_dest)
-        | F.coalesce(gap, F.lit(False))
-    )
-    is_host = F.coalesce(F.col("OPT_ALN_CD") == host, F.lit(False))
-    prev_host = F.coalesce(F.col("prev_OPT_ALN_CD") == host, F.lit(False))
-    flagged = with_prev.withColumn("is_start", starts).withColumn(
-        "run_start", is_host & (F.col("is_start") | ~prev_host)
-    )
-    numbered = sequences.running_sums(
-        flagged,
-        "PNRHash",
-        {"journey_no": F.col("is_start").cast("int"), "_run_cum": F.col("run_start").cast("int")},
+    ranked = sequences.range_buckets(kept, "PNRHash", ORDER, distinct_rows=True, prepare=_within_bucket(host))
+    edges = F.broadcast(_boundaries(ranked, host))
+    rows = ranked.join(edges, ["PNRHash", sequences.BUCKET], "left")
+    first_row = F.col(sequences.RN) == 1
+    has_prev = F.col("g_start").isNotNull()
+    group_start = F.when(has_prev, F.col("g_start").cast("long")).otherwise(F.lit(1))
+    group_run = F.when(has_prev, F.col("g_run")).otherwise(F.col("_first_host")).cast("long")
+    rows = rows.select(
+        *SEGMENT_COLUMNS,
+        "seq",
+        sequences.POS,
+        "_host",
+        F.when(first_row, group_start == 1).otherwise(F.col("_ls") == 1).alias("is_start"),
+        F.when(first_row, group_run).otherwise(F.col("_lr")).alias("_run_start"),
+        F.when(first_row, F.col("_edge_dest")).otherwise(F.col("_lag_dest")).alias("prev_DESTN_AP_CD"),
+        F.when(first_row, F.col("_edge_carrier")).otherwise(F.col("_lag_carrier")).alias("prev_OPT_ALN_CD"),
+        (F.coalesce(F.col("off_j"), F.lit(0)) + group_start + F.col("_cs")).alias("journey_no"),
+        (F.coalesce(F.col("off_r"), F.lit(0)) + group_run + F.col("_cr")).alias("_run_cum"),
     )
-    # the journey ends are aggregated from the same rows they are joined to;
-    # materialising the numbered rows once keeps both sides from recomputing
-    # the whole chain of windows
-    numbered = numbered.checkpoint(eager=True)
-    per_journey = numbered.groupBy("PNRHash", "journey_no").agg(
+    per_journey = rows.groupBy("PNRHash", "journey_no").agg(
         F.min_by("ORIG_AP_CD", sequences.POS).alias("journey_origin"),
         F.max_by("DESTN_AP_CD", sequences.POS).alias("journey_destination"),
-        F.min(F.col("_run_cum") - F.col("run_start").cast("long")).alias("_run_base"),
+        F.min(F.col("_run_cum") - F.col("_run_start")).alias("_run_base"),
     )
-    out = numbered.join(per_journey, ["PNRHash", "journey_no"])
+    out = rows.join(per_journey, ["PNRHash", "journey_no"])
     return out.select(
         *SEGMENT_COLUMNS,
         "seq",
@@ -82,7 +145,7 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
         "is_start",
         "prev_DESTN_AP_CD",
         "prev_OPT_ALN_CD",
-        F.when(is_host, (F.col("_run_cum") - F.col("_run_base")).cast("int")).alias("online_no"),
+        F.when(F.col("_host"), (F.col("_run_cum") - F.col("_run_base")).cast("int")).alias("online_no"),
     )
 
 

@@ -22,7 +22,12 @@ POS = "_pos"
 
 
 def range_buckets(
-    df: DataFrame, key: str, order: list[str], partitions: int | None = None, distinct_rows: bool = False
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    partitions: int | None = None,
+    distinct_rows: bool = False,
+    prepare=None,
 ) -> DataFrame:
     """Range-partition rows on (key, order) and number them within (key, bucket).
 
@@ -47,14 +52,22 @@ def range_buckets(
     w = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     ranged = ranged.withColumn(RN, F.row_number().over(w))
     ranged = ranged.withColumn(POS, F.col(BUCKET).cast("long") * F.lit(1 << 31) + F.col(RN))
+    if prepare is not None:
+        # more columns over the same (key, bucket) window, computed before the
+        # checkpoint so later steps need no window of their own
+        ranged = prepare(ranged, local_window(key))
     return ranged.checkpoint(eager=True)
 
 
-def _local_window(key: str) -> Window:
+def local_window(key: str) -> Window:
+    """Rows of one key within one bucket, in order."""
     return Window.partitionBy(key, BUCKET).orderBy(RN)
 
 
-def _edge_groups(df: DataFrame, key: str) -> DataFrame:
+_local_window = local_window
+
+
+def edge_groups(df: DataFrame, key: str) -> DataFrame:
     """Rows of (key, bucket) groups whose key is the first or last of its bucket."""
     bounds = df.groupBy(BUCKET).agg(F.min(key).alias("_first_key"), F.max(key).alias("_last_key"))
     b = F.broadcast(bounds)
@@ -65,14 +78,15 @@ def _edge_groups(df: DataFrame, key: str) -> DataFrame:
 def with_previous(df: DataFrame, key: str, columns: list[str], prefix: str = "prev_") -> DataFrame:
     """Add the previous row's ``columns`` within the key, and ``_first`` for its first row.
 
-    ``df`` comes from :func:`range_buckets`.
+    ``df`` comes from :func:`range_buckets`. It is read for the rows and
+    again for the boundary table, so it should be (close to) the checkpoint.
     """
     w = _local_window(key)
     out = df
     for c in columns:
         out = out.withColumn(f"_lag_{c}", F.lag(c).over(w))
     last = F.max_by(F.struct(*columns), F.col(RN))
-    edges = _edge_groups(df, key).groupBy(key, BUCKET).agg(last.alias("_last"))
+    edges = edge_groups(df, key).groupBy(key, BUCKET).agg(last.alias("_last"))
     ew = Window.partitionBy(key).orderBy(BUCKET)
     edges = edges.select(
         key,
@@ -103,7 +117,7 @@ def running_sums(df: DataFrame, key: str, values: dict[str, Column | str]) -> Da
     local = df
     for out in values:
         local = local.withColumn(f"_local_{out}", F.sum(tmp[out]).over(w))
-    sums = _edge_groups(df, key).groupBy(key, BUCKET).agg(
+    sums = edge_groups(df, key).groupBy(key, BUCKET).agg(
         *[F.sum(tmp[out]).alias(f"_group_{out}") for out in values]
     )
     ew = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -131,7 +145,7 @@ def with_next(df: DataFrame, key: str, columns: list[str], prefix: str = "next_"
         out = out.withColumn(f"_lead_{c}", F.lead(c).over(w))
     out = out.withColumn("_is_local_last", F.lead(F.lit(1)).over(w).isNull())
     first = F.min_by(F.struct(*columns), F.col(RN))
-    edges = _edge_groups(df, key).groupBy(key, BUCKET).agg(first.alias("_first_row"))
+    edges = edge_groups(df, key).groupBy(key, BUCKET).agg(first.alias("_first_row"))
     ew = Window.partitionBy(key).orderBy(BUCKET)
     edges = edges.select(key, BUCKET, F.lead("_first_row").over(ew).alias("_next_first")).filter(
         F.col("_next_first").isNotNull()
