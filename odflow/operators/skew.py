@@ -115,6 +115,30 @@ def _null_safe_on(left: DataFrame, right: DataFrame, columns) -> Column:
     )
 
 
+def add_salt(df: DataFrame, hot: HotKeys, row_hash: list[str] | None = None) -> DataFrame:
+    """Add ``_salt``: ``hash(row) mod fan-out`` on rows of hot keys, 0 elsewhere.
+
+    The hash is of row values, so a recomputed task salts every row as before.
+    """
+    if not hot:
+        return df.withColumn("_salt", F.lit(0))
+    spark = df.sparkSession
+    fan = F.broadcast(hot.frame(spark))
+    cols = list(hot.columns)
+    row_hash = row_hash or df.columns
+    d = df.alias("_b").join(fan.alias("_h"), _null_safe_on(df.alias("_b"), fan.alias("_h"), cols), "left")
+    return d.select(
+        *[F.col(f"_b.`{c}`") for c in df.columns],
+        F.when(
+            F.col("_h._fanout").isNotNull(),
+            F.pmod(F.xxhash64(*[F.col(f"_b.`{c}`") for c in row_hash]), F.col("_h._fanout")),
+        )
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias("_salt"),
+    )
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

@@ -6,11 +6,11 @@ Plan of ``od_report`` (all variants share it):
    great-circle fallback. Doing the geometry per route row instead of per
    segment keeps it off the booking-sized data.
 2. Broadcast the weighted routes and join the segments to them (no shuffle of
-   segments).
-3. Total each booking with a ``groupBy`` (partial aggregation map-side).
-4. Attach the totals back to each leg with a join on the booking reference,
-   salting hot references so no task gets a hot booking's rows alone.
-5. Repeat legs by matching backtrack exception rows (broadcast) and project
+   segments for the lookup).
+3. Total each booking in place with a window per (booking, salt): the legs
+   are scanned once and shuffled once. Hot bookings are spread over several
+   salts and take their exact totals from a small broadcast aggregate.
+4. Repeat legs by matching backtrack exception rows (broadcast) and project
    the 13 report columns.
 """
 
@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow import schemas
 from odflow.functions import duckdb_sql
 from odflow.functions.text import itinerary
 from odflow.operators import bookings, changes, distances, routes
-from odflow.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, salted_join
+from odflow.operators.skew import HotKeys, add_salt, broadcast_if_small, find_hot_keys
 from odflow.settings import HOST_CARRIER
 from odflow.sources.tables import OdTables
 
@@ -47,16 +47,36 @@ def attach_booking_totals(
 ) -> DataFrame:
     """Each leg with its booking's total (``_total``) and break rule (``_rule``).
 
-    The totals are a map-side combined aggregate; the join back is salted on
-    hot booking references so no task receives a hot booking's legs alone.
-    NULL bookings keep their legs with NULL totals.
+    One shuffle of the legs: a window per (booking, salt) sums each booking
+    in place. Ordinary bookings have salt 0, so the window is the whole
+    booking. Rows of hot bookings are spread over several salts; their
+    exact totals come from a small aggregate over only those rows, which is
+    broadcast. NULL bookings keep their legs with NULL totals.
     """
-    totals = bookings.booking_totals(legs, factor).select(
-        "PNRHash",
-        F.col("direct_displacement").alias("_total"),
-        F.col("break_reason").alias("_rule"),
+    hot = hot or HotKeys(("PNRHash",), ())
+    salted = add_salt(legs, hot, bookings.LEG_COLUMNS + ["ID"])
+    w = Window.partitionBy("PNRHash", "_salt")
+    rows = salted.withColumn("_w_total", F.sum("weight").over(w)).withColumn(
+        "_w_min", F.min("distance_in_km").over(w)
+    )
+    total, shortest = F.col("_w_total"), F.col("_w_min")
+    if hot:
+        keys = hot.frame(legs.sparkSession).select("PNRHash").filter(F.col("PNRHash").isNotNull())
+        hot_legs = legs.join(F.broadcast(keys), "PNRHash", "left_semi")
+        hot_totals = hot_legs.groupBy("PNRHash").agg(
+            F.sum("weight").alias("_h_total"), F.min("distance_in_km").alias("_h_min"), F.lit(True).alias("_h")
+        )
+        rows = rows.join(F.broadcast(hot_totals), "PNRHash", "left")
+        total = F.when(F.col("_h"), F.col("_h_total")).otherwise(total)
+        shortest = F.when(F.col("_h"), F.col("_h_min")).otherwise(shortest)
+    known = F.col("PNRHash").isNotNull()
+    total = F.when(known, total).cast("long")
+    allowed = F.when(known, bookings.allowance(shortest, factor))
+    return rows.select(
+        *legs.columns,
+        total.alias("_total"),
+        bookings.break_reason(total, allowed).alias("_rule"),
     )
-    return salted_join(legs, totals, ["PNRHash"], "left", hot or HotKeys(("PNRHash",), ()))
 
 
 def attach_route_totals(legs: DataFrame, route_totals: DataFrame) -> DataFrame:

@@ -26,3 +26,9 @@ def test_report_reads_only_needed_segment_columns(spark, sf_small):
 def test_segment_join_has_pushed_not_null_filters(spark, sf_small):
     plan = _plan(report.od_report(load_tables(spark, sf_small)))
     assert "IsNotNull(ORIG_AP_CD)" in plan and "IsNotNull(DESTN_AP_CD)" in plan
+
+
+def test_report_scans_segments_once(spark, sf_small):
+    plan = _plan(report.od_report(load_tables(spark, sf_small)))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "pnr_segments" in line]
+    assert len(scans) == 1
