@@ -179,7 +179,7 @@ def project_report(rows: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
 
 
 def booking_hot_keys(segments: DataFrame) -> HotKeys:
-    """Booking references hot enough to need salting in the join back."""
+    """Booking references hot enough to be spread over several salts when totalled."""
     return find_hot_keys(segments, ["PNRHash"])
 
 
