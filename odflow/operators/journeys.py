@@ -264,6 +264,22 @@ def journey_circuity(journeys: DataFrame, routes: DataFrame, locations: DataFram
     )
 
 
+def journey_market_distances(circuity: DataFrame) -> DataFrame:
+    """Per journey market: journeys, the direct distance, and flown distance and circuity.
+
+    Averages are over journeys whose flown distance is known; circuity over
+    those with a non-zero direct distance as well.
+    """
+    return circuity.groupBy("journey_origin", "journey_destination").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.max("direct_km").alias("direct_km"),
+        F.count("flown_km").alias("flown_journeys"),
+        F.avg("flown_km").alias("avg_flown_km"),
+        F.avg("circuity").alias("avg_circuity"),
+        F.max("circuity").alias("max_circuity"),
+    )
+
+
 def journey_detour(journeys: DataFrame, routes: DataFrame, shortest: DataFrame) -> DataFrame:
     """Flown km minus the shortest published routing between the journey's ends."""
     flown = journey_flown_km(journeys, routes).filter(
@@ -413,3 +429,11 @@ SELECT PNRHash, count(*) AS journeys, CAST(sum(n) AS BIGINT) AS segments,
        CAST(sum(CASE WHEN n >= 2 THEN n ELSE 0 END) AS BIGINT) AS connected_segments
 FROM j GROUP BY PNRHash
 """
+
+JOURNEY_MARKET_DISTANCES_SQL = f"""
+WITH c AS ({JOURNEY_CIRCUITY_SQL})
+SELECT journey_origin, journey_destination, count(*) AS journeys, max(direct_km) AS direct_km,
+       count(flown_km) AS flown_journeys, avg(flown_km) AS avg_flown_km,
+       avg(circuity) AS avg_circuity, max(circuity) AS max_circuity
+FROM c GROUP BY 1, 2
+"""

@@ -67,6 +67,27 @@ def airport_reachability(routes: DataFrame, max_rounds: int = 1000) -> DataFrame
     return labels.join(sizes, "component").select("airport", "component", "size")
 
 
+def route_component_summary(routes: DataFrame, reachability: DataFrame) -> DataFrame:
+    """Per connected group of the route network: airports, route rows and published share.
+
+    A route row belongs to the group of its origin (both ends share one).
+    """
+    r = routes.filter(F.col("airport_origin_code").isNotNull() & F.col("airport_destination_code").isNotNull())
+    lab = reachability.select(F.col("airport").alias("_a"), "component", "size")
+    per = r.join(F.broadcast(lab), r["airport_origin_code"] == lab["_a"]).groupBy("component", "size").agg(
+        F.count(F.lit(1)).alias("routes"),
+        F.count("distance_in_km").alias("published_routes"),
+    )
+    out = lab.select("component", "size").distinct().join(per.drop("size"), "component", "left")
+    return out.select(
+        "component",
+        F.col("size").alias("airports"),
+        F.coalesce("routes", F.lit(0)).alias("routes"),
+        F.coalesce("published_routes", F.lit(0)).alias("published_routes"),
+        F.when(F.col("routes") > 0, F.col("published_routes") / F.col("routes")).alias("published_share"),
+    )
+
+
 def _directed_edges(routes: DataFrame, weighted: bool) -> DataFrame:
     r = routes.filter(F.col("airport_origin_code").isNotNull() & F.col("airport_destination_code").isNotNull())
     if weighted:

@@ -413,3 +413,12 @@ def airport_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_journey_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.booking_journey_breaks(_journeys(spark, data_dir))
+
+
+def route_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _read(spark, data_dir, "route_distances")
+    return network.route_component_summary(r, network.airport_reachability(r))
+
+
+def journey_market_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.journey_market_distances(journey_circuity(spark, data_dir))

@@ -45,6 +45,18 @@ def test_reachability_matches_union_find(route_rows):
     assert got == expected
 
 
+def test_component_summary_matches_union_find(route_rows):
+    routes, rows = route_rows
+    comp = {r.airport: r.component for r in network.airport_reachability(routes).collect()}
+    expected = {}
+    for c in set(comp.values()):
+        members = [a for a, x in comp.items() if x == c]
+        rs = [km for a, b, km in rows if a is not None and b is not None and comp.get(a) == c]
+        expected[c] = (len(members), len(rs), sum(km is not None for km in rs))
+    got = network.route_component_summary(routes, network.airport_reachability(routes)).collect()
+    assert {r.component: (r.airports, r.routes, r.published_routes) for r in got} == expected
+
+
 def _adjacency(rows, weighted):
     adj = defaultdict(dict)
     for a, b, km in rows:

@@ -66,6 +66,7 @@ CASES = {
     "journey_circuity": (jobs.journey_circuity, journeys.JOURNEY_CIRCUITY_SQL),
     "backtrack_legs": (jobs.backtrack_legs, journeys.BACKTRACK_LEGS_SQL),
     "booking_journey_breaks": (jobs.booking_journey_breaks, journeys.BOOKING_JOURNEY_BREAKS_SQL),
+    "journey_market_distances": (jobs.journey_market_distances, journeys.JOURNEY_MARKET_DISTANCES_SQL),
     "airport_route_profile": (jobs.airport_route_profile, routes.AIRPORT_ROUTE_PROFILE_SQL),
     "segment_snapshot_merge": (jobs.segment_snapshot_merge, changes.SEGMENT_SNAPSHOT_MERGE_SQL),
     "segment_snapshot_stream": (streaming_jobs.segment_snapshot_stream, changes.SEGMENT_SNAPSHOT_MERGE_SQL),
