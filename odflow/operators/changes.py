@@ -35,7 +35,10 @@ def keyed_changes(changes: DataFrame) -> DataFrame:
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Per segment key, the change with the latest ``changed_at``, then largest id."""
     latest = F.max_by(F.struct(*CHANGE_COLUMNS), F.struct("changed_at", "change_id"))
-    picked = keyed_changes(changes).groupBy(*KEY).agg(latest.alias("c"))
+    # redelivered copies are identical rows, so they cannot change which
+    # change is latest: no separate deduplication shuffle is needed here
+    keyed = changes.filter(F.col("PNRHash").isNotNull() & F.col("SEG_SEQ_NBR").isNotNull())
+    picked = keyed.groupBy(*KEY).agg(latest.alias("c"))
     return picked.select(*[F.col(f"c.{c}").alias(c) for c in CHANGE_COLUMNS])
 
 
