@@ -18,6 +18,7 @@ from odflow.functions.coordinates import (
 )
 from odflow.functions import duckdb_sql
 from odflow.functions.text import is_airport_code
+from odflow.operators.skew import broadcast_if_small
 
 ROBUST_SCALE = 1.4826  # makes the median absolute deviation estimate a standard deviation
 
@@ -72,8 +73,11 @@ def _route_location_combinations(routes: DataFrame, locations: DataFrame) -> Dat
         compat_degrees("latitude", "W").alias("lat_as_lon_c"),
     )
 
+    # one row per location row: the raw table bounds it
+    small = broadcast_if_small(parsed, bound_by=locations)
+
     def side(prefix, key):
-        return F.broadcast(parsed.select(
+        return small.select(
             F.col("ap_cd_val").alias(key),
             F.col("latitude").alias(f"{prefix}_latitude"),
             F.col("longitude").alias(f"{prefix}_longitude"),
@@ -81,7 +85,7 @@ def _route_location_combinations(routes: DataFrame, locations: DataFrame) -> Dat
             F.col("lon_c").alias(f"{prefix}_lon_c"),
             F.col("lon_as_lat_c").alias(f"{prefix}_lon_as_lat_c"),
             F.col("lat_as_lon_c").alias(f"{prefix}_lat_as_lon_c"),
-        ))
+        )
 
     lo, ld = side("origin", "_o"), side("destination", "_d")
     r = routes.select("ID", "airport_origin_code", "airport_destination_code", "distance_in_km")
@@ -162,7 +166,7 @@ def resolved_route_distances(routes: DataFrame, locations: DataFrame) -> DataFra
 
 
 def _with_coordinates(df: DataFrame, coords: DataFrame, code_col: str, prefix: str) -> DataFrame:
-    c = F.broadcast(coords.select(
+    c = broadcast_if_small(coords.select(
         F.col("ap_cd_val").alias(f"{prefix}_code"),
         F.col("lat_deg").alias(f"{prefix}_lat"),
         F.col("lon_deg").alias(f"{prefix}_lon"),
@@ -190,7 +194,7 @@ def great_circle_distances(routes: DataFrame, locations: DataFrame) -> DataFrame
 def corrected_route_distances(routes: DataFrame, locations: DataFrame) -> DataFrame:
     """Per route row: published km, else the correct great-circle km (may be NULL)."""
     gc = great_circle_distances(routes, locations)
-    r = routes.join(F.broadcast(gc), ["airport_origin_code", "airport_destination_code"], "left")
+    r = routes.join(broadcast_if_small(gc, bound_by=routes), ["airport_origin_code", "airport_destination_code"], "left")
     return r.withColumn("weight", F.coalesce(F.col("distance_in_km"), F.col("gc_km")).cast("long"))
 
 
@@ -198,7 +202,7 @@ def fallback_compat_vs_corrected(routes: DataFrame, locations: DataFrame) -> Dat
     """Unpublished routes: the original fallback next to the correct distance."""
     resolved = resolved_route_distances(routes.filter(F.col("distance_in_km").isNull()), locations)
     gc = great_circle_distances(routes, locations)
-    joined = resolved.join(F.broadcast(gc), ["airport_origin_code", "airport_destination_code"], "left")
+    joined = resolved.join(broadcast_if_small(gc, bound_by=routes), ["airport_origin_code", "airport_destination_code"], "left")
     return joined.select(
         "ID",
         "airport_origin_code",
@@ -216,7 +220,7 @@ def route_distance_deviation(routes: DataFrame, locations: DataFrame) -> DataFra
     """Published km over great-circle km for every route row that has both."""
     gc = great_circle_distances(routes, locations)
     joined = routes.filter(F.col("distance_in_km") > 0).join(
-        F.broadcast(gc.filter(F.col("gc_km") > 0)),
+        broadcast_if_small(gc.filter(F.col("gc_km") > 0), bound_by=routes),
         ["airport_origin_code", "airport_destination_code"],
     )
     return joined.select(
@@ -258,7 +262,7 @@ def route_distance_model(routes: DataFrame, locations: DataFrame) -> DataFrame:
     great-circle distance; predicts every unpublished row with a known
     great-circle distance.
     """
-    gc = F.broadcast(great_circle_distances(routes, locations))
+    gc = broadcast_if_small(great_circle_distances(routes, locations), bound_by=routes)
     with_gc = routes.join(gc, ["airport_origin_code", "airport_destination_code"], "left")
     fit = (
         with_gc.filter((F.col("distance_in_km") > 0) & (F.col("gc_km") > 0))

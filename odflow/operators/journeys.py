@@ -111,7 +111,7 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
         .select(*SEGMENT_COLUMNS, "seq")
     )
     ranked = sequences.range_buckets(kept, "PNRHash", ORDER, distinct_rows=True, prepare=_within_bucket(host))
-    edges = F.broadcast(_boundaries(ranked, host))
+    edges = F.broadcast(_boundaries(ranked, host))  # at most two rows per bucket
     rows = ranked.join(edges, ["PNRHash", sequences.BUCKET], "left")
     first_row = F.col(sequences.RN) == 1
     has_prev = F.col("g_start").isNotNull()

@@ -74,7 +74,7 @@ def route_component_summary(routes: DataFrame, reachability: DataFrame) -> DataF
     """
     r = routes.filter(F.col("airport_origin_code").isNotNull() & F.col("airport_destination_code").isNotNull())
     lab = reachability.select(F.col("airport").alias("_a"), "component", "size")
-    per = r.join(F.broadcast(lab), r["airport_origin_code"] == lab["_a"]).groupBy("component", "size").agg(
+    per = r.join(broadcast_if_small(lab), r["airport_origin_code"] == lab["_a"]).groupBy("component", "size").agg(
         F.count(F.lit(1)).alias("routes"),
         F.count("distance_in_km").alias("published_routes"),
     )

@@ -25,17 +25,22 @@ MIN_HOT_ROWS_KEY = "odflow.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
     The proof is a ``limit(max_rows + 1).count()``, which stops early on a big
-    input. Above the bound the DataFrame is returned unmarked and Spark plans
-    a shuffle join instead.
+    input. ``bound_by`` names a table that has at least as many rows as
+    ``df`` by construction (for example the raw table ``df`` aggregates), so
+    the cheaper count of that table is the proof. Above the bound the
+    DataFrame is returned unmarked and Spark plans a shuffle join instead.
     """
     spark = df.sparkSession
     if max_rows is None:
         max_rows = settings.int_setting(spark, MAX_BROADCAST_ROWS_KEY, DEFAULT_MAX_BROADCAST_ROWS)
-    if df.limit(max_rows + 1).count() <= max_rows:
+    proof = bound_by if bound_by is not None else df
+    if proof.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

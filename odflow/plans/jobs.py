@@ -21,6 +21,7 @@ from odflow.operators import (
     routes,
     traffic,
 )
+from odflow.operators.skew import broadcast_if_small
 from odflow.plans import report
 from odflow.sources.tables import OdTables, load_tables, read_table, register_views, table_path
 
@@ -116,7 +117,8 @@ def backtrack_exception_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     exc = _read(spark, data_dir, "backtrack_exceptions").groupBy("orig", "dest").agg(
         F.count(F.lit(1)).alias("matches")
     )
-    j = legs.join(F.broadcast(exc), (legs["ORIG_AP_CD"] == exc["orig"]) & (legs["DESTN_AP_CD"] == exc["dest"]))
+    exc = broadcast_if_small(exc, bound_by=_read(spark, data_dir, "backtrack_exceptions"))
+    j = legs.join(exc, (legs["ORIG_AP_CD"] == exc["orig"]) & (legs["DESTN_AP_CD"] == exc["dest"]))
     return j.select("PNRHash", "SEG_SEQ_NBR", "ORIG_AP_CD", "DESTN_AP_CD", "ID", "matches")
 
 
@@ -226,7 +228,7 @@ def od_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("distance_in_km").isNull() & (F.col("fallback_km") < 0), 1)).alias("failed"),
     )
     j = per_pair.join(
-        F.broadcast(route_stats),
+        broadcast_if_small(route_stats, bound_by=_read(spark, data_dir, "route_distances")),
         (per_pair["ORIG_AP_CD"] == route_stats["airport_origin_code"])
         & (per_pair["DESTN_AP_CD"] == route_stats["airport_destination_code"]),
         "left",
