@@ -100,29 +100,34 @@ def _merge_deciding(spark, deciding: VersionedTable, batch: DataFrame, batch_id:
 def segment_snapshot_stream(
     spark: SparkSession, segments: DataFrame, source: str, root: str, max_files: int | None = None
 ):
-    """Keep ``root/snapshot`` equal to the segments with all changes read so far applied.
-
-    Per batch, the deciding change per key is merged with the one already
-    applied (latest ``changed_at``, then id, wins), so a late or redelivered
-    message never overrides a newer one.
+    """Keep the segments current by upserting the change feed, merge-on-read.
+
+    Each batch upserts its changes by key into ``root/deciding``, a table of
+    the latest change per segment key (latest ``changed_at``, then id, wins,
+    so a late or redelivered message never overrides a newer one). The cost
+    of a batch grows with the changed keys, not with the segments table;
+    :func:`read_snapshot` applies the latest committed version to the
+    segments when the table is read.
     """
     deciding = VersionedTable(f"{root}/deciding")
-    snapshot = VersionedTable(f"{root}/snapshot")
-    hot = ch.find_hot_keys(segments, ch.KEY)
     stream = read_stream(spark, source, schemas.CHANGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_deciding(spark, deciding, batch, batch_id)
-        deciding.write(merged, batch_id)
-        current = deciding.read(spark, batch_id)
-        snapshot.write(ch.merge_changes(segments, current, hot), batch_id)
+        deciding.write(_merge_deciding(spark, deciding, batch, batch_id), batch_id)
         deciding.commit(spark, batch_id)
-        snapshot.commit(spark, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write)
     return _run(writer)
 
 
+def read_snapshot(spark: SparkSession, segments: DataFrame, root: str) -> DataFrame:
+    """The segments with every change committed by :func:`segment_snapshot_stream` applied."""
+    latest = VersionedTable(f"{root}/deciding").read_latest(spark)
+    if latest is None:
+        return segments
+    return ch.merge_changes(segments, latest, ch.find_hot_keys(segments, ch.KEY))
+
+
 def report_change_stream(
     spark: SparkSession, tables: OdTables, source: str, root: str, max_files: int | None = None
 ):
@@ -143,15 +148,20 @@ def report_change_stream(
         merged = _merge_deciding(spark, deciding, batch, batch_id)
         deciding.write(merged, batch_id)
         current_changes = deciding.read(spark, batch_id)
-        current = ch.merge_changes(tables.segments, current_changes, seg_hot)
+        touched = ch.keyed_changes(batch).select("PNRHash").distinct()
+        # the merge works per key, and every key includes the booking, so only
+        # the touched bookings' segments and changes take part
+        touched_rows = ch.merge_changes(
+            tables.segments.join(touched, "PNRHash", "left_semi"),
+            current_changes.join(touched, "PNRHash", "left_semi"),
+            seg_hot,
+        )
         if prev is None:
             previous_report = report.od_report(
                 OdTables(tables.segments, tables.routes, tables.exceptions, tables.locations), hot=pnr_hot
             )
         else:
             previous_report = out.read(spark, prev)
-        touched = ch.keyed_changes(batch).select("PNRHash").distinct()
-        touched_rows = current.join(touched, "PNRHash", "left_semi")
         fresh = report.od_report(
             OdTables(touched_rows, tables.routes, tables.exceptions, tables.locations), hot=pnr_hot
         )

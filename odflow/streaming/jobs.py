@@ -45,8 +45,7 @@ def segment_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "segment_snapshot_stream")
     segments = read_table(spark, table_path(data_dir, "pnr_segments"), "pnr_segments")
     feeds.segment_snapshot_stream(spark, segments, table_glob(data_dir, "segment_changes"), root)
-    latest = VersionedTable(f"{root}/snapshot").read_latest(spark)
-    return segments if latest is None else latest
+    return feeds.read_snapshot(spark, segments, root)
 
 
 def od_report_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,12 +73,12 @@ def test_snapshot_stream_resumes_and_ignores_redelivery(spark, sf_small, scratch
     feeds.segment_snapshot_stream(spark, segments, src, root, max_files=1)
     all_changes = spark.read.parquet(src)
     expected = changes.segment_snapshot_merge(segments, all_changes).collect()
-    got = VersionedTable(f"{root}/snapshot").read_latest(spark).collect()
+    got = feeds.read_snapshot(spark, segments, root).collect()
     assert as_bag(got) == as_bag(expected)
     # the same messages delivered again change nothing
     _arrive([pq.read_table(f"{src}/part-0000.parquet")], src, 9)
     feeds.segment_snapshot_stream(spark, segments, src, root, max_files=1)
-    again = VersionedTable(f"{root}/snapshot").read_latest(spark).collect()
+    again = feeds.read_snapshot(spark, segments, root).collect()
     assert as_bag(again) == as_bag(expected)
 
 
