@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions import duckdb_sql
@@ -89,6 +89,19 @@ def route_total_distance(segments: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def top_routes_by_flown_distance(route_totals: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` route rows with the largest totals, ties by the smaller ID, ranked 1..k.
+
+    ``limit`` after ``orderBy`` is a per-partition top-k merged on one task;
+    the ranking window then sees at most ``k`` rows.
+    """
+    order = [F.col("total_journey_distance").desc(), F.col("ID").asc()]
+    top = route_totals.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "ID", "total_journey_distance"
+    )
+
+
 def online_booking_distance(segments: DataFrame, weights: DataFrame, host: str) -> DataFrame:
     """Per booking: total weight, weight flown by the host carrier, and its share."""
     legs = weighted_legs(segments, weights).filter(F.col("PNRHash").isNotNull())

@@ -184,13 +184,8 @@ def route_total_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.route_total_distance(_read(spark, data_dir, "pnr_segments"), _weights(spark, data_dir))
 
 
-def top_routes_by_flown_distance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    totals = route_total_distance(spark, data_dir)
-    top = totals.orderBy(F.col("total_journey_distance").desc(), F.col("ID").asc()).limit(k)
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("total_journey_distance").desc(), F.col("ID").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "ID", "total_journey_distance")
+def top_routes_by_flown_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.top_routes_by_flown_distance(route_total_distance(spark, data_dir))
 
 
 def booking_distance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
