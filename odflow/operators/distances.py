@@ -166,18 +166,25 @@ def resolved_route_distances(routes: DataFrame, locations: DataFrame) -> DataFra
 
 
 def _with_coordinates(df: DataFrame, coords: DataFrame, code_col: str, prefix: str) -> DataFrame:
-    c = broadcast_if_small(coords.select(
+    c = coords.select(
         F.col("ap_cd_val").alias(f"{prefix}_code"),
         F.col("lat_deg").alias(f"{prefix}_lat"),
         F.col("lon_deg").alias(f"{prefix}_lon"),
-    ))
+    )
     return df.join(c, df[code_col] == c[f"{prefix}_code"], "left").drop(f"{prefix}_code")
 
 
-def airport_pair_distances(pairs: DataFrame, coords: DataFrame, a: str, b: str, out: str) -> DataFrame:
-    """Add the trusted great-circle km between the airports in columns ``a`` and ``b``."""
-    df = _with_coordinates(pairs, coords, a, "_ga")
-    df = _with_coordinates(df, coords, b, "_gb")
+def airport_pair_distances(
+    pairs: DataFrame, coords: DataFrame, a: str, b: str, out: str, bound_by: DataFrame | None = None
+) -> DataFrame:
+    """Add the trusted great-circle km between the airports in columns ``a`` and ``b``.
+
+    ``coords`` (one row per airport) is broadcast to both lookups after one
+    size check; ``bound_by`` may name the location table it was built from.
+    """
+    small = broadcast_if_small(coords.select("ap_cd_val", "lat_deg", "lon_deg"), bound_by=bound_by)
+    df = _with_coordinates(pairs, small, a, "_ga")
+    df = _with_coordinates(df, small, b, "_gb")
     return df.withColumn(
         out, great_circle_km("_ga_lat", "_ga_lon", "_gb_lat", "_gb_lon")
     ).drop("_ga_lat", "_ga_lon", "_gb_lat", "_gb_lon")
@@ -187,7 +194,8 @@ def great_circle_distances(routes: DataFrame, locations: DataFrame) -> DataFrame
     """Correct great-circle km for every distinct directed pair of the route master."""
     pairs = routes.select("airport_origin_code", "airport_destination_code").distinct()
     return airport_pair_distances(
-        pairs, airport_coordinates(locations), "airport_origin_code", "airport_destination_code", "gc_km"
+        pairs, airport_coordinates(locations), "airport_origin_code", "airport_destination_code", "gc_km",
+        bound_by=locations,
     ).select("airport_origin_code", "airport_destination_code", "gc_km")
 
 

@@ -251,7 +251,9 @@ def journey_flown_km(journeys: DataFrame, routes: DataFrame) -> DataFrame:
 def journey_circuity(journeys: DataFrame, routes: DataFrame, locations: DataFrame) -> DataFrame:
     flown = journey_flown_km(journeys, routes)
     coords = airport_coordinates(locations)
-    with_direct = airport_pair_distances(flown, coords, "journey_origin", "journey_destination", "direct_km")
+    with_direct = airport_pair_distances(
+        flown, coords, "journey_origin", "journey_destination", "direct_km", bound_by=locations
+    )
     return with_direct.select(
         "PNRHash",
         "journey_no",
@@ -308,8 +310,8 @@ def backtrack_legs(journeys: DataFrame, exceptions: DataFrame, locations: DataFr
     """Rows that end closer to the journey's origin than they started, unless exempt."""
     coords = airport_coordinates(locations)
     rows = journeys.filter(~F.col("is_start"))
-    rows = airport_pair_distances(rows, coords, "journey_origin", "ORIG_AP_CD", "km_before")
-    rows = airport_pair_distances(rows, coords, "journey_origin", "DESTN_AP_CD", "km_after")
+    rows = airport_pair_distances(rows, coords, "journey_origin", "ORIG_AP_CD", "km_before", bound_by=locations)
+    rows = airport_pair_distances(rows, coords, "journey_origin", "DESTN_AP_CD", "km_after", bound_by=locations)
     back = rows.filter(F.col("km_after") < F.col("km_before"))
     exc = broadcast_if_small(exceptions.select("orig", "dest").distinct())
     kept = back.join(exc, (back["ORIG_AP_CD"] == exc["orig"]) & (back["DESTN_AP_CD"] == exc["dest"]), "left_anti")
