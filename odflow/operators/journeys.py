@@ -51,28 +51,68 @@ def _within_bucket(host: str):
         prev_host = F.coalesce(F.col("_lag_carrier") == host, F.lit(False))
         local_run = later & F.col("_host") & (local_start | ~prev_host)
         upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        return (
+        # a running frame over the reversed order: Spark keeps it incremental,
+        # where a frame from the current row to the end is recomputed per row
+        backwards = (
+            Window.partitionBy("PNRHash", sequences.BUCKET)
+            .orderBy(F.col(sequences.RN).desc())
+            .rowsBetween(Window.unboundedPreceding, 0)
+        )
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        df = (
             df.withColumn("_ls", local_start.cast("int"))
             .withColumn("_lr", local_run.cast("int"))
             .withColumn("_cs", F.sum("_ls").over(upto))
             .withColumn("_cr", F.sum("_lr").over(upto))
         )
+        # latest journey start at or before the row, nearest journey end at or
+        # after it (within the bucket); structs order by position first
+        start = F.when(
+            F.col("_ls") == 1,
+            F.struct(
+                F.col(sequences.POS).alias("p"),
+                F.col("ORIG_AP_CD").alias("o"),
+                (F.col("_cr") - F.col("_lr")).cast("long").alias("b"),
+            ),
+        )
+        end = F.when(
+            F.lead("_ls").over(w) == 1,
+            F.struct(F.col(sequences.POS).alias("p"), F.col("DESTN_AP_CD").alias("d")),
+        )
+        return (
+            df.withColumn("_start_s", start)
+            .withColumn("_end_s", end)
+            .withColumn("_lo", F.max("_start_s").over(upto))
+            .withColumn("_ld", F.min("_end_s").over(backwards))
+            .withColumn("_f_pos", F.first(sequences.POS).over(whole))
+            .withColumn("_f_orig", F.first("ORIG_AP_CD").over(whole))
+            .withColumn("_l_pos", F.last(sequences.POS).over(whole))
+            .withColumn("_l_dest", F.last("DESTN_AP_CD").over(whole))
+        )
 
     return prepare
 
 
 def _boundaries(ranked: DataFrame, host: str) -> DataFrame:
-    """Per (booking, bucket) that continues a booking from an earlier bucket: the
-    previous row, whether its first row starts a journey or a host run, and the
-    journeys and runs begun in earlier buckets. At most two rows per bucket."""
+    """Per (booking, bucket) at a bucket edge: the previous row, whether the first
+    row starts a journey or a host run, the journeys and runs begun in earlier
+    buckets, and the journey start and end carried in from neighbouring buckets.
+    At most two rows per bucket."""
     edges = sequences.edge_groups(ranked, "PNRHash").groupBy("PNRHash", sequences.BUCKET).agg(
         F.min_by(F.struct("ORIG_AP_CD", "_date", "_host"), sequences.RN).alias("first"),
         F.max_by(F.struct("DESTN_AP_CD", "_date", "OPT_ALN_CD"), sequences.RN).alias("last"),
         F.max_by(F.struct("_cs", "_cr"), sequences.RN).alias("sums"),
+        F.max("_start_s").alias("last_start"),
+        F.min("_end_s").alias("first_end"),
+        F.first("_f_pos").alias("f_pos"),
+        F.first("_f_orig").alias("f_orig"),
+        F.first("_l_pos").alias("l_pos"),
+        F.first("_l_dest").alias("l_dest"),
     )
     ew = Window.partitionBy("PNRHash").orderBy(sequences.BUCKET)
-    prev = F.lag("last").over(ew)
-    edges = edges.withColumn("prev", prev)
+    edges = edges.withColumn("prev", F.lag("last").over(ew)).withColumn(
+        "next_start_known", F.lead("first").over(ew).isNotNull()
+    )
     first_start = F.when(
         F.col("prev").isNull(), F.lit(True)
     ).otherwise(_breaks(F.col("first.ORIG_AP_CD"), F.col("prev.DESTN_AP_CD"), F.col("first._date"), F.col("prev._date")))
@@ -81,17 +121,52 @@ def _boundaries(ranked: DataFrame, host: str) -> DataFrame:
     edges = edges.withColumn("g_start", first_start).withColumn("g_run", first_run)
     before = ew.rowsBetween(Window.unboundedPreceding, -1)
     edges = edges.withColumn(
-        "off_j", F.sum(F.col("g_start").cast("long") + F.col("sums._cs")).over(before)
-    ).withColumn("off_r", F.sum(F.col("g_run").cast("long") + F.col("sums._cr")).over(before))
-    return edges.filter(F.col("prev").isNotNull()).select(
+        "off_j", F.coalesce(F.sum(F.col("g_start").cast("long") + F.col("sums._cs")).over(before), F.lit(0))
+    ).withColumn(
+        "off_r", F.coalesce(F.sum(F.col("g_run").cast("long") + F.col("sums._cr")).over(before), F.lit(0))
+    )
+    group_const = F.col("off_r") + F.col("g_run").cast("long")
+    origin_at_end = F.greatest(
+        F.when(
+            F.col("last_start").isNotNull(),
+            F.struct(
+                F.col("last_start.p").alias("p"),
+                F.col("last_start.o").alias("o"),
+                (group_const + F.col("last_start.b")).alias("b"),
+            ),
+        ),
+        F.when(
+            F.col("g_start"),
+            F.struct(F.col("f_pos").alias("p"), F.col("f_orig").alias("o"), F.col("off_r").alias("b")),
+        ),
+    )
+    # the group's last row ends a journey unless the next bucket continues it
+    next_starts = F.lead("g_start").over(ew)
+    last_is_end = F.coalesce(next_starts, F.lit(True))
+    edges = edges.withColumn("origin_at_end", origin_at_end).withColumn("last_is_end", last_is_end)
+    end_at_start = F.least(
+        F.col("first_end"),
+        F.when(F.col("last_is_end"), F.struct(F.col("l_pos").alias("p"), F.col("l_dest").alias("d"))),
+    )
+    edges = edges.withColumn("end_at_start", end_at_start)
+    following = ew.rowsBetween(1, Window.unboundedFollowing)
+    edges = edges.withColumn("prefix_origin", F.max("origin_at_end").over(before)).withColumn(
+        "suffix_dest", F.min("end_at_start").over(following)
+    )
+    return edges.select(
         "PNRHash",
         sequences.BUCKET,
+        F.lit(True).alias("_edge"),
+        F.col("prev").isNotNull().alias("_has_prev"),
         F.col("prev.DESTN_AP_CD").alias("_edge_dest"),
         F.col("prev.OPT_ALN_CD").alias("_edge_carrier"),
         "g_start",
         "g_run",
         "off_j",
         "off_r",
+        "prefix_origin",
+        "suffix_dest",
+        "last_is_end",
     )
 
 
@@ -114,38 +189,42 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
     edges = F.broadcast(_boundaries(ranked, host))  # at most two rows per bucket
     rows = ranked.join(edges, ["PNRHash", sequences.BUCKET], "left")
     first_row = F.col(sequences.RN) == 1
-    has_prev = F.col("g_start").isNotNull()
+    has_prev = F.coalesce(F.col("_has_prev"), F.lit(False))
     group_start = F.when(has_prev, F.col("g_start").cast("long")).otherwise(F.lit(1))
     group_run = F.when(has_prev, F.col("g_run")).otherwise(F.col("_first_host")).cast("long")
-    rows = rows.select(
+    off_j = F.coalesce(F.col("off_j"), F.lit(0))
+    off_r = F.coalesce(F.col("off_r"), F.lit(0))
+    last_is_end = F.coalesce(F.col("last_is_end"), F.lit(True))
+    origin = F.greatest(
+        F.col("prefix_origin"),
+        F.when(
+            group_start == 1,
+            F.struct(F.col("_f_pos").alias("p"), F.col("_f_orig").alias("o"), off_r.alias("b")),
+        ),
+        F.when(
+            F.col("_lo").isNotNull(),
+            F.struct(
+                F.col("_lo.p").alias("p"), F.col("_lo.o").alias("o"), (off_r + group_run + F.col("_lo.b")).alias("b")
+            ),
+        ),
+    )
+    destination = F.least(
+        F.col("_ld"),
+        F.when(last_is_end, F.struct(F.col("_l_pos").alias("p"), F.col("_l_dest").alias("d"))),
+        F.col("suffix_dest"),
+    )
+    run_cum = off_r + group_run + F.col("_cr")
+    return rows.select(
         *SEGMENT_COLUMNS,
         "seq",
+        (off_j + group_start + F.col("_cs")).cast("int").alias("journey_no"),
+        origin["o"].alias("journey_origin"),
+        destination["d"].alias("journey_destination"),
         sequences.POS,
-        "_host",
         F.when(first_row, group_start == 1).otherwise(F.col("_ls") == 1).alias("is_start"),
-        F.when(first_row, group_run).otherwise(F.col("_lr")).alias("_run_start"),
         F.when(first_row, F.col("_edge_dest")).otherwise(F.col("_lag_dest")).alias("prev_DESTN_AP_CD"),
         F.when(first_row, F.col("_edge_carrier")).otherwise(F.col("_lag_carrier")).alias("prev_OPT_ALN_CD"),
-        (F.coalesce(F.col("off_j"), F.lit(0)) + group_start + F.col("_cs")).alias("journey_no"),
-        (F.coalesce(F.col("off_r"), F.lit(0)) + group_run + F.col("_cr")).alias("_run_cum"),
-    )
-    per_journey = rows.groupBy("PNRHash", "journey_no").agg(
-        F.min_by("ORIG_AP_CD", sequences.POS).alias("journey_origin"),
-        F.max_by("DESTN_AP_CD", sequences.POS).alias("journey_destination"),
-        F.min(F.col("_run_cum") - F.col("_run_start")).alias("_run_base"),
-    )
-    out = rows.join(per_journey, ["PNRHash", "journey_no"])
-    return out.select(
-        *SEGMENT_COLUMNS,
-        "seq",
-        F.col("journey_no").cast("int").alias("journey_no"),
-        "journey_origin",
-        "journey_destination",
-        sequences.POS,
-        "is_start",
-        "prev_DESTN_AP_CD",
-        "prev_OPT_ALN_CD",
-        F.when(F.col("_host"), (F.col("_run_cum") - F.col("_run_base")).cast("int")).alias("online_no"),
+        F.when(F.col("_host"), (run_cum - origin["b"]).cast("int")).alias("online_no"),
     )
 
 
