@@ -28,7 +28,7 @@ WINDOWS_PER_TASK_BLOCK = 1_000_000
 WINDOWS_PER_BUCKET = 2_000_000
 NO_ID = np.iinfo(np.int64).max  # rows without a doc_id come after all others
 
-_PACKED = "bucket long, hashes binary, docs binary, starts binary"
+_PACKED = "bucket long, hashes binary, docs binary, ties binary, starts binary"
 
 
 def _to_bytes(values: np.ndarray) -> bytes:
@@ -43,58 +43,69 @@ def _from_bytes(raw: bytes) -> np.ndarray:
     return np.cumsum((steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64))
 
 
-def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which places hold a hash's first place, and which come after one of the same hash."""
+def _later(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which places hold a hash's first place, and which come after one of the same hash.
+
+    places has the columns document, tie and start, and is ordered by them.
+    """
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
     shared = np.zeros(len(hashes), bool)
     shared[order[1:][same]] = shared[order[:-1][same]] = True
     first, later = ~shared, np.zeros(len(hashes), bool)
     some = np.flatnonzero(shared)
-    some = some[np.lexsort((starts[some], docs[some], hashes[some]))]
-    head = np.ones(len(some), bool)
-    head[1:] = hashes[some][1:] != hashes[some][:-1]
-    first[some[head]] = True
-    leader = some[head][np.cumsum(head) - 1] if len(some) else some
-    later[some] = (docs[some] != docs[leader]) | (starts[some] != starts[leader])
+    if len(some):
+        some = some[np.lexsort((*places[some].T[::-1], hashes[some]))]
+        head = np.append(True, hashes[some][1:] != hashes[some][:-1])
+        first[some[head]] = True
+        leader = some[head][np.cumsum(head) - 1]
+        later[some] = (places[some] != places[leader]).any(axis=1)
     return first, later
 
 
-def _by_doc(docs: np.ndarray, starts: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+def _row(bucket: int, low: bytes, places: np.ndarray) -> tuple:
+    return bucket, low, *(_to_bytes(places[:, k]) for k in range(3))
+
+
+def _places(rows: list[dict]) -> np.ndarray:
+    return np.concatenate([np.column_stack([_from_bytes(r[k]) for k in ("docs", "ties", "starts")]) for r in rows])
+
+
+def _by_doc(places: np.ndarray, parts: int) -> Iterator[tuple]:
     """Packed rows of places whose window goes, dealt by document; their bucket is negative."""
-    part = (docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % parts
-    order = np.lexsort((starts, docs, part))
+    part = (places[:, 0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % parts
+    order = np.argsort(part, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
-        yield -1 - int(part[rows[0]]), b"", _to_bytes(docs[rows]), _to_bytes(starts[rows])
+        yield _row(-1 - int(part[rows[0]]), b"", places[rows])
 
 
-def _batch(rows: list[tuple[int, bytes, bytes, bytes]]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[], [], [], []]
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * 5
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-        ["bucket", "hashes", "docs", "starts"],
+        ["bucket", "hashes", "docs", "ties", "starts"],
     )
 
 
 def _windows(docs: DataFrame, window: int, bits: int, parts: int) -> DataFrame:
     """All windows, packed by the top ``bits`` of their hash, and those known to go."""
 
-    def packed(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        hashes, ids, starts = (np.concatenate(x) for x in zip(*found))
-        first, later = _later(hashes, ids, starts)
-        rows = list(_by_doc(ids[later], starts[later], parts))
-        hashes, ids, starts = hashes[first], ids[first], starts[first]
+    def packed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, places = (np.concatenate(x) for x in zip(*found))
+        first, later = _later(hashes, places)
+        rows = list(_by_doc(places[later], parts))
+        hashes, places = hashes[first], places[first]
         bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-        order = np.lexsort((starts, ids, bucket))
+        order = np.argsort(bucket.astype(np.uint16) if bits <= 16 else bucket, kind="stable")
         for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             low = hashes[at].view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
-            rows.append((int(bucket[at[0]]), low, _to_bytes(ids[at]), _to_bytes(starts[at])))
+            rows.append(_row(int(bucket[at[0]]), low, places[at]))
         return _batch(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
-            ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
+            ids, ties = batch.column("doc").to_numpy(), batch.column("tie").to_numpy()
             for first, last, data, bounds in text_blocks(batch.column("text")):
                 begins, ends, counts = word_spans(data, bounds)
                 hashes, at = hash_windows(hash_spans(data, begins, ends), counts, window)
@@ -102,7 +113,7 @@ def _windows(docs: DataFrame, window: int, bits: int, parts: int) -> DataFrame:
                     continue
                 before = np.cumsum(counts) - counts
                 row = np.searchsorted(before + counts, at, "right")
-                found.append((hashes, ids[first:last][row], at - before[row]))
+                found.append((hashes, np.column_stack([ids[first:last][row], ties[first:last][row], at - before[row]])))
                 held += len(hashes)
                 if held >= WINDOWS_PER_TASK_BLOCK:
                     yield packed(found)
@@ -110,7 +121,7 @@ def _windows(docs: DataFrame, window: int, bits: int, parts: int) -> DataFrame:
         if found:
             yield packed(found)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _PACKED)
+    return docs.mapInArrow(run, _PACKED)
 
 
 def _judge(bits: int, parts: int):
@@ -123,10 +134,9 @@ def _judge(bits: int, parts: int):
         low = [np.frombuffer(r["hashes"], np.uint8).reshape(-1, 7) for r in rows]
         hashes = np.zeros((sum(map(len, low)), 8), np.uint8)
         np.concatenate(low, out=hashes[:, :7])
-        docs = np.concatenate([_from_bytes(r["docs"]) for r in rows])
-        starts = np.concatenate([_from_bytes(r["starts"]) for r in rows])
-        _, later = _later(_bucket_hashes(hashes, rows[0]["bucket"], bits), docs, starts)
-        return pa.Table.from_batches([_batch(list(_by_doc(docs[later], starts[later], parts)))])
+        places = _places(rows)
+        _, later = _later(_bucket_hashes(hashes, rows[0]["bucket"], bits), places)
+        return pa.Table.from_batches([_batch(list(_by_doc(places[later], parts)))])
 
     return run
 
@@ -136,10 +146,24 @@ def _bucket_hashes(low: np.ndarray, bucket: int, bits: int) -> np.ndarray:
     return low.view(np.uint64).ravel() | (np.uint64(bucket >> (bits - 8)) << np.uint64(56))
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Add ``_doc`` and ``_tie``, which together tell documents apart and order them.
+
+    The tie is 0 where every doc_id is there once. Otherwise it is a hash of the
+    text, so that different texts under one id stay different documents.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    return docs.withColumns({
+        "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))),
+        "_tie": F.lit(0).cast("long") if rows == ids else F.xxhash64("text"),
+    })
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per doc_id, the maximal intervals of words to remove, as arrays ``begins`` and ``ends``.
+    """Per document, the maximal intervals of words to remove, as arrays ``begins`` and ``ends``.
 
-    Documents without any have no row. Word numbers count from 0; ends are exclusive.
+    docs has the columns doc, tie and text. Documents without such an interval have
+    no row. Word numbers count from 0; ends are exclusive.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     windows = text_bytes // 6
@@ -147,22 +171,19 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     parts = max(64, windows // WINDOWS_PER_BUCKET)
 
     def merge(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        ids = np.concatenate([_from_bytes(r["docs"]) for r in rows])
-        starts = np.concatenate([_from_bytes(r["starts"]) for r in rows])
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order]
-        new_doc = np.ones(len(ids), bool)
-        new_doc[1:] = ids[1:] != ids[:-1]
+        places = _places(table.to_pylist())
+        places = places[np.lexsort(places.T[::-1])]
+        starts = places[:, 2]
+        new_doc = np.append(True, (places[1:, :2] != places[:-1, :2]).any(axis=1))
         head = new_doc.copy()
         head[1:] |= starts[1:] > starts[:-1] + window
         tail = np.append(head[1:], True)
         offsets = np.append(np.searchsorted(np.flatnonzero(head), np.flatnonzero(new_doc)), head.sum())
         spans = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(x)) for x in (starts[head], starts[tail] + window)]
-        return pa.table([pa.array(ids[new_doc]), *spans], ["doc_id", "begins", "ends"])
+        return pa.table([pa.array(places[new_doc, 0]), pa.array(places[new_doc, 1]), *spans], ["doc", "tie", "begins", "ends"])
 
     found = _windows(docs, window, bits, parts).groupBy("bucket").applyInArrow(_judge(bits, parts), _PACKED)
-    return found.groupBy("bucket").applyInArrow(merge, "doc_id long, begins array<long>, ends array<long>")
+    return found.groupBy("bucket").applyInArrow(merge, "doc long, tie long, begins array<long>, ends array<long>")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -171,14 +192,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A removed word goes with the white space after it; everything else stays as
     it is. All other columns are kept, but columns already named ``n_words`` or
     ``n_removed`` are replaced. Null texts stay null and have no words, and texts
-    shorter than a window never change. Of repeated rows with one doc_id each
-    keeps what the first keeps; rows without a doc_id count as one document after
-    all others.
+    shorter than a window never change. Repeated rows, equal in doc_id and text,
+    all keep what the first of them keeps. Rows without a doc_id come after all
+    others.
     """
     docs = docs.drop("n_words", "n_removed")
-    spans = repeated_spans(docs, window).select(F.col("doc_id").alias("_id"), F.col("begins").alias("_begins"), F.col("ends").alias("_ends"))
-    key = F.coalesce(docs["doc_id"].cast("long"), F.lit(int(NO_ID)))
-    joined = docs.join(spans.hint("shuffle_hash"), key == spans["_id"], "left").drop("_id")
+    known = _identified(docs)
+    spans = repeated_spans(known.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), "text"), window).toDF("_doc", "_tie", "_begins", "_ends")
+    joined = known.join(spans.hint("shuffle_hash"), ["_doc", "_tie"], "left").drop("_doc", "_tie")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

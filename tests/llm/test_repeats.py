@@ -70,3 +70,10 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = remove_repeats(df).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in rows) == [(0, 0, 0), (0, 40, 40), (1, 40, 0), (1, 40, 0)]
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, "short text", None), (1, text, None), (2, f"x {text}", None), (2, "y", None)]
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [(1, 2, 0), (1, 40, 0), (2, 1, 0), (2, 41, 40)]
