@@ -16,8 +16,9 @@ import pyarrow as pa
 from odflow.llm.words import LOWER, hash_spans, hash_windows, mix, text_blocks, word_spans
 
 SHINGLE_WORDS = 5
-BANDS = 50
+BANDS = 40
 ROWS_PER_BAND = 4
+BIT_WORDS = -(-BANDS * ROWS_PER_BAND // 64)
 
 _PERMUTATIONS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS_PER_BAND // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -50,18 +51,21 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
     return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
 
 
-def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One key per band for each row, none of which may be empty.
+def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, one key for each band, and the last bits of the signature, 64 in each integer.
 
-    Two sets of similarity s share a given key with probability s**4. At 0.75 they
-    share none of the 50 with a probability of 6e-9, and fewer than two with 1.5e-7.
+    No row may be empty. Two sets of similarity s share a given key with probability
+    s**4; at 0.75 they share none of the 40 with a probability of 3e-7.
     """
-    found = []
+    low, high = [], []
     for factor in _PERMUTATIONS:
         permuted = hashes * factor
-        found.append((np.minimum.reduceat(permuted, bounds[:-1]), np.maximum.reduceat(permuted, bounds[:-1])))
-    values = np.array([low for low, _ in found] + [high for _, high in found])
-    keys = np.zeros((BANDS, len(bounds) - 1), np.uint64)
+        low.append(np.minimum.reduceat(permuted, bounds[:-1]))
+        high.append(np.maximum.reduceat(permuted, bounds[:-1]))
+    values = mix(np.array(low + high))
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(bounds) - 1, axis=1)
     for row in range(ROWS_PER_BAND):
-        keys = mix(keys + values[row::ROWS_PER_BAND] + np.uint64(row))
-    return (keys + mix(np.arange(1, BANDS + 1, dtype=np.uint64))[:, None]).T
+        keys = mix(keys + values[row::ROWS_PER_BAND])
+    bits = np.zeros((64 * BIT_WORDS, len(bounds) - 1), np.uint8)
+    bits[: len(values)] = values & np.uint64(1)
+    return keys.T.copy(), np.packbits(bits.T.copy(), axis=1).view(np.uint64)
