@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.llm.fitting import descend
 from odflow.llm.tables import read_table, stored
 from odflow.llm.words import LOWER, hash_spans, text_blocks, word_spans
 
@@ -137,19 +138,16 @@ def fit_pairs(pairs: np.ndarray, prior: float = PRIOR, dimensions: int = DIMENSI
         np.eye(dimensions, dtype=np.float32) + rng.normal(0, 0.1, (dimensions, dimensions)).astype(np.float32),
         np.log(frequency).astype(np.float32),
     ]
-    slow, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
+
+    def slopes(weights: list[np.ndarray]) -> list[np.ndarray]:
         vectors, context, bias = weights
         predicted = vectors @ context
         is_real = 1 / (1 + np.exp(np.clip(shift - bias - predicted @ vectors.T, -30, 30)))
         error = (real + noised) * is_real - real
         back = error @ vectors
-        slopes = [error.T @ predicted + back @ context.T, vectors.T @ back, error.sum(axis=0)]
-        rate = 0.05 * (1 - step / (steps + 1))
-        for w, s, a, b in zip(weights, slopes, slow, square):
-            a += 0.1 * (s - a)
-            b += 0.01 * (s * s - b)
-            w -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-9)
+        return [error.T @ predicted + back @ context.T, vectors.T @ back, error.sum(axis=0)]
+
+    descend(weights, slopes, steps)
     vectors, context, bias = weights
     scores = (vectors @ context @ vectors.T + bias).astype(np.float64)
     scores -= scores.max(axis=1, keepdims=True)
