@@ -4,10 +4,11 @@ Min-max signatures are cut into bands, and documents that share a band's key mee
 in its bucket. Candidates are confirmed on their full sets of shingles.
 
 A bucket never yields all its pairs. Documents with equal sets count as one from
-the start. Then each bucket compares its members with one of them, a new one every
-round, and linked ones count as one group from then on, until a round links
-nothing. What is left are members of one bucket in different groups, and these
-are compared with each other wherever their signatures leave a link possible.
+the start. Then each bucket compares its members with the one that meets the most
+others, which is the text that a group of edited copies goes back to, and linked
+ones count as one group. What is left are members of one bucket in different
+groups, and these are compared with each other wherever their signatures leave a
+link possible.
 """
 
 from __future__ import annotations
@@ -94,37 +95,19 @@ def _may_link(a: str, b: str) -> F.Column:
 
 
 def _link_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of all linked nodes; members has (key, node, bits), one row per node and bucket."""
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    turn, last = 0, False
-    while True:
-        grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        head = F.min_by(F.struct("node", "bits", "component"), F.xxhash64("node", F.lit(turn)))
-        open_buckets = (
-            grouped.groupBy("key")
-            .agg(head.alias("head"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high")
-            .select("key", "head")
-        )
-        grouped = stored(grouped.join(open_buckets, "key"), "open-buckets")
-        members = grouped.select("key", "node", "bits")
-        if last:
-            a, b = grouped.alias("a"), grouped.alias("b")
-            near = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.bits", "b.bits"))
-            pairs = near.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        else:
-            near = grouped.where((F.col("component") != F.col("head.component")) & _may_link("bits", "head.bits"))
-            pairs = near.select(F.col("node").alias("a"), F.col("head.node").alias("b"))
-        found = stored(_confirmed(pairs.distinct(), sets, percent), "near-links")
-        any_found = not found.isEmpty()
-        if any_found:
-            links = links.union(found)
-            groups = components(links)
-        if last:
-            return groups
-        turn, last = turn + 1, not any_found
+    """(node, component) of all linked nodes; members has (key, node, bits, met), one row per node and bucket."""
+    head = F.max_by(F.struct("node", "bits"), F.struct("met", "node"))
+    near = members.join(members.groupBy("key").agg(head.alias("head")), "key").where((F.col("node") != F.col("head.node")) & _may_link("bits", "head.bits"))
+    links = stored(_confirmed(near.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct(), sets, percent), "near-links")
+    groups = stored(components(links), "near-groups")
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # buckets whose members are all linked already are done with
+    undecided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    grouped = stored(grouped.join(undecided, "key"), "undecided-buckets")
+    a, b = grouped.alias("a"), grouped.alias("b")
+    near = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.bits", "b.bits"))
+    more = _confirmed(near.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
+    return components(links.union(stored(more, "near-links")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -142,8 +125,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("keys").alias("keys"), F.first("bits").alias("bits")
     )
     members = nodes.select("node", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
-    members = stored(members.join(shared, "key").join(nodes.select("node", "row", "bits"), "node"), "buckets")
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(shared, "key"), "bucket-members")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    members = stored(members.drop("size").join(nodes.select("node", "row", "bits").join(met, "node"), "node"), "buckets")
     sources = members.select("row", "node").distinct()
     sets = stored(_full_sets(docs.join(sources.hint("shuffle_hash"), "row")), "shingle-sets")
     groups = _link_nodes(members.drop("row"), sets, percent)
