@@ -7,8 +7,7 @@ A bucket never yields all its pairs. Documents with equal sets count as one from
 the start. Then each bucket compares its members with the one that meets the most
 others, which is the text that a group of edited copies goes back to, and linked
 ones count as one group. What is left are members of one bucket in different
-groups, and these are compared with each other wherever their signatures leave a
-link possible.
+groups, and these are compared with each other wherever a link is still possible.
 """
 
 from __future__ import annotations
@@ -94,20 +93,77 @@ def _may_link(a: str, b: str) -> F.Column:
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(BIT_WORDS)), F.lit(0)) <= MOST_BITS_APART
 
 
+def _outlines(centers: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, center, size, inside, extras): how much of each set is in its center's, and the shingles that are not."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [(np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)) for x, y in zip(batch.column("own"), batch.column("other"))]
+            extras = [np.setdiff1d(own, other, assume_unique=True) for own, other in pairs]
+            sizes = np.array([len(own) for own, _ in pairs], np.int64)
+            inside = sizes - np.array([len(e) for e in extras], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), batch.column("center"), pa.array(sizes), pa.array(inside), pa.array(extras, pa.list_(pa.int64()))], ["node", "center", "size", "inside", "extras"]
+            )
+
+    joined = centers.join(sets.select("node", F.col("hashes").alias("own")), "node").join(sets.select(F.col("node").alias("center"), F.col("hashes").alias("other")), "center")
+    return joined.select("node", "center", "own", "other").mapInArrow(run, "node long, center long, size long, inside long, extras array<long>")
+
+
+def _undecided_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may link; members has (key, node, bits, component, center).
+
+    Two sets with one center share at most what the one with less of the center has of
+    it, and shingles outside the center. So they can link only if the first is enough,
+    or if they share some of the latter, which an equi-join finds.
+    """
+    outlines = stored(_outlines(members.groupBy("node").agg(F.mode("center").alias("center")), sets), "outlines")
+    outlines = outlines.join(members.select("node", "component").distinct(), "node")
+    needed = (F.col("a.size") + F.col("b.size")) * (percent / (100 + percent)) - 1e-6
+    held = F.least("a.inside", "b.inside")
+    apart = F.col("a.component") < F.col("b.component")
+    known = members.drop("center", "component").join(outlines.drop("extras"), "node")
+    a, b = known.alias("a"), known.alias("b")
+    enough = (F.col("a.center") != F.col("b.center")) | (held >= needed)
+    by_key = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & _may_link("a.bits", "b.bits")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    known = outlines.withColumn("extra", F.explode("extras")).drop("extras")
+    a, b = known.alias("a"), known.alias("b")
+    shared = (
+        a.join(b, (F.col("a.center") == F.col("b.center")) & (F.col("a.extra") == F.col("b.extra")) & apart)
+        .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.first(held).alias("held"), F.first(needed).alias("needed"))
+    )
+    return by_key.union(shared.where("shared + held >= needed").select("a", "b")).distinct()
+
+
 def _link_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all linked nodes; members has (key, node, bits, met), one row per node and bucket."""
     head = F.max_by(F.struct("node", "bits"), F.struct("met", "node"))
-    near = members.join(members.groupBy("key").agg(head.alias("head")), "key").where((F.col("node") != F.col("head.node")) & _may_link("bits", "head.bits"))
+    members = members.join(members.groupBy("key").agg(head.alias("head")), "key")
+    near = members.where((F.col("node") != F.col("head.node")) & _may_link("bits", "head.bits"))
     links = stored(_confirmed(near.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct(), sets, percent), "near-links")
-    groups = stored(components(links), "near-groups")
-    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = members.join(components(links), "node", "left").select("key", "node", "bits", F.col("head.node").alias("center"), F.coalesce("component", "node").alias("component"))
     # buckets whose members are all linked already are done with
     undecided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     grouped = stored(grouped.join(undecided, "key"), "undecided-buckets")
-    a, b = grouped.alias("a"), grouped.alias("b")
-    near = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.bits", "b.bits"))
-    more = _confirmed(near.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, percent)
-    return components(links.union(stored(more, "near-links")))
+    more = stored(_confirmed(_undecided_pairs(grouped, sets, percent), sets, percent), "near-links")
+    return components(links.union(more))
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, row, n_shingles, node, component_id) per row of docs (doc_id, row, text)."""
+    rows = stored(_signatures(docs), "signatures")
+    nodes = rows.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.first("keys").alias("keys"), F.first("bits").alias("bits"), F.min("doc_id").alias("least"))
+    members = nodes.select("node", F.explode("keys").alias("key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(shared, "key"), "bucket-members")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    members = members.drop("size").join(nodes.select("node", "bits").join(met, "node"), "node")
+    sources = nodes.select("row", "node").join(met.select("node"), "node")
+    sets = stored(_full_sets(docs.join(sources.hint("shuffle_hash"), "row")), "shingle-sets")
+    known = nodes.select("node", "least").join(_link_nodes(members, sets, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = known.groupBy("component").agg(F.min("least").alias("component_id"))
+    return rows.drop("keys", "bits").join(known.join(least, "component").select("node", "component", "component_id"), "node", "left")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -119,24 +175,28 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     has none, links with nothing and is kept. Rows that repeat a doc_id are documents
     of their own. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    rows = stored(_signatures(docs), "signatures")
-    nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("keys").alias("keys"), F.first("bits").alias("bits")
-    )
-    members = nodes.select("node", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(shared, "key"), "bucket-members")
-    met = members.groupBy("node").agg(F.sum("size").alias("met"))
-    members = stored(members.drop("size").join(nodes.select("node", "row", "bits").join(met, "node"), "node"), "buckets")
-    sources = members.select("row", "node").distinct()
-    sets = stored(_full_sets(docs.join(sources.hint("shuffle_hash"), "row")), "shingle-sets")
-    groups = _link_nodes(members.drop("row"), sets, percent)
-    ids = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-    known = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    known = known.join(known.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("node", "component_id")
+    rows = _grouped(docs.select(F.col("doc_id").cast("long"), _row(), "text"), percent)
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(known, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def _row() -> F.Column:
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
+def one_of_each(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The rows of docs without near duplicates: of each group the one with the smallest doc_id stays.
+
+    Texts without words are no duplicates of each other, but of rows that are equal in
+    doc_id and text only one stays. All columns are kept.
+    """
+    rows = _grouped(docs.select(F.col("doc_id").cast("long"), _row(), "text"), percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    chosen = stored(rows.groupBy(F.coalesce("component", "row").alias("group"), F.col("node").isNull().alias("empty")).agg(F.min_by("row", order).alias("_row")).select("_row"), "kept-rows")
+    kept = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text")).join(chosen.hint("shuffle_hash"), "_row", "left_semi")
+    if rows.select("row").distinct().count() < rows.count():
+        kept = kept.dropDuplicates(["_row"])
+    return kept.drop("_row")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
