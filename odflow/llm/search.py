@@ -21,7 +21,7 @@ from odflow.llm.tables import read_table, stored
 
 QUERIES_PER_TILE = 1_000
 CANDIDATES_PER_TILE = 25_000
-CANDIDATES_AT_ONCE = 2_000
+PRODUCTS_AT_ONCE = 8_000_000  # components of all pairs looked at together, eight bytes each
 SEGMENT_LENGTHS = (16, 4)
 SCALE = 256
 
@@ -44,8 +44,9 @@ def best_matches(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarra
     levels = [(_statistics(queries, n), _statistics(vectors[order], n)) for n in SEGMENT_LENGTHS]
     scores = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), -1)
-    for first in range(0, len(order), CANDIDATES_AT_ONCE):
-        part = slice(first, first + CANDIDATES_AT_ONCE)
+    at_once = max(1, PRODUCTS_AT_ONCE // max(queries.size, 1))
+    for first in range(0, len(order), at_once):
+        part = slice(first, first + at_once)
         chosen = order[part]
         # candidates come in the order that decides ties, so one that only equals the k-th best is too late
         least = scores[:, -1]
