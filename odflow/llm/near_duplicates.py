@@ -111,18 +111,19 @@ def _outlines(centers: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _undecided_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that may link; members has (key, node, bits, component, center).
+    """Pairs (a, b) of different groups that may link; members has (key, node, bits, component, center, center_met).
 
-    Two sets with one center share at most what the one with less of the center has of
-    it, and shingles outside the center. So they can link only if the first is enough,
-    or if they share some of the latter, which an equi-join finds.
+    A set's center is the head, of all its buckets, that meets the most others. Two
+    sets with one center share at most what the one with less of the center has of it,
+    and shingles outside the center. So they can link only if the first is enough, or
+    if they share some of the latter, which an equi-join finds.
     """
-    outlines = stored(_outlines(members.groupBy("node").agg(F.mode("center").alias("center")), sets), "outlines")
+    outlines = stored(_outlines(members.groupBy("node").agg(F.max_by("center", F.struct("center_met", "center")).alias("center")), sets), "outlines")
     outlines = outlines.join(members.select("node", "component").distinct(), "node")
     needed = (F.col("a.size") + F.col("b.size")) * (percent / (100 + percent)) - 1e-6
     held = F.least("a.inside", "b.inside")
     apart = F.col("a.component") < F.col("b.component")
-    known = members.drop("center", "component").join(outlines.drop("extras"), "node")
+    known = members.drop("center", "center_met", "component").join(outlines.drop("extras"), "node")
     a, b = known.alias("a"), known.alias("b")
     enough = (F.col("a.center") != F.col("b.center")) | (held >= needed)
     by_key = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & _may_link("a.bits", "b.bits")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
@@ -138,11 +139,11 @@ def _undecided_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
 
 def _link_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all linked nodes; members has (key, node, bits, met), one row per node and bucket."""
-    head = F.max_by(F.struct("node", "bits"), F.struct("met", "node"))
+    head = F.max_by(F.struct("node", "bits", "met"), F.struct("met", "node"))
     members = members.join(members.groupBy("key").agg(head.alias("head")), "key")
     near = members.where((F.col("node") != F.col("head.node")) & _may_link("bits", "head.bits"))
     links = stored(_confirmed(near.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct(), sets, percent), "near-links")
-    grouped = members.join(components(links), "node", "left").select("key", "node", "bits", F.col("head.node").alias("center"), F.coalesce("component", "node").alias("component"))
+    grouped = members.join(components(links), "node", "left").select("key", "node", "bits", F.col("head.node").alias("center"), F.col("head.met").alias("center_met"), F.coalesce("component", "node").alias("component"))
     # buckets whose members are all linked already are done with
     undecided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     grouped = stored(grouped.join(undecided, "key"), "undecided-buckets")

@@ -41,7 +41,7 @@ def test_odd_texts(spark):
 
 
 def test_pieces_that_fit_exactly_leave_no_gap():
-    lengths = np.repeat([60, 40, 55, 45, 100, 30], [5, 5, 8, 8, 3, 10])
+    lengths = np.repeat([60, 40, 55, 45, 100, 25], [5, 5, 8, 8, 3, 12])
     sequence, offset = sum_of_squares(lengths, 100)
     assert sequence.max() + 1 == -(-lengths.sum() // 100)
     assert all(np.bincount(sequence, lengths) <= 100) and offset.min() == 0

@@ -4,17 +4,18 @@ from odflow.llm.tables import stored
 
 
 def test_every_stage_keeps_the_columns_and_does_its_work(spark, sf_small):
-    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    folder = sf_small.replace("sf0.001", "sf0.01")  # the smallest set with secrets in good documents
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, sizes = docs.columns, [docs.count()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_small), name)
+        docs = stored(stage(spark, docs, folder), name)
         assert docs.columns == columns
         assert docs.where("n_chars <> length(text)").count() == 0
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] == sizes[4] > 0.6 * sizes[0]
     assert docs.where("text rlike 'token = .[0-9a-fA-F]{40}'").count() == 0
     assert docs.where("text like '%[secret]%'").count() > 0
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_small)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == sizes[4]
 
 
