@@ -53,7 +53,7 @@ def trusted_degrees(text, positive_letter: str, negative_letter: str) -> Column:
     """Parse the compact and the dotted form; NULL if the text is anything else."""
     s = F.trim(_col(text))
     pattern = (
-        rf"^{_TRUSTED_FIELD}(\.{_TRUSTED_FIELD}){{2,}}\.?[{positive_letter}{negative_letter}]$"
+        rf"^{_TRUSTED_FIELD}(\.{_TRUSTED_FIELD}){{2,}}\.?[{positive_letter}{negative_letter}]\z"
     )
     head = rf"^({_TRUSTED_FIELD})\.({_TRUSTED_FIELD})\.({_TRUSTED_FIELD})"
 

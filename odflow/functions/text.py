@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SEQUENCE_NUMBER = r"^[0-9]{1,9}$"
-AIRPORT_CODE = r"^[A-Z]{3}$"
+# \z, unlike $, does not match before a final line break.
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SEQUENCE_NUMBER = r"^[0-9]{1,9}\z"
+AIRPORT_CODE = r"^[A-Z]{3}\z"
 
 
 def _col(c) -> Column:
@@ -25,8 +26,8 @@ def any_date(text) -> Column:
     s = _col(text)
     return F.coalesce(
         iso_date(s),
-        F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(s, "dd/MM/yyyy")),
-        F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd")),
+        F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(s, "dd/MM/yyyy")),
+        F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, "yyyyMMdd")),
     )
 
 

@@ -33,9 +33,9 @@ def break_reason(total: Column, allowed: Column) -> Column:
     return F.when(total < allowed, F.lit(CIRCUIT_RULE)).otherwise(F.lit(DEFAULT_RULE))
 
 
-def weighted_legs(segments: DataFrame, weights: DataFrame) -> DataFrame:
+def weighted_legs(segments: DataFrame, weights: DataFrame, bound_by: DataFrame | None = None) -> DataFrame:
     """Segments joined to the weighted route rows of their exact pair."""
-    return match_routes(segments.select(*LEG_COLUMNS), weights.select(*WEIGHT_COLUMNS))
+    return match_routes(segments.select(*LEG_COLUMNS), weights.select(*WEIGHT_COLUMNS), bound_by=bound_by)
 
 
 def booking_totals(legs: DataFrame, factor: Decimal = CIRCUIT_FACTOR, keep_null_booking: bool = False) -> DataFrame:
@@ -71,14 +71,15 @@ def pair_counts(segments: DataFrame) -> DataFrame:
     )
 
 
-def route_total_distance(segments: DataFrame, weights: DataFrame) -> DataFrame:
+def route_total_distance(segments: DataFrame, weights: DataFrame, bound_by: DataFrame | None = None) -> DataFrame:
     """Per route row with legs: number of legs times the row's weight.
 
     Segments are first counted per airport pair, so only one row per pair
-    meets the route master, however many bookings fly it.
+    meets the route master, however many bookings fly it. ``bound_by`` is a table
+    with at least as many rows as ``weights``, to check its size without computing it.
     """
     counts = pair_counts(segments)
-    w = broadcast_if_small(weights.select(*WEIGHT_COLUMNS))
+    w = broadcast_if_small(weights.select(*WEIGHT_COLUMNS), bound_by=bound_by)
     j = counts.join(
         w,
         (counts["ORIG_AP_CD"] == w["airport_origin_code"])
@@ -185,17 +186,3 @@ WITH t AS ({ROUTE_TOTAL_DISTANCE_SQL})
 SELECT CAST(row_number() OVER (ORDER BY total_journey_distance DESC, ID ASC) AS INTEGER) AS rank, ID, total_journey_distance
 FROM t ORDER BY total_journey_distance DESC, ID ASC LIMIT 20
 """
-
-
-def booking_total_distance(legs: DataFrame) -> DataFrame:
-    """Per booking (NULL bookings form one group): the summed leg weight."""
-    return legs.groupBy(F.col("PNRHash").alias("id")).agg(
-        F.sum("weight").cast("long").alias("direct_displacement")
-    )
-
-
-def booking_allowed_distance(legs: DataFrame, factor: Decimal = CIRCUIT_FACTOR) -> DataFrame:
-    """Per booking: ``factor`` times its shortest published leg; NULL if none."""
-    return legs.groupBy(F.col("PNRHash").alias("id")).agg(
-        allowance(F.min("distance_in_km"), factor).alias("allowed_displacement")
-    )

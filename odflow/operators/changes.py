@@ -82,6 +82,21 @@ def segment_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def change_feed_conflicts(segments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes that contradict the state of their segment just before them.
+
+    An insert conflicts if the segment exists, an update or delete if it does not.
+    A key's first change meets the stored segments, later ones the change before.
+    """
+    known = keyed_changes(changes).where(F.col("change_type").isin("I", "U", "D")).withColumn("_key", F.concat_ws("\u0000", *KEY))
+    previous = sequences.with_previous(sequences.range_buckets(known, "_key", ["changed_at", "change_id"]), "_key", ["change_type"])
+    stored = segments.where(F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull()).select(*KEY).distinct().withColumn("_stored", F.lit(True))
+    exists = F.when(F.col("_first"), F.coalesce("_stored", F.lit(False))).otherwise(F.col("prev_change_type") != "D")
+    conflict = F.when((F.col("change_type") == "I") & exists, "already exists").when((F.col("change_type") != "I") & ~exists, "does not exist")
+    found = previous.join(stored, KEY, "left").withColumn("conflict", conflict).where("conflict is not null")
+    return found.select("change_id", "change_type", *KEY, "changed_at", "conflict")
+
+
 def booking_change_activity(changes: DataFrame) -> DataFrame:
     """Per booking: number of changes by type, and the latest one."""
     d = dedup_changes(changes)
@@ -95,12 +110,17 @@ def booking_change_activity(changes: DataFrame) -> DataFrame:
     )
 
 
+def _utc_day(column: str):
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(column) / 86_400).cast("int"))
+
+
 def late_changes_report(changes: DataFrame) -> DataFrame:
     """Per arrival day: changes, late changes and the worst lateness in seconds."""
     d = dedup_changes(changes)
     micros = F.unix_micros("received_at") - F.unix_micros("changed_at")
     d = d.withColumn("_lateness_us", micros)
-    return d.groupBy(F.to_date("received_at").alias("received_day")).agg(
+    return d.groupBy(_utc_day("received_at").alias("received_day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count(F.when(F.col("_lateness_us") > LATE_AFTER_SECONDS * 1_000_000, 1)).alias("late_changes"),
         F.max("_lateness_us").alias("_max_us"),

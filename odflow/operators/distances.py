@@ -96,20 +96,6 @@ def _route_location_combinations(routes: DataFrame, locations: DataFrame) -> Dat
     )
 
 
-def route_coordinates(routes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Route rows with the location rows of both ends (left joins, repeats kept)."""
-    return _route_location_combinations(routes, locations).select(
-        "ID",
-        "airport_origin_code",
-        "airport_destination_code",
-        "distance_in_km",
-        "origin_latitude",
-        "origin_longitude",
-        "destination_latitude",
-        "destination_longitude",
-    )
-
-
 def _swapped_guarded_km() -> "F.Column":
     """The fallback as the original queries call it: longitude in the latitude slots."""
     return guarded_km_parsed(

@@ -9,6 +9,8 @@ to stop the loop.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def route_vertices(routes: DataFrame) -> DataFrame:
     )
 
 
-def airport_reachability(routes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def airport_reachability(routes: DataFrame) -> DataFrame:
     """Connected components of the undirected route graph by min-label propagation.
 
     ``component`` is the smallest code of the component; every round each
@@ -43,7 +45,7 @@ def airport_reachability(routes: DataFrame, max_rounds: int = 1000) -> DataFrame
     edges = _checkpoint(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     e = broadcast_if_small(edges)
     labels = _checkpoint(route_vertices(routes).select("airport", F.col("airport").alias("component")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = labels.join(e, labels["airport"] == e["a"]).select(
             F.col("b").alias("airport"), F.col("component")
         )
@@ -99,8 +101,10 @@ def _directed_edges(routes: DataFrame, weighted: bool) -> DataFrame:
     ).agg(w.alias("w"))
 
 
-def shortest_route_distance(routes: DataFrame, max_rounds: int = 100000) -> DataFrame:
-    """All-pairs shortest published km, ties broken by fewest legs.
+def shortest_route_distance(routes: DataFrame, origins: DataFrame | None = None) -> DataFrame:
+    """Shortest published km between all pairs of airports, ties broken by fewest legs.
+
+    With ``origins`` (column ``airport``) only paths from those airports are computed.
 
     Semi-naive Bellman-Ford: each round extends only the paths improved in
     the previous round by one edge. Costs compare as (km, legs), so zero-km
@@ -109,11 +113,12 @@ def shortest_route_distance(routes: DataFrame, max_rounds: int = 100000) -> Data
     """
     edges = _checkpoint(_directed_edges(routes, weighted=True))
     e = broadcast_if_small(edges)
-    best = _checkpoint(edges.select(
+    first = edges if origins is None else edges.join(origins, edges["src"] == origins["airport"], "left_semi")
+    best = _checkpoint(first.select(
         F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"),
         F.struct(F.col("w").alias("km"), F.lit(1).alias("n")).alias("c"), F.lit(True).alias("improved"),
     ))
-    for _ in range(max_rounds):
+    while True:
         frontier = best.filter("improved")
         ext = frontier.join(e, frontier["to_airport"] == e["src"]).filter(
             F.col("from_airport") != F.col("dst")
@@ -121,18 +126,16 @@ def shortest_route_distance(routes: DataFrame, max_rounds: int = 100000) -> Data
             "from_airport",
             F.col("dst").alias("to_airport"),
             F.struct((F.col("c.km") + F.col("w")).alias("km"), (F.col("c.n") + 1).alias("n")).alias("c"),
+            F.lit(True).alias("improved"),
         )
-        cand = ext.groupBy("from_airport", "to_airport").agg(F.min("c").alias("cand"))
-        merged = best.select("from_airport", "to_airport", F.col("c").alias("old")).join(
-            cand, ["from_airport", "to_airport"], "full"
+        # of equal costs the known path counts, so only real improvements go on
+        best = _checkpoint(
+            best.withColumn("improved", F.lit(False))
+            .unionByName(ext)
+            .groupBy("from_airport", "to_airport")
+            .agg(F.min(F.struct("c", "improved")).alias("b"))
+            .select("from_airport", "to_airport", "b.*")
         )
-        better = F.col("old").isNull() | (F.col("cand").isNotNull() & (F.col("cand") < F.col("old")))
-        best = _checkpoint(merged.select(
-            "from_airport",
-            "to_airport",
-            F.when(better, F.col("cand")).otherwise(F.col("old")).alias("c"),
-            better.alias("improved"),
-        ))
         if best.filter("improved").limit(1).count() == 0:
             break
     return best.select(
@@ -140,14 +143,14 @@ def shortest_route_distance(routes: DataFrame, max_rounds: int = 100000) -> Data
     )
 
 
-def min_legs_between_airports(routes: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def min_legs_between_airports(routes: DataFrame) -> DataFrame:
     """Fewest flights between every ordered pair of airports (breadth-first)."""
     edges = _checkpoint(_directed_edges(routes, weighted=False).select("src", "dst"))
     e = broadcast_if_small(edges)
     best = _checkpoint(edges.select(
         F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"), F.lit(1).alias("legs")
     ))
-    for step in range(2, max_rounds + 2):
+    for step in itertools.count(2):
         frontier = best.filter(F.col("legs") == step - 1)
         ext = frontier.join(e, frontier["to_airport"] == e["src"]).select(
             "from_airport", F.col("dst").alias("to_airport"), F.lit(step).alias("legs")
@@ -161,7 +164,7 @@ def min_legs_between_airports(routes: DataFrame, max_rounds: int = 100000) -> Da
 
 
 def airport_traffic_rank(
-    segments: DataFrame, tolerance: float = 1e-9, max_rounds: int = 2000, rounds_per_checkpoint: int = 5
+    segments: DataFrame, tolerance: float = 1e-9, rounds_per_checkpoint: int = 5
 ) -> DataFrame:
     """PageRank of airports over booked segments (damping 0.85, repeats count).
 
@@ -188,8 +191,7 @@ def airport_traffic_rank(
     base = 1.0 / n
     e = broadcast_if_small(edges)
     y = _checkpoint(vertices.withColumn("y", F.lit(base)))
-    done = 0
-    while done < max_rounds:
+    while True:
         nxt = y
         for _ in range(rounds_per_checkpoint):
             flow = nxt.join(e, nxt["airport"] == e["u"]).groupBy(F.col("v").alias("airport")).agg(
@@ -199,7 +201,6 @@ def airport_traffic_rank(
                 "airport", (F.lit(base) + F.lit(DAMPING) * F.coalesce("inflow", F.lit(0.0))).alias("y")
             )
         nxt = _checkpoint(nxt)
-        done += rounds_per_checkpoint
         delta = nxt.alias("a").join(y.alias("b"), "airport").agg(
             F.max(F.abs(F.col("a.y") - F.col("b.y")) / F.col("a.y"))
         ).first()[0]

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions import duckdb_sql
-from odflow.functions.text import any_date, blank, clean_code, is_airport_code, iso_date, strip_space
+from odflow.functions.text import SEQUENCE_NUMBER, any_date, blank, clean_code, is_airport_code, iso_date, strip_space
 from odflow.schemas import SEGMENT_COLUMNS
 
 
 def segment_reason(df: DataFrame):
     """The first rule a raw segment fails, or NULL for a usable row."""
-    seq_ok = F.coalesce(F.col("SEG_SEQ_NBR").rlike(r"^[0-9]+$"), F.lit(False)) & (
+    seq_ok = F.coalesce(F.col("SEG_SEQ_NBR").rlike(r"^[0-9]+\z"), F.lit(False)) & (
         F.regexp_replace(F.col("SEG_SEQ_NBR"), "^0+", "") != ""
     )
     return (
@@ -41,7 +41,7 @@ def clean_segments(segments: DataFrame) -> DataFrame:
     seq = strip_space("SEG_SEQ_NBR")
     cleaned = segments.select(
         clean_code("PNRHash").alias("PNRHash"),
-        F.when(seq.rlike(r"^[0-9]{1,9}$"), seq.cast("int")).alias("seq"),
+        F.when(seq.rlike(SEQUENCE_NUMBER), seq.cast("int")).alias("seq"),
         clean_code("ORIG_AP_CD").alias("ORIG_AP_CD"),
         clean_code("DESTN_AP_CD").alias("DESTN_AP_CD"),
         clean_code("OPT_ALN_CD").alias("OPT_ALN_CD"),
@@ -68,7 +68,7 @@ def booking_sequence_issues(segments: DataFrame) -> DataFrame:
     per-booking list, so a booking with millions of rows stays cheap.
     """
     s = segments.filter(F.col("PNRHash").isNotNull()).withColumn(
-        "_n", F.when(F.col("SEG_SEQ_NBR").rlike(r"^[0-9]{1,9}$"), F.col("SEG_SEQ_NBR").cast("int"))
+        "_n", F.when(F.col("SEG_SEQ_NBR").rlike(SEQUENCE_NUMBER), F.col("SEG_SEQ_NBR").cast("int"))
     )
     per_number = s.groupBy("PNRHash", "_n").agg(F.count(F.lit(1)).alias("_c"))
     agg = per_number.groupBy("PNRHash").agg(

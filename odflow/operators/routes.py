@@ -12,14 +12,15 @@ from odflow.operators.skew import broadcast_if_small
 PAIR = ["airport_origin_code", "airport_destination_code"]
 
 
-def match_routes(segments: DataFrame, routes: DataFrame) -> DataFrame:
+def match_routes(segments: DataFrame, routes: DataFrame, bound_by: DataFrame | None = None) -> DataFrame:
     """Inner join of segments to route rows of their exact directed pair.
 
     NULL codes match nothing; every route row of a pair gives its own leg.
     The route side is reference data and is broadcast once its size is
-    proven, so the segments are never shuffled for this join.
+    proven, so the segments are never shuffled for this join. ``bound_by`` is a table
+    with at least as many rows, to check the size without computing ``routes``.
     """
-    r = broadcast_if_small(routes)
+    r = broadcast_if_small(routes, bound_by=bound_by)
     return segments.join(
         r,
         (segments["ORIG_AP_CD"] == r["airport_origin_code"])
@@ -89,6 +90,21 @@ def route_validity_intervals(routes: DataFrame) -> DataFrame:
     )
 
 
+def route_master_timeline(routes: DataFrame, estimates: DataFrame) -> DataFrame:
+    """One distance per directed pair and day, each with the longest period it holds.
+
+    estimates gives ``gc_km`` per pair, for rows without a published distance.
+    """
+    pair = Window.partitionBy(*PAIR).orderBy("valid_from")
+    goes_on = (F.lag("ID").over(pair) == F.col("ID")) & (F.date_add(F.lag("valid_thru").over(pair), 1) == F.col("valid_from"))
+    runs = route_validity_intervals(routes).withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("_run", F.sum("_new").over(pair))
+    periods = runs.groupBy(*PAIR, "_run", "ID").agg(F.min("valid_from").alias("valid_from"), F.max("valid_thru").alias("valid_thru"), F.first("distance_in_km").alias("published"))
+    source = F.when(F.col("published").isNotNull(), "published").when(F.col("gc_km").isNotNull(), "estimated").otherwise("unknown")
+    return periods.join(estimates.select(*PAIR, "gc_km").distinct(), PAIR, "left").select(
+        *PAIR, "valid_from", "valid_thru", "ID", F.coalesce("published", "gc_km").cast("int").alias("distance_km"), source.alias("distance_source")
+    )
+
+
 def dated_route_legs(segments: DataFrame, routes: DataFrame) -> DataFrame:
     """Each segment with a real yyyy-MM-dd date joined to the route row valid on it."""
     seg = segments.withColumn("flight_date", iso_date("fl_dt")).filter(

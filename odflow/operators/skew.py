@@ -21,8 +21,6 @@ MAX_BROADCAST_ROWS_KEY = "odflow.broadcast.maxRows"
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 SAMPLE_ROWS_KEY = "odflow.skew.sampleRows"
 DEFAULT_SAMPLE_ROWS = 1_000_000
-MIN_HOT_ROWS_KEY = "odflow.skew.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 
 def broadcast_if_small(
@@ -78,9 +76,7 @@ def find_hot_keys(
 
     Counted on a seeded sample of about ``sample_rows`` rows that reads only
     the key columns. At most 2·partitions keys can pass the threshold, so the
-    result is bounded whatever the data size. A key must also hold at least
-    ``odflow.skew.minHotRows`` rows: below a task's worth of rows skew costs
-    nothing, and adaptive execution may then broadcast the smaller side.
+    result is bounded whatever the data size.
     Each hot key gets a fan-out proportional to its share, so one salted
     slice is about a task's worth.
     """
@@ -95,15 +91,10 @@ def find_hot_keys(
     fraction = min(1.0, sample_rows / total)
     sample = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
     sampled = max(1, int(total * fraction))
-    min_rows = settings.int_setting(spark, MIN_HOT_ROWS_KEY, DEFAULT_MIN_HOT_ROWS)
-    threshold = max(sampled / (2.0 * partitions), min_rows * fraction)
-    limit = 2 * partitions
     found = (
         sample.groupBy(*columns)
         .count()
-        .filter(F.col("count") > threshold)
-        .orderBy(F.col("count").desc())
-        .limit(limit)
+        .filter(F.col("count") > sampled / (2.0 * partitions))
         .collect()
     )
     rows = []

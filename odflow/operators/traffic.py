@@ -82,13 +82,13 @@ def approx_top_route_pairs(segments: DataFrame, k: int = 20) -> DataFrame:
     return per.orderBy(F.col("segments").desc(), *PAIR).limit(k)
 
 
-def approx_distinct_bookings_per_route(segments: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_bookings_per_route(segments: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct bookings per directed pair."""
     s = _with_pair(segments).filter(F.col("PNRHash").isNotNull())
     return s.groupBy(*PAIR).agg(F.approx_count_distinct("PNRHash", rsd).alias("bookings"))
 
 
-def approx_daily_distinct_bookings(segments: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_bookings(segments: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct bookings per flight date."""
     s = segments.filter(F.col("PNRHash").isNotNull()).withColumn("flight_date", iso_date("fl_dt"))
     s = s.filter(F.col("flight_date").isNotNull())

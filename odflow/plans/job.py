@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odflow.operators.bookings import CIRCUIT_FACTOR
 from odflow.plans import report
-from odflow.settings import HOST_CARRIER, scratch_path
+from odflow.settings import HOST_CARRIER, result_path
 from odflow.sources.sinks import read_report_table, write_table
 from odflow.sources.tables import load_tables
 
@@ -38,4 +38,4 @@ def run_od_job(
 
 
 def od_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_od_job(spark, data_dir, scratch_path(spark, "od_report_job"))
+    return run_od_job(spark, data_dir, result_path(spark, "od_report_job"))

@@ -15,6 +15,7 @@ from odflow.operators import (
     changes,
     distances,
     journeys,
+    markets,
     network,
     quality,
     regions,
@@ -23,7 +24,10 @@ from odflow.operators import (
 )
 from odflow.operators.skew import broadcast_if_small
 from odflow.plans import report
+from odflow.settings import result_path
+from odflow.sources.sinks import save_table
 from odflow.sources.tables import OdTables, load_tables, read_table, register_views, table_path
+from odflow.streaming.state import VersionedTable
 
 
 def _tables(spark: SparkSession, data_dir: str, with_changes: bool = False) -> OdTables:
@@ -181,7 +185,7 @@ def location_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_total_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bookings.route_total_distance(_read(spark, data_dir, "pnr_segments"), _weights(spark, data_dir))
+    return bookings.route_total_distance(_read(spark, data_dir, "pnr_segments"), _weights(spark, data_dir), bound_by=_read(spark, data_dir, "route_distances"))
 
 
 def top_routes_by_flown_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,13 +233,13 @@ def od_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "left",
     )
     return j.agg(
-        F.sum("n").cast("long").alias("segments"),
-        F.sum(F.when(F.col("rows").isNull(), F.col("n")).otherwise(0)).cast("long").alias("unmatched"),
-        F.sum(F.col("n") * F.coalesce("rows", F.lit(0))).cast("long").alias("legs"),
-        F.sum(F.col("n") * F.coalesce("fallback", F.lit(0))).cast("long").alias("fallback_legs"),
-        F.sum(F.col("n") * F.coalesce("failed", F.lit(0))).cast("long").alias("failed_fallback_legs"),
-        F.sum("null_booking").cast("long").alias("null_booking_segments"),
-        F.sum("host").cast("long").alias("host_segments"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("segments"),
+        F.coalesce(F.sum(F.when(F.col("rows").isNull(), F.col("n")).otherwise(0)), F.lit(0)).cast("long").alias("unmatched"),
+        F.coalesce(F.sum(F.col("n") * F.coalesce("rows", F.lit(0))), F.lit(0)).cast("long").alias("legs"),
+        F.coalesce(F.sum(F.col("n") * F.coalesce("fallback", F.lit(0))), F.lit(0)).cast("long").alias("fallback_legs"),
+        F.coalesce(F.sum(F.col("n") * F.coalesce("failed", F.lit(0))), F.lit(0)).cast("long").alias("failed_fallback_legs"),
+        F.coalesce(F.sum("null_booking"), F.lit(0)).cast("long").alias("null_booking_segments"),
+        F.coalesce(F.sum("host"), F.lit(0)).cast("long").alias("host_segments"),
     )
 
 
@@ -298,11 +302,15 @@ def booking_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_segments(_read(spark, data_dir, "pnr_segments"))
+    """Save the usable rows and the others as two tables; returns the latter."""
+    valid, quarantined = quality.split_segments(_read(spark, data_dir, "pnr_segments"))
+    save_table(valid, result_path(spark, "valid_segments"))
+    return save_table(quarantined, result_path(spark, "quarantined_segments"))
 
 
 def clean_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.clean_segments(_read(spark, data_dir, "pnr_segments"))
+    """Save the cleaned segments as a typed table and return it."""
+    return save_table(quality.clean_segments(_read(spark, data_dir, "pnr_segments")), result_path(spark, "clean_segments"))
 
 
 def segment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +356,9 @@ def journey_circuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_detour(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _read(spark, data_dir, "route_distances")
-    return journeys.journey_detour(_journeys(spark, data_dir), r, network.shortest_route_distance(r))
+    stitched = _journeys(spark, data_dir)
+    origins = stitched.select(F.col("journey_origin").alias("airport")).distinct()
+    return journeys.journey_detour(stitched, r, network.shortest_route_distance(r, origins))
 
 
 def backtrack_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,11 +390,22 @@ def airport_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.segment_snapshot_merge(_read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "segment_changes"))
+    """Save the merged segments as the table's next version and return it.
+
+    Readers keep the version before until the new one is complete.
+    """
+    merged = changes.segment_snapshot_merge(_read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "segment_changes"))
+    table = VersionedTable(result_path(spark, "merged_segments"))
+    before = table.latest_before(spark)
+    version = 0 if before is None else before + 1
+    table.write(merged, version)
+    table.commit(spark, version)
+    return spark.read.schema(merged.schema).parquet(table.version_path(version))
 
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.segment_history(_read(spark, data_dir, "segment_changes"))
+    """Save the history of every changed segment and return it."""
+    return save_table(changes.segment_history(_read(spark, data_dir, "segment_changes")), result_path(spark, "segment_history"))
 
 
 def booking_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,3 +440,29 @@ def route_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_market_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.journey_market_distances(journey_circuity(spark, data_dir))
+
+
+def change_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.change_feed_conflicts(_read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "segment_changes"))
+
+
+# Markets and the published route master
+
+
+def market_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_distance_bands(journey_circuity(spark, data_dir))
+
+
+def journey_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.journey_market_trend(_journeys(spark, data_dir))
+
+
+def market_routings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_routings(_journeys(spark, data_dir))
+
+
+def route_master_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the timeline as a route master table and return it."""
+    routes_table = _read(spark, data_dir, "route_distances")
+    estimates = distances.great_circle_distances(routes_table, _read(spark, data_dir, "airport_locations"))
+    return save_table(routes.route_master_timeline(routes_table, estimates), result_path(spark, "route_master_timeline"))

@@ -205,7 +205,7 @@ def od_report(
     exceptions = tables.exceptions
     if mode == CORRECTED:
         exceptions = exceptions.select("orig", "dest").distinct()
-    legs = bookings.weighted_legs(tables.segments, weights)
+    legs = bookings.weighted_legs(tables.segments, weights, bound_by=tables.routes)
     return report_from_legs(legs, exceptions, host, factor, hot)
 
 
@@ -224,7 +224,7 @@ def od_report_interactive(
     if hot is None:
         hot = booking_hot_keys(tables.segments)
     weights = distances.resolved_route_distances(tables.routes, tables.locations)
-    legs = bookings.weighted_legs(tables.segments, weights)
+    legs = bookings.weighted_legs(tables.segments, weights, bound_by=tables.routes)
     rows = match_backtrack_exceptions(attach_booking_totals(legs, factor, hot), tables.exceptions)
     rows = segment_coordinates(rows, tables.locations)
     return project_report(rows, host)

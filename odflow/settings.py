@@ -36,5 +36,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/odflow/{name}-{uuid.uuid4().hex}"
 
 
+def result_path(spark: SparkSession, name: str) -> str:
+    """Where the job ``name`` keeps its table unless told otherwise; each run replaces it."""
+    return f"{checkpoint_root(spark)}/odflow/results/{name}"
+
+
 def int_setting(spark: SparkSession, key: str, default: int) -> int:
     return int(spark.conf.get(key, str(default)))

@@ -1,14 +1,14 @@
 """Writing result tables.
 
-A write fully replaces the table at the path. Spark's file committer writes
-task output to a staging area and moves it in at job commit, so readers see
-either no table or a complete one; a rerun after a crash overwrites whatever
-the stopped run left, never appending to it.
+A write fully replaces the table at the path. Spark removes the old table first
+and moves the new files in when the job commits, so a run that fails leaves no
+table; running it again gives a complete one and never appends to what was left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from odflow import schemas
 from odflow.sources.tables import check_schema
@@ -45,11 +45,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     )
 
 
-def write_od_table(df: DataFrame, path: str | None, fmt: str = "parquet") -> bool:
-    """Replace the saved report at ``path`` (unpartitioned); no path means no write."""
-    return write_table(df, path, fmt)
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows that ``write_batch`` has stored, with their ``batch_id``; none if no batch had any."""
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
 
 
-def read_od_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Every column of a saved report."""
-    return read_report_table(spark, path, fmt)
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by df and return it as saved."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

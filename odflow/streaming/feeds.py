@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from odflow import schemas
 from odflow.operators import changes as ch
 from odflow.plans import report
-from odflow.sources.sinks import write_batch
+from odflow.sources.sinks import read_batches, write_batch
 from odflow.sources.tables import OdTables
 from odflow.streaming.state import VersionedTable
 
@@ -191,8 +191,8 @@ def report_segment_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, arrived_path, batch_id)
-        arrived = spark.read.parquet(arrived_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        this_batch = spark.read.parquet(arrived_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        arrived = read_batches(spark, arrived_path, schemas.SEGMENTS).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        this_batch = read_batches(spark, arrived_path, schemas.SEGMENTS).filter(F.col("batch_id") == batch_id).drop("batch_id")
         touched = this_batch.filter(F.col("PNRHash").isNotNull()).select("PNRHash").distinct()
         rows = arrived.join(touched, "PNRHash", "left_semi").unionByName(
             this_batch.filter(F.col("PNRHash").isNull())

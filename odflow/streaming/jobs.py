@@ -8,8 +8,11 @@ table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
+from odflow import schemas
 from odflow.settings import scratch_path
+from odflow.sources.sinks import read_batches
 from odflow.sources.tables import load_tables, read_table, table_path
 from odflow.plans import report
 from odflow.streaming import feeds
@@ -38,7 +41,8 @@ def quarantine_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds.quarantine_change_stream(
         spark, table_glob(data_dir, "segment_changes"), f"{root}/clean", f"{root}/quarantine", f"{root}/_checkpoint"
     )
-    return spark.read.parquet(f"{root}/quarantine").drop("batch_id")
+    reasons = StructType([*schemas.CHANGES.fields, StructField("reason", StringType())])
+    return read_batches(spark, f"{root}/quarantine", reasons).drop("batch_id")
 
 
 def segment_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Physical plans of the flagship report: no Python, pruned scans, broadcast lookups."""
 
+from odflow.operators.skew import HotKeys
 from odflow.plans import report
 from odflow.sources.tables import load_tables
 
@@ -28,7 +29,12 @@ def test_segment_join_has_pushed_not_null_filters(spark, sf_small):
     assert "IsNotNull(ORIG_AP_CD)" in plan and "IsNotNull(DESTN_AP_CD)" in plan
 
 
-def test_report_scans_segments_once(spark, sf_small):
-    plan = _plan(report.od_report(load_tables(spark, sf_small)))
+def test_report_scans_segments_once_without_hot_bookings(spark, sf_small):
+    plan = _plan(report.od_report(load_tables(spark, sf_small), hot=HotKeys(("PNRHash",), ())))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "pnr_segments" in line]
     assert len(scans) == 1
+
+
+def test_report_scans_segments_twice_with_hot_bookings(spark, sf_small):
+    plan = _plan(report.od_report(load_tables(spark, sf_small)))
+    assert sum("FileScan" in line and "pnr_segments" in line for line in plan.splitlines()) == 2

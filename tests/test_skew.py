@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 def test_placeholder_booking_is_hot(spark, sf_small):
     segments = load_tables(spark, sf_small).segments
     top = segments.groupBy("PNRHash").count().orderBy(F.col("count").desc()).first()
-    assert not find_hot_keys(segments, ["PNRHash"])
-    spark.conf.set("odflow.skew.minHotRows", "100")
-    try:
-        hot = find_hot_keys(segments, ["PNRHash"])
-    finally:
-        spark.conf.unset("odflow.skew.minHotRows")
+    hot = find_hot_keys(segments, ["PNRHash"])
     assert top["PNRHash"] in [r[0] for r in hot.rows]
     assert len(hot.rows) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -67,12 +62,8 @@ def test_report_with_salting_matches_plain(spark, sf_small):
     from odflow.plans import report
 
     tables = load_tables(spark, sf_small)
-    spark.conf.set("odflow.skew.minHotRows", "100")
-    try:
-        hot = report.booking_hot_keys(tables.segments)
-        assert hot
-        salted = report.od_report(tables, hot=hot).collect()
-    finally:
-        spark.conf.unset("odflow.skew.minHotRows")
+    hot = report.booking_hot_keys(tables.segments)
+    assert hot
+    salted = report.od_report(tables).collect()
     plain = report.od_report(tables, hot=HotKeys(("PNRHash",), ())).collect()
     assert as_bag(salted) == as_bag(plain)
