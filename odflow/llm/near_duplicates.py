@@ -115,26 +115,17 @@ def _undecided_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
 
     A set's center is the head, of all its buckets, that meets the most others. Two
     sets with one center share at most what the one with less of the center has of it,
-    and shingles outside the center. So they can link only if the first is enough, or
-    if they share some of the latter, which an equi-join finds.
+    and the shingles outside the center that both have. Pairs for which that is too
+    little never leave the join.
     """
-    outlines = stored(_outlines(members.groupBy("node").agg(F.max_by("center", F.struct("center_met", "center")).alias("center")), sets), "outlines")
-    outlines = outlines.join(members.select("node", "component").distinct(), "node")
+    centers = members.groupBy("node").agg(F.max_by("center", F.struct("center_met", "center")).alias("center"))
+    known = members.drop("center", "center_met").join(stored(_outlines(centers, sets), "outlines"), "node")
+    a, b = known.alias("a"), known.alias("b")
     needed = (F.col("a.size") + F.col("b.size")) * (percent / (100 + percent)) - 1e-6
     held = F.least("a.inside", "b.inside")
-    apart = F.col("a.component") < F.col("b.component")
-    known = members.drop("center", "center_met", "component").join(outlines.drop("extras"), "node")
-    a, b = known.alias("a"), known.alias("b")
-    enough = (F.col("a.center") != F.col("b.center")) | (held >= needed)
-    by_key = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & _may_link("a.bits", "b.bits")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    known = outlines.withColumn("extra", F.explode("extras")).drop("extras")
-    a, b = known.alias("a"), known.alias("b")
-    shared = (
-        a.join(b, (F.col("a.center") == F.col("b.center")) & (F.col("a.extra") == F.col("b.extra")) & apart)
-        .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.first(held).alias("held"), F.first(needed).alias("needed"))
-    )
-    return by_key.union(shared.where("shared + held >= needed").select("a", "b")).distinct()
+    enough = (F.col("a.center") != F.col("b.center")) | (held >= needed) | (held + F.size(F.array_intersect("a.extras", "b.extras")) >= needed)
+    near = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link("a.bits", "b.bits") & enough)
+    return near.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def _link_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
