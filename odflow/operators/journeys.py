@@ -34,7 +34,7 @@ def _breaks(orig, prev_dest, date, prev_date):
 
 
 def _within_bucket(host: str):
-    """Window steps run once, before the checkpoint: previous row, local break and
+    """Window steps within a bucket: previous row, local break and
     run-start flags for every row but a bucket's first, and their running sums."""
 
     def prepare(df, w):
@@ -94,10 +94,9 @@ def _within_bucket(host: str):
 
 
 def _boundaries(ranked: DataFrame, host: str) -> DataFrame:
-    """Per (booking, bucket) at a bucket edge: the previous row, whether the first
+    """Per bucket of a hot booking: the previous row, whether the first
     row starts a journey or a host run, the journeys and runs begun in earlier
-    buckets, and the journey start and end carried in from neighbouring buckets.
-    At most two rows per bucket."""
+    buckets, and the journey start and end carried in from neighbouring buckets."""
     edges = sequences.edge_groups(ranked, "PNRHash").groupBy("PNRHash", sequences.BUCKET).agg(
         F.min_by(F.struct("ORIG_AP_CD", "_date", "_host"), sequences.RN).alias("first"),
         F.max_by(F.struct("DESTN_AP_CD", "_date", "OPT_ALN_CD"), sequences.RN).alias("last"),
@@ -176,8 +175,8 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
     Besides the journey columns this keeps ``_pos`` (global order),
     ``is_start``, ``prev_DESTN_AP_CD``, ``prev_OPT_ALN_CD`` and ``online_no``
     (the host-carrier run of the row within its journey, NULL off the host).
-    All windows run before one checkpoint; afterwards only a boundary table
-    of at most two rows per bucket is aggregated and broadcast.
+    All windows run after one shuffle of the segments; only the boundaries between
+    a hot booking's buckets are aggregated apart and broadcast.
     """
     kept = (
         segments.filter(F.col("PNRHash").isNotNull())
@@ -186,7 +185,7 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
         .select(*SEGMENT_COLUMNS, "seq")
     )
     ranked = sequences.range_buckets(kept, "PNRHash", ORDER, distinct_rows=True, prepare=_within_bucket(host))
-    edges = F.broadcast(_boundaries(ranked, host))  # at most two rows per bucket
+    edges = F.broadcast(_boundaries(ranked, host))  # one row per bucket of a hot booking
     rows = ranked.join(edges, ["PNRHash", sequences.BUCKET], "left")
     first_row = F.col(sequences.RN) == 1
     has_prev = F.coalesce(F.col("_has_prev"), F.lit(False))

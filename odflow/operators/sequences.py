@@ -1,24 +1,43 @@
 """Ordered scans within a key that stay balanced when one key is huge.
 
 A window ``partitionBy(key).orderBy(...)`` puts every row of a key into one
-task. Here rows are instead range-partitioned on ``(key, order...)``, so a
-key with many rows is split across several range partitions ("buckets").
-Windows run per (key, bucket); the only information crossing a bucket
-boundary is the last row of the previous bucket and running totals. Only
-keys at the edge of a bucket can cross a boundary, so that boundary table has
-at most two rows per bucket and is broadcast with a proven bound.
+task. Here the rows of a hot key are cut into ranges ("buckets") of its order,
+and windows run per (key, bucket), after one shuffle. The only information
+crossing a bucket boundary is the last row of the previous bucket and running
+totals. Only hot keys have such boundaries, so that table has as many rows as hot
+keys have buckets, and is broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from odflow import settings
+from odflow.operators.skew import HotKeys, find_hot_keys
 
 BUCKET = "_bucket"
 RN = "_rn"
 POS = "_pos"
+SAMPLES_PER_BUCKET = 50
+
+
+def _cuts(df: DataFrame, key: str, order: list[str], hot: HotKeys) -> DataFrame:
+    """Per hot key, the order values at which its buckets begin.
+
+    They come from a sample of bounded size and are literals from then on, so a
+    task run again puts every row into the same bucket.
+    """
+    place = F.struct(*order)
+    rows = df.where(F.col(key).isin([k for k, _ in hot.rows])).select(key, place.alias("place"))
+    wanted = SAMPLES_PER_BUCKET * sum(n for _, n in hot.rows)
+    sample = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=7).orderBy(key, "place").collect()
+    cuts = []
+    for value, buckets in hot.rows:
+        own = [r["place"] for r in sample if r[key] == value]
+        cuts.append((value, [own[len(own) * k // buckets] for k in range(1, buckets)] if own else []))
+    schema = T.StructType([T.StructField("_hot", T.StringType()), T.StructField("_cuts", T.ArrayType(rows.schema["place"].dataType))])
+    return df.sparkSession.createDataFrame(cuts, schema)
 
 
 def range_buckets(
@@ -29,34 +48,28 @@ def range_buckets(
     distinct_rows: bool = False,
     prepare=None,
 ) -> DataFrame:
-    """Range-partition rows on (key, order) and number them within (key, bucket).
-
-    Adds ``_bucket`` (range partition), ``_rn`` (position in the key's part
-    of the bucket) and ``_pos`` (a position increasing in (key, order) over
-    the whole table). ``key`` must not be NULL. With ``distinct_rows``
-    identical rows are kept once; when ``order`` with ``key`` covers every
-    column, the range exchange already groups copies together.
-
-    Range bounds come from a sample taken when the exchange runs, so a
-    recomputed exchange could draw other bounds. The numbered rows are
-    therefore checkpointed once: every later branch, and any task rerun
-    after a lost executor, reads the same bucket assignment.
+    """Cut hot keys into ranges of ``order`` and number the rows within (key, bucket).
+
+    Adds ``_bucket`` (0 for ordinary keys, 1 and up for hot ones), ``_rn``
+    (position in the key's part of the bucket) and ``_pos`` (a position increasing
+    with the order within the key). ``key`` is text and must not be NULL. With
+    ``distinct_rows`` identical rows are kept once; they share a bucket, so this
+    needs no shuffle of its own if ``order`` with ``key`` covers every column.
     """
-    spark = df.sparkSession
-    partitions = partitions or settings.shuffle_partitions(spark)
-    ranged = df.repartitionByRange(partitions, F.col(key), *[F.col(c).asc_nulls_first() for c in order])
+    hot = find_hot_keys(df, [key], partitions)
+    if hot:
+        cuts = F.broadcast(_cuts(df, key, order, hot))
+        passed = F.size(F.filter("_cuts", lambda cut: cut <= F.struct(*order)))
+        bucket = F.when(F.col("_hot").isNotNull(), passed + 1).otherwise(0)
+        bucketed = df.join(cuts, df[key] == cuts["_hot"], "left").withColumn(BUCKET, bucket).drop("_hot", "_cuts").repartition(key, BUCKET)
+    else:
+        bucketed = df.repartition(key).withColumn(BUCKET, F.lit(0))
     if distinct_rows:
-        # identical rows share a range partition, so this needs no second shuffle
-        ranged = ranged.dropDuplicates(df.columns)
-    ranged = ranged.withColumn(BUCKET, F.spark_partition_id())
+        bucketed = bucketed.dropDuplicates([*df.columns, BUCKET])
     w = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    ranged = ranged.withColumn(RN, F.row_number().over(w))
-    ranged = ranged.withColumn(POS, F.col(BUCKET).cast("long") * F.lit(1 << 31) + F.col(RN))
-    if prepare is not None:
-        # more columns over the same (key, bucket) window, computed before the
-        # checkpoint so later steps need no window of their own
-        ranged = prepare(ranged, local_window(key))
-    return ranged.checkpoint(eager=True)
+    numbered = bucketed.withColumn(RN, F.row_number().over(w))
+    numbered = numbered.withColumn(POS, F.col(BUCKET).cast("long") * F.lit(1 << 31) + F.col(RN))
+    return numbered if prepare is None else prepare(numbered, local_window(key))
 
 
 def local_window(key: str) -> Window:
@@ -68,18 +81,15 @@ _local_window = local_window
 
 
 def edge_groups(df: DataFrame, key: str) -> DataFrame:
-    """Rows of (key, bucket) groups whose key is the first or last of its bucket."""
-    bounds = df.groupBy(BUCKET).agg(F.min(key).alias("_first_key"), F.max(key).alias("_last_key"))
-    b = F.broadcast(bounds)
-    j = df.join(b, BUCKET)
-    return j.filter((F.col(key) == F.col("_first_key")) | (F.col(key) == F.col("_last_key")))
+    """Rows of the keys that have several buckets."""
+    return df.where(F.col(BUCKET) > 0)
 
 
 def with_previous(df: DataFrame, key: str, columns: list[str], prefix: str = "prev_") -> DataFrame:
     """Add the previous row's ``columns`` within the key, and ``_first`` for its first row.
 
-    ``df`` comes from :func:`range_buckets`. It is read for the rows and
-    again for the boundary table, so it should be (close to) the checkpoint.
+    ``df`` comes from :func:`range_buckets`. It is read for the rows and, for hot
+    keys only, again for the boundary table.
     """
     w = _local_window(key)
     out = df

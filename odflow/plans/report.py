@@ -251,10 +251,6 @@ def od_report_dated_routes(
     return report_from_legs(legs, tables.exceptions, host, factor, hot)
 
 
-def empty_report(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.REPORT)
-
-
 # The saved report in DuckDB SQL over tables named as the inputs.
 OD_REPORT_SQL = f"""
 WITH {duckdb_sql.RESOLVED_ROUTES_CTE.strip()},

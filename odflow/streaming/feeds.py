@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from odflow import schemas
 from odflow.operators import changes as ch
+from odflow.operators.skew import broadcast_if_small
 from odflow.plans import report
 from odflow.sources.sinks import read_batches, write_batch
 from odflow.sources.tables import OdTables
-from odflow.streaming.state import VersionedTable
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
@@ -28,6 +29,14 @@ def read_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(source)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams that remember every change id keep them in RocksDB, not in executor memory."""
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _run(writer, available_now: bool = True):
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -41,8 +50,9 @@ def dedup_change_stream(spark: SparkSession, source: str, output: str, checkpoin
 
     Uses streaming ``dropDuplicates`` on ``change_id`` with no watermark, so
     a redelivery is caught however late it comes; the seen ids live in the
-    checkpointed state store (use the RocksDB provider at scale).
+    checkpointed state store.
     """
+    _keep_state_on_disk(spark)
     stream = read_stream(spark, source, schemas.CHANGES, max_files).dropDuplicates(["change_id"])
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
     return _run(writer)
@@ -54,6 +64,7 @@ def changes_per_hour_stream(spark: SparkSession, source: str, output: str, check
     No watermark, so no change is dropped for lateness; the aggregate state is
     one row per hour and type, and the complete result replaces ``output``.
     """
+    _keep_state_on_disk(spark)
     stream = read_stream(spark, source, schemas.CHANGES, max_files).dropDuplicates(["change_id"])
     counts = stream.groupBy(F.window("changed_at", "1 hour").alias("w"), "change_type").agg(
         F.count(F.lit(1)).alias("changes")
@@ -89,123 +100,124 @@ def quarantine_change_stream(
     return _run(writer)
 
 
-def _merge_deciding(spark, deciding: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    new = ch.deciding_changes(batch)
-    prev = deciding.latest_before(spark, batch_id)
-    if prev is not None:
-        new = ch.deciding_changes(deciding.read(spark, prev).unionByName(new))
-    return new
+def _folder(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make sure that ``path`` can be read, also before any batch has written to it."""
+    write_batch(spark.createDataFrame([], schema), path, -1)
 
 
-def segment_snapshot_stream(
-    spark: SparkSession, segments: DataFrame, source: str, root: str, max_files: int | None = None
-):
-    """Keep the segments current by upserting the change feed, merge-on-read.
-
-    Each batch upserts its changes by key into ``root/deciding``, a table of
-    the latest change per segment key (latest ``changed_at``, then id, wins,
-    so a late or redelivered message never overrides a newer one). The cost
-    of a batch grows with the changed keys, not with the segments table;
-    :func:`read_snapshot` applies the latest committed version to the
-    segments when the table is read.
+def _latest_changes(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The deciding change of every key over all batches, or those up to ``batch_id``."""
+    stored = read_batches(spark, f"{root}/changes", schemas.CHANGES)
+    if batch_id is not None:
+        stored = stored.where(F.col("batch_id") <= batch_id)
+    return ch.deciding_changes(stored.drop("batch_id"))
+
+
+def segment_snapshot_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None):
+    """Keep the segments current by the change feed, merged when read.
+
+    Each batch appends its latest change per segment key, so it costs what its own
+    changes cost. :func:`read_snapshot` finds the latest of all batches (by
+    ``changed_at``, then id, so a late or redelivered message never overrides a newer
+    one) and applies it to the segments.
     """
-    deciding = VersionedTable(f"{root}/deciding")
+    _folder(spark, f"{root}/changes", schemas.CHANGES)
     stream = read_stream(spark, source, schemas.CHANGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deciding.write(_merge_deciding(spark, deciding, batch, batch_id), batch_id)
-        deciding.commit(spark, batch_id)
+        write_batch(ch.deciding_changes(batch), f"{root}/changes", batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write)
     return _run(writer)
 
 
 def read_snapshot(spark: SparkSession, segments: DataFrame, root: str) -> DataFrame:
-    """The segments with every change committed by :func:`segment_snapshot_stream` applied."""
-    latest = VersionedTable(f"{root}/deciding").read_latest(spark)
-    if latest is None:
-        return segments
-    return ch.merge_changes(segments, latest, ch.find_hot_keys(segments, ch.KEY))
+    """The segments with every change stored by :func:`segment_snapshot_stream` applied."""
+    return ch.merge_changes(segments, _latest_changes(spark, root), ch.find_hot_keys(segments, ch.KEY))
+
+
+_BOOKING = StructType([StructField("PNRHash", StringType())])
+
+
+def _store_report(root: str, fresh: DataFrame, touched: DataFrame, batch_id: int) -> None:
+    """Append the new report rows of the touched bookings; naming the bookings makes them count."""
+    write_batch(fresh, f"{root}/report", batch_id)
+    write_batch(touched, f"{root}/touched", batch_id)
+
+
+def read_report(spark: SparkSession, root: str, before: DataFrame | None = None) -> DataFrame:
+    """The current report of a report stream.
+
+    Each booking's rows are those of the last batch that touched it. Rows without a
+    booking are never replaced. ``before`` is the report of the bookings that no batch
+    has touched.
+    """
+    last = read_batches(spark, f"{root}/touched", _BOOKING).groupBy("PNRHash").agg(F.max("batch_id").alias("last"))
+    last = broadcast_if_small(last)
+    rows = read_batches(spark, f"{root}/report", schemas.REPORT)
+    current = rows.join(last, (rows["PNR"] == last["PNRHash"]) & (rows["batch_id"] == last["last"]), "left_semi")
+    current = current.unionByName(rows.where("PNR is null")).drop("batch_id")
+    return current if before is None else current.unionByName(before.join(last, before["PNR"] == last["PNRHash"], "left_anti"))
 
 
 def report_change_stream(
     spark: SparkSession, tables: OdTables, source: str, root: str, max_files: int | None = None
 ):
-    """Keep ``root/report`` equal to the report over the segments with changes applied.
+    """Keep the report over the segments with changes applied; :func:`read_changed_report` returns it.
 
-    Only bookings touched by a batch are recomputed: their rows are replaced
-    by the report over their current segments, the rest of the previous
-    version is kept as is.
+    A batch computes and appends the rows of the bookings it touches, from their
+    current segments.
     """
-    deciding = VersionedTable(f"{root}/deciding")
-    out = VersionedTable(f"{root}/report")
+    for name, schema in (("changes", schemas.CHANGES), ("report", schemas.REPORT), ("touched", _BOOKING)):
+        _folder(spark, f"{root}/{name}", schema)
     seg_hot = ch.find_hot_keys(tables.segments, ch.KEY)
     pnr_hot = report.booking_hot_keys(tables.segments)
     stream = read_stream(spark, source, schemas.CHANGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = deciding.latest_before(spark, batch_id)
-        merged = _merge_deciding(spark, deciding, batch, batch_id)
-        deciding.write(merged, batch_id)
-        current_changes = deciding.read(spark, batch_id)
-        touched = ch.keyed_changes(batch).select("PNRHash").distinct()
+        write_batch(ch.deciding_changes(batch), f"{root}/changes", batch_id)
+        touched = broadcast_if_small(ch.keyed_changes(batch).select("PNRHash").distinct())
         # the merge works per key, and every key includes the booking, so only
         # the touched bookings' segments and changes take part
-        touched_rows = ch.merge_changes(
+        rows = ch.merge_changes(
             tables.segments.join(touched, "PNRHash", "left_semi"),
-            current_changes.join(touched, "PNRHash", "left_semi"),
+            _latest_changes(spark, root, batch_id).join(touched, "PNRHash", "left_semi"),
             seg_hot,
         )
-        if prev is None:
-            previous_report = report.od_report(
-                OdTables(tables.segments, tables.routes, tables.exceptions, tables.locations), hot=pnr_hot
-            )
-        else:
-            previous_report = out.read(spark, prev)
-        fresh = report.od_report(
-            OdTables(touched_rows, tables.routes, tables.exceptions, tables.locations), hot=pnr_hot
-        )
-        kept = previous_report.join(
-            touched.withColumnRenamed("PNRHash", "PNR"), "PNR", "left_anti"
-        )
-        out.write(kept.unionByName(fresh), batch_id)
-        deciding.commit(spark, batch_id)
-        out.commit(spark, batch_id)
+        fresh = report.od_report(OdTables(rows, tables.routes, tables.exceptions, tables.locations), hot=pnr_hot)
+        _store_report(root, fresh, touched, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write)
     return _run(writer)
 
 
+def read_changed_report(spark: SparkSession, tables: OdTables, root: str) -> DataFrame:
+    """The current report of :func:`report_change_stream` over the same tables."""
+    return read_report(spark, root, report.od_report(tables))
+
+
 def report_segment_stream(
     spark: SparkSession, tables: OdTables, source: str, root: str, max_files: int | None = None
 ):
-    """Keep ``root/report`` equal to the report over all segment rows read so far.
+    """Keep the report over all segment rows read so far; :func:`read_report` returns it.
 
-    Arrived rows are stored per batch; a batch recomputes only the bookings
-    it touches (from all their rows so far) and adds the rows of unknown
-    bookings, which form no totals.
+    Arrived rows are stored per batch. A batch computes and appends the rows of the
+    bookings it touches, from all their rows so far, and those of unknown bookings,
+    which form no totals.
     """
-    arrived_path = f"{root}/arrived"
-    out = VersionedTable(f"{root}/report")
+    for name, schema in (("arrived", schemas.SEGMENTS), ("report", schemas.REPORT), ("touched", _BOOKING)):
+        _folder(spark, f"{root}/{name}", schema)
     stream = read_stream(spark, source, schemas.SEGMENTS, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, arrived_path, batch_id)
-        arrived = read_batches(spark, arrived_path, schemas.SEGMENTS).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        this_batch = read_batches(spark, arrived_path, schemas.SEGMENTS).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        touched = this_batch.filter(F.col("PNRHash").isNotNull()).select("PNRHash").distinct()
-        rows = arrived.join(touched, "PNRHash", "left_semi").unionByName(
-            this_batch.filter(F.col("PNRHash").isNull())
-        )
+        write_batch(batch, f"{root}/arrived", batch_id)
+        arrived = read_batches(spark, f"{root}/arrived", schemas.SEGMENTS)
+        this_batch = arrived.where(F.col("batch_id") == batch_id).drop("batch_id")
+        touched = broadcast_if_small(this_batch.select("PNRHash").where("PNRHash is not null").distinct())
+        so_far = arrived.where(F.col("batch_id") <= batch_id).drop("batch_id").join(touched, "PNRHash", "left_semi")
+        rows = so_far.unionByName(this_batch.where("PNRHash is null"))
         fresh = report.od_report(OdTables(rows, tables.routes, tables.exceptions, tables.locations))
-        prev = out.latest_before(spark, batch_id)
-        if prev is None:
-            result = fresh
-        else:
-            kept = out.read(spark, prev).join(touched.withColumnRenamed("PNRHash", "PNR"), "PNR", "left_anti")
-            result = kept.unionByName(fresh)
-        out.write(result, batch_id)
-        out.commit(spark, batch_id)
+        _store_report(root, fresh, touched, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write)
     return _run(writer)

@@ -14,9 +14,7 @@ from odflow import schemas
 from odflow.settings import scratch_path
 from odflow.sources.sinks import read_batches
 from odflow.sources.tables import load_tables, read_table, table_path
-from odflow.plans import report
 from odflow.streaming import feeds
-from odflow.streaming.state import VersionedTable
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -48,7 +46,7 @@ def quarantine_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "segment_snapshot_stream")
     segments = read_table(spark, table_path(data_dir, "pnr_segments"), "pnr_segments")
-    feeds.segment_snapshot_stream(spark, segments, table_glob(data_dir, "segment_changes"), root)
+    feeds.segment_snapshot_stream(spark, table_glob(data_dir, "segment_changes"), root)
     return feeds.read_snapshot(spark, segments, root)
 
 
@@ -56,13 +54,11 @@ def od_report_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "od_report_change_stream")
     tables = load_tables(spark, data_dir)
     feeds.report_change_stream(spark, tables, table_glob(data_dir, "segment_changes"), root)
-    latest = VersionedTable(f"{root}/report").read_latest(spark)
-    return report.od_report(tables) if latest is None else latest
+    return feeds.read_changed_report(spark, tables, root)
 
 
 def od_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "od_report_stream")
     tables = load_tables(spark, data_dir)
     feeds.report_segment_stream(spark, tables, table_glob(data_dir, "pnr_segments"), root)
-    latest = VersionedTable(f"{root}/report").read_latest(spark)
-    return report.empty_report(spark) if latest is None else latest
+    return feeds.read_report(spark, root)

@@ -1,5 +1,6 @@
 """Physical plans of the flagship report: no Python, pruned scans, broadcast lookups."""
 
+from odflow.operators import journeys
 from odflow.operators.skew import HotKeys
 from odflow.plans import report
 from odflow.sources.tables import load_tables
@@ -38,3 +39,10 @@ def test_report_scans_segments_once_without_hot_bookings(spark, sf_small):
 def test_report_scans_segments_twice_with_hot_bookings(spark, sf_small):
     plan = _plan(report.od_report(load_tables(spark, sf_small)))
     assert sum("FileScan" in line and "pnr_segments" in line for line in plan.splitlines()) == 2
+
+
+def test_journeys_shuffle_the_segments_once(spark, sf_small):
+    segments = load_tables(spark, sf_small).segments.where("PNRHash is not null")
+    top = segments.groupBy("PNRHash").count().orderBy("count", ascending=False).first()["PNRHash"]
+    plan = _plan(journeys.journey_segments(segments.where(segments["PNRHash"] != top)))
+    assert plan.count("Exchange hashpartitioning") == 1 and "ExistingRDD" not in plan

@@ -15,7 +15,6 @@ from odflow.operators import changes
 from odflow.plans import jobs, report
 from odflow.sources.tables import OdTables, load_tables
 from odflow.streaming import feeds
-from odflow.streaming.state import VersionedTable
 from tests.conftest import as_bag
 
 
@@ -53,13 +52,13 @@ def test_report_stream_resumes(spark, sf_small, scratch, segment_waves):
     tables = load_tables(spark, sf_small)
     root = f"{scratch}/report"
     feeds.report_segment_stream(spark, tables, src, root, max_files=1)
-    first = VersionedTable(f"{root}/report").read_latest(spark)
+    first = feeds.read_report(spark, root)
     arrived = spark.read.parquet(f"{root}/arrived").drop("batch_id")
     so_far = OdTables(arrived, tables.routes, tables.exceptions, tables.locations)
     assert as_bag(first.collect()) == as_bag(report.od_report(so_far).collect())
     second_wave()
     feeds.report_segment_stream(spark, tables, src, root, max_files=1)
-    final = VersionedTable(f"{root}/report").read_latest(spark)
+    final = feeds.read_report(spark, root)
     assert as_bag(final.collect()) == as_bag(report.od_report(tables).collect())
     assert spark.read.parquet(f"{root}/arrived").count() == tables.segments.count()
 
@@ -68,16 +67,16 @@ def test_snapshot_stream_resumes_and_ignores_redelivery(spark, sf_small, scratch
     src, second_wave = change_waves
     segments = load_tables(spark, sf_small).segments
     root = f"{scratch}/snapshot"
-    feeds.segment_snapshot_stream(spark, segments, src, root, max_files=1)
+    feeds.segment_snapshot_stream(spark, src, root, max_files=1)
     second_wave()
-    feeds.segment_snapshot_stream(spark, segments, src, root, max_files=1)
+    feeds.segment_snapshot_stream(spark, src, root, max_files=1)
     all_changes = spark.read.parquet(src)
     expected = changes.segment_snapshot_merge(segments, all_changes).collect()
     got = feeds.read_snapshot(spark, segments, root).collect()
     assert as_bag(got) == as_bag(expected)
     # the same messages delivered again change nothing
     _arrive([pq.read_table(f"{src}/part-0000.parquet")], src, 9)
-    feeds.segment_snapshot_stream(spark, segments, src, root, max_files=1)
+    feeds.segment_snapshot_stream(spark, src, root, max_files=1)
     again = feeds.read_snapshot(spark, segments, root).collect()
     assert as_bag(again) == as_bag(expected)
 
@@ -100,7 +99,7 @@ def test_report_change_stream_matches_batch(spark, sf_small, scratch, change_wav
     feeds.report_change_stream(spark, tables, src, root, max_files=1)
     second_wave()
     feeds.report_change_stream(spark, tables, src, root, max_files=1)
-    got = VersionedTable(f"{root}/report").read_latest(spark).collect()
+    got = feeds.read_changed_report(spark, tables, root).collect()
     assert as_bag(got) == as_bag(jobs.od_report_after_changes(spark, sf_small).collect())
 
 
@@ -123,3 +122,16 @@ def test_changes_per_hour_stream_counts_late_changes(spark, scratch, change_wave
     got = spark.read.parquet(out)
     expected = changes.changes_per_hour(spark.read.parquet(src))
     assert as_bag(got.collect()) == as_bag(expected.collect())
+
+
+def test_a_small_batch_writes_only_its_own_bookings(spark, sf_small, scratch):
+    tables = load_tables(spark, sf_small)
+    src, root = f"{scratch}/segments", f"{scratch}/report"
+    table = pq.read_table(f"{sf_small}/pnr_segments.parquet")
+    _arrive([table.slice(0, table.num_rows - 3), table.slice(table.num_rows - 3)], src, 0)
+    feeds.report_segment_stream(spark, tables, src, root, max_files=1)
+    last = spark.read.parquet(f"{root}/touched").where("batch_id = 1")
+    assert 0 < last.count() <= 3
+    stored = spark.read.parquet(f"{root}/report").where("batch_id = 1 and PNR is not null")
+    assert stored.select("PNR").distinct().count() <= 3
+    assert as_bag(feeds.read_report(spark, root).collect()) == as_bag(report.od_report(tables).collect())
