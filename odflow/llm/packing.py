@@ -115,13 +115,25 @@ class UnitTokenizer:
         return ids, np.concatenate([[0], stops[closing + np.arange(len(counts))]])
 
 
+_shared: dict[tuple[int, int], UnitTokenizer] = {}
+
+
+def _remembering_tokenizer(model: str, end_id: int) -> UnitTokenizer:
+    """The Python worker's own tokenizer, so that tasks after the first find units remembered."""
+    key = (hash(model), end_id)
+    if key not in _shared:
+        _shared.clear()
+        _shared[key] = UnitTokenizer(model, end_id)
+    return _shared[key]
+
+
 def tokenized_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """One row per piece of at most ``capacity`` ids: where it starts, its length and the CRC-32 of its ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or UnitTokenizer.shared(model, end_id)
+            tokenizer = tokenizer or _remembering_tokenizer(model, end_id)
             for first, last, data, bounds in text_blocks(batch.column("text")):
                 ids, stops = tokenizer.encode(data, bounds)
                 raw = memoryview(ids.astype("<u4").tobytes())
@@ -141,21 +153,6 @@ def tokenized_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, end_
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-_shared: dict[tuple[int, int], UnitTokenizer] = {}
-
-
-def _shared_tokenizer(model: str, end_id: int) -> UnitTokenizer:
-    """The Python worker's own tokenizer, so that tasks after the first find units remembered."""
-    key = (hash(model), end_id)
-    if key not in _shared:
-        _shared.clear()
-        _shared[key] = UnitTokenizer(model, end_id)
-    return _shared[key]
-
-
-UnitTokenizer.shared = staticmethod(_shared_tokenizer)
-
-
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, longest pieces placed first."""
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
