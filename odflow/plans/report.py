@@ -21,7 +21,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow import schemas
 from odflow.functions import duckdb_sql
 from odflow.functions.text import itinerary
 from odflow.operators import bookings, changes, distances, routes
