@@ -24,8 +24,8 @@ from odflow.llm.tables import read_table
 from odflow.llm.words import hash_spans, hash_windows, text_blocks, word_spans
 
 WINDOW = 20
-WINDOWS_PER_TASK_BLOCK = 1_000_000
-WINDOWS_PER_BUCKET = 2_000_000
+WINDOWS_PER_TASK_BLOCK = 300_000
+WINDOWS_PER_BUCKET = 500_000
 NO_ID = np.iinfo(np.int64).max  # rows without a doc_id come after all others
 
 _PACKED = "bucket long, hashes binary, docs binary, ties binary, starts binary"
