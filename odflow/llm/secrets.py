@@ -8,7 +8,8 @@ whether it is part of a path or address, and the words beside it.
 
 The forest learns from labelled findings. By default these are candidates of the
 same texts whose form settles the matter, such as a quoted value assigned to a
-token, or a bare number.
+token, or a bare number. All of them train it, but cases with equal traits count
+as one, and secrets weigh as much as non-secrets. So copies change nothing.
 
 Everything runs as DataFrame expressions and Spark ML, without Python workers.
 """
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from odflow.llm.tables import read_table, stored
 
-TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 300
 TREES, DEPTH = 20, 5
 MASK = "[secret]"
@@ -84,12 +84,24 @@ def _evident() -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, bound: int = TRAINING_FINDINGS) -> DataFrame:
+def _training_cases(known: DataFrame) -> DataFrame:
+    """(secret, traits, weight): each distinct case of known once; both classes weigh the same in total.
+
+    Where cases with equal traits have different labels, these share the weight of one.
+    """
+    kinds = known.groupBy(*_TRAITS).agg(F.avg("secret").alias("share"))
+    label = F.explode(F.array(*(F.struct(F.lit(s).alias("secret"), w.alias("weight")) for s, w in ((1.0, F.col("share")), (0.0, 1 - F.col("share"))))))
+    cases = stored(kinds.select(*_TRAITS, label.alias("label")).select(*_TRAITS, "label.*").where("weight > 0"), "labelled-findings")
+    totals = {r.secret: r.total for r in cases.groupBy("secret").agg(F.sum("weight").alias("total")).collect()}
+    return cases.withColumn("weight", F.col("weight") * F.when(F.col("secret") == 1, max(totals.values()) / totals[1.0]).otherwise(max(totals.values()) / totals[0.0]))
+
+
+def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """(doc_id, value, score): every distinct secret of each text, after false positives are removed.
 
     score is the forest's share of votes, at least one half. labelled has the columns
-    value, before, after (the text around it) and secret (0 or 1); up to ``bound`` of
-    them train the forest. Null and empty texts have no findings, and repeated rows
+    value, before, after (the text around it) and secret (0 or 1); all of them train
+    the forest. Null and empty texts have no findings, and repeated rows
     repeat theirs. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
@@ -103,9 +115,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, bound: int
             (1.0D, '0f1e2d3c4b5a69788796a5b4c3d2e1f00f1e2d3c', 'token = "', '"'), (0.0D, '1234567890123456', 'number ', ' ') AS t(secret, value, before, after)"""),
         words,
     ).select("secret", *_TRAITS)
-    sample = stored(known.orderBy(F.xxhash64(*_TRAITS)).limit(bound).union(clear), "labelled-findings")
     assembler = VectorAssembler(inputCols=_TRAITS, outputCol="traits")
-    forest = RandomForestClassifier(featuresCol="traits", labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=1).fit(assembler.transform(sample))
+    forest = RandomForestClassifier(featuresCol="traits", labelCol="secret", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, bootstrap=False, seed=1).fit(assembler.transform(_training_cases(known.union(clear))))
     judged = forest.transform(assembler.transform(found))
     return judged.where("prediction = 1").select("doc_id", "value", vector_to_array("probability")[1].alias("score"))
 
