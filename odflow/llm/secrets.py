@@ -4,7 +4,8 @@ Patterns find every candidate: long runs of letters, digits and key characters
 with a digit among them, and values assigned to a name such as ``password``. A random
 forest then removes false positives. It sees the candidate's length, how often it
 changes between letters, digits and other marks, how much of it common words cover,
-whether it is part of a path or address, and the words beside it.
+whether it is part of a path or address, and the words beside it. Every place of a
+candidate is judged, and one that shows a secret is enough.
 
 The forest learns from labelled findings. By default these are candidates of the
 same texts whose form settles the matter, such as a quoted value assigned to a
@@ -30,27 +31,32 @@ MASK = "[secret]"
 
 _NAMES = "passw(?:or)?d|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential"
 _RUN = "[A-Za-z0-9+/_=-]{16,}"
-_ASSIGNED = f"(?i)(?:{_NAMES})[\"']?[ \\t]*[:=][ \\t]*[\"']?([^\\s\"']{{6,}})"
+_ASSIGNED = f"(?i)((?:{_NAMES})[\"']?[ \\t]*[:=][ \\t]*[\"']?)([^\\s\"']{{6,}})([\"']?)"
 _ASSIGNING = f"(?i)(?:{_NAMES})[\"']?[ \\t]*[:=][ \\t]*[\"']?$"
 _CONTEXT = 40
 _TRAITS = ["length", "changes", "variety", "digits", "covered", "in_path", "quoted", "assigned", "named"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, value, before, after): each distinct candidate of a text, with what surrounds it first."""
-    runs = F.filter(F.regexp_extract_all("text", F.lit(_RUN), F.lit(0)), lambda v: v.rlike("[0-9]"))
-    values = F.array_distinct(F.concat(runs, F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(1))))
+    """(row, doc_id, value, before, after): every place where a text has a candidate; row tells the texts apart."""
+    cut = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        F.regexp_extract_all("text", F.lit(_RUN), F.lit(0)).alias("runs"),
+        F.split("text", _RUN).alias("gaps"),
+        F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(0)).alias("assigned"),
+    )
+
+    def run(value: Column, k: Column) -> Column:
+        # a long name is a run too, so the one before belongs to the surroundings
+        before = F.concat(F.when(k > 0, F.get("runs", k - 1)).otherwise(""), F.get("gaps", k))
+        return F.struct(value.alias("value"), F.right(before, F.lit(_CONTEXT)).alias("before"), F.left(F.get("gaps", k + 1), F.lit(_CONTEXT)).alias("after"))
 
-    def placed(value: Column) -> Column:
-        at = F.position(value, F.col("text"))
-        start = F.greatest(at - _CONTEXT, F.lit(1))
-        return F.struct(
-            value.alias("value"),
-            F.substring(F.col("text"), start, at - start).alias("before"),
-            F.substring(F.col("text"), at + F.length(value), F.lit(_CONTEXT)).alias("after"),
-        )
+    def assigned(whole: Column) -> Column:
+        return F.struct(*(F.regexp_extract(whole, _ASSIGNED, k).alias(name) for k, name in ((2, "value"), (1, "before"), (3, "after"))))
 
-    return docs.select("doc_id", F.explode(F.transform(values, placed)).alias("found")).select("doc_id", "found.*")
+    places = F.concat(F.filter(F.transform("runs", run), lambda p: p["value"].rlike("[0-9]")), F.transform("assigned", assigned))
+    return cut.select("row", "doc_id", F.inline(places))
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
@@ -84,6 +90,14 @@ def _evident() -> Column:
     )
 
 
+def _evident_cases(found: DataFrame) -> DataFrame:
+    """The findings that their form settles; where a text shows a value to be a secret, its other places are left out."""
+    cases = found.withColumn("secret", _evident())
+    secrets = cases.where("secret = 1")
+    others = cases.where("secret = 0").join(secrets.select("row", "value").distinct(), ["row", "value"], "left_anti")
+    return secrets.unionByName(others)
+
+
 def _training_cases(known: DataFrame) -> DataFrame:
     """(secret, traits, weight): each distinct case of known once; both classes weigh the same in total.
 
@@ -99,7 +113,7 @@ def _training_cases(known: DataFrame) -> DataFrame:
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """(doc_id, value, score): every distinct secret of each text, after false positives are removed.
 
-    score is the forest's share of votes, at least one half. labelled has the columns
+    score is the forest's share of votes at the clearest place, at least one half. labelled has the columns
     value, before, after (the text around it) and secret (0 or 1); all of them train
     the forest. Null and empty texts have no findings, and repeated rows
     repeat theirs. Other columns are ignored.
@@ -107,7 +121,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     docs = docs.select("doc_id", "text")
     words = common_words(docs)
     found = stored(_traits(candidates(docs), words), "findings")
-    known = found.withColumn("secret", _evident()) if labelled is None else _traits(labelled, words).withColumn("secret", F.col("secret").cast("double"))
+    known = _evident_cases(found) if labelled is None else _traits(labelled, words).withColumn("secret", F.col("secret").cast("double"))
     known = known.where("secret is not null").select("secret", *_TRAITS)
     # one clear case of each kind, so that both are always known
     clear = _traits(
@@ -118,7 +132,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     assembler = VectorAssembler(inputCols=_TRAITS, outputCol="traits")
     forest = RandomForestClassifier(featuresCol="traits", labelCol="secret", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, bootstrap=False, seed=1).fit(assembler.transform(_training_cases(known.union(clear))))
     judged = forest.transform(assembler.transform(found))
-    return judged.where("prediction = 1").select("doc_id", "value", vector_to_array("probability")[1].alias("score"))
+    secrets = judged.where("prediction = 1").groupBy("row", "value").agg(F.first("doc_id").alias("doc_id"), F.max(vector_to_array("probability")[1]).alias("score"))
+    return secrets.select("doc_id", "value", "score")
 
 
 def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = MASK) -> DataFrame:
