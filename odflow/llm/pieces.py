@@ -8,7 +8,8 @@ are grouped by unit, and an aggregate over them keeps the best way to each posit
 Characters without a piece become the pieces of their UTF-8 bytes.
 
 Documents then look their units up. The most frequent ones go to every task in a
-table of bounded size, and the rest come by a join.
+table of bounded size, and the rest come by a join. Long units, such as addresses
+or sentences without spaces, seldom recur; their best way is found where they stand.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from odflow.llm.tables import read_table, stored
 from odflow.llm.words import hash_spans, text_blocks
 
 SPACE_MARK = "▁"
-LONGEST_UNIT = 48  # bytes; longer ones are cut, never inside a character
+LONGEST_UNIT = 48  # bytes; longer ones are encoded in their documents
 FREQUENT_UNITS = 1_000_000
 UNITS_PER_COUNT = 1_000_000
 BYTE_COST = -1e6  # so that bytes are used only where no piece fits
@@ -50,6 +51,33 @@ class Pieces:
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, "piece string, id int, score double")
 
+    def by_prefix(self) -> dict[str, tuple[int, float] | None]:
+        """Each piece's id and score, and None for beginnings of pieces that are none themselves."""
+        found = {piece[:k]: None for piece, _, _ in self.rows for k in range(1, len(piece))}
+        return found | {piece: (i, score) for piece, i, score in self.rows}
+
+
+def best_way(unit: str, by_prefix: dict[str, tuple[int, float] | None], byte_ids: list[int]) -> list[int]:
+    """The ids of one unit of any length, the same as encode_units finds."""
+    text = unit.replace(" ", SPACE_MARK)
+    totals, ways = [0.0] + [-np.inf] * len(text), [(0, -1)] * (len(text) + 1)
+    for start in range(len(text)):
+        total = totals[start]
+        if by_prefix.get(text[start]) is None and total + BYTE_COST >= totals[start + 1]:
+            totals[start + 1], ways[start + 1] = total + BYTE_COST, (start, -1)
+        for end in range(start + 1, len(text) + 1):
+            piece = by_prefix.get(text[start:end], ())
+            if piece == ():
+                break
+            if piece and total + piece[1] >= totals[end]:  # of equal ways, the one with the shorter last piece
+                totals[end], ways[end] = total + piece[1], (start, piece[0])
+    ids, at = [], len(text)
+    while at:
+        start, piece = ways[at]
+        ids.extend([piece] if piece >= 0 else [byte_ids[b] for b in reversed(text[start:at].encode())])
+        at = start
+    return ids[::-1]
+
 
 def _units(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, row after the last, bytes, unit starts, unit ends, units per row); each text gets a space in front."""
@@ -62,19 +90,11 @@ def _units(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         begins[1:-1] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
         begins[bounds] = True
         starts = np.flatnonzero(begins[:-1])
-        sizes = np.diff(np.append(starts, len(data)))
-        if len(sizes) and sizes.max() > LONGEST_UNIT:
-            for start, size in zip(starts[sizes > LONGEST_UNIT], sizes[sizes > LONGEST_UNIT]):
-                cuts = np.arange(start + LONGEST_UNIT, start + size, LONGEST_UNIT)
-                for _ in range(3):  # back to the character's first byte
-                    cuts -= (data[cuts] & 0xC0) == 0x80
-                begins[cuts] = True
-            starts = np.flatnonzero(begins[:-1])
         yield first, last, data, starts, np.append(starts[1:], len(data)) if len(starts) else starts, np.diff(np.searchsorted(starts, bounds))
 
 
 def count_units(docs: DataFrame) -> DataFrame:
-    """(key, unit, n): every distinct unit of the texts with a hash and its count."""
+    """(key, unit, n): every distinct unit of the texts, but for long ones, with a hash and its count."""
 
     def summed(held: list[tuple[np.ndarray, list[bytes], np.ndarray]]) -> pa.RecordBatch:
         keys, first, inverse = np.unique(np.concatenate([k for k, _, _ in held]), return_index=True, return_inverse=True)
@@ -86,6 +106,8 @@ def count_units(docs: DataFrame) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             for _, _, data, starts, ends, _ in _units(batch.column("text")):
+                short = ends - starts <= LONGEST_UNIT
+                starts, ends = starts[short], ends[short]
                 if len(starts):
                     keys, first, n = np.unique(hash_spans(data, starts, ends), return_index=True, return_counts=True)
                     raw = data.tobytes()
@@ -174,13 +196,23 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
             for first, last, data, starts, ends, counts in _units(batch.column("text")):
                 keys = hash_spans(data, starts, ends).view(np.int64)
                 place = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
-                missing = np.flatnonzero(frequent[place] != keys) if len(frequent) else np.arange(len(keys))
+                missing = np.flatnonzero((ends - starts <= LONGEST_UNIT) & (frequent[place] != keys if len(frequent) else True))
                 rows = batch.column("_row").slice(first, last - first).take(pa.array(np.repeat(np.arange(last - first), counts)[missing]))
                 yield pa.RecordBatch.from_arrays([rows, pa.array(keys[missing])], ["_row", "key"])
 
     looked_up = docs.select("_row", "text").mapInArrow(rare, "_row long, key long").distinct().join(known.where(size < least), "key")
     looked_up = looked_up.groupBy("_row").agg(F.collect_list(F.struct("key", "ids")).alias("_rare"))
 
+    lattice = docs.sparkSession.sparkContext.broadcast((pieces.by_prefix(), pieces.bytes))
+
+    def long_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As _lookup, for the long units of some texts."""
+        places = np.flatnonzero(ends - starts > LONGEST_UNIT)
+        found, first = np.unique(keys[places], return_index=True)
+        ways = [np.array(best_way(data[starts[k] : ends[k]].tobytes().decode("utf-8", "replace"), *lattice.value), np.int32) for k in places[first]]
+        sizes = np.array([len(w) for w in ways], np.int64)
+        return found, np.cumsum(sizes) - sizes, sizes, np.concatenate([np.zeros(0, np.int32), *ways])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, places, sizes, pool = shared.value
         for batch in batches:
@@ -188,9 +220,10 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
                 keys = hash_spans(data, starts, ends).view(np.int64)
                 own = batch.column("_rare").slice(first, last - first).flatten()
                 rare_keys, rare_places, rare_sizes, rare_pool = _lookup(pa.table({"key": own.field("key"), "ids": own.field("ids")}))
-                ids = np.concatenate([pool, rare_pool])
+                long_keys, long_places, long_sizes, long_pool = long_units(data, starts, ends, keys)
+                ids = np.concatenate([pool, rare_pool, long_pool])
                 start, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-                for table, at, length, shift in ((frequent, places, sizes, 0), (rare_keys, rare_places, rare_sizes, len(pool))):
+                for table, at, length, shift in ((frequent, places, sizes, 0), (rare_keys, rare_places, rare_sizes, len(pool)), (long_keys, long_places, long_sizes, len(pool) + len(rare_pool))):
                     if len(table):
                         place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
                         hit = table[place] == keys

@@ -44,3 +44,18 @@ def test_odd_texts(spark, pieces, monkeypatch):
         assert {i: r.decoded for i, r in found.items()} == {i: t or "" for i, t in enumerate(texts)}
         assert found[0].ids == [] and found[1].ids == []
     assert encode(docs.limit(0), pieces).count() == 0
+
+
+def test_long_words(spark, pieces, monkeypatch):
+    """Words of more than 48 bytes have the best score as a whole, and the same ids as by the lattice in tables."""
+    words = ["https://www.example.com/international/transportation/information?department=administration&language=english", "internationalization" * 9, "getApplicationConfigurationProperties().withEnvironmentVariables(defaultConfiguration)", "Geschwindigkeitsbegrenzungsüberschreitungen" * 3, "これは空白のない長い文章です。" * 5, "x" * 301]
+    docs = spark.createDataFrame([(w,) for w in words], "text string")
+    found = {r.text: r.ids for r in encode(docs, pieces).collect()}
+    scores = {piece: score for piece, _, score in pieces.rows}
+    by_id = {i: score for _, i, score in pieces.rows}
+    for word in words:
+        expected = best_total("▁" + word, scores, max(map(len, scores)))
+        if expected > BYTE_COST:
+            assert abs(sum(by_id[i] for i in found[word]) - expected) < 1e-3, word
+    monkeypatch.setattr("odflow.llm.pieces.LONGEST_UNIT", 10_000)
+    assert {r.text: r.ids for r in encode(docs, pieces).collect()} == found
