@@ -7,8 +7,8 @@ dimensions for a range join: vectors meet in the cells of a shifted grid, and pa
 within the block's share are candidates. Their cosine is then computed in full.
 
 A pair can fall on two sides of a cell's edge, so this is repeated for several
-rotations. Pairs at cosine 0.95 are missed about once in a thousand, closer ones
-far more rarely.
+rotations, as many as the vectors' length asks for. Pairs at the threshold are missed
+about once in a thousand, closer ones far more rarely.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from odflow.llm.tables import read_table, stored
 from odflow.llm.words import mix
 
 COSINE = 0.95
-ROTATIONS, BLOCK_DIMENSIONS = 16, 16
+LEAST_ROTATIONS, BLOCK_DIMENSIONS = 16, 16
+MISSED = 0.001  # share of the pairs at the threshold
 CELL_WIDTH = 2.0  # in root mean squares of a unit vector's components
 VECTORS_AT_ONCE = 4_096
 
@@ -36,14 +37,28 @@ def _unit(lists: pa.ListArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _cells(nodes: DataFrame, dimensions: int) -> DataFrame:
+def rotations(dimensions: int, cosine: float) -> int:
+    """How many rotations leave no more than MISSED of the pairs at this cosine without a common cell."""
+    apart = np.random.default_rng(5).normal(size=(4_000, dimensions))
+    apart *= np.sqrt(2 - 2 * cosine) / np.linalg.norm(apart, axis=1, keepdims=True)
+    together = np.maximum(1 - np.abs(apart) * np.sqrt(dimensions) / CELL_WIDTH, 0)
+    missed = np.ones(len(apart))
+    for start in range(0, dimensions, BLOCK_DIMENSIONS):
+        block = slice(start, start + BLOCK_DIMENSIONS)
+        within = (apart[:, block] ** 2).sum(axis=1) <= (2 - 2 * cosine) * apart[:, block].shape[1] / dimensions + 1e-5
+        missed *= 1 - within * together[:, block].prod(axis=1)
+    return max(LEAST_ROTATIONS, int(np.ceil(np.log(MISSED) / np.log(np.clip(missed.mean(), 1e-9, 1 - 1e-9)))))
+
+
+def _cells(nodes: DataFrame, dimensions: int, cosine: float) -> DataFrame:
     """(cell, node, part): where each vector lies in each block of each rotation."""
+    n_turns = rotations(dimensions, cosine)
     starts = range(0, dimensions, BLOCK_DIMENSIONS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(17)
-        turns = [np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0] for _ in range(ROTATIONS)]
-        shifts = rng.random((ROTATIONS, dimensions))
+        turns = [np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0] for _ in range(n_turns)]
+        shifts = rng.random((n_turns, dimensions))
         factors = rng.integers(0, 2**62, dimensions, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         width = CELL_WIDTH / np.sqrt(dimensions)
         for batch in batches:
@@ -110,7 +125,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     links = vectors.sparkSession.createDataFrame([], "a long, b long")
     for (length,) in nodes.select(F.size("embedding")).distinct().collect():
         same = nodes.where(F.size("embedding") == length)
-        cells = _cells(same, length)
+        cells = _cells(same, length, cosine)
         a, b = cells.toDF("cell", "a", "left"), cells.toDF("cell", "b", "right")
         pairs = _within_share(a.join(b, "cell").where("a < b").select("a", "b", "left", "right"), length, cosine)
         links = links.union(_aligned(pairs.distinct(), same, cosine))

@@ -49,3 +49,17 @@ def test_odd_vectors(spark):
 
 def test_stored_vectors(spark, sf_small):
     check(spark.read.parquet(f"{sf_small}/embeddings.parquet").selectExpr("vec_id", "embedding", "1 as kept"))
+
+
+def test_short_vectors_at_the_threshold(spark):
+    """Of pairs made up just above the threshold, hardly any is missed, however short the vectors are."""
+    rng = np.random.default_rng(4)
+    for length in (8, 16, 24):
+        a, b = rng.normal(size=(2, 1_500, length))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b /= np.linalg.norm(b, axis=1, keepdims=True)
+        vectors = np.concatenate([a, 0.9505 * a + np.sqrt(1 - 0.9505**2) * b])
+        expected = (vectors @ vectors.T >= 0.95).sum() - len(vectors)
+        found = near_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)).agg({"n_links": "sum"}).first()[0]
+        assert 0.995 * expected <= found <= expected, length
