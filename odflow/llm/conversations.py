@@ -190,6 +190,11 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _in_order(symbols: DataFrame) -> DataFrame:
+    """Whole stretches in one partition each, for a function that reads them in order; no join may follow, as it could drop the order."""
+    return symbols.repartition("_key", BUCKET).sortWithinPartitions("_key", BUCKET, RN)
+
+
 def _edges(symbols: DataFrame) -> DataFrame:
     """(key, bucket, vector, state, closing) for the stretches of conversations that have several."""
     n = len(tables().before)
@@ -213,7 +218,7 @@ def _edges(symbols: DataFrame) -> DataFrame:
         closing = [False] * (len(vectors) - 1) + [True]
         return pa.table({"_key": table.column("_key"), BUCKET: table.column(BUCKET), "vector": pa.array(vectors, pa.int32()), "state": pa.array(states, pa.int32()), "closing": closing})
 
-    reduced = symbols.where(F.col(BUCKET) > 0).mapInArrow(reduce, f"_key string, {BUCKET} int, vector array<long>, ends array<long>")
+    reduced = symbols.mapInArrow(reduce, f"_key string, {BUCKET} int, vector array<long>, ends array<long>")
     return reduced.groupBy("_key").applyInArrow(join_up, f"_key string, {BUCKET} int, vector int, state int, closing boolean")
 
 
@@ -255,8 +260,8 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     role = F.when(F.col("initial") == "s", 0).when(F.col("initial") == "u", 1).when(F.col("initial") == "a", 2).otherwise(3)
     symbol = F.when(F.col("fault").isin("blank", "duplicate"), _MUST_GO).otherwise(role + F.when(F.col("fault") == "truncated", 4).otherwise(0))
     light = light.select("_key", BUCKET, RN, POS, "fault", symbol.cast("tinyint").alias("symbol"))
-    ordered = stored(light, "symbols").repartition("_key", BUCKET).sortWithinPartitions("_key", BUCKET, RN)
-    edges = F.broadcast(_edges(ordered))  # a row for each stretch of the few conversations that have several
+    light = stored(light, "symbols")
+    edges = F.broadcast(_edges(_in_order(light.where(F.col(BUCKET) > 0))))  # a row for each stretch of the few conversations that have several
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ways = tables().ways
@@ -272,8 +277,8 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
             yield from pa.table(columns, ["_key", POS, "fault", "edits", "roles", "cost"]).to_batches()
 
     edge = {"vector": F.coalesce("vector", F.lit(0)), "state": F.coalesce("state", F.lit(0)), "closing": F.coalesce("closing", F.lit(True))}
-    ordered = ordered.join(edges, ["_key", BUCKET], "left").withColumns(edge)
-    solved = ordered.mapInArrow(solve, f"_key string, {POS} long, fault string, edits string, roles string, cost long")
+    light = light.join(edges, ["_key", BUCKET], "left").withColumns(edge)
+    solved = _in_order(light).mapInArrow(solve, f"_key string, {POS} long, fault string, edits string, roles string, cost long")
     return rows.drop("fault").join(solved, ["_key", POS]).select("conv_id", F.col(POS).alias("place"), "turn", "role", "text", "fault", "illegal", "new_turn", "edits", "roles", "cost")
 
 

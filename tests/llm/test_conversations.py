@@ -45,6 +45,14 @@ def by_search(rows):
     return (gaps, *(faults.count(x) for x in ("blank", "duplicate", "truncated")), illegal, cost, audit, hashlib.sha256("\n".join(turns).encode()).hexdigest()), turns
 
 
+@pytest.fixture(autouse=True)
+def shuffled_joins(spark):
+    """Joins shuffle their rows as on large tables, so that none keeps an order by chance."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="module")
 def conversations():
     """Made-up turns: each conversation has a different mix of faults, and turn numbers that don't repeat."""
