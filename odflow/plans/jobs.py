@@ -21,13 +21,13 @@ from odflow.operators import (
     regions,
     routes,
     traffic,
+    trips,
 )
 from odflow.operators.skew import broadcast_if_small
 from odflow.plans import report
 from odflow.settings import result_path
-from odflow.sources.sinks import save_table
+from odflow.sources.sinks import publish_table, save_table
 from odflow.sources.tables import OdTables, load_tables, read_table, register_views, table_path
-from odflow.streaming.state import VersionedTable
 
 
 def _tables(spark: SparkSession, data_dir: str, with_changes: bool = False) -> OdTables:
@@ -70,6 +70,38 @@ def od_report_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.od_report(OdTables(current, t.routes, t.exceptions, t.locations), hot=hot)
 
 
+def od_report_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report before the booking changes, replace it by the one after them, and return what differs.
+
+    Readers of the table find one of the two reports as a whole. Each differing row comes
+    once, with its copies in the old and the new report.
+    """
+    old = publish_table(od_report(spark, data_dir), "odflow_report")
+    new = publish_table(od_report_after_changes(spark, data_dir), "odflow_report")
+    return report.compare_reports(old, new)
+
+
+def true_od_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the true origin-and-destination trips of all bookings and return them."""
+    t = _tables(spark, data_dir)
+    found = trips.true_od_trips(journeys.journey_rows(t.segments), t.routes, t.exceptions, t.locations)
+    return publish_table(found.select(*trips.TRIP_COLUMNS), "odflow_trips")
+
+
+def true_od_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change feed, set unusable segments aside and form trips; returns their markets.
+
+    Publishes the quarantined segments with their reason, the trips and the markets. A
+    rerun replaces all three.
+    """
+    t = _tables(spark, data_dir, with_changes=True)
+    current = publish_table(changes.segment_snapshot_merge(t.segments, t.changes), "odflow_segments")
+    valid, quarantined = quality.split_segments(current)
+    publish_table(quarantined, "odflow_nightly_quarantine")
+    found = trips.true_od_trips(journeys.journey_rows(valid), t.routes, t.exceptions, t.locations)
+    return publish_table(trips.trip_markets(publish_table(found, "odflow_nightly_trips")), "odflow_nightly_markets")
+
+
 def register_od_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the inputs under their original names and count rows through SQL."""
     views = register_views(_tables(spark, data_dir))
@@ -390,17 +422,9 @@ def airport_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the merged segments as the table's next version and return it.
-
-    Readers keep the version before until the new one is complete.
-    """
+    """Publish the merged segments in place of those of the run before, and return them."""
     merged = changes.segment_snapshot_merge(_read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "segment_changes"))
-    table = VersionedTable(result_path(spark, "merged_segments"))
-    before = table.latest_before(spark)
-    version = 0 if before is None else before + 1
-    table.write(merged, version)
-    table.commit(spark, version)
-    return spark.read.schema(merged.schema).parquet(table.version_path(version))
+    return publish_table(merged, "odflow_segments")
 
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,6 +208,16 @@ def od_report(
     return report_from_legs(legs, exceptions, host, factor, hot)
 
 
+def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that one of two reports has more often, with old_copies and new_copies; NULL equals NULL.
+
+    Copies are counted before the one shuffle, so a row with very many copies is no burden.
+    """
+    both = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    copies = [F.count_if(F.col("_new") == k).alias(name) for k, name in enumerate(("old_copies", "new_copies"))]
+    return both.groupBy(*old.columns).agg(*copies).where("old_copies <> new_copies")
+
+
 def od_report_interactive(
     tables: OdTables,
     host: str = HOST_CARRIER,
@@ -371,3 +381,9 @@ UNION ALL SELECT 'Location_master', count(*) FROM airport_locations
 
 # The report over the segments after the change feed is applied.
 OD_REPORT_AFTER_CHANGES_SQL = report_over(changes.SEGMENT_SNAPSHOT_MERGE_SQL)
+
+OD_REPORT_RELEASE_SQL = f"""
+SELECT * EXCLUDE (o, n), CAST(sum(o) AS BIGINT) AS old_copies, CAST(sum(n) AS BIGINT) AS new_copies
+FROM (SELECT *, 1 AS o, 0 AS n FROM ({OD_REPORT_SQL}) UNION ALL SELECT *, 0, 1 FROM ({OD_REPORT_AFTER_CHANGES_SQL}))
+GROUP BY ALL HAVING sum(o) <> sum(n)
+"""

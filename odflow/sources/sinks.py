@@ -1,8 +1,12 @@
 """Writing result tables.
 
-A write fully replaces the table at the path. Spark removes the old table first
+A write to a path fully replaces the table there. Spark removes the old table first
 and moves the new files in when the job commits, so a run that fails leaves no
 table; running it again gives a complete one and never appends to what was left.
+
+Tables that readers use meanwhile are published under a name in the catalog instead.
+Their new files are written beside the old ones, and the name then moves to them in one
+step, so readers find all of the old rows or all of the new ones.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from odflow import schemas
+from odflow.settings import scratch_path
 from odflow.sources.tables import check_schema
 
 
@@ -54,3 +59,23 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by df and return it as saved."""
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the catalog table ``name`` by df in a single switch and return it as saved.
+
+    If writing fails, the name still stands for the old rows. The old files stay for
+    readers that have begun on them; removing them is left to the folder's housekeeping.
+    The columns of a published table can't change.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet", saved.schema)
+    elif spark.table(name).dtypes != saved.dtypes:
+        raise ValueError(f"table {name} has other columns")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    return saved

@@ -6,7 +6,7 @@ repeated rows and repeated keys.
 
 import pytest
 
-from odflow.operators import bookings, changes, distances, journeys, quality, routes, traffic
+from odflow.operators import bookings, changes, distances, journeys, quality, routes, traffic, trips
 from odflow.plans import job, jobs, report
 from odflow.streaming import jobs as streaming_jobs
 from tests.conftest import as_bag, duck
@@ -20,6 +20,9 @@ CASES = {
     "od_report_dated_routes": (jobs.od_report_dated_routes, report.OD_REPORT_DATED_ROUTES_SQL),
     "od_report_after_changes": (jobs.od_report_after_changes, report.OD_REPORT_AFTER_CHANGES_SQL),
     "od_report_change_stream": (streaming_jobs.od_report_change_stream, report.OD_REPORT_AFTER_CHANGES_SQL),
+    "od_report_release": (jobs.od_report_release, report.OD_REPORT_RELEASE_SQL),
+    "true_od_report": (jobs.true_od_report, trips.TRUE_OD_REPORT_SQL),
+    "true_od_nightly_run": (jobs.true_od_nightly_run, trips.TRUE_OD_NIGHTLY_RUN_SQL),
     "register_od_views": (jobs.register_od_views, report.REGISTER_OD_VIEWS_SQL),
     "break_rule_summary": (jobs.break_rule_summary, report.BREAK_RULE_SUMMARY_SQL),
     "online_od_summary": (jobs.online_od_summary, report.ONLINE_OD_SUMMARY_SQL),

@@ -154,3 +154,46 @@ def test_route_timeline_has_one_distance_a_day(spark, folder):
         (day(2026, 1, 1), day(2026, 1, 1), None, "unknown"), (day(2026, 1, 1), day(2026, 2, 28), 100, "published"),
         (day(2026, 3, 1), day(2026, 3, 31), 120, "published"), (day(2026, 4, 1), day(2026, 12, 31), 100, "published"),
     ]
+
+
+def test_trips_end_where_the_routing_turns_into_a_circuit(spark, folder):
+    places = [("AAA", "0.0.0N", "0.0.0E"), ("BBB", "0.0.0N", "10.0.0E"), ("CCC", "0.0.0N", "20.0.0E")]  # 1,111 km apart, on the equator
+    there_and_back = [segment("P", "1", "AAA", "BBB"), segment("P", "2", "BBB", "CCC", "LH"), segment("P", "3", "CCC", "BBB"), segment("P", "4", "BBB", "AAA")]
+    exempt = [segment("Q", "1", "AAA", "CCC"), segment("Q", "2", "CCC", "AAA"), segment("Q", "3", "AAA", "BBB")]
+    unknown = [segment("R", "1", "AAA", "XXX"), segment("R", "2", "XXX", "AAA", None)]
+    data = folder(pnr_segments=[*there_and_back, *exempt, *unknown], airport_locations=places, route_distances=[route(1, "AAA", "BBB", 1500), route(2, "BBB", "AAA", None)], backtrack_exceptions=[("CCC", "AAA")] * 2)
+    for _ in range(2):
+        found = bag(jobs.true_od_report(spark, data), "PNR", "od_no", "true_od_iteinerary", "online_od_iteinerary", "true_od__break_reason", "true_od_distance", "online_od_distance", "direct_displacement")
+    assert found == [
+        # 1500 + 1111 km to CCC, then 3722 km for BBB, over 1.6 times 1111
+        ("P", 1, "AAA-EY-BBB-LH-CCC", None, "Circuit rule", 2611, None, 2223),
+        ("P", 2, "CCC-EY-BBB-EY-AAA", "CCC-EY-BBB-EY-AAA", "Default rule", 2222, 2222, 2223),
+        # back in AAA, where the direct distance is 0: allowed on the way back, a circuit on the next flight
+        ("Q", 1, "AAA-EY-CCC-EY-AAA", "AAA-EY-CCC-EY-AAA", "Circuit rule", 4446, 4446, 0),
+        ("Q", 2, "AAA-EY-BBB", "AAA-EY-BBB", "Default rule", 1500, 1500, 1111),
+        ("R", 1, None, None, "Default rule", None, None, 0),
+    ]
+    assert spark.table("odflow_trips").count() == 5
+
+
+def test_a_release_lists_the_rows_that_differ(spark, folder):
+    routes = [route(1, "AAA", "BBB", 100), route(2, "BBB", "CCC", 100)]
+    rows = [segment("A", "1", "AAA", "BBB"), segment("B", "1", "AAA", "BBB"), segment("B", "1", "AAA", "BBB"), segment("C", "1", "BBB", "CCC")]
+    changes = [change(1, "U", at(1), segment("A", "1", "BBB", "CCC")), change(2, "U", at(1), segment("B", "1", "AAA", "BBB"))]
+    found = bag(jobs.od_report_release(spark, folder(pnr_segments=rows, route_distances=routes, segment_changes=changes)), "PNR", "true_od", "true_od_distance", "old_copies", "new_copies")
+    assert found == [("A", "DM0000001", 100, 1, 0), ("A", "DM0000002", 100, 0, 1), ("B", "DM0000001", 100, 0, 1), ("B", "DM0000001", 200, 2, 0)]
+    assert spark.table("odflow_report").count() == 3
+    assert jobs.od_report_release(spark, folder(pnr_segments=rows, route_distances=routes)).count() == 0
+
+
+def test_a_failed_run_leaves_the_published_table(spark):
+    from odflow.sources.sinks import publish_table
+
+    first = publish_table(spark.range(5), "published_for_test")
+    with pytest.raises(Exception):
+        publish_table(spark.range(9).selectExpr("if(id < 8, id, cast('no number' as bigint)) as id"), "published_for_test")
+    with pytest.raises(ValueError):
+        publish_table(spark.range(3).selectExpr("id as other"), "published_for_test")
+    assert spark.table("published_for_test").count() == 5
+    publish_table(spark.range(7), "published_for_test")
+    assert (spark.table("published_for_test").count(), first.count()) == (7, 5)
