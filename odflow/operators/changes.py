@@ -110,7 +110,7 @@ def booking_change_activity(changes: DataFrame) -> DataFrame:
     )
 
 
-def _utc_day(column: str):
+def utc_day(column: str):
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(column) / 86_400).cast("int"))
 
@@ -120,7 +120,7 @@ def late_changes_report(changes: DataFrame) -> DataFrame:
     d = dedup_changes(changes)
     micros = F.unix_micros("received_at") - F.unix_micros("changed_at")
     d = d.withColumn("_lateness_us", micros)
-    return d.groupBy(_utc_day("received_at").alias("received_day")).agg(
+    return d.groupBy(utc_day("received_at").alias("received_day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count(F.when(F.col("_lateness_us") > LATE_AFTER_SECONDS * 1_000_000, 1)).alias("late_changes"),
         F.max("_lateness_us").alias("_max_us"),

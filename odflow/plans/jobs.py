@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from odflow.functions.coordinates import register_haversine
 from odflow.operators import (
     bookings,
+    change_lead,
     changes,
     distances,
     journeys,
@@ -20,6 +21,7 @@ from odflow.operators import (
     quality,
     regions,
     routes,
+    shared_bookings,
     traffic,
     trips,
 )
@@ -399,6 +401,12 @@ def backtrack_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_booking_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the segments of shared bookings with a reference per likely journey; returns these journeys."""
+    chained = shared_bookings.chained_segments(shared_bookings.shared_segments(_read(spark, data_dir, "pnr_segments")))
+    return shared_bookings.shared_booking_journeys(publish_table(chained, "odflow_shared_segments"))
+
+
 # Network
 
 
@@ -436,6 +444,10 @@ def booking_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.booking_change_activity(_read(spark, data_dir, "segment_changes"))
 
 
+def booking_change_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_lead.booking_change_lead(_read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "segment_changes"))
+
+
 def late_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.late_changes_report(_read(spark, data_dir, "segment_changes"))
 
