@@ -1,44 +1,47 @@
-"""Encode texts with the pieces of a SentencePiece model, and decode them.
+"""Encode texts with the pieces of a SentencePiece model trained by merging, and decode them.
 
-A text is cut into units: a word with the spaces before it, or a line break. Each
-distinct unit of the corpus is encoded once, as a lattice held in tables. Its
-substrings are exploded and joined to the piece table, which gives the edges; these
-are grouped by unit, and an aggregate over them keeps the best way to each position
-(Viterbi). The best way is the one with the highest sum of piece scores.
-Characters without a piece become the pieces of their UTF-8 bytes.
+A text is cut into units at every place that no piece reaches across, so its ids are
+those of its units in a row. Each distinct unit of the corpus is encoded once, as a
+lattice held in tables. Its substrings are exploded and joined to the piece table, which
+gives the edges; these are grouped by unit. An aggregate over the edges then finds the
+way that the model takes: from single characters on, the neighbours that form the best
+piece are joined, the first of equal ones, until none form any. Characters without a
+piece become the pieces of their UTF-8 bytes.
 
 Documents then look their units up. The most frequent ones go to every task in a
-table of bounded size, and the rest come by a join. Long units, such as addresses
-or sentences without spaces, seldom recur; their best way is found where they stand.
+table of bounded size, and the rest come by a join. Units too long for a lattice, such
+as thousands of equal letters, are encoded by the model where they stand.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.llm.encoders import led_by_space, load_pieces
 from odflow.llm.tables import read_table, stored
 from odflow.llm.words import hash_spans, text_blocks
 
 SPACE_MARK = "▁"
-LONGEST_UNIT = 48  # bytes; longer ones are encoded in their documents
+LONGEST_UNIT = 60  # bytes; the places between characters are bits of a long
 FREQUENT_UNITS = 1_000_000
 UNITS_PER_COUNT = 1_000_000
-BYTE_COST = -1e6  # so that bytes are used only where no piece fits
 
 
 class Pieces:
     """The ordinary pieces of a model with their scores, and the ids of its byte pieces."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=path)
+        with open(path, "rb") as file:
+            self.model = file.read()
+        model = load_pieces(self.model)
         ids = range(model.get_piece_size())
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.rows = [(model.id_to_piece(i), i, model.get_score(i)) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -47,53 +50,33 @@ class Pieces:
         self.sizes = np.array([len(p) for p in parts])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.text = np.frombuffer(b"".join(parts), np.uint8)
+        # neighbouring bytes of which no piece has both, and the second of which begins a character
+        self.apart = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+        for piece in text.values():
+            raw = np.frombuffer(piece, np.uint8)
+            self.apart[raw[:-1], raw[1:]] = False
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, "piece string, id int, score double")
 
-    def by_prefix(self) -> dict[str, tuple[int, float] | None]:
-        """Each piece's id and score, and None for beginnings of pieces that are none themselves."""
-        found = {piece[:k]: None for piece, _, _ in self.rows for k in range(1, len(piece))}
-        return found | {piece: (i, score) for piece, i, score in self.rows}
-
-
-def best_way(unit: str, by_prefix: dict[str, tuple[int, float] | None], byte_ids: list[int]) -> list[int]:
-    """The ids of one unit of any length, the same as encode_units finds."""
-    text = unit.replace(" ", SPACE_MARK)
-    totals, ways = [0.0] + [-np.inf] * len(text), [(0, -1)] * (len(text) + 1)
-    for start in range(len(text)):
-        total = totals[start]
-        if by_prefix.get(text[start]) is None and total + BYTE_COST >= totals[start + 1]:
-            totals[start + 1], ways[start + 1] = total + BYTE_COST, (start, -1)
-        for end in range(start + 1, len(text) + 1):
-            piece = by_prefix.get(text[start:end], ())
-            if piece == ():
-                break
-            if piece and total + piece[1] >= totals[end]:  # of equal ways, the one with the shorter last piece
-                totals[end], ways[end] = total + piece[1], (start, piece[0])
-    ids, at = [], len(text)
-    while at:
-        start, piece = ways[at]
-        ids.extend([piece] if piece >= 0 else [byte_ids[b] for b in reversed(text[start:at].encode())])
-        at = start
-    return ids[::-1]
-
-
-def _units(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+
+@lru_cache(maxsize=1)
+def _own_model(model: bytes):
+    return load_pieces(model)
+
+
+def _units(texts: pa.Array, apart: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, row after the last, bytes, unit starts, unit ends, units per row); each text gets a space in front."""
-    for first, last, data, bounds in text_blocks(texts):
-        full = np.diff(bounds) > 0
-        data = np.insert(data, bounds[:-1][full], 32)
-        bounds = bounds + np.append(0, np.cumsum(full))
-        space, line = data == 32, data == 10
+    for first, last, data, bounds in text_blocks(pc.replace_substring(texts, SPACE_MARK, " ")):  # the model reads both alike
+        data, bounds = led_by_space(data, bounds)
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
+        begins[1:-1] = apart[data[:-1], data[1:]]
         begins[bounds] = True
         starts = np.flatnonzero(begins[:-1])
         yield first, last, data, starts, np.append(starts[1:], len(data)) if len(starts) else starts, np.diff(np.searchsorted(starts, bounds))
 
 
-def count_units(docs: DataFrame) -> DataFrame:
+def count_units(docs: DataFrame, apart: np.ndarray) -> DataFrame:
     """(key, unit, n): every distinct unit of the texts, but for long ones, with a hash and its count."""
 
     def summed(held: list[tuple[np.ndarray, list[bytes], np.ndarray]]) -> pa.RecordBatch:
@@ -105,7 +88,7 @@ def count_units(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for _, _, data, starts, ends, _ in _units(batch.column("text")):
+            for _, _, data, starts, ends, _ in _units(batch.column("text"), apart):
                 short = ends - starts <= LONGEST_UNIT
                 starts, ends = starts[short], ends[short]
                 if len(starts):
@@ -123,64 +106,83 @@ def count_units(docs: DataFrame) -> DataFrame:
 
 
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids`` to the rows (key, unit, n): the unit's best way through the lattice of its substrings."""
+    """Add ``ids`` to the rows (key, unit, n): the model's way through the lattice of the unit's substrings."""
     table = F.broadcast(pieces.table(units.sparkSession))
     longest = max(len(piece) for piece, _, _ in pieces.rows)
-    text = F.replace("unit", F.lit(" "), F.lit(SPACE_MARK))
     # rows of one unit stay together from here on, so that grouping its edges moves nothing
-    units = units.withColumn("text", text).repartition("key")
+    units = units.withColumn("text", F.replace("unit", F.lit(" "), F.lit(SPACE_MARK))).repartition("key")
     starts = units.select("*", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("text") - F.col("start") + 1))).alias("size"))
     edges = spans.withColumn("piece", F.substring(F.col("text"), F.col("start"), F.col("size"))).join(table, "piece", "left").where("id is not null or size = 1")
-    edge = F.struct((F.col("start") + F.col("size") - 1).alias("end"), "size", F.coalesce("score", F.lit(BYTE_COST)).alias("score"), F.coalesce("id", F.lit(-1)).alias("id"))
-    lattice = edges.groupBy("key").agg(F.first("unit").alias("unit"), F.first("text").alias("text"), F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
-
-    def step(best: Column, edge: Column) -> Column:
-        """best holds, for each position so far, the highest score and the last piece; edges come by their end."""
-        total = F.element_at(best, (edge["end"] - edge["size"] + 1).cast("int"))["total"] + edge["score"]
-        way = F.struct(total.alias("total"), edge["size"].alias("size"), edge["id"].alias("id"))
-        known = F.size(best) > edge["end"]
-        return F.when(~known, F.concat(best, F.array(way))).when(total > F.element_at(best, -1)["total"], F.concat(F.slice(best, 1, edge["end"]), F.array(way))).otherwise(best)
-
-    origin = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("size"), F.lit(0).alias("id")))
-    ways = lattice.withColumn("best", F.aggregate("edges", origin, step))
-    # walk back from the end; a character without a piece is given as its negative position
-    empty = F.struct(F.length("text").alias("at"), F.array().cast("array<int>").alias("ids"))
-
-    def back(state: Column, _: Column) -> Column:
-        way = F.element_at(F.col("best"), (state["at"] + 1).cast("int"))
-        found = F.when(way["id"] < 0, -state["at"]).otherwise(way["id"])
-        return F.when(state["at"] > 0, F.struct((state["at"] - way["size"]).alias("at"), F.concat(F.array(found), state["ids"]).alias("ids"))).otherwise(state)
-
-    path = F.aggregate("edges", empty, back)["ids"]
+    # places between characters are bits: those at both ends of an edge, and those that it covers
+    ends, covered = F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)"), F.expr("shiftleft(shiftleft(1L, size) - 2, start)")
+    edge = F.struct((-F.col("score")).alias("rank"), "start", ends.alias("ends"), covered.alias("covered"), F.coalesce("id", -F.col("start")).alias("id"))
+    lattice = edges.groupBy("key").agg(F.first("text").alias("text"), F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
+
+    def stands(cuts: Column, edge: Column) -> Column:
+        return cuts.bitwiseAND(edge["ends"]) == edge["ends"]
+
+    def join_best(cuts: Column, _: Column) -> Column:
+        """Take away the cut between the two neighbours that form the best piece, if any do."""
+        found = F.filter("edges", lambda edge: stands(cuts, edge) & (F.bit_count(cuts.bitwiseAND(edge["covered"])) == 1))
+        return cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.try_element_at(found, F.lit(1))["covered"], F.lit(0))))
+
+    every = F.expr("shiftleft(1L, length(text) + 2) - 2")
+    ways = lattice.withColumn("cuts", F.aggregate(F.sequence(F.lit(1), F.length("text")), every, join_best))
+    path = F.filter("edges", lambda edge: stands(F.col("cuts"), edge) & (F.col("cuts").bitwiseAND(edge["covered"]) == 0))
+    path = F.sort_array(F.transform(path, lambda edge: F.struct(edge["start"].alias("start"), edge["id"].alias("id"))))
     byte_ids = F.array(*map(F.lit, pieces.bytes))
 
     def as_bytes(character: Column) -> Column:
         code = F.hex(F.encode(character, "UTF-8"))
         return F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda k: F.element_at(byte_ids, F.conv(F.substring(code, k, F.lit(2)), 16, 10).cast("int") + 1))
 
-    ids = F.flatten(F.transform(path, lambda i: F.when(i < 0, as_bytes(F.substring(F.col("text"), -i, F.lit(1)))).otherwise(F.array(i))))
+    # a character without a piece has its negative place for an id
+    ids = F.flatten(F.transform(path, lambda edge: F.when(edge["id"] < 0, as_bytes(F.substring(F.col("text"), -edge["id"], F.lit(1)))).otherwise(F.array(edge["id"]))))
     return ways.select("key", "n", ids.alias("ids"))
 
 
-def _lookup(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted keys, and where the ids of each are in one long array."""
-    keys = table.column("key").to_numpy()
-    lists = table.column("ids").combine_chunks()
-    sizes = lists.value_lengths().to_numpy().astype(np.int64)
-    order = np.argsort(keys)
-    return keys[order], (np.cumsum(sizes) - sizes)[order], sizes[order], lists.flatten().to_numpy().astype(np.int32)
+class _Known:
+    """Ids of units: sorted keys, and where the ids of each are in one long array."""
+
+    def __init__(self, keys: np.ndarray, lists: pa.ListArray):
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        order = np.argsort(keys)
+        self.keys, self.places, self.sizes, self.ids = keys[order], (np.cumsum(sizes) - sizes)[order], sizes[order], lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's unit here, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, place, -1)
+
+
+def _put_together(keys: np.ndarray, tables: list[_Known]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all units in a row, and where each unit begins and the last one ends; every unit is in one of the tables."""
+    found = [table.find(keys) for table in tables]
+    bounds = np.zeros(len(keys) + 1, np.int64)
+    for table, place in zip(tables, found):
+        bounds[1:][place >= 0] = table.sizes[place[place >= 0]]
+    np.cumsum(bounds, out=bounds)
+    ids = np.zeros(bounds[-1], np.int32)
+    for table, place in zip(tables, found):
+        units = np.flatnonzero(place >= 0)
+        sizes = table.sizes[place[units]]
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ids[np.repeat(bounds[units], sizes) + within] = table.ids[np.repeat(table.places[place[units]], sizes) + within]
+    return ids, bounds
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids`` to every row of docs; a column of that name is replaced.
+    """Add ``ids`` to every row of docs, the same as the model's own; a column of that name is replaced.
 
     As the model expects, a text gets a space in front. Null and empty texts have no
-    ids. Texts of any length are encoded in full.
+    ids. Rows that repeat are encoded each. Texts of any length are encoded in full.
     """
-    docs = docs.drop("ids").withColumn("_row", F.xxhash64("text"))
-    names = docs.columns
-    known = stored(encode_units(count_units(docs), pieces), "units")
+    docs, context, apart = docs.drop("ids"), docs.sparkSession.sparkContext, pieces.apart
+    names, schema = docs.columns, ", ".join(f"`{n}` {kind}" for n, kind in docs.drop("ids").dtypes)
+    known = stored(encode_units(count_units(docs, apart), pieces), "units")
     size = F.floor(F.log2("n") * 8)
     held, least = 0, 10**6
     for row in sorted(known.groupBy(size.alias("size")).count().collect(), reverse=True):
@@ -188,54 +190,45 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         if held > FREQUENT_UNITS:
             break
         least = row["size"]
-    shared = docs.sparkSession.sparkContext.broadcast(_lookup(known.where(size >= least).select("key", "ids").toArrow()))
+    frequent = known.where(size >= least).select("key", "ids").toArrow().combine_chunks()
+    shared = context.broadcast(_Known(frequent.column("key").to_numpy(), frequent.column("ids").combine_chunks()))
+    model = context.broadcast(pieces.model)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value[0]
         for batch in batches:
-            for first, last, data, starts, ends, counts in _units(batch.column("text")):
+            for first, last, data, starts, ends, counts in _units(batch.column("text"), apart):
                 keys = hash_spans(data, starts, ends).view(np.int64)
-                place = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
-                missing = np.flatnonzero((ends - starts <= LONGEST_UNIT) & (frequent[place] != keys if len(frequent) else True))
+                missing = np.flatnonzero((ends - starts <= LONGEST_UNIT) & (shared.value.find(keys) < 0))
                 rows = batch.column("_row").slice(first, last - first).take(pa.array(np.repeat(np.arange(last - first), counts)[missing]))
                 yield pa.RecordBatch.from_arrays([rows, pa.array(keys[missing])], ["_row", "key"])
 
-    looked_up = docs.select("_row", "text").mapInArrow(rare, "_row long, key long").distinct().join(known.where(size < least), "key")
-    looked_up = looked_up.groupBy("_row").agg(F.collect_list(F.struct("key", "ids")).alias("_rare"))
-
-    lattice = docs.sparkSession.sparkContext.broadcast((pieces.by_prefix(), pieces.bytes))
-
-    def long_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """As _lookup, for the long units of some texts."""
+    def long_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> _Known:
         places = np.flatnonzero(ends - starts > LONGEST_UNIT)
         found, first = np.unique(keys[places], return_index=True)
-        ways = [np.array(best_way(data[starts[k] : ends[k]].tobytes().decode("utf-8", "replace"), *lattice.value), np.int32) for k in places[first]]
-        sizes = np.array([len(w) for w in ways], np.int64)
-        return found, np.cumsum(sizes) - sizes, sizes, np.concatenate([np.zeros(0, np.int32), *ways])
+        units = [data[starts[k] : ends[k]].tobytes().decode("utf-8", "replace") for k in places[first]]
+        # the model puts a space in front of each; one that is no part of the unit stays apart after a line break
+        own = [_own_model(model.value).encode(u[1:]) if u[0] == " " else _own_model(model.value).encode("\n" + u)[2:] for u in units]
+        return _Known(found, pa.array(own, pa.list_(pa.int32())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, places, sizes, pool = shared.value
         for batch in batches:
-            for first, last, data, starts, ends, counts in _units(batch.column("text")):
+            for first, last, data, starts, ends, counts in _units(batch.column("text"), apart):
                 keys = hash_spans(data, starts, ends).view(np.int64)
-                own = batch.column("_rare").slice(first, last - first).flatten()
-                rare_keys, rare_places, rare_sizes, rare_pool = _lookup(pa.table({"key": own.field("key"), "ids": own.field("ids")}))
-                long_keys, long_places, long_sizes, long_pool = long_units(data, starts, ends, keys)
-                ids = np.concatenate([pool, rare_pool, long_pool])
-                start, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-                for table, at, length, shift in ((frequent, places, sizes, 0), (rare_keys, rare_places, rare_sizes, len(pool)), (long_keys, long_places, long_sizes, len(pool) + len(rare_pool))):
-                    if len(table):
-                        place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-                        hit = table[place] == keys
-                        start[hit], size[hit] = at[place[hit]] + shift, length[place[hit]]
-                stops = np.cumsum(size)
-                found = ids[np.arange(size.sum()) + np.repeat(start - stops + size, size)]
-                offsets = np.append(0, stops)[np.append(0, np.cumsum(counts))]
+                tables = [shared.value, long_units(data, starts, ends, keys)]
+                if "_rare" in batch.schema.names:
+                    own = batch.column("_rare").slice(first, last - first).flatten()
+                    rare_keys, places = np.unique(own.field("key").to_numpy(), return_index=True)
+                    tables.append(_Known(rare_keys, own.field("ids").take(pa.array(places))))
+                ids, bounds = _put_together(keys, tables)
+                offsets = bounds[np.append(0, np.cumsum(counts))]
                 columns = {n: batch.column(n).slice(first, last - first) for n in names}
-                yield pa.RecordBatch.from_pydict(columns | {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found))})
+                yield pa.RecordBatch.from_pydict(columns | {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))})
 
-    schema = ", ".join(f"`{n}` {kind}" for n, kind in docs.dtypes)
-    return docs.join(looked_up.hint("shuffle_hash"), "_row", "left").select(*names, "_rare").mapInArrow(run, f"{schema}, ids array<int>").drop("_row")
+    if held > FREQUENT_UNITS:
+        keyed = docs.withColumn("_row", F.xxhash64("text"))
+        looked_up = keyed.select("_row", "text").mapInArrow(rare, "_row long, key long").distinct().join(known.where(size < least), "key")
+        docs = keyed.join(looked_up.groupBy("_row").agg(F.collect_list(F.struct("key", "ids")).alias("_rare")), "_row", "left")
+    return docs.mapInArrow(run, f"{schema}, ids array<int>")
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:

@@ -1,61 +1,44 @@
 import os
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from odflow.llm.pieces import BYTE_COST, LONGEST_UNIT, Pieces, decode, encode
+from odflow.llm.pieces import Pieces, decode, encode, encoded_documents
+
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+# made up: white space, marks, texts without spaces and words longer than any lattice
+ODD = [
+    None, "", " ", "\n", "a", "  two  spaces \n\n lines\r\n\t", "日本語 \U0001f600 é", "x" * 3_000, "é" * 3_000, "word " * 5_000, " lead", "a", "a\n" + "z" * 200, "5" * 100, "▁ a▁b",
+    "https://www.example.com/international/transportation/information?department=administration&language=english", "internationalization" * 9,
+    "getApplicationConfigurationProperties().withEnvironmentVariables(defaultConfiguration)", "Geschwindigkeitsbegrenzungsüberschreitungen" * 3, "これは空白のない長い文章です。" * 5,
+]
 
 
 @pytest.fixture(scope="module")
 def pieces():
-    return Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-
-
-def best_total(text, scores, longest):
-    """The highest sum of piece scores that covers text, by trying every cut."""
-    best = [0.0]
-    for end in range(1, len(text) + 1):
-        ways = [best[start] + scores[text[start:end]] for start in range(max(0, end - longest), end) if text[start:end] in scores]
-        if text[end - 1] not in scores:
-            ways.append(best[end - 1] + BYTE_COST)
-        best.append(max(ways))
-    return best[-1]
-
-
-def test_round_trip_and_best_scores(spark, sf_small, pieces):
-    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
-    found = decode(encode(docs, pieces), pieces).collect()
-    assert len(found) == docs.count() and all(r.decoded == (r.text or "") for r in found)
-    scores = {piece: score for piece, _, score in pieces.rows}
-    by_id = {i: score for _, i, score in pieces.rows}
-    units = {" " + w for r in found[:20] for w in (r.text or "").replace("\n", " ").split(" ") if w and len(w.encode()) < LONGEST_UNIT}
-    encoded = encode(spark.createDataFrame([(u[1:],) for u in units], "text string"), pieces).collect()
-    for r in encoded:
-        expected = best_total("▁" + r.text, scores, max(map(len, scores)))
-        if expected > BYTE_COST:
-            assert abs(sum(by_id[i] for i in r.ids) - expected) < 1e-3, r.text
-
-
-def test_odd_texts(spark, pieces, monkeypatch):
-    texts = [None, "", " ", "\n", "a", "  two  spaces \n\n lines\r\n\t", "日本語 \U0001f600 é", "x" * 100_000, "é" * 30_000, "word " * 50_000, " lead", "a"]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
-    for bound in (1_000_000, 3):
-        monkeypatch.setattr("odflow.llm.pieces.FREQUENT_UNITS", bound)
-        found = {r.doc_id: r for r in decode(encode(docs, pieces), pieces).collect()}
-        assert {i: r.decoded for i, r in found.items()} == {i: t or "" for i, t in enumerate(texts)}
-        assert found[0].ids == [] and found[1].ids == []
-    assert encode(docs.limit(0), pieces).count() == 0
+    return Pieces(PATH)
 
 
-def test_long_words(spark, pieces, monkeypatch):
-    """Words of more than 48 bytes have the best score as a whole, and the same ids as by the lattice in tables."""
-    words = ["https://www.example.com/international/transportation/information?department=administration&language=english", "internationalization" * 9, "getApplicationConfigurationProperties().withEnvironmentVariables(defaultConfiguration)", "Geschwindigkeitsbegrenzungsüberschreitungen" * 3, "これは空白のない長い文章です。" * 5, "x" * 301]
-    docs = spark.createDataFrame([(w,) for w in words], "text string")
-    found = {r.text: r.ids for r in encode(docs, pieces).collect()}
-    scores = {piece: score for piece, _, score in pieces.rows}
-    by_id = {i: score for _, i, score in pieces.rows}
-    for word in words:
-        expected = best_total("▁" + word, scores, max(map(len, scores)))
-        if expected > BYTE_COST:
-            assert abs(sum(by_id[i] for i in found[word]) - expected) < 1e-3, word
-    monkeypatch.setattr("odflow.llm.pieces.LONGEST_UNIT", 10_000)
-    assert {r.text: r.ids for r in encode(docs, pieces).collect()} == found
+@pytest.fixture(scope="module")
+def model():
+    return SentencePieceProcessor(model_file=PATH)
+
+
+def test_documents_have_the_models_own_ids(spark, sf_small, odd_dir, model):
+    for folder in (sf_small, odd_dir):
+        texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+        found = encoded_documents(spark, folder).collect()
+        assert sorted(r.doc_id for r in found) == sorted(texts)
+        for r in found:
+            assert r.ids == model.encode(texts[r.doc_id]) and r.n_ids == len(r.ids) and r.restored
+
+
+@pytest.mark.parametrize("bound", [1_000_000, 3])
+def test_odd_texts(spark, pieces, model, monkeypatch, bound):
+    monkeypatch.setattr("odflow.llm.pieces.FREQUENT_UNITS", bound)
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD)], "doc_id long, text string, ids string")
+    found = {r.doc_id: r for r in decode(encode(docs, pieces), pieces).collect()}
+    for i, text in enumerate(ODD):
+        assert found[i].ids == model.encode(text or ""), text
+        assert found[i].text == text and found[i].decoded == (text or "").replace("▁", " ")
+    assert encode(docs.limit(0), pieces).count() == 0
