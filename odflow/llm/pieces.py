@@ -1,16 +1,17 @@
 """Encode texts with the pieces of a SentencePiece model trained by merging, and decode them.
 
 A text is cut into units at every place that no piece reaches across, so its ids are
-those of its units in a row. Each distinct unit of the corpus is encoded once, as a
-lattice held in tables. Its substrings are exploded and joined to the piece table, which
+those of its units in a row. The corpus's most frequent units, which make up nearly all
+of its text, are encoded once each, as lattices held in tables. A unit's substrings are exploded and joined to the piece table, which
 gives the edges; these are grouped by unit. An aggregate over the edges then finds the
 way that the model takes: from single characters on, the neighbours that form the best
 piece are joined, the first of equal ones, until none form any. Characters without a
 piece become the pieces of their UTF-8 bytes.
 
-Documents then look their units up. The most frequent ones go to every task in a
-table of bounded size, and the rest come by a join. Units too long for a lattice, such
-as thousands of equal letters, are encoded by the model where they stand.
+Documents then look these units up in a table of bounded size that every task gets.
+Other units hardly recur, so sharing them would cost more than encoding them. The model
+encodes them where they stand, with the same ids, and so it does with units too long for
+a lattice, such as thousands of equal letters.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm.encoders import led_by_space, load_pieces
+from odflow.llm.encoders import led_by_space, load_pieces, unit_texts
 from odflow.llm.tables import read_table, stored
 from odflow.llm.words import hash_spans, text_blocks
 
 SPACE_MARK = "▁"
 LONGEST_UNIT = 60  # bytes; the places between characters are bits of a long
-FREQUENT_UNITS = 1_000_000
-UNITS_PER_COUNT = 1_000_000
+FREQUENT_UNITS = 250_000
+UNITS_PER_COUNT = 200_000
 
 
 class Pieces:
@@ -174,61 +175,50 @@ def _put_together(keys: np.ndarray, tables: list[_Known]) -> tuple[np.ndarray, n
     return ids, bounds
 
 
-def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids`` to every row of docs, the same as the model's own; a column of that name is replaced.
-
-    As the model expects, a text gets a space in front. Null and empty texts have no
-    ids. Rows that repeat are encoded each. Texts of any length are encoded in full.
-    """
-    docs, context, apart = docs.drop("ids"), docs.sparkSession.sparkContext, pieces.apart
-    names, schema = docs.columns, ", ".join(f"`{n}` {kind}" for n, kind in docs.drop("ids").dtypes)
-    known = stored(encode_units(count_units(docs, apart), pieces), "units")
-    size = F.floor(F.log2("n") * 8)
+def frequent_units(docs: DataFrame, pieces: Pieces, most: int) -> DataFrame:
+    """(key, n, ids) for the most frequent units of the texts, at most ``most`` of them."""
+    counted = stored(count_units(docs, pieces.apart), "units")
+    size = F.floor(F.log2("n") * 8)  # units of about equal frequency stay or go together
     held, least = 0, 10**6
-    for row in sorted(known.groupBy(size.alias("size")).count().collect(), reverse=True):
+    for row in sorted(counted.groupBy(size.alias("size")).count().collect(), reverse=True):
         held += row["count"]
-        if held > FREQUENT_UNITS:
+        if held > most:
             break
         least = row["size"]
-    frequent = known.where(size >= least).select("key", "ids").toArrow().combine_chunks()
-    shared = context.broadcast(_Known(frequent.column("key").to_numpy(), frequent.column("ids").combine_chunks()))
-    model = context.broadcast(pieces.model)
+    return encode_units(counted.where(size >= least), pieces)
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, data, starts, ends, counts in _units(batch.column("text"), apart):
-                keys = hash_spans(data, starts, ends).view(np.int64)
-                missing = np.flatnonzero((ends - starts <= LONGEST_UNIT) & (shared.value.find(keys) < 0))
-                rows = batch.column("_row").slice(first, last - first).take(pa.array(np.repeat(np.arange(last - first), counts)[missing]))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(keys[missing])], ["_row", "key"])
 
-    def long_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> _Known:
-        places = np.flatnonzero(ends - starts > LONGEST_UNIT)
+def encode(docs: DataFrame, pieces: Pieces, frequent: int = FREQUENT_UNITS) -> DataFrame:
+    """Add ``ids`` to every row of docs, the same as the model's own; a column of that name is replaced.
+
+    As the model expects, a text gets a space in front. Null and empty texts have no
+    ids. Rows that repeat are encoded each. Texts of any length are encoded in full.
+    """
+    docs, context, apart = docs.drop("ids"), docs.sparkSession.sparkContext, pieces.apart
+    units = frequent_units(docs, pieces, frequent).select("key", "ids").toArrow().combine_chunks()
+    keys = units.column("key").to_numpy()
+    shared = context.broadcast(_Known(keys, units.column("ids").combine_chunks() if len(keys) else pa.array([], pa.list_(pa.int32()))))
+    model, names = context.broadcast(pieces.model), docs.columns
+
+    def others(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> _Known:
+        """The units of a block that are not in the shared table."""
+        places = np.flatnonzero(shared.value.find(keys) < 0)
         found, first = np.unique(keys[places], return_index=True)
-        units = [data[starts[k] : ends[k]].tobytes().decode("utf-8", "replace") for k in places[first]]
-        # the model puts a space in front of each; one that is no part of the unit stays apart after a line break
-        own = [_own_model(model.value).encode(u[1:]) if u[0] == " " else _own_model(model.value).encode("\n" + u)[2:] for u in units]
-        return _Known(found, pa.array(own, pa.list_(pa.int32())))
+        units = unit_texts(data, starts[places[first]], ends[places[first]])
+        # the model puts a space in front of each; where it is no part of the unit, a line break holds it off
+        own = _own_model(model.value).encode([u[1:] if u[0] == " " else "\n" + u for u in units], num_threads=1)
+        return _Known(found, pa.array([ids if u[0] == " " else ids[2:] for u, ids in zip(units, own)], pa.list_(pa.int32())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, starts, ends, counts in _units(batch.column("text"), apart):
                 keys = hash_spans(data, starts, ends).view(np.int64)
-                tables = [shared.value, long_units(data, starts, ends, keys)]
-                if "_rare" in batch.schema.names:
-                    own = batch.column("_rare").slice(first, last - first).flatten()
-                    rare_keys, places = np.unique(own.field("key").to_numpy(), return_index=True)
-                    tables.append(_Known(rare_keys, own.field("ids").take(pa.array(places))))
-                ids, bounds = _put_together(keys, tables)
+                ids, bounds = _put_together(keys, [shared.value, others(data, starts, ends, keys)])
                 offsets = bounds[np.append(0, np.cumsum(counts))]
                 columns = {n: batch.column(n).slice(first, last - first) for n in names}
                 yield pa.RecordBatch.from_pydict(columns | {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))})
 
-    if held > FREQUENT_UNITS:
-        keyed = docs.withColumn("_row", F.xxhash64("text"))
-        looked_up = keyed.select("_row", "text").mapInArrow(rare, "_row long, key long").distinct().join(known.where(size < least), "key")
-        docs = keyed.join(looked_up.groupBy("_row").agg(F.collect_list(F.struct("key", "ids")).alias("_rare")), "_row", "left")
-    return docs.mapInArrow(run, f"{schema}, ids array<int>")
+    return docs.mapInArrow(run, ", ".join(f"`{n}` {kind}" for n, kind in docs.dtypes) + ", ids array<int>")
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
