@@ -2,11 +2,12 @@
 
 A text is cut into units at every place that no piece reaches across, so its ids are
 those of its units in a row. The corpus's most frequent units, which make up nearly all
-of its text, are encoded once each, as lattices held in tables. A unit's substrings are exploded and joined to the piece table, which
-gives the edges; these are grouped by unit. An aggregate over the edges then finds the
-way that the model takes: from single characters on, the neighbours that form the best
-piece are joined, the first of equal ones, until none form any. Characters without a
-piece become the pieces of their UTF-8 bytes.
+of its text, are encoded once each, as lattices held in tables. A unit's substrings are
+exploded and joined to the piece table, which gives the edges; these are grouped by unit.
+An aggregate over the edges then finds the way that the model takes: from single
+characters on, the neighbours that form the best piece are joined, the first of equal
+ones, until none form any. Characters without a piece become the pieces of their UTF-8
+bytes.
 
 Documents then look these units up in a table of bounded size that every task gets.
 Other units hardly recur, so sharing them would cost more than encoding them. The model
@@ -17,7 +18,7 @@ a lattice, such as thousands of equal letters.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +36,8 @@ LONGEST_UNIT = 60  # bytes; the places between characters are bits of a long
 FREQUENT_UNITS = 250_000
 UNITS_PER_COUNT = 200_000
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Pieces:
     """The ordinary pieces of a model with their scores, and the ids of its byte pieces."""
@@ -86,7 +89,7 @@ def count_units(docs: DataFrame, apart: np.ndarray) -> DataFrame:
         n = np.bincount(inverse, np.concatenate([c for _, _, c in held])).astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array([units[i].decode("utf-8", "replace") for i in first]), pa.array(n)], ["key", "unit", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         held, size = [], 0
         for batch in batches:
             for _, _, data, starts, ends, _ in _units(batch.column("text"), apart):
@@ -188,13 +191,9 @@ def frequent_units(docs: DataFrame, pieces: Pieces, most: int) -> DataFrame:
     return encode_units(counted.where(size >= least), pieces)
 
 
-def encode(docs: DataFrame, pieces: Pieces, frequent: int = FREQUENT_UNITS) -> DataFrame:
-    """Add ``ids`` to every row of docs, the same as the model's own; a column of that name is replaced.
-
-    As the model expects, a text gets a space in front. Null and empty texts have no
-    ids. Rows that repeat are encoded each. Texts of any length are encoded in full.
-    """
-    docs, context, apart = docs.drop("ids"), docs.sparkSession.sparkContext, pieces.apart
+def _encoder(docs: DataFrame, pieces: Pieces, frequent: int) -> Callable[[Batches], Batches]:
+    """What adds ``ids`` to batches of docs."""
+    context, apart = docs.sparkSession.sparkContext, pieces.apart
     units = frequent_units(docs, pieces, frequent).select("key", "ids").toArrow().combine_chunks()
     keys = units.column("key").to_numpy()
     shared = context.broadcast(_Known(keys, units.column("ids").combine_chunks() if len(keys) else pa.array([], pa.list_(pa.int32()))))
@@ -205,11 +204,11 @@ def encode(docs: DataFrame, pieces: Pieces, frequent: int = FREQUENT_UNITS) -> D
         places = np.flatnonzero(shared.value.find(keys) < 0)
         found, first = np.unique(keys[places], return_index=True)
         units = unit_texts(data, starts[places[first]], ends[places[first]])
-        # the model puts a space in front of each; where it is no part of the unit, a line break holds it off
-        own = _own_model(model.value).encode([u[1:] if u[0] == " " else "\n" + u for u in units], num_threads=1)
-        return _Known(found, pa.array([ids if u[0] == " " else ids[2:] for u, ids in zip(units, own)], pa.list_(pa.int32())))
+        # the model puts a space in front of each; a line break, which joins with nothing, holds it off
+        own = _own_model(model.value).encode(["\n" + u for u in units], num_threads=1)
+        return _Known(found, pa.array([ids[2:] for ids in own], pa.list_(pa.int32())))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for first, last, data, starts, ends, counts in _units(batch.column("text"), apart):
                 keys = hash_spans(data, starts, ends).view(np.int64)
@@ -218,15 +217,14 @@ def encode(docs: DataFrame, pieces: Pieces, frequent: int = FREQUENT_UNITS) -> D
                 columns = {n: batch.column(n).slice(first, last - first) for n in names}
                 yield pa.RecordBatch.from_pydict(columns | {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))})
 
-    return docs.mapInArrow(run, ", ".join(f"`{n}` {kind}" for n, kind in docs.dtypes) + ", ids array<int>")
+    return run
 
 
-def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for, without the space in front; a column of that name is replaced."""
-    encoded = encoded.drop("decoded")
-    shared, names = encoded.sparkSession.sparkContext.broadcast((pieces.starts, pieces.sizes, pieces.text)), encoded.columns
+def _decoder(spark: SparkSession, pieces: Pieces) -> Callable[[Batches], Batches]:
+    """What adds ``decoded`` to batches with ``ids``."""
+    shared = spark.sparkContext.broadcast((pieces.starts, pieces.sizes, pieces.text))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         starts, sizes, text = shared.value
         for batch in batches:
             decoded = []
@@ -235,9 +233,45 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
                 size = sizes[ids]
                 stops = np.cumsum(size)
                 decoded.append(text[np.arange(size.sum()) + np.repeat(starts[ids] - stops + size, size)].tobytes()[1:].decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in names} | {"decoded": pa.array(decoded, pa.string())})
+            yield batch.append_column("decoded", pa.array(decoded, pa.string()))
+
+    return run
+
+
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"`{n}` {kind}" for n, kind in df.dtypes)
+
+
+def encode(docs: DataFrame, pieces: Pieces, frequent: int = FREQUENT_UNITS) -> DataFrame:
+    """Add ``ids`` to every row of docs, the same as the model's own; a column of that name is replaced.
+
+    As the model expects, a text gets a space in front. Null and empty texts have no
+    ids. Rows that repeat are encoded each. Texts of any length are encoded in full.
+    """
+    docs = docs.drop("ids")
+    return docs.mapInArrow(_encoder(docs, pieces, frequent), f"{_columns(docs)}, ids array<int>")
+
+
+def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
+    """Add ``decoded``, the text that ``ids`` stand for, without the space in front; a column of that name is replaced."""
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(_decoder(encoded.sparkSession, pieces), f"{_columns(encoded)}, decoded string")
+
+
+def encode_and_verify(docs: DataFrame, pieces: Pieces, frequent: int = FREQUENT_UNITS) -> DataFrame:
+    """(doc_id, ids, restored) for every row of docs: its ids, and whether they decode to its text again.
+
+    Both directions run in one pass, so that no text travels twice.
+    """
+    docs = docs.select("doc_id", "text")
+    encoder, decoder = _encoder(docs, pieces, frequent), _decoder(docs.sparkSession, pieces)
+
+    def run(batches: Batches) -> Batches:
+        for batch in decoder(encoder(batches)):
+            restored = pc.equal(batch.column("decoded"), pc.fill_null(batch.column("text"), ""))
+            yield batch.select(["doc_id", "ids"]).append_column("restored", restored)
 
-    return encoded.mapInArrow(run, ", ".join(f"`{n}` {kind}" for n, kind in encoded.dtypes) + ", decoded string")
+    return docs.mapInArrow(run, f"{_columns(docs.select('doc_id'))}, ids array<int>, restored boolean")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
@@ -247,5 +281,5 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = No
     folder TOKENIZER_DIR.
     """
     pieces = Pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = decode(encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces), pieces)
-    return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    found = encode_and_verify(read_table(spark, data_dir, "documents"), pieces)
+    return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), "restored")
