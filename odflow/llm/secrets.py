@@ -7,34 +7,37 @@ changes between letters, digits and other marks, how much of it common words cov
 whether it is part of a path or address, and the words beside it. Every place of a
 candidate is judged, and one that shows a secret is enough.
 
-The forest learns from labelled findings. By default these are candidates of the
-same texts whose form settles the matter, such as a quoted value assigned to a
-token, or a bare number. All of them train it, but cases with equal traits count
-as one, and secrets weigh as much as non-secrets. So copies change nothing.
+The forest learns from labelled findings, by default from made-up ones of many kinds:
+keys that their form gives away, values that a name announces, and look-alikes such as
+checksums, numbers, addresses and sentences about passwords. So what is found in a text
+does not depend on the other texts, but for their common words.
 
 Everything runs as DataFrame expressions and Spark ML, without Python workers.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.llm.examples import labelled_findings
 from odflow.llm.tables import read_table, stored
 
 DICTIONARY_WORDS = 300
-TREES, DEPTH = 20, 5
+TREES, DEPTH = 30, 8
 MASK = "[secret]"
 
 _NAMES = "passw(?:or)?d|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential"
-_RUN = "[A-Za-z0-9+/_=-]{16,}"
-_ASSIGNED = f"(?i)((?:{_NAMES})[\"']?[ \\t]*[:=][ \\t]*[\"']?)([^\\s\"']{{6,}})([\"']?)"
-_ASSIGNING = f"(?i)(?:{_NAMES})[\"']?[ \\t]*[:=][ \\t]*[\"']?$"
+_RUN = "[A-Za-z0-9+/_=-]{16,}(?:[.][A-Za-z0-9_-]{16,})*"
 _CONTEXT = 40
-_TRAITS = ["length", "changes", "variety", "digits", "covered", "in_path", "quoted", "assigned", "named"]
+_ASSIGNED = f"(?i)((?:{_NAMES})[\"']?[ \\t]*[:=][ \\t]*[\"']?)([^\\s\"']{{6,}})(?=((?s:.){{0,{_CONTEXT}}}))"
+_ASSIGNING = f"(?i)(?:{_NAMES})[\"']?[ \\t]*[:=][ \\t]*[\"']?$"
+_ANNOUNCING = "(?i)(?:bearer|auth|key|token|secret|passw|credential|jwt)"
+_HARMLESS = "(?i)(?:commit|revision|sha-?[0-9]*|md5|digest|checksum|hash|etag|uuid|id|object|number|no[.]|order|account|invoice|card|call)[\"' :=]*$"
+_TRAITS = ["length", "changes", "variety", "digits", "capitals", "hexadecimal", "covered", "in_path", "quoted", "assigned", "named", "announced", "harmless", "in_sentence"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.regexp_extract_all("text", F.lit(_RUN), F.lit(0)).alias("runs"),
         F.split("text", _RUN).alias("gaps"),
-        F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(0)).alias("assigned"),
+        *(F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(k)).alias(name) for k, name in enumerate(("names", "values", "rests"), 1)),
     )
 
     def run(value: Column, k: Column) -> Column:
@@ -52,10 +55,10 @@ def candidates(docs: DataFrame) -> DataFrame:
         before = F.concat(F.when(k > 0, F.get("runs", k - 1)).otherwise(""), F.get("gaps", k))
         return F.struct(value.alias("value"), F.right(before, F.lit(_CONTEXT)).alias("before"), F.left(F.get("gaps", k + 1), F.lit(_CONTEXT)).alias("after"))
 
-    def assigned(whole: Column) -> Column:
-        return F.struct(*(F.regexp_extract(whole, _ASSIGNED, k).alias(name) for k, name in ((2, "value"), (1, "before"), (3, "after"))))
+    def assigned(value: Column, k: Column) -> Column:
+        return F.struct(value.alias("value"), F.get("names", k).alias("before"), F.get("rests", k).alias("after"))
 
-    places = F.concat(F.filter(F.transform("runs", run), lambda p: p["value"].rlike("[0-9]")), F.transform("assigned", assigned))
+    places = F.concat(F.filter(F.transform("runs", run), lambda p: p["value"].rlike("[0-9]")), F.transform("values", assigned))
     return cut.select("row", "doc_id", F.inline(places))
 
 
@@ -74,30 +77,19 @@ def _traits(found: DataFrame, words: list[str]) -> DataFrame:
         "changes": F.regexp_count(value, F.lit(change)) / size,
         "variety": F.size(F.array_distinct(F.split(value, ""))) / size,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / size,
+        "capitals": F.regexp_count(value, F.lit("[A-Z]")) / size,
+        "hexadecimal": value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").cast("double"),
         "covered": covered / size,
-        "in_path": (F.col("before").rlike("[/.@\\\\]$") | F.col("after").rlike("^[.@\\\\/]")).cast("double"),
+        "in_path": (F.col("before").rlike("[/.@\\\\]$") | F.col("after").rlike("^(?:[@\\\\/]|[.][A-Za-z0-9])")).cast("double"),
         "quoted": (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("double"),
         "assigned": F.col("before").rlike("[:=][ \\t]*[\"']?$").cast("double"),
         "named": F.col("before").rlike(_ASSIGNING).cast("double"),
+        "announced": F.col("before").rlike(_ANNOUNCING).cast("double"),
+        "harmless": F.col("before").rlike(_HARMLESS).cast("double"),
+        "in_sentence": F.col("after").rlike("^,? [a-z]+ [a-z]+").cast("double"),
     })
 
 
-def _evident() -> Column:
-    """1 for candidates that must be secrets by their form, 0 for those that cannot be, else null."""
-    return (
-        F.when((F.col("named") == 1) & (F.col("digits") > 0) & (F.col("covered") < 0.5), 1.0)
-        .when((F.col("named") == 0) & ((F.col("digits") == 1) | (F.col("in_path") == 1) | (F.col("covered") >= 0.5)), 0.0)
-    )
-
-
-def _evident_cases(found: DataFrame) -> DataFrame:
-    """The findings that their form settles; where a text shows a value to be a secret, its other places are left out."""
-    cases = found.withColumn("secret", _evident())
-    secrets = cases.where("secret = 1")
-    others = cases.where("secret = 0").join(secrets.select("row", "value").distinct(), ["row", "value"], "left_anti")
-    return secrets.unionByName(others)
-
-
 def _training_cases(known: DataFrame) -> DataFrame:
     """(secret, traits, weight): each distinct case of known once; both classes weigh the same in total.
 
@@ -110,27 +102,26 @@ def _training_cases(known: DataFrame) -> DataFrame:
     return cases.withColumn("weight", F.col("weight") * F.when(F.col("secret") == 1, max(totals.values()) / totals[1.0]).otherwise(max(totals.values()) / totals[0.0]))
 
 
+def fit_forest(labelled: DataFrame, words: list[str]) -> tuple[RandomForestClassificationModel, VectorAssembler]:
+    """A forest that tells secrets from look-alikes, and what gathers the traits it reads; words are the common ones."""
+    known = _traits(labelled, words).select(F.col("secret").cast("double").alias("secret"), *_TRAITS)
+    assembler = VectorAssembler(inputCols=_TRAITS, outputCol="traits")
+    forest = RandomForestClassifier(featuresCol="traits", labelCol="secret", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=1)
+    return forest.fit(assembler.transform(_training_cases(known))), assembler
+
+
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """(doc_id, value, score): every distinct secret of each text, after false positives are removed.
 
-    score is the forest's share of votes at the clearest place, at least one half. labelled has the columns
-    value, before, after (the text around it) and secret (0 or 1); all of them train
-    the forest. Null and empty texts have no findings, and repeated rows
-    repeat theirs. Other columns are ignored.
+    score is the forest's certainty at the clearest place, at least one half. labelled has
+    the columns value, before, after (the text around it) and secret (0 or 1), with findings
+    of both kinds; all of them train the forest. Null and empty texts have no findings, and
+    repeated rows repeat theirs. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     words = common_words(docs)
     found = stored(_traits(candidates(docs), words), "findings")
-    known = _evident_cases(found) if labelled is None else _traits(labelled, words).withColumn("secret", F.col("secret").cast("double"))
-    known = known.where("secret is not null").select("secret", *_TRAITS)
-    # one clear case of each kind, so that both are always known
-    clear = _traits(
-        docs.sparkSession.sql("""SELECT * FROM VALUES
-            (1.0D, '0f1e2d3c4b5a69788796a5b4c3d2e1f00f1e2d3c', 'token = "', '"'), (0.0D, '1234567890123456', 'number ', ' ') AS t(secret, value, before, after)"""),
-        words,
-    ).select("secret", *_TRAITS)
-    assembler = VectorAssembler(inputCols=_TRAITS, outputCol="traits")
-    forest = RandomForestClassifier(featuresCol="traits", labelCol="secret", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, bootstrap=False, seed=1).fit(assembler.transform(_training_cases(known.union(clear))))
+    forest, assembler = fit_forest(labelled_findings(docs.sparkSession) if labelled is None else labelled, words)
     judged = forest.transform(assembler.transform(found))
     secrets = judged.where("prediction = 1").groupBy("row", "value").agg(F.first("doc_id").alias("doc_id"), F.max(vector_to_array("probability")[1]).alias("score"))
     return secrets.select("doc_id", "value", "score")

@@ -4,7 +4,8 @@ Rules decide first: the longest rule that fits an address wins. Addresses withou
 a rule are judged by gradient-boosted trees on how they look: length, depth, share
 of digits, entropy of the host, number of parameters, and how often labelled
 addresses with the same host suffix are blocked. The trees learn from labelled
-addresses; those that a rule decides serve by default.
+addresses, by default from made-up ones of unwanted and ordinary sites. What a rule
+says about one part of a site tells them nothing about the rest.
 
 Everything runs as DataFrame expressions and Spark ML, without Python workers.
 """
@@ -19,11 +20,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.llm.examples import labelled_addresses
 from odflow.llm.tables import read_table, stored
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 TRAINING_ADDRESSES = 20_000
 TREES, DEPTH = 15, 3
+FOLDS = 5
 _LOOKS = ["n_chars", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "top_blocked", "site_blocked"]
 
 
@@ -71,10 +74,18 @@ def _looks(pages: DataFrame) -> DataFrame:
 
 
 def _with_suffixes(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add how often labelled addresses of the same suffix are blocked, drawn to one half where few are."""
+    """Add how often labelled addresses of the same suffix are blocked, drawn to one half where few are.
+
+    Pages with a ``fold`` are labelled themselves, and only those of other folds count for them.
+    """
     for suffix in ("top", "site"):
-        known = labelled.groupBy(suffix).agg(((F.sum("blocked") + 5) / (F.count("blocked") + 10)).alias(f"{suffix}_blocked"))
-        pages = pages.join(known, suffix, "left").withColumn(f"{suffix}_blocked", F.coalesce(f"{suffix}_blocked", F.lit(0.5)))
+        found = labelled.groupBy(suffix).agg(F.sum("blocked").alias("_blocked"), F.count("blocked").alias("_known"))
+        if "fold" in pages.columns:
+            own = labelled.groupBy(suffix, "fold").agg(F.sum("blocked").alias("_own_blocked"), F.count("blocked").alias("_own"))
+            found = own.join(found, suffix).select(suffix, "fold", (F.col("_blocked") - F.col("_own_blocked")).alias("_blocked"), (F.col("_known") - F.col("_own")).alias("_known"))
+        pages = pages.join(found, [c for c in found.columns if c in (suffix, "fold")], "left")
+        share = (F.coalesce("_blocked", F.lit(0)) + 5) / (F.coalesce("_known", F.lit(0)) + 10)
+        pages = pages.withColumn(f"{suffix}_blocked", share).drop("_blocked", "_known")
     return pages
 
 
@@ -82,31 +93,28 @@ def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
     """(page_id, host, path, rule, verdict) for every row of pages (page_id, url).
 
     rules are pairs of a verdict, allow or block, and a rule. labelled has the columns
-    url and blocked (0 or 1); without it, the addresses that a rule decides are used.
-    The trees learn from up to ``bound`` of them, the suffix statistics from all. A null
-    url has an empty host and path and is judged like any other. If no address is
-    labelled, those without a rule are allowed. Other columns are ignored.
+    url and blocked (0 or 1). The trees learn from up to ``bound`` of these addresses, the
+    suffix statistics from all. A null url has an empty host and path and is judged like
+    any other. Rows that repeat are judged alike. If no address is labelled, those without
+    a rule are allowed. Other columns are ignored.
     """
     verdicts = {rule: verdict for verdict, rule in rules}
 
-    def prepared(table: DataFrame, *columns: str) -> DataFrame:
+    def prepared(table: DataFrame, *columns: Column | str) -> DataFrame:
         host, path = host_and_path(F.col("url"))
-        return table.select(*columns, "url", host.alias("host"), path.alias("path"))
+        return _looks(table.select(*columns, "url", host.alias("host"), path.alias("path")))
 
+    labelled = labelled_addresses(pages.sparkSession) if labelled is None else labelled
+    order = F.xxhash64("url")
+    known = prepared(labelled, F.col("blocked").cast("double").alias("blocked"), order.alias("order"), F.pmod(order, F.lit(FOLDS)).alias("fold"))
+    sample = stored(_with_suffixes(known, known).select("blocked", *_LOOKS, "order").orderBy("order").limit(bound), "addresses")
     judged = prepared(pages, "page_id").withColumn("rule", longest_rule(F.col("host"), F.col("path"), list(verdicts)))
-    blocking = F.col("rule").isin([r for r, v in verdicts.items() if v == "block"])
-    if labelled is None:
-        known = judged.where("rule is not null").withColumn("blocked", blocking.cast("double"))
-    else:
-        known = prepared(labelled, F.col("blocked").cast("double").alias("blocked"))
-    known = _looks(known)
-    sample = stored(_with_suffixes(known, known).select("blocked", *_LOOKS, F.xxhash64("url").alias("order")).orderBy("order").limit(bound), "addresses")
-    by_rule = F.when(F.col("rule").isNotNull(), F.when(blocking, "block").otherwise("allow"))
+    by_rule = F.when(F.col("rule").isin([r for r, v in verdicts.items() if v == "block"]), "block").when(F.col("rule").isNotNull(), "allow")
     if sample.isEmpty():
         return judged.select("page_id", "host", "path", "rule", F.coalesce(by_rule, F.lit("allow")).alias("verdict"))
     assembler = VectorAssembler(inputCols=_LOOKS, outputCol="looks")
     trees = GBTClassifier(featuresCol="looks", labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(assembler.transform(sample))
-    scored = trees.transform(assembler.transform(_with_suffixes(_looks(judged), known)))
+    scored = trees.transform(assembler.transform(_with_suffixes(judged, known)))
     by_trees = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_trees).alias("verdict"))
 

@@ -1,6 +1,7 @@
 import re
 
-from odflow.llm.urls import RULES, judge_addresses
+from odflow.llm.examples import labelled_addresses
+from odflow.llm.urls import RULES, judge_addresses, judged_pages
 
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -23,7 +24,7 @@ def check(rows):
 
 def test_stored_pages(spark, sf_small):
     pages = spark.read.parquet(f"{sf_small}/pages.parquet")
-    found = judge_addresses(pages).join(pages.select("page_id", "url"), "page_id").collect()
+    found = judged_pages(spark, sf_small).join(pages.select("page_id", "url"), "page_id").collect()
     assert len(found) == pages.count()
     check(found)
 
@@ -48,3 +49,23 @@ def test_trees_learn_from_labelled_addresses(spark):
     known = spark.createDataFrame([(address(i), i % 2) for i in range(400)], "url string, blocked int")
     pages = spark.createDataFrame([(i, address(i)) for i in range(500, 600)], "page_id long, url string")
     assert all((r.verdict == "block") == bool(r.page_id % 2) for r in judge_addresses(pages, labelled=known).collect())
+
+
+def test_one_domain_gets_both_verdicts(spark):
+    """A rule about one part of a domain says nothing of its other pages. Addresses are made up for this test."""
+    ruled = [f"http://www.lake{i}.example.com/de/{i}" for i in range(300)] + [f"http://lake{i}.example.org/fr/{i}" for i in range(300)]
+    ordinary = [f"https://www.lakeside.example.{top}/en/{i}" for top in ("com", "org") for i in range(20)]
+    unwanted = [f"http://m.poker-bonus.example.{top}/en/{i}.html" for top in ("com", "org") for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(ruled + ordinary + unwanted)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_addresses(pages).where("rule is null").collect()}
+    assert [found[i] for i in range(600, 680)] == ["allow"] * 40 + ["block"] * 40
+
+
+def test_addresses_held_out_from_training(spark):
+    known = labelled_addresses(spark)
+    held_out = known.selectExpr("*", "pmod(xxhash64(url), 5) = 0 as held_out").selectExpr("*", "cast(monotonically_increasing_id() as long) as page_id").collect()
+    train = spark.createDataFrame([(r.url, r.blocked) for r in held_out if not r.held_out], "url string, blocked int")
+    pages = spark.createDataFrame([(r.page_id, r.url) for r in held_out if r.held_out], "page_id long, url string")
+    blocked = {r.page_id: r.blocked for r in held_out}
+    verdicts = judge_addresses(pages, rules=[], labelled=train).collect()
+    assert sum((r.verdict == "block") == blocked[r.page_id] for r in verdicts) > 0.93 * len(verdicts) > 500
