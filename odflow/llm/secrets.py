@@ -42,12 +42,14 @@ _TRAITS = ["length", "changes", "variety", "digits", "capitals", "hexadecimal",
 
 def candidates(docs: DataFrame) -> DataFrame:
     """(row, doc_id, value, before, after): every place where a text has a candidate; row tells the texts apart."""
-    cut = docs.select(
+    # most texts name no secret, which one search settles
+    naming = F.when(F.col("text").rlike(f"(?i)(?:{_NAMES})[\"']?[ \\t]*[:=]"), F.col("text")).otherwise("")
+    cut = docs.withColumn("naming", naming).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.regexp_extract_all("text", F.lit(_RUN), F.lit(0)).alias("runs"),
         F.split("text", _RUN).alias("gaps"),
-        *(F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(k)).alias(name) for k, name in enumerate(("names", "values", "rests"), 1)),
+        *(F.regexp_extract_all("naming", F.lit(_ASSIGNED), F.lit(k)).alias(name) for k, name in enumerate(("names", "values", "rests"), 1)),
     )
 
     def run(value: Column, k: Column) -> Column:
