@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from odflow.functions.text import iso_date
 from odflow.operators import sequences
+from odflow.operators.journeys import HOST_JOURNEY_SHARE_SQL
+from odflow.operators.routes import current_routes
+from odflow.operators.skew import broadcast_if_small
 from odflow.settings import HOST_CARRIER
 
 MARKET = ["journey_origin", "journey_destination"]
@@ -62,3 +65,40 @@ def market_routings(journeys: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
     return counts.withColumn("share", F.col("journeys") / F.sum("journeys").over(market)).withColumn(
         "routing_rank", F.row_number().over(market.orderBy(F.desc("journeys"), "routing"))
     )
+
+
+def host_market_potential(shares: DataFrame, segments: DataFrame, routes: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
+    """Markets with journeys on other carriers that the host's own flights link, directly or by one connection.
+
+    shares is the result of ``host_journey_share``. Of several connections the shortest counts.
+    """
+    flown = segments.where((F.col("OPT_ALN_CD") == host) & F.col("ORIG_AP_CD").isNotNull() & F.col("DESTN_AP_CD").isNotNull())
+    flown = flown.select(F.col("ORIG_AP_CD").alias("airport_origin_code"), F.col("DESTN_AP_CD").alias("airport_destination_code")).distinct()
+    known = current_routes(routes).select("airport_origin_code", "airport_destination_code", F.col("distance_in_km").cast("long").alias("km"))
+    pairs = flown.join(known, ["airport_origin_code", "airport_destination_code"], "left").toDF("a", "b", "km").checkpoint()
+    pairs = broadcast_if_small(pairs)
+    first, second = pairs.toDF("journey_origin", "via", "km"), pairs.toDF("via", "journey_destination", "more_km")
+    open_markets = shares.where("journey_origin <> journey_destination and journeys > online_journeys")
+    open_markets = open_markets.select(*MARKET, (F.col("journeys") - F.col("online_journeys")).alias("open_journeys"))
+    direct = open_markets.join(pairs.toDF(*MARKET, "km"), MARKET).select(*MARKET, "open_journeys", F.lit(1).alias("host_legs"), F.lit(None).cast("string").alias("via"), F.col("km").alias("host_km"))
+    connected = open_markets.join(first, "journey_origin").join(second, ["via", "journey_destination"])
+    connected = connected.select(*MARKET, "open_journeys", F.lit(2).alias("host_legs"), "via", (F.col("km") + F.col("more_km")).alias("host_km"))
+    best = F.min_by(F.struct("host_legs", "via", "host_km"), F.struct("host_legs", F.col("host_km").isNull().alias("unknown"), "host_km", "via"))
+    return direct.union(connected).groupBy(*MARKET, "open_journeys").agg(best.alias("best")).select(*MARKET, "open_journeys", "best.*")
+
+
+# DuckDB SQL stating the result over tables named as the inputs.
+
+HOST_MARKET_POTENTIAL_SQL = f"""
+WITH shares AS ({HOST_JOURNEY_SHARE_SQL}),
+cur AS (SELECT * FROM route_distances
+        QUALIFY row_number() OVER (PARTITION BY airport_origin_code, airport_destination_code ORDER BY from_dt DESC, ID ASC) = 1),
+p AS (SELECT s.o, s.d, cur.distance_in_km AS km
+      FROM (SELECT DISTINCT ORIG_AP_CD AS o, DESTN_AP_CD AS d FROM pnr_segments WHERE OPT_ALN_CD = 'EY' AND ORIG_AP_CD IS NOT NULL AND DESTN_AP_CD IS NOT NULL) s
+      LEFT JOIN cur ON cur.airport_origin_code = s.o AND cur.airport_destination_code = s.d),
+ways AS (SELECT o, d, 1 AS host_legs, NULL AS via, km FROM p UNION ALL SELECT a.o, b.d, 2, a.d, a.km + b.km FROM p a JOIN p b ON a.d = b.o)
+SELECT journey_origin, journey_destination, journeys - online_journeys AS open_journeys, host_legs, via, CAST(km AS BIGINT) AS host_km
+FROM shares JOIN ways ON o = journey_origin AND d = journey_destination
+WHERE journey_origin <> journey_destination AND journeys > online_journeys
+QUALIFY row_number() OVER (PARTITION BY journey_origin, journey_destination ORDER BY host_legs, km NULLS LAST, via) = 1
+"""

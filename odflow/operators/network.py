@@ -10,6 +10,7 @@ to stop the loop.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -163,6 +164,36 @@ def min_legs_between_airports(routes: DataFrame) -> DataFrame:
     return best.select("from_airport", "to_airport", F.col("legs").cast("int").alias("legs"))
 
 
+def airport_dependence(routes: DataFrame) -> DataFrame:
+    """How many of the best connections run through each airport: those with the fewest flights.
+
+    If a pair of airports has several best routings, each counts in proportion. Routings
+    are counted flight by flight from every origin. The shares are then handed back from
+    the farthest airports: each passes its own connection, and what it got from beyond,
+    to the airports before it, in proportion to their routings.
+    """
+    edges = _checkpoint(_directed_edges(routes, weighted=False).select("src", "dst"))
+    e = broadcast_if_small(edges)
+    reached = _checkpoint(edges.select(F.col("src").alias("origin"), F.col("dst").alias("airport"), F.lit(1).alias("legs"), F.lit(1.0).alias("ways")))
+    levels = []
+    for legs in itertools.count(1):
+        levels.append(reached.where(F.col("legs") == legs))
+        further = levels[-1].join(e, F.col("airport") == e["src"]).where("origin <> dst").groupBy("origin", F.col("dst").alias("airport")).agg(F.sum("ways").alias("ways"))
+        new = _checkpoint(further.join(reached, ["origin", "airport"], "left_anti").select("origin", "airport", F.lit(legs + 1).alias("legs"), "ways"))
+        if new.isEmpty():
+            break
+        reached = _checkpoint(reached.union(new))
+    credit = levels[-1].withColumn("through", F.lit(0.0))
+    passed = [credit]
+    for level in reversed(levels[:-1]):
+        beyond = credit.select("origin", F.col("airport").alias("dst"), ((1 + F.col("through")) / F.col("ways")).alias("_each"))
+        back = beyond.join(e, "dst").groupBy("origin", F.col("src").alias("airport")).agg(F.sum("_each").alias("_each"))
+        credit = _checkpoint(level.join(back, ["origin", "airport"], "left").withColumn("through", F.coalesce(F.col("_each") * F.col("ways"), F.lit(0.0))).drop("_each"))
+        passed.append(credit)
+    totals = reduce(DataFrame.unionByName, passed).groupBy("airport").agg(F.sum("through").alias("dependence"))
+    return route_vertices(routes).join(totals, "airport", "left").select("airport", F.coalesce("dependence", F.lit(0.0)).alias("dependence"))
+
+
 def airport_traffic_rank(
     segments: DataFrame, tolerance: float = 1e-9, rounds_per_checkpoint: int = 5
 ) -> DataFrame:

@@ -20,12 +20,21 @@ from odflow.schemas import SEGMENT_COLUMNS
 PLACE = ["PNRHash", "before", "airport"]  # booking, segment number before the change of flights, airport
 
 
-def shared_segments(segments: DataFrame) -> DataFrame:
-    """Each distinct numbered row, with a reference of its own, of bookings where two rows have the same number."""
+def _with_shared(segments: DataFrame, how: str) -> DataFrame:
+    """The distinct numbered rows of bookings where two rows have the same number (left_semi), or of all others (left_anti)."""
     kept = segments.select(*SEGMENT_COLUMNS).where("PNRHash is not null").withColumn("seq", sequence_number("SEG_SEQ_NBR")).where("seq is not null").distinct()
     shared = kept.groupBy("PNRHash", "seq").count().where("count > 1").select("PNRHash").distinct()
-    rows = salted_join(kept, shared, ["PNRHash"], "left_semi", find_hot_keys(segments, ["PNRHash"]))
-    return rows.withColumn("row_ref", F.md5(F.to_json(F.struct(*SEGMENT_COLUMNS))))
+    return salted_join(kept, shared, ["PNRHash"], how, find_hot_keys(segments, ["PNRHash"]))
+
+
+def shared_segments(segments: DataFrame) -> DataFrame:
+    """Each distinct numbered row, with a reference of its own, of bookings where two rows have the same number."""
+    return _with_shared(segments, "left_semi").withColumn("row_ref", F.md5(F.to_json(F.struct(*SEGMENT_COLUMNS))))
+
+
+def unshared_segments(segments: DataFrame) -> DataFrame:
+    """The distinct numbered rows of all other bookings, which are those of one passenger or group."""
+    return _with_shared(segments, "left_anti").select(*SEGMENT_COLUMNS)
 
 
 def _connections(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from odflow.functions.coordinates import register_haversine
 from odflow.operators import (
+    booking_curve as curves,
     bookings,
+    carriers,
     change_lead,
     changes,
     distances,
@@ -20,14 +22,16 @@ from odflow.operators import (
     network,
     quality,
     regions,
+    repairs,
     routes,
     shared_bookings,
     traffic,
+    travel_patterns,
     trips,
 )
 from odflow.operators.skew import broadcast_if_small
 from odflow.plans import report
-from odflow.settings import result_path
+from odflow.settings import result_path, scratch_path
 from odflow.sources.sinks import publish_table, save_table
 from odflow.sources.tables import OdTables, load_tables, read_table, register_views, table_path
 
@@ -332,6 +336,12 @@ def booking_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.booking_profile(_read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "route_distances"))
 
 
+def carrier_shared_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a summary per carrier and month, and answer from them which bookings carriers share per quarter."""
+    summaries = publish_table(carriers.carrier_month_summaries(_read(spark, data_dir, "pnr_segments")), "odflow_carrier_months")
+    return carriers.carrier_shared_bookings(summaries)
+
+
 # Data quality
 
 
@@ -347,6 +357,12 @@ def clean_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(quality.clean_segments(_read(spark, data_dir, "pnr_segments")), result_path(spark, "clean_segments"))
 
 
+def repaired_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned segments with gaps filled in as a typed table and return it."""
+    cleaned = save_table(quality.clean_segments(_read(spark, data_dir, "pnr_segments")), scratch_path(spark, "cleaned"))
+    return publish_table(repairs.repaired_segments(cleaned), "odflow_repaired_segments")
+
+
 def segment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.segment_duplicates(_read(spark, data_dir, "pnr_segments"))
 
@@ -407,6 +423,14 @@ def shared_booking_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_bookings.shared_booking_journeys(publish_table(chained, "odflow_shared_segments"))
 
 
+def return_trip_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel_patterns.return_trip_markets(_read(spark, data_dir, "pnr_segments"))
+
+
+def common_stop_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel_patterns.common_stop_sequences(_read(spark, data_dir, "pnr_segments"))
+
+
 # Network
 
 
@@ -422,6 +446,10 @@ def min_legs_between_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.min_legs_between_airports(_read(spark, data_dir, "route_distances"))
 
 
+def airport_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_dependence(_read(spark, data_dir, "route_distances"))
+
+
 def airport_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.airport_traffic_rank(_read(spark, data_dir, "pnr_segments"))
 
@@ -452,6 +480,8 @@ def late_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.late_changes_report(_read(spark, data_dir, "segment_changes"))
 
 
+def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curves.booking_curve(_read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "segment_changes"))
 
 
 def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,6 +527,10 @@ def market_routings(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_routings(_journeys(spark, data_dir))
 
 
+def host_market_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.host_market_potential(host_journey_share(spark, data_dir), _read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "route_distances"))
+
+
 def route_master_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the timeline as a route master table and return it."""
     routes_table = _read(spark, data_dir, "route_distances")

@@ -89,6 +89,33 @@ def test_min_legs_matches_bfs(route_rows):
     assert got == expected
 
 
+def test_dependence_matches_counts_of_all_best_routings(route_rows):
+    """An airport is on a best routing if the flights to it and from it add up; the counts on both sides multiply."""
+    routes, rows = route_rows
+    nodes = sorted({v for a, b, _ in rows for v in (a, b)})
+    index = {v: i for i, v in enumerate(nodes)}
+    step = np.zeros((len(nodes), len(nodes)))
+    for a, b, _ in rows:
+        if a != b:
+            step[index[a], index[b]] = 1
+    legs, ways, power = np.where(np.eye(len(nodes)) > 0, 0, np.inf), np.eye(len(nodes)), np.eye(len(nodes))
+    for n in range(1, len(nodes)):
+        power = power @ step
+        new = np.isinf(legs) & (power > 0)
+        if not new.any():
+            break
+        legs[new], ways[new] = n, power[new]
+        power = np.where(legs == n, power, 0)
+    known = np.isfinite(legs) & (legs > 0)
+    got = {r.airport: r.dependence for r in network.airport_dependence(routes).collect()}
+    assert got.keys() == index.keys()
+    for v, i in index.items():
+        through = known & known[:, [i]] & known[[i], :] & (legs[:, [i]] + legs[[i], :] == legs)
+        expected = (np.outer(ways[:, i], ways[i]) / np.where(known, ways, 1))[through].sum()
+        assert got[v] == pytest.approx(expected, rel=1e-9, abs=1e-9)
+    assert sum(got.values()) == pytest.approx((legs[known] - 1).sum())
+
+
 def test_shortest_distance_matches_dijkstra(route_rows):
     routes, rows = route_rows
     adj = _adjacency(rows, weighted=True)

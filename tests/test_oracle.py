@@ -6,7 +6,7 @@ repeated rows and repeated keys.
 
 import pytest
 
-from odflow.operators import bookings, change_lead, changes, distances, journeys, quality, routes, traffic, trips
+from odflow.operators import booking_curve, bookings, carriers, change_lead, changes, distances, journeys, markets, quality, repairs, routes, traffic, trips
 from odflow.plans import job, jobs, report
 from odflow.streaming import jobs as streaming_jobs
 from tests.conftest import as_bag, duck
@@ -76,6 +76,10 @@ CASES = {
     "segment_history": (jobs.segment_history, changes.SEGMENT_HISTORY_SQL),
     "booking_change_activity": (jobs.booking_change_activity, changes.BOOKING_CHANGE_ACTIVITY_SQL),
     "booking_change_lead": (jobs.booking_change_lead, change_lead.BOOKING_CHANGE_LEAD_SQL),
+    "booking_curve": (jobs.booking_curve, booking_curve.BOOKING_CURVE_SQL),
+    "repaired_segments": (jobs.repaired_segments, repairs.REPAIRED_SEGMENTS_SQL),
+    "carrier_shared_bookings": (jobs.carrier_shared_bookings, carriers.CARRIER_SHARED_BOOKINGS_SQL),
+    "host_market_potential": (jobs.host_market_potential, markets.HOST_MARKET_POTENTIAL_SQL),
     "late_changes_report": (jobs.late_changes_report, changes.LATE_CHANGES_REPORT_SQL),
     "segment_changes_dedup": (streaming_jobs.segment_changes_dedup, changes.SEGMENT_CHANGES_DEDUP_SQL),
     "quarantine_changes": (streaming_jobs.quarantine_changes, changes.QUARANTINE_CHANGES_SQL),
