@@ -24,6 +24,7 @@ from odflow.operators import (
     regions,
     repairs,
     routes,
+    routings,
     shared_bookings,
     traffic,
     travel_patterns,
@@ -531,6 +532,10 @@ def host_market_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.host_market_potential(host_journey_share(spark, data_dir), _read(spark, data_dir, "pnr_segments"), _read(spark, data_dir, "route_distances"))
 
 
+def alternative_routings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routings.alternative_routings(market_routings(spark, data_dir), _read(spark, data_dir, "route_distances"), _read(spark, data_dir, "airport_locations"))
+
+
 def route_master_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the timeline as a route master table and return it."""
     routes_table = _read(spark, data_dir, "route_distances")
