@@ -38,6 +38,12 @@ def weighted_legs(segments: DataFrame, weights: DataFrame, bound_by: DataFrame |
     return match_routes(segments.select(*LEG_COLUMNS), weights.select(*WEIGHT_COLUMNS), bound_by=bound_by)
 
 
+def partial_totals(legs: DataFrame) -> DataFrame:
+    """(PNRHash, km, shortest): what these legs add to their bookings' totals; sums and minima of several parts combine."""
+    known = legs.where("PNRHash is not null").groupBy("PNRHash")
+    return known.agg(F.sum("weight").alias("km"), F.min("distance_in_km").alias("shortest"))
+
+
 def booking_totals(legs: DataFrame, factor: Decimal = CIRCUIT_FACTOR, keep_null_booking: bool = False) -> DataFrame:
     """Per booking: summed leg weight, allowance and break rule.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from odflow.functions import duckdb_sql
 from odflow.functions.text import itinerary
 from odflow.operators import bookings, changes, distances, routes
-from odflow.operators.skew import HotKeys, add_salt, broadcast_if_small, find_hot_keys
+from odflow.operators.skew import HotKeys, add_salt, broadcast_if_small, find_hot_keys, salted_join
 from odflow.settings import HOST_CARRIER
 from odflow.sources.tables import OdTables
 
@@ -123,6 +123,16 @@ def report_from_legs(
     return project_report(rows, host)
 
 
+def report_from_totals(
+    legs: DataFrame, partial: DataFrame, exceptions: DataFrame, host: str = HOST_CARRIER, factor: Decimal = bookings.CIRCUIT_FACTOR
+) -> DataFrame:
+    """The 13 report columns from weighted legs and any number of ``partial_totals`` per booking."""
+    totals = partial.groupBy("PNRHash").agg(F.sum("km").alias("_total"), F.min("shortest").alias("_shortest"))
+    totals = totals.select("PNRHash", "_total", bookings.break_reason(F.col("_total"), bookings.allowance(F.col("_shortest"), factor)).alias("_rule"))
+    rows = salted_join(legs, totals, ["PNRHash"], "left", booking_hot_keys(legs))
+    return project_report(match_backtrack_exceptions(rows, exceptions), host)
+
+
 def _is_host(host: str):
     return F.col("OPT_ALN_CD") == host
 

@@ -70,6 +70,13 @@ ORIGINAL_VIEW_NAMES = {
     "airport_locations": "Location_master",
 }
 
+# Segments matched to their route rows, and what a batch of them adds to its bookings' totals.
+LEGS = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("PNRHash", "SEG_SEQ_NBR", "ORIG_AP_CD", "DESTN_AP_CD", "OPT_ALN_CD", "ID", "airport_origin_code", "airport_destination_code")]
+    + [T.StructField("distance_in_km", T.IntegerType()), T.StructField("weight", T.LongType())]
+)
+PARTIAL_TOTALS = T.StructType([T.StructField("PNRHash", T.StringType()), T.StructField("km", T.LongType()), T.StructField("shortest", T.IntegerType())])
+
 REPORT = T.StructType(
     [
         T.StructField("PNR", T.StringType()),

@@ -9,11 +9,15 @@ exactly-once file sink or by idempotent ``foreachBatch`` writers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from odflow import schemas
+from odflow.operators import bookings
 from odflow.operators import changes as ch
 from odflow.operators.skew import broadcast_if_small
 from odflow.plans import report
@@ -32,9 +36,15 @@ def read_stream(spark: SparkSession, source: str, schema, max_files: int | None
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _keep_state_on_disk(spark: SparkSession) -> None:
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams that remember every change id keep them in RocksDB, not in executor memory."""
+    before = spark.conf.get(_STATE_STORE)
     spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def _run(writer, available_now: bool = True):
@@ -52,10 +62,10 @@ def dedup_change_stream(spark: SparkSession, source: str, output: str, checkpoin
     a redelivery is caught however late it comes; the seen ids live in the
     checkpointed state store.
     """
-    _keep_state_on_disk(spark)
     stream = read_stream(spark, source, schemas.CHANGES, max_files).dropDuplicates(["change_id"])
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
-    return _run(writer)
+    with _state_on_disk(spark):
+        return _run(writer)
 
 
 def changes_per_hour_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None):
@@ -64,7 +74,6 @@ def changes_per_hour_stream(spark: SparkSession, source: str, output: str, check
     No watermark, so no change is dropped for lateness; the aggregate state is
     one row per hour and type, and the complete result replaces ``output``.
     """
-    _keep_state_on_disk(spark)
     stream = read_stream(spark, source, schemas.CHANGES, max_files).dropDuplicates(["change_id"])
     counts = stream.groupBy(F.window("changed_at", "1 hour").alias("w"), "change_type").agg(
         F.count(F.lit(1)).alias("changes")
@@ -79,7 +88,8 @@ def changes_per_hour_stream(spark: SparkSession, source: str, output: str, check
         ).write.mode("overwrite").parquet(output)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer)
+    with _state_on_disk(spark):
+        return _run(writer)
 
 
 def quarantine_change_stream(
@@ -89,12 +99,10 @@ def quarantine_change_stream(
     stream = read_stream(spark, source, schemas.CHANGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", ch.change_reason(batch)).persist()
-        try:
-            write_batch(tagged.filter(F.col("reason").isNull()).drop("reason"), clean_output, batch_id)
-            write_batch(tagged.filter(F.col("reason").isNotNull()), quarantine_output, batch_id)
-        finally:
-            tagged.unpersist()
+        # each half is read again from the batch's files, which is cheaper than keeping the batch
+        tagged = batch.withColumn("reason", ch.change_reason(batch))
+        write_batch(tagged.filter(F.col("reason").isNull()).drop("reason"), clean_output, batch_id)
+        write_batch(tagged.filter(F.col("reason").isNotNull()), quarantine_output, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer)
@@ -139,25 +147,16 @@ def read_snapshot(spark: SparkSession, segments: DataFrame, root: str) -> DataFr
 _BOOKING = StructType([StructField("PNRHash", StringType())])
 
 
-def _store_report(root: str, fresh: DataFrame, touched: DataFrame, batch_id: int) -> None:
-    """Append the new report rows of the touched bookings; naming the bookings makes them count."""
-    write_batch(fresh, f"{root}/report", batch_id)
-    write_batch(touched, f"{root}/touched", batch_id)
-
+def _read_report(spark: SparkSession, root: str, before: DataFrame) -> DataFrame:
+    """The report rows that a stream has stored, and ``before``, the report of the bookings that no batch has touched.
 
-def read_report(spark: SparkSession, root: str, before: DataFrame | None = None) -> DataFrame:
-    """The current report of a report stream.
-
-    Each booking's rows are those of the last batch that touched it. Rows without a
-    booking are never replaced. ``before`` is the report of the bookings that no batch
-    has touched.
+    Each booking's rows are those of the last batch that touched it.
     """
     last = read_batches(spark, f"{root}/touched", _BOOKING).groupBy("PNRHash").agg(F.max("batch_id").alias("last"))
     last = broadcast_if_small(last)
     rows = read_batches(spark, f"{root}/report", schemas.REPORT)
     current = rows.join(last, (rows["PNR"] == last["PNRHash"]) & (rows["batch_id"] == last["last"]), "left_semi")
-    current = current.unionByName(rows.where("PNR is null")).drop("batch_id")
-    return current if before is None else current.unionByName(before.join(last, before["PNR"] == last["PNRHash"], "left_anti"))
+    return current.drop("batch_id").unionByName(before.join(last, before["PNR"] == last["PNRHash"], "left_anti"))
 
 
 def report_change_stream(
@@ -185,7 +184,8 @@ def report_change_stream(
             seg_hot,
         )
         fresh = report.od_report(OdTables(rows, tables.routes, tables.exceptions, tables.locations), hot=pnr_hot)
-        _store_report(root, fresh, touched, batch_id)
+        write_batch(fresh, f"{root}/report", batch_id)
+        write_batch(touched, f"{root}/touched", batch_id)  # makes the rows count
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write)
     return _run(writer)
@@ -193,31 +193,33 @@ def report_change_stream(
 
 def read_changed_report(spark: SparkSession, tables: OdTables, root: str) -> DataFrame:
     """The current report of :func:`report_change_stream` over the same tables."""
-    return read_report(spark, root, report.od_report(tables))
+    return _read_report(spark, root, report.od_report(tables))
 
 
 def report_segment_stream(
     spark: SparkSession, tables: OdTables, source: str, root: str, max_files: int | None = None
 ):
-    """Keep the report over all segment rows read so far; :func:`read_report` returns it.
+    """Keep the report over all segment rows read so far; :func:`read_segment_report` returns it.
 
-    Arrived rows are stored per batch. A batch computes and appends the rows of the
-    bookings it touches, from all their rows so far, and those of unknown bookings,
-    which form no totals.
+    A batch appends the legs of its own segments, and what they add to the totals of
+    their bookings. So it costs what it brings, also for a booking reference that a
+    large share of all segments carry.
     """
-    for name, schema in (("arrived", schemas.SEGMENTS), ("report", schemas.REPORT), ("touched", _BOOKING)):
+    for name, schema in (("legs", schemas.LEGS), ("totals", schemas.PARTIAL_TOTALS)):
         _folder(spark, f"{root}/{name}", schema)
+    weights = report.resolve_distances(tables.routes, tables.locations)
     stream = read_stream(spark, source, schemas.SEGMENTS, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/arrived", batch_id)
-        arrived = read_batches(spark, f"{root}/arrived", schemas.SEGMENTS)
-        this_batch = arrived.where(F.col("batch_id") == batch_id).drop("batch_id")
-        touched = broadcast_if_small(this_batch.select("PNRHash").where("PNRHash is not null").distinct())
-        so_far = arrived.where(F.col("batch_id") <= batch_id).drop("batch_id").join(touched, "PNRHash", "left_semi")
-        rows = so_far.unionByName(this_batch.where("PNRHash is null"))
-        fresh = report.od_report(OdTables(rows, tables.routes, tables.exceptions, tables.locations))
-        _store_report(root, fresh, touched, batch_id)
+        write_batch(bookings.weighted_legs(batch, weights, bound_by=tables.routes), f"{root}/legs", batch_id)
+        legs = read_batches(spark, f"{root}/legs", schemas.LEGS).where(F.col("batch_id") == batch_id)
+        write_batch(bookings.partial_totals(legs), f"{root}/totals", batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write)
     return _run(writer)
+
+
+def read_segment_report(spark: SparkSession, exceptions: DataFrame, root: str) -> DataFrame:
+    """The current report of :func:`report_segment_stream`: the legs of all batches with the sums of their bookings' totals."""
+    legs = read_batches(spark, f"{root}/legs", schemas.LEGS).drop("batch_id")
+    return report.report_from_totals(legs, read_batches(spark, f"{root}/totals", schemas.PARTIAL_TOTALS), exceptions)

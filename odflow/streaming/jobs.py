@@ -61,4 +61,4 @@ def od_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "od_report_stream")
     tables = load_tables(spark, data_dir)
     feeds.report_segment_stream(spark, tables, table_glob(data_dir, "pnr_segments"), root)
-    return feeds.read_report(spark, root)
+    return feeds.read_segment_report(spark, tables.exceptions, root)

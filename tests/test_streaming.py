@@ -8,6 +8,7 @@ repeat input.
 import os
 import time
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,15 +53,13 @@ def test_report_stream_resumes(spark, sf_small, scratch, segment_waves):
     tables = load_tables(spark, sf_small)
     root = f"{scratch}/report"
     feeds.report_segment_stream(spark, tables, src, root, max_files=1)
-    first = feeds.read_report(spark, root)
-    arrived = spark.read.parquet(f"{root}/arrived").drop("batch_id")
-    so_far = OdTables(arrived, tables.routes, tables.exceptions, tables.locations)
+    first = feeds.read_segment_report(spark, tables.exceptions, root)
+    so_far = OdTables(spark.read.parquet(src), tables.routes, tables.exceptions, tables.locations)
     assert as_bag(first.collect()) == as_bag(report.od_report(so_far).collect())
     second_wave()
     feeds.report_segment_stream(spark, tables, src, root, max_files=1)
-    final = feeds.read_report(spark, root)
+    final = feeds.read_segment_report(spark, tables.exceptions, root)
     assert as_bag(final.collect()) == as_bag(report.od_report(tables).collect())
-    assert spark.read.parquet(f"{root}/arrived").count() == tables.segments.count()
 
 
 def test_snapshot_stream_resumes_and_ignores_redelivery(spark, sf_small, scratch, change_waves):
@@ -124,14 +123,17 @@ def test_changes_per_hour_stream_counts_late_changes(spark, scratch, change_wave
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 
-def test_a_small_batch_writes_only_its_own_bookings(spark, sf_small, scratch):
+def test_a_small_batch_writes_only_its_own_rows(spark, sf_small, scratch):
+    """Also if it belongs to the booking reference that a tenth of all segments carry."""
     tables = load_tables(spark, sf_small)
     src, root = f"{scratch}/segments", f"{scratch}/report"
+    shared = tables.segments.where("PNRHash is not null").groupBy("PNRHash").count().orderBy("count", ascending=False).first()
     table = pq.read_table(f"{sf_small}/pnr_segments.parquet")
-    _arrive([table.slice(0, table.num_rows - 3), table.slice(table.num_rows - 3)], src, 0)
+    last = table.filter(pc.equal(table["PNRHash"], shared["PNRHash"])).slice(0, 3)
+    _arrive([table, last], src, 0)
     feeds.report_segment_stream(spark, tables, src, root, max_files=1)
-    last = spark.read.parquet(f"{root}/touched").where("batch_id = 1")
-    assert 0 < last.count() <= 3
-    stored = spark.read.parquet(f"{root}/report").where("batch_id = 1 and PNR is not null")
-    assert stored.select("PNR").distinct().count() <= 3
-    assert as_bag(feeds.read_report(spark, root).collect()) == as_bag(report.od_report(tables).collect())
+    assert shared["count"] > 100
+    assert spark.read.parquet(f"{root}/legs").where("batch_id = 1").count() <= 6
+    assert spark.read.parquet(f"{root}/totals").where("batch_id = 1").count() <= 1
+    every = OdTables(spark.read.parquet(src), tables.routes, tables.exceptions, tables.locations)
+    assert as_bag(feeds.read_segment_report(spark, tables.exceptions, root).collect()) == as_bag(report.od_report(every).collect())
