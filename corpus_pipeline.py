@@ -7,6 +7,8 @@ the shared checkpoint folder, so a failure costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,29 +25,53 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _beside(docs: DataFrame, added: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` makes of docs, with their own columns; those named like the ones it adds stay as they are."""
+    own = {name: f"_own_{name}" for name in added if name in docs.columns}
+    done = work(docs.withColumnsRenamed(own)).drop(*added)
+    return done.withColumnsRenamed({new: name for name, new in own.items()}).select(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects; it learns from the labels beside the documents."""
+    """Drop documents that the quality model rejects; it learns from the labels beside the documents.
+
+    Null and empty texts are judged alike, as texts without any feature, and repeated
+    rows alike too. Without labels all stay.
+    """
     model = fit_on_labels(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    return _beside(docs, ["score"], lambda d: score_quality(d, model).where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies.
+
+    Of rows that repeat a document one stays. Documents without words have no copies but
+    repeated rows.
+    """
     return one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that an earlier document has."""
-    return _measured(remove_repeats(docs).select(*docs.columns))
+    """Cut passages of 20 words or more that an earlier document has.
+
+    Null texts stay null. Repeated rows all keep what the first of them keeps.
+    """
+    return _measured(_beside(docs, ["n_words", "n_removed"], remove_repeats))
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace keys, tokens and passwords by a mask."""
+    """Replace keys, tokens and passwords by a mask.
+
+    Null texts stay null. Repeated rows are masked alike.
+    """
     return _measured(mask_secrets(docs, find_secrets(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize what is left and place it in training sequences."""
+    """Tokenize what is left and place it in training sequences.
+
+    Null texts count as empty. Repeated rows are placed each.
+    """
     return pack_documents(docs)
 
 
