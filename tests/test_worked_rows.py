@@ -197,3 +197,44 @@ def test_a_failed_run_leaves_the_published_table(spark):
     assert spark.table("published_for_test").count() == 5
     publish_table(spark.range(7), "published_for_test")
     assert (spark.table("published_for_test").count(), first.count()) == (7, 5)
+
+
+def test_dated_legs_take_the_route_row_of_the_flight_date(spark, folder):
+    d = dt.date
+    routes = [
+        route(1, "AUH", "LHR", 5500, end=d(2026, 2, 28)), route(2, "AUH", "LHR", 5600, start=d(2026, 3, 1)), route(4, "AUH", "LHR", 5604, start=d(2026, 6, 1)), route(3, "AUH", "LHR", 5603, start=d(2026, 6, 1)),
+        route(5, "LHR", "AUH", None, start=d(2026, 3, 2)),
+    ]
+    dates = ["2026-02-28", "2026-03-01", "2026-06-01", "2026-02-30", "01/03/2026", None]
+    segments = [segment("A", str(k), "AUH", "LHR", date=x) for k, x in enumerate(dates)] + [segment("A", "1", "AUH", "LHR", date="2026-03-01"), segment("B", "1", "LHR", "AUH"), segment("B", "2", "LHR", "AUH", date="2026-03-02"), segment("C", "1", "auh", "LHR")]
+    found = bag(jobs.dated_route_legs(spark, folder(pnr_segments=segments, route_distances=routes)), "PNRHash", "SEG_SEQ_NBR", "ID", "distance_in_km")
+    assert found == [("A", "0", "DM0000001", 5500), ("A", "1", "DM0000002", 5600), ("A", "1", "DM0000002", 5600), ("A", "2", "DM0000003", 5603), ("B", "2", "DM0000005", None)]
+
+
+def test_location_quality_tells_copies_from_conflicts(spark, folder):
+    rows = [
+        ("AUH", "24.26.0N", "54.39.0E"), ("AUH", "24.26.0N", "54.39.0E"), ("LHR", "51.28.0N", "0.27.0W"), ("LHR", "51.29.0N", "0.27.0W"),
+        ("DOH", "25.16.0N", "51.33.0E"), ("DOH", "25.16.0.N", "51.33.0.E"), ("JFK", None, None), ("JFK", "somewhere", None), ("jfk ", "40.38.0N", "73.46.0W"),
+    ]
+    found = bag(jobs.location_quality(spark, folder(airport_locations=rows)), "ap_cd_val", "rows", "distinct_texts", "parsed_rows", "conflicting", "clean_code")
+    assert found == [("AUH", 2, 1, 2, False, True), ("DOH", 2, 2, 2, False, True), ("JFK", 2, 2, 0, False, True), ("LHR", 2, 2, 2, True, True), ("jfk ", 1, 1, 1, False, False)]
+
+
+def test_gaps_are_filled_from_the_flights_beside_them(spark, folder):
+    segments = [
+        segment("A", "1", "AUH", None), segment("A", "2", "LHR", "JFK"), segment("A", None, "JFK", "SFO"), segment("A", "4", "SFO", "LAX"), segment("A", "6", None, "SYD"),
+        segment("B", "1", "AUH", "LHR"), segment("B", None, "LHR", "CDG"), segment("B", None, "LHR", "CDG", flight="99"), segment("B", "3", "CDG", "AUH"),
+        segment("C", "1", "AUH", "LHR"), segment("C", "1", "DOH", "LHR"), segment("C", "2", None, "CDG"),
+    ]
+    found = bag(jobs.repaired_segments(spark, folder(pnr_segments=segments)).where("repaired"), "PNRHash", "seq", "ORIG_AP_CD", "DESTN_AP_CD")
+    assert found == [("A", 1, "AUH", "LHR"), ("A", 3, "JFK", "SFO")]
+
+
+def test_booking_curve_follows_a_moved_segment(spark, folder):
+    """Moved on 1 March from 10 March to 20 March; another segment is deleted that day."""
+    segments = [segment("A", "1", "AUH", "LHR", date="2026-03-10"), segment("A", "2", "LHR", "AUH", "BA", date="2026-03-20")]
+    changes = [change(1, "U", at(0), segment("A", "1", "AUH", "LHR", date="2026-03-20")), change(2, "D", at(12), ("A", "2", None, None, None, None, None, None))]
+    curve = {(r.flight_date.day, r.weeks_before): (r.segments, r.host_segments) for r in jobs.booking_curve(spark, folder(pnr_segments=segments, segment_changes=changes)).collect()}
+    assert len(curve) == 2 * 53
+    assert [curve[10, w] for w in (0, 1, 2, 52)] == [(0, 0), (0, 0), (1, 1), (1, 1)]
+    assert [curve[20, w] for w in (0, 1, 2, 3, 52)] == [(1, 1), (1, 1), (1, 1), (1, 0), (1, 0)]
