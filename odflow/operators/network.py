@@ -195,7 +195,7 @@ def airport_dependence(routes: DataFrame) -> DataFrame:
 
 
 def airport_traffic_rank(
-    segments: DataFrame, tolerance: float = 1e-9, rounds_per_checkpoint: int = 5
+    segments: DataFrame, tolerance: float = 1e-7, rounds_per_checkpoint: int = 5
 ) -> DataFrame:
     """PageRank of airports over booked segments (damping 0.85, repeats count).
 
@@ -203,7 +203,8 @@ def airport_traffic_rank(
     Instead of spreading the rank of dead-end airports every round, this
     iterates ``y = 1/N + 0.85·M·y`` and normalises once at the end; the
     normalised vector is exactly the PageRank with uniform dead-end
-    redistribution, and no round needs a global scalar.
+    redistribution, and no round needs a global scalar. Iterates until no
+    rank moves by more than ``tolerance`` of itself.
     """
     seg = segments.filter(
         F.col("ORIG_AP_CD").isNotNull() & F.col("DESTN_AP_CD").isNotNull() & (F.col("ORIG_AP_CD") != F.col("DESTN_AP_CD"))
