@@ -44,6 +44,7 @@ def _within_bucket(host: str):
             df.withColumn("_lag_dest", F.lag("DESTN_AP_CD").over(w))
             .withColumn("_lag_date", F.lag("_date").over(w))
             .withColumn("_lag_carrier", F.lag("OPT_ALN_CD").over(w))
+            .withColumn("_repeats", F.col("seq").eqNullSafe(F.lag("seq").over(w)))
             .withColumn("_first_host", F.first("_host").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         )
         later = F.col(sequences.RN) > 1
@@ -79,15 +80,17 @@ def _within_bucket(host: str):
             F.lead("_ls").over(w) == 1,
             F.struct(F.col(sequences.POS).alias("p"), F.col("DESTN_AP_CD").alias("d")),
         )
+        # the reversed order comes last, since it sorts the rows again
         return (
             df.withColumn("_start_s", start)
             .withColumn("_end_s", end)
             .withColumn("_lo", F.max("_start_s").over(upto))
-            .withColumn("_ld", F.min("_end_s").over(backwards))
             .withColumn("_f_pos", F.first(sequences.POS).over(whole))
             .withColumn("_f_orig", F.first("ORIG_AP_CD").over(whole))
             .withColumn("_l_pos", F.last(sequences.POS).over(whole))
             .withColumn("_l_dest", F.last("DESTN_AP_CD").over(whole))
+            .withColumn("_shared", F.max("_repeats").over(whole))
+            .withColumn("_ld", F.min("_end_s").over(backwards))
         )
 
     return prepare
@@ -98,8 +101,8 @@ def _boundaries(ranked: DataFrame, host: str) -> DataFrame:
     row starts a journey or a host run, the journeys and runs begun in earlier
     buckets, and the journey start and end carried in from neighbouring buckets."""
     edges = sequences.edge_groups(ranked, "PNRHash").groupBy("PNRHash", sequences.BUCKET).agg(
-        F.min_by(F.struct("ORIG_AP_CD", "_date", "_host"), sequences.RN).alias("first"),
-        F.max_by(F.struct("DESTN_AP_CD", "_date", "OPT_ALN_CD"), sequences.RN).alias("last"),
+        F.min_by(F.struct("ORIG_AP_CD", "_date", "_host", "seq"), sequences.RN).alias("first"),
+        F.max_by(F.struct("DESTN_AP_CD", "_date", "OPT_ALN_CD", "seq"), sequences.RN).alias("last"),
         F.max_by(F.struct("_cs", "_cr"), sequences.RN).alias("sums"),
         F.max("_start_s").alias("last_start"),
         F.min("_end_s").alias("first_end"),
@@ -107,6 +110,7 @@ def _boundaries(ranked: DataFrame, host: str) -> DataFrame:
         F.first("_f_orig").alias("f_orig"),
         F.first("_l_pos").alias("l_pos"),
         F.first("_l_dest").alias("l_dest"),
+        F.first("_shared").alias("shared"),
     )
     ew = Window.partitionBy("PNRHash").orderBy(sequences.BUCKET)
     edges = edges.withColumn("prev", F.lag("last").over(ew)).withColumn(
@@ -152,9 +156,11 @@ def _boundaries(ranked: DataFrame, host: str) -> DataFrame:
     edges = edges.withColumn("prefix_origin", F.max("origin_at_end").over(before)).withColumn(
         "suffix_dest", F.min("end_at_start").over(following)
     )
+    shared = F.col("shared") | F.col("first.seq").eqNullSafe(F.col("prev.seq"))
     return edges.select(
         "PNRHash",
         sequences.BUCKET,
+        F.max(shared).over(Window.partitionBy("PNRHash")).alias("_edge_shared"),
         F.lit(True).alias("_edge"),
         F.col("prev").isNotNull().alias("_has_prev"),
         F.col("prev.DESTN_AP_CD").alias("_edge_dest"),
@@ -173,8 +179,9 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
     """Stitched rows with their journey and internal helper columns.
 
     Besides the journey columns this keeps ``_pos`` (global order),
-    ``is_start``, ``prev_DESTN_AP_CD``, ``prev_OPT_ALN_CD`` and ``online_no``
-    (the host-carrier run of the row within its journey, NULL off the host).
+    ``is_start``, ``prev_DESTN_AP_CD``, ``prev_OPT_ALN_CD``, ``online_no``
+    (the host-carrier run of the row within its journey, NULL off the host) and
+    ``is_shared`` (two different rows of the booking have the same number).
     All windows run after one shuffle of the segments; only the boundaries between
     a hot booking's buckets are aggregated apart and broadcast.
     """
@@ -224,6 +231,7 @@ def journey_rows(segments: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
         F.when(first_row, F.col("_edge_dest")).otherwise(F.col("_lag_dest")).alias("prev_DESTN_AP_CD"),
         F.when(first_row, F.col("_edge_carrier")).otherwise(F.col("_lag_carrier")).alias("prev_OPT_ALN_CD"),
         F.when(F.col("_host"), (run_cum - origin["b"]).cast("int")).alias("online_no"),
+        F.coalesce("_edge_shared", "_shared").alias("is_shared"),
     )
 
 

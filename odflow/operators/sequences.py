@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from odflow.operators.skew import HotKeys, find_hot_keys
+from odflow.operators.skew import HotKeys, find_hot_keys, spread
 
 BUCKET = "_bucket"
 RN = "_rn"
@@ -53,23 +53,28 @@ def range_buckets(
     Adds ``_bucket`` (0 for ordinary keys, 1 and up for hot ones), ``_rn``
     (position in the key's part of the bucket) and ``_pos`` (a position increasing
     with the order within the key). ``key`` is text and must not be NULL. With
-    ``distinct_rows`` identical rows are kept once; they share a bucket, so this
-    needs no shuffle of its own if ``order`` with ``key`` covers every column.
+    ``distinct_rows`` identical rows are kept once; ``order`` with ``key`` must then
+    cover every column, so that they follow each other. ``prepare`` gets the numbered
+    rows and their window, and adds columns without sorting them again.
+
+    The number of tasks grows with the rows, so the memory of each does not.
     """
     hot = find_hot_keys(df, [key], partitions)
     if hot:
         cuts = F.broadcast(_cuts(df, key, order, hot))
         passed = F.size(F.filter("_cuts", lambda cut: cut <= F.struct(*order)))
         bucket = F.when(F.col("_hot").isNotNull(), passed + 1).otherwise(0)
-        bucketed = df.join(cuts, df[key] == cuts["_hot"], "left").withColumn(BUCKET, bucket).drop("_hot", "_cuts").repartition(key, BUCKET)
+        bucketed = df.join(cuts, df[key] == cuts["_hot"], "left").withColumn(BUCKET, bucket).drop("_hot", "_cuts")
+        bucketed = spread(bucketed, hot.total, key, BUCKET)
     else:
-        bucketed = df.repartition(key).withColumn(BUCKET, F.lit(0))
-    if distinct_rows:
-        bucketed = bucketed.dropDuplicates([*df.columns, BUCKET])
+        bucketed = spread(df, hot.total, key).withColumn(BUCKET, F.lit(0))
     w = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    if distinct_rows:
+        row = F.struct(*df.columns)
+        bucketed = bucketed.withColumn("_repeat", row.eqNullSafe(F.lag(row).over(w))).where("not _repeat").drop("_repeat")
     numbered = bucketed.withColumn(RN, F.row_number().over(w))
     numbered = numbered.withColumn(POS, F.col(BUCKET).cast("long") * F.lit(1 << 31) + F.col(RN))
-    return numbered if prepare is None else prepare(numbered, local_window(key))
+    return numbered if prepare is None else prepare(numbered, w)
 
 
 def local_window(key: str) -> Window:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow import settings
@@ -21,6 +21,22 @@ MAX_BROADCAST_ROWS_KEY = "odflow.broadcast.maxRows"
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 SAMPLE_ROWS_KEY = "odflow.skew.sampleRows"
 DEFAULT_SAMPLE_ROWS = 1_000_000
+ROWS_PER_TASK = 400_000  # rows that a task can sort several times over within its memory
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks to spread ``rows`` over: the session's number, or more if a task would get too many rows."""
+    return max(settings.shuffle_partitions(spark), -(-rows // ROWS_PER_TASK))
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` with the rows of equal ``keys`` together, in tasks that don't grow with its number of ``rows``.
+
+    Steps that group by these keys and more then need no shuffle of their own.
+    """
+    # small tables are left to Spark, which joins small partitions
+    tasks = [task_count(df.sparkSession, rows)] if rows > ROWS_PER_TASK else []
+    return df.repartition(*tasks, *keys)
 
 
 def broadcast_if_small(
@@ -49,6 +65,7 @@ class HotKeys:
 
     columns: tuple[str, ...]
     rows: tuple[tuple, ...]  # key values followed by the fan-out
+    total: int = 0  # rows of the table they were found in
 
     def __bool__(self) -> bool:
         return bool(self.rows)
@@ -76,18 +93,18 @@ def find_hot_keys(
 
     Counted on a seeded sample of about ``sample_rows`` rows that reads only
     the key columns. At most 2·partitions keys can pass the threshold, so the
-    result is bounded whatever the data size.
+    result is bounded. ``partitions`` is :func:`task_count` unless given.
     Each hot key gets a fan-out proportional to its share, so one salted
     slice is about a task's worth.
     """
     spark = df.sparkSession
-    partitions = partitions or settings.shuffle_partitions(spark)
     if sample_rows is None:
         sample_rows = settings.int_setting(spark, SAMPLE_ROWS_KEY, DEFAULT_SAMPLE_ROWS)
     keys = df.select(*columns)
     total = keys.count()
     if total == 0:
         return HotKeys(tuple(columns), ())
+    partitions = partitions or task_count(spark, total)
     fraction = min(1.0, sample_rows / total)
     sample = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
     sampled = max(1, int(total * fraction))
@@ -102,7 +119,7 @@ def find_hot_keys(
         share = r["count"] / sampled
         fanout = max(2, min(partitions * 2, int(share * 2 * partitions) + 1))
         rows.append(tuple(r[c] for c in columns) + (fanout,))
-    return HotKeys(tuple(columns), tuple(rows))
+    return HotKeys(tuple(columns), tuple(rows), total)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, columns) -> Column:

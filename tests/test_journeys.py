@@ -91,3 +91,14 @@ def test_journeys_across_many_buckets(spark):
     assert len(got_rows) == len(expected)
     assert got == expected
     assert {(r.PNRHash, r.journey_no, r.online_no): (r.online_origin, r.online_destination, r.legs) for r in got_runs} == expected_runs
+
+
+def test_shared_bookings_are_marked_across_buckets(spark):
+    def row(booking, number, origin="AAA"):
+        return (booking, str(number), origin, "BBB", HOST, "100", HOST, "2026-01-01")
+
+    long_ones = [row(b, n) for b in ("ONE", "TWO") for n in range(400)]
+    rows = [*long_ones, row("TWO", 399, "CCC"), row("S1", 1), row("S1", 1), row("S2", 1), row("S2", 1, "CCC"), row("S2", 2)]
+    segments = spark.createDataFrame(rows, schemas.SEGMENTS)
+    found = journeys.journey_rows(segments).groupBy("PNRHash", "is_shared").count().collect()
+    assert sorted(map(tuple, found)) == [("ONE", False, 400), ("S1", False, 1), ("S2", True, 3), ("TWO", True, 401)]

@@ -1,7 +1,7 @@
 import random
 
 from odflow.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, salted_join
-from odflow.operators import sequences
+from odflow.operators import sequences, skew
 from odflow.sources.tables import load_tables
 from tests.conftest import as_bag
 from pyspark.sql import functions as F
@@ -67,3 +67,13 @@ def test_report_with_salting_matches_plain(spark, sf_small):
     salted = report.od_report(tables).collect()
     plain = report.od_report(tables, hot=HotKeys(("PNRHash",), ())).collect()
     assert as_bag(salted) == as_bag(plain)
+
+
+def test_tasks_of_an_ordered_scan_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    df = spark.createDataFrame([("hot" if i % 5 == 0 else f"k{i}", i) for i in range(2000)], "key string, n int")
+    ranked = sequences.range_buckets(df, "key", ["n"])
+    tasks = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000
+    assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(tasks) < 250
