@@ -30,7 +30,7 @@ from odflow.operators import (
     travel_patterns,
     trips,
 )
-from odflow.operators.skew import broadcast_if_small
+from odflow.operators.skew import broadcast_if_small, spread
 from odflow.plans import report
 from odflow.settings import result_path, scratch_path
 from odflow.sources.sinks import publish_table, save_table
@@ -379,10 +379,15 @@ def journey_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.journey_segments(_read(spark, data_dir, "pnr_segments"))
 
 
-def _journeys(spark, data_dir):
+def _stitched(spark, data_dir):
     return journeys.journey_rows(_read(spark, data_dir, "pnr_segments"))
 
 
+def _journeys(spark, data_dir):
+    """The stitched segments, those of a booking and market together, so that journeys are summed up where they are."""
+    return spread(_stitched(spark, data_dir), _read(spark, data_dir, "pnr_segments").count(), "PNRHash", *markets.MARKET)
+
+
 def journey_od_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.journey_od_markets(_journeys(spark, data_dir))
 
@@ -392,11 +397,11 @@ def host_journey_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connection_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journeys.connection_airports(_journeys(spark, data_dir))
+    return journeys.connection_airports(_stitched(spark, data_dir))
 
 
 def online_od_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journeys.online_od_journeys(_journeys(spark, data_dir))
+    return journeys.online_od_journeys(_stitched(spark, data_dir))
 
 
 def journey_circuity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,14 +412,13 @@ def journey_circuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_detour(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _read(spark, data_dir, "route_distances")
-    stitched = _journeys(spark, data_dir)
-    origins = stitched.select(F.col("journey_origin").alias("airport")).distinct()
-    return journeys.journey_detour(stitched, r, network.shortest_route_distance(r, origins))
+    origins = _stitched(spark, data_dir).select(F.col("journey_origin").alias("airport")).distinct()
+    return journeys.journey_detour(_journeys(spark, data_dir), r, network.shortest_route_distance(r, origins))
 
 
 def backtrack_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.backtrack_legs(
-        _journeys(spark, data_dir), _read(spark, data_dir, "backtrack_exceptions"), _read(spark, data_dir, "airport_locations")
+        _stitched(spark, data_dir), _read(spark, data_dir, "backtrack_exceptions"), _read(spark, data_dir, "airport_locations")
     )
 
 
@@ -497,7 +501,7 @@ def airport_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_journey_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return journeys.booking_journey_breaks(_journeys(spark, data_dir))
+    return journeys.booking_journey_breaks(_stitched(spark, data_dir))
 
 
 def route_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
