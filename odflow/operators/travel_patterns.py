@@ -14,6 +14,7 @@ from odflow.functions.text import iso_date
 from odflow.operators import sequences
 from odflow.operators.journeys import journey_rows
 from odflow.operators.shared_bookings import unshared_segments
+from odflow.operators.skew import spread
 
 MARKET = ["journey_origin", "journey_destination"]
 LEAST_SHARE = 10_000  # a common sequence is in one of so many bookings
@@ -27,7 +28,9 @@ def return_trip_markets(segments: DataFrame) -> DataFrame:
     a return exactly if more journeys came before it in the other direction than in its own.
     """
     first, last = F.min_by("fl_dt", sequences.POS), F.max_by("fl_dt", sequences.POS)
-    found = journey_rows(unshared_segments(segments)).groupBy("PNRHash", "journey_no", *MARKET).agg(iso_date(first).alias("begins"), iso_date(last).alias("ends"))
+    # these bookings are short, so a task can hold all rows of one
+    single = spread(journey_rows(segments).where("not is_shared"), segments.count(), "PNRHash")
+    found = single.groupBy("PNRHash", "journey_no", *MARKET).agg(iso_date(first).alias("begins"), iso_date(last).alias("ends"))
     origin, destination = F.col("journey_origin"), F.col("journey_destination")
     # journeys between the same two airports; others have no returns and stand alone
     ends = F.when(origin != destination, F.array_sort(F.array(origin, destination)))

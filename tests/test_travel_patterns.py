@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from odflow import schemas
+from odflow.operators import travel_patterns
 from odflow.plans import jobs
 from tests.test_shared_bookings import day
 
@@ -61,3 +63,14 @@ def test_returns_go_to_waiting_trips_in_order(spark, scratch):
     spark.createDataFrame(rows, "PNRHash string, SEG_SEQ_NBR string, ORIG_AP_CD string, DESTN_AP_CD string, OPT_ALN_CD string, OPT_ALN_FLT_NBR string, MKT_ALN_CD string, fl_dt string").write.parquet(f"{scratch}/pnr_segments.parquet")
     assert {tuple(r) for r in jobs.return_trip_markets(spark, scratch).collect()} == {("AAA", "BBB", 2, 2, 12.0), ("BBB", "AAA", 1, 0, None)}
     assert jobs.common_stop_sequences(spark, scratch).count() == 0
+
+
+def test_return_trips_move_the_segments_once(spark):
+    def row(number, origin, destination, date):
+        return ("B1", number, origin, destination, "EY", "100", "EY", date)
+
+    segments = spark.createDataFrame([row("1", "AAA", "BBB", "2026-01-01"), row("2", "BBB", "AAA", "2026-01-05")], schemas.SEGMENTS)
+    found = travel_patterns.return_trip_markets(segments)
+    assert [tuple(r) for r in found.collect()] == [("AAA", "BBB", 1, 1, 4.0)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti" not in plan
