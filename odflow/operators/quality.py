@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from odflow.functions import duckdb_sql
 from odflow.functions.text import SEQUENCE_NUMBER, any_date, blank, clean_code, is_airport_code, iso_date, strip_space
+from odflow.operators.skew import spread
 from odflow.schemas import SEGMENT_COLUMNS
 
 
@@ -54,8 +55,10 @@ def clean_segments(segments: DataFrame) -> DataFrame:
 
 def segment_duplicates(segments: DataFrame) -> DataFrame:
     """Groups of identical segment rows (NULL equal to NULL) with more than one copy."""
+    rows = segments.select(*SEGMENT_COLUMNS)
     return (
-        segments.groupBy(*SEGMENT_COLUMNS)
+        spread(rows, segments.count(), *SEGMENT_COLUMNS)
+        .groupBy(*SEGMENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )

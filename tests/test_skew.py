@@ -1,7 +1,8 @@
 import random
 
+from odflow import schemas
+from odflow.operators import quality, sequences, skew
 from odflow.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, salted_join
-from odflow.operators import sequences, skew
 from odflow.sources.tables import load_tables
 from tests.conftest import as_bag
 from pyspark.sql import functions as F
@@ -77,3 +78,12 @@ def test_tasks_of_an_ordered_scan_grow_with_the_rows(spark, monkeypatch):
     assert sum(tasks) == 2000
     assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert max(tasks) < 250
+
+
+def test_tasks_that_count_duplicates_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    rows = [(f"B{i % 1000}", "1", "AAA", "BBB", "EY", "100", "EY", "2026-01-01") for i in range(2000)]
+    found = quality.segment_duplicates(spark.createDataFrame(rows, schemas.SEGMENTS))
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.sum("copies").alias("rows")).collect()
+    assert sum(r["rows"] for r in tasks) == 2000
+    assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
