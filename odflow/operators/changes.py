@@ -39,7 +39,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     # change is latest: no separate deduplication shuffle is needed here
     keyed = changes.filter(F.col("PNRHash").isNotNull() & F.col("SEG_SEQ_NBR").isNotNull())
     picked = keyed.groupBy(*KEY).agg(latest.alias("c"))
-    return picked.select(*[F.col(f"c.{c}").alias(c) for c in CHANGE_COLUMNS])
+    return picked.select(*[F.col(c if c in KEY else f"c.{c}").alias(c) for c in CHANGE_COLUMNS])
 
 
 def merge_changes(segments: DataFrame, deciding: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -60,9 +60,8 @@ def attach_booking_totals(
     )
     total, shortest = F.col("_w_total"), F.col("_w_min")
     if hot:
-        keys = hot.frame(legs.sparkSession).select("PNRHash").filter(F.col("PNRHash").isNotNull())
-        # at most 2 x shuffle partitions hot keys, so both broadcasts are bounded
-        hot_legs = legs.join(F.broadcast(keys), "PNRHash", "left_semi")
+        # few keys; as plain values they are looked for before the steps that lead to the legs, not after them
+        hot_legs = legs.where(F.col("PNRHash").isin([r[0] for r in hot.rows if r[0] is not None]))
         hot_totals = hot_legs.groupBy("PNRHash").agg(
             F.sum("weight").alias("_h_total"), F.min("distance_in_km").alias("_h_min"), F.lit(True).alias("_h")
         )
