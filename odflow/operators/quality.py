@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odflow.functions import duckdb_sql
 from odflow.functions.text import SEQUENCE_NUMBER, any_date, blank, clean_code, is_airport_code, iso_date, strip_space
-from odflow.operators.skew import spread
+from odflow.operators.skew import HotKeys, add_salt, spread
 from odflow.schemas import SEGMENT_COLUMNS
 
 
@@ -36,11 +36,11 @@ def quarantine_segments(segments: DataFrame) -> DataFrame:
     return split_segments(segments)[1]
 
 
-def clean_segments(segments: DataFrame) -> DataFrame:
-    """Typed, trimmed, upper-cased segments, each distinct cleaned row once."""
+def standard_segments(segments: DataFrame) -> DataFrame:
+    """Typed, trimmed, upper-cased segments, copies included."""
     flt = F.regexp_extract(strip_space("OPT_ALN_FLT_NBR"), r"^([0-9]*)", 1)
     seq = strip_space("SEG_SEQ_NBR")
-    cleaned = segments.select(
+    return segments.select(
         clean_code("PNRHash").alias("PNRHash"),
         F.when(seq.rlike(SEQUENCE_NUMBER), seq.cast("int")).alias("seq"),
         clean_code("ORIG_AP_CD").alias("ORIG_AP_CD"),
@@ -50,7 +50,19 @@ def clean_segments(segments: DataFrame) -> DataFrame:
         clean_code("MKT_ALN_CD").alias("MKT_ALN_CD"),
         any_date("fl_dt").alias("flight_date"),
     )
-    return cleaned.distinct()
+
+
+def clean_segments(segments: DataFrame, spread_out: HotKeys | None = None) -> DataFrame:
+    """Typed, trimmed, upper-cased segments, each distinct cleaned row once.
+
+    With ``spread_out`` the rows also have a ``_salt``, and those of equal PNRHash and salt
+    are together. Only the bookings named there have more than one salt.
+    """
+    rows = standard_segments(segments)
+    if spread_out is None:
+        return rows.distinct()
+    keys = ["PNRHash", "_salt"] if spread_out else ["PNRHash"]
+    return spread(add_salt(rows, spread_out), spread_out.total, *keys).distinct()
 
 
 def segment_duplicates(segments: DataFrame) -> DataFrame:

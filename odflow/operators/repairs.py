@@ -5,42 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.operators.quality import CLEAN_SEGMENTS_SQL
-from odflow.operators.skew import find_hot_keys, salted_join
+from odflow.operators.quality import CLEAN_SEGMENTS_SQL, clean_segments, standard_segments
+from odflow.operators.skew import HotKeys, find_hot_keys
 
 CLEANED = ["PNRHash", "seq", "ORIG_AP_CD", "DESTN_AP_CD", "OPT_ALN_CD", "flight_number", "MKT_ALN_CD", "flight_date"]
 
 
-def repaired_segments(cleaned: DataFrame) -> DataFrame:
+def _large_unchanged(segments: DataFrame) -> HotKeys:
+    """Bookings with very many rows that use a number twice, and rows without a booking if they are many."""
+    rows = standard_segments(segments)
+    hot = find_hot_keys(rows, ["PNRHash"])
+    row = F.struct(*[c for c in CLEANED if c not in ("PNRHash", "seq")])
+    numbered = rows.where(F.col("PNRHash").isin([k for k, _ in hot.rows if k is not None]) & F.col("seq").isNotNull())
+    # copies of a row count once, so only different rows repeat a number
+    repeated = numbered.groupBy("PNRHash", "seq").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low <> high")
+    mixed = {r["PNRHash"] for r in repeated.select("PNRHash").distinct().collect()} if hot else set()
+    return HotKeys(hot.columns, tuple(r for r in hot.rows if r[0] is None or r[0] in mixed), hot.total)
+
+
+def repaired_segments(segments: DataFrame) -> DataFrame:
     """The rows that ``clean_segments`` gives, with missing airports and segment numbers filled in, and ``repaired``.
 
     An airport comes from the flight before or after. A row without a number takes the
     one free place in its booking that it connects on both sides, if no other row fits
-    there. Known values stay, and so do bookings that use a number twice.
+    there. Known values stay, and so do bookings that use a number twice. The segments are
+    moved once, to those of the same booking.
     """
-    known = cleaned.where("PNRHash is not null")
-    repeated = known.where("seq is not null").groupBy("PNRHash", "seq").count().where("count > 1").select("PNRHash").distinct()
-    marked = salted_join(known, repeated.withColumn("_mixed", F.lit(True)), ["PNRHash"], "left", find_hot_keys(known, ["PNRHash"]))
-    single = marked.where("_mixed is null").drop("_mixed")
-    unchanged = cleaned.where("PNRHash is null").union(marked.where("_mixed").drop("_mixed"))
-
-    order = Window.partitionBy("PNRHash").orderBy("seq")
+    large = _large_unchanged(segments)
+    booking = ["PNRHash", "_salt"]
+    order, whole = Window.partitionBy(*booking).orderBy("seq"), Window.partitionBy(*booking)
+    # rows without a number come first, so that those with one follow each other
     before, after = F.lag(F.struct("seq", "DESTN_AP_CD")).over(order), F.lead(F.struct("seq", "ORIG_AP_CD")).over(order)
-    numbered = single.where("seq is not null").withColumns({"_before": before, "_after": after})
-    origin = F.coalesce("ORIG_AP_CD", F.when(F.col("_before.seq") == F.col("seq") - 1, F.col("_before.DESTN_AP_CD")))
-    destination = F.coalesce("DESTN_AP_CD", F.when(F.col("_after.seq") == F.col("seq") + 1, F.col("_after.ORIG_AP_CD")))
-    filled = (F.col("ORIG_AP_CD").isNull() & origin.isNotNull()) | (F.col("DESTN_AP_CD").isNull() & destination.isNotNull())
-    numbered_out = numbered.select(*[{"ORIG_AP_CD": origin, "DESTN_AP_CD": destination}.get(c, F.col(c)).alias(c) for c in CLEANED], filled.alias("repaired"))
+    rows = clean_segments(segments, large).withColumns({"_before": before, "_after": after})
+    mixed = F.coalesce(F.max(F.col("_before.seq") == F.col("seq")).over(whole), F.lit(False))
+    changes = F.col("PNRHash").isNotNull() & ~F.col("PNRHash").isin([k for k, _ in large.rows if k is not None]) & ~mixed
 
-    place = ["PNRHash", "ORIG_AP_CD", "DESTN_AP_CD"]
-    free = numbered.where(F.col("_after.seq") == F.col("seq") + 2).select("PNRHash", F.col("DESTN_AP_CD").alias("ORIG_AP_CD"), F.col("_after.ORIG_AP_CD").alias("DESTN_AP_CD"), (F.col("seq") + 1).alias("_free"))
+    # a free place lies between two airports, as does a row without a number
+    unnumbered, gap = F.col("seq").isNull(), F.col("_after.seq") == F.col("seq") + 2
+    rows = rows.withColumns({
+        "_changes": changes,
+        "_from": F.when(unnumbered, F.col("ORIG_AP_CD")).when(gap, F.col("DESTN_AP_CD")),
+        "_to": F.when(unnumbered, F.col("DESTN_AP_CD")).when(gap, F.col("_after.ORIG_AP_CD")),
+        "_free": F.when(gap, F.col("seq") + 1),
+    })
+    place = Window.partitionBy(*booking, "_from", "_to")
     # a place is taken only if one row and one gap have these two airports
-    free = free.groupBy(*place).agg(F.count(F.lit(1)).alias("_gaps"), F.first("_free").alias("_free"))
-    unnumbered = single.where("seq is null")
-    rows = unnumbered.groupBy(*place).agg(F.count(F.lit(1)).alias("_rows"))
-    placed = unnumbered.join(free.join(rows, place).where("_gaps = 1 and _rows = 1").select(*place, "_free"), place, "left")
-    placed = placed.select(*[F.col("_free").alias("seq") if c == "seq" else F.col(c) for c in CLEANED], F.col("_free").isNotNull().alias("repaired"))
-    return numbered_out.union(placed).union(unchanged.select(*CLEANED, F.lit(False).alias("repaired")))
+    fits = (F.count("_free").over(place) == 1) & (F.count_if(unnumbered).over(place) == 1) & F.col("_from").isNotNull() & F.col("_to").isNotNull()
+    rows = rows.withColumn("_place", F.when(fits, F.max("_free").over(place)))
+
+    filled = {
+        "seq": F.col("_place"),
+        "ORIG_AP_CD": F.when(F.col("_before.seq") == F.col("seq") - 1, F.col("_before.DESTN_AP_CD")),
+        "DESTN_AP_CD": F.when(F.col("_after.seq") == F.col("seq") + 1, F.col("_after.ORIG_AP_CD")),
+    }
+    new = {c: F.when(F.col("_changes") & F.col(c).isNull(), value) for c, value in filled.items()}
+    repaired = new["seq"].isNotNull() | new["ORIG_AP_CD"].isNotNull() | new["DESTN_AP_CD"].isNotNull()
+    return rows.select(*[F.coalesce(c, new[c]).alias(c) if c in new else F.col(c) for c in CLEANED], repaired.alias("repaired"))
 
 
 # DuckDB SQL stating the result over tables named as the inputs.
