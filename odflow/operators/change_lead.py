@@ -10,7 +10,7 @@ from odflow.functions.text import iso_date
 from odflow.operators import sequences
 from odflow.operators.changes import KEY, dedup_changes, utc_day
 from odflow.operators.journeys import JOURNEY_ROWS_CTE, journey_rows
-from odflow.operators.skew import find_hot_keys, salted_join
+from odflow.operators.skew import broadcast_if_small, find_hot_keys, spread
 from odflow.schemas import SEGMENT_COLUMNS
 
 GROUP = ["change_type", "journey_origin", "journey_destination"]
@@ -23,15 +23,41 @@ def _agreed(column: str):
 
 
 def known_segments(segments: DataFrame, changes: DataFrame) -> DataFrame:
-    """(key, market, booked): the journey market of each segment key, inserts included, and its stored flight date.
+    """(key, market, booked): journey markets of each segment key, inserts included, and its stored flight dates.
 
-    Both are NULL where the key's rows differ.
+    A row has one of the two.
     """
     inserted = changes.where("change_type = 'I'").select(*SEGMENT_COLUMNS)
     stitched = journey_rows(segments.select(*SEGMENT_COLUMNS).unionByName(inserted))
     markets = stitched.select(*KEY, F.struct("journey_origin", "journey_destination").alias("market"), F.lit(None).cast("struct<fl_dt:string>").alias("booked"))
     dates = segments.select(*KEY, F.lit(None).cast(markets.schema["market"].dataType).alias("market"), F.struct("fl_dt").alias("booked"))
-    return markets.union(dates).where("PNRHash is not null and SEG_SEQ_NBR is not null").groupBy(*KEY).agg(_agreed("market").alias("market"), _agreed("booked").alias("booked"))
+    return markets.union(dates).where("PNRHash is not null and SEG_SEQ_NBR is not null")
+
+
+def _agreed_by_key(known: DataFrame) -> DataFrame:
+    """The market and flight date of each segment key; both are NULL where its rows differ."""
+    return known.groupBy(*KEY).agg(_agreed("market").alias("market"), _agreed("booked").alias("booked")).withColumnsRenamed({c: f"_{c}" for c in KEY})
+
+
+def with_known_segments(keyed: DataFrame, segments: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes with ``market`` and ``booked`` of their segment key, in tasks that don't grow with the tables.
+
+    The keys of large bookings, such as the placeholder, can hold many rows. These are summed
+    up before they move, and their changes are spread by id.
+    """
+    stored, changed = find_hot_keys(segments, ["PNRHash"]), find_hot_keys(changes, ["PNRHash"])
+    rows = 2 * stored.total + changed.total
+    large = F.col("PNRHash").isin(sorted({k for k, _ in stored.rows + changed.rows if k is not None}))
+    known = known_segments(segments, changes)
+    others = _agreed_by_key(spread(known.where(~large), rows, *KEY))
+    names = segments.select(*KEY).union(changes.select(*KEY)).where(large).distinct()
+    few = broadcast_if_small(_agreed_by_key(known.where(large)), bound_by=names).withColumnsRenamed({"market": "_market", "booked": "_booked"})
+
+    keyed = keyed.withColumns({"_large": large, "_apart": F.when(large, F.col("change_id").cast("string")).otherwise(F.col("PNRHash"))})
+    keyed = spread(keyed, rows, "_apart", "SEG_SEQ_NBR")
+    joined = keyed.join(others, (F.col("_apart") == F.col("_PNRHash")) & (F.col("SEG_SEQ_NBR") == F.col("_SEG_SEQ_NBR")) & ~F.col("_large"), "left").drop("_PNRHash", "_SEG_SEQ_NBR")
+    joined = joined.join(few, (F.col("PNRHash") == F.col("_PNRHash")) & (F.col("SEG_SEQ_NBR") == F.col("_SEG_SEQ_NBR")), "left")
+    return joined.withColumns({c: F.coalesce(c, f"_{c}") for c in ("market", "booked")})
 
 
 def change_leads(segments: DataFrame, changes: DataFrame) -> DataFrame:
@@ -40,11 +66,10 @@ def change_leads(segments: DataFrame, changes: DataFrame) -> DataFrame:
     A delete has no flight date of its own. It takes that of the key's change before it,
     or of the stored segments.
     """
-    once = dedup_changes(changes)
+    once = dedup_changes(spread(changes, changes.count(), "change_id"))
     keyed = once.where("PNRHash is not null and SEG_SEQ_NBR is not null").withColumn("_key", F.concat_ws("\u0000", *KEY))
     keyed = sequences.with_previous(sequences.range_buckets(keyed, "_key", ["changed_at", "change_id"]), "_key", ["fl_dt"])
-    # the placeholder booking's keys can hold many changes
-    keyed = salted_join(keyed, known_segments(segments, changes), KEY, "left", find_hot_keys(changes, KEY), row_hash=["change_id"])
+    keyed = with_known_segments(keyed, segments, changes)
     before = F.when(F.col("_first"), F.col("booked.fl_dt")).otherwise(F.col("prev_fl_dt"))
     departure = F.when(F.col("change_type") == "D", before).otherwise(F.col("fl_dt"))
     keyed = keyed.select("change_type", "changed_at", departure.alias("fl_dt"), "market.journey_origin", "market.journey_destination")
