@@ -19,9 +19,11 @@ from odflow.operators.markets import MARKET
 from odflow.operators.network import min_legs_between_airports
 from odflow.operators.routes import current_routes
 from odflow.operators.skew import broadcast_if_small
+from odflow.settings import shuffle_partitions
 
 BEST = 3
 MOST_FLIGHTS = 2_000_000  # pairs of airports that every task can hold
+MARKETS_PER_TASK = 1_000  # each market has many routings to search, however small its row
 
 Flights = dict[str, list[tuple[str, int | None]]]
 Way = tuple[int | None, tuple[str, ...]]  # km and airports
@@ -34,6 +36,12 @@ def flight_network(routes: DataFrame, locations: DataFrame) -> DataFrame:
     return known.select(F.col(pair[0]).alias("src"), F.col(pair[1]).alias("dst"), F.coalesce("distance_in_km", "gc_km").cast("long").alias("km"))
 
 
+def _dealt(markets: DataFrame) -> DataFrame:
+    """The markets over as many tasks as their search is worth, not their size."""
+    tasks = max(shuffle_partitions(markets.sparkSession), -(-markets.count() // MARKETS_PER_TASK))
+    return markets.repartition(tasks, *MARKET)
+
+
 def _ranked(routings: DataFrame) -> DataFrame:
     """The best routings of each market: fewest flights, then least km, then lowest text."""
     order = Window.partitionBy(*MARKET).orderBy("flights", F.col("total_km").asc_nulls_last(), "routing")
@@ -42,7 +50,7 @@ def _ranked(routings: DataFrame) -> DataFrame:
 
 def _near_routings(markets: DataFrame, flights: DataFrame, legs: DataFrame, more: int) -> DataFrame:
     """All routings of the markets with ``more`` flights than the fewest, 0 or 1."""
-    ways = markets.select(*MARKET, (F.col("fewest") + more).alias("flights"), F.col("journey_origin").alias("at"), F.col("journey_origin").alias("routing"), F.lit(0).cast("long").alias("total_km"))
+    ways = _dealt(markets).select(*MARKET, (F.col("fewest") + more).alias("flights"), F.col("journey_origin").alias("at"), F.col("journey_origin").alias("routing"), F.lit(0).cast("long").alias("total_km"))
     most = ways.agg(F.max("flights")).first()[0] or 0
     legs = broadcast_if_small(legs.select(F.col("from_airport").alias("at"), F.col("to_airport").alias("journey_destination"), F.col("legs").alias("_left")))
     found = []
@@ -117,7 +125,7 @@ def _far_routings(markets: DataFrame, flights: DataFrame) -> DataFrame:
             found = [(o, d, "-".join(way), len(way) - 1, km) for o, d in zip(*(batch[c] for c in MARKET)) for km, way in best_routings(shared.value, o, d)]
             yield pd.DataFrame(found, columns=[*MARKET, "routing", "flights", "total_km"]).astype({"total_km": "Int64"})
 
-    return markets.select(*MARKET).repartition(*MARKET).mapInPandas(run, "journey_origin string, journey_destination string, routing string, flights int, total_km long")
+    return _dealt(markets.select(*MARKET)).mapInPandas(run, "journey_origin string, journey_destination string, routing string, flights int, total_km long")
 
 
 def alternative_routings(flown: DataFrame, routes: DataFrame, locations: DataFrame) -> DataFrame:

@@ -50,3 +50,12 @@ def test_stored_markets(spark, sf_small):
     assert best.join(markets, ["journey_origin", "journey_destination"]).where("flights = legs").count() == best.count() == markets.count() > 1000
     assert found.where(F.size(F.array_distinct(F.split("routing", "-"))) != F.col("flights") + 1).count() == 0
     assert found.where("journeys > 0").count() > 100
+
+
+def test_markets_are_searched_in_several_tasks(spark):
+    """Rows this small would fit into one task, which would then search them all."""
+    markets = spark.range(500).selectExpr("cast(id as string) journey_origin", "'AAA' journey_destination")
+    flights = spark.createDataFrame([("1", "AAA", 100)], "src string, dst string, km long")
+    found = routings._far_routings(markets, flights)
+    assert found.rdd.getNumPartitions() > 1
+    assert [tuple(r) for r in found.collect()] == [("1", "AAA", "1-AAA", 1, 100)]
