@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from odflow.functions import duckdb_sql
 from odflow.functions.text import itinerary
 from odflow.operators import bookings, changes, distances, routes
-from odflow.operators.skew import HotKeys, add_salt, broadcast_if_small, find_hot_keys, salted_join
+from odflow.operators.skew import HotKeys, add_salt, broadcast_if_small, find_hot_keys, salted_join, spread
 from odflow.settings import HOST_CARRIER
 from odflow.sources.tables import OdTables
 
@@ -217,14 +217,35 @@ def od_report(
     return report_from_legs(legs, exceptions, host, factor, hot)
 
 
-def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
+def _repeating_columns(host: str) -> dict[str, "F.Column"]:
+    """The report columns that only repeat others, and how."""
+    is_host = F.col("IssueAirlineCode") == host
+    way = itinerary("point_of_commencement", "IssueAirlineCode", "point_of_finish")
+    return {
+        "online_od": F.when(is_host, F.col("true_od")),
+        "true_od_iteinerary": way,
+        "online_od_iteinerary": F.when(is_host, way),
+        "online_od_distance": F.when(is_host, F.col("true_od_distance")),
+    }
+
+
+def compare_reports(old: DataFrame, new: DataFrame, host: str = HOST_CARRIER) -> DataFrame:
     """Rows that one of two reports has more often, with old_copies and new_copies; NULL equals NULL.
 
-    Copies are counted before the one shuffle, so a row with very many copies is no burden.
+    The rows of a booking move together, so that what they have in common takes little room.
+    Those of hot bookings are spread over all tasks instead, and their copies counted before.
+    Columns that repeat others move only where they don't.
     """
     both = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    hot = find_hot_keys(both, ["PNR"])
+    repeating = _repeating_columns(host)
+    both = both.withColumns({c: F.when(~F.col(c).eqNullSafe(usual), F.struct(c)) for c, usual in repeating.items()})
     copies = [F.count_if(F.col("_new") == k).alias(name) for k, name in enumerate(("old_copies", "new_copies"))]
-    return both.groupBy(*old.columns).agg(*copies).where("old_copies <> new_copies")
+    is_hot = F.col("PNR").isNull() | F.col("PNR").isin([r[0] for r in hot.rows if r[0] is not None])
+    together = spread(both.where(~is_hot), hot.total, "PNR")
+    counts = [rows.groupBy(*old.columns).agg(*copies) for rows in (together, both.where(is_hot))]
+    found = counts[0].union(counts[1]).where("old_copies <> new_copies")
+    return found.withColumns({c: F.when(F.col(c).isNull(), usual).otherwise(F.col(c)[c]) for c, usual in repeating.items()})
 
 
 def od_report_interactive(

@@ -66,11 +66,12 @@ def publish_table(df: DataFrame, name: str) -> DataFrame:
 
     If writing fails, the name still stands for the old rows. The old files stay for
     readers that have begun on them; removing them is left to the folder's housekeeping.
-    The columns of a published table can't change.
+    The columns of a published table can't change. Booking references hardly repeat, so
+    the files are compressed by a method that makes such text smaller as well.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     saved = spark.read.schema(df.schema).parquet(path)
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path, "parquet", saved.schema)

@@ -1,5 +1,8 @@
 """Physical plans of the flagship report: no Python, pruned scans, broadcast lookups."""
 
+import re
+
+from odflow import schemas
 from odflow.operators import journeys
 from odflow.operators.skew import HotKeys
 from odflow.plans import report
@@ -46,3 +49,16 @@ def test_journeys_shuffle_the_segments_once(spark, sf_small):
     top = segments.groupBy("PNRHash").count().orderBy("count", ascending=False).first()["PNRHash"]
     plan = _plan(journeys.journey_segments(segments.where(segments["PNRHash"] != top)))
     assert plan.count("Exchange hashpartitioning") == 1 and "ExistingRDD" not in plan
+
+
+def test_compared_reports_move_each_booking_as_a_whole(spark):
+    """Made-up rows: one booking holds most of them, one row has no booking, and one changes its number of copies."""
+    def row(booking, route):
+        return (booking, "EY", "1", route, None, "AAA", "BBB", 100, "AAA-EY-BBB", None, "rule", 100, None)
+
+    same = [row("HOT", str(n)) for n in range(200)] + [row(f"B{n}", "1") for n in range(40)] + [row(None, "1")]
+    old = spark.createDataFrame([*same, row("B1", "1"), row("HOT", "1"), row(None, "2")], schemas.REPORT)
+    new = spark.createDataFrame([*same, row("B2", "2")], schemas.REPORT)
+    found = report.compare_reports(old, new)
+    assert {(r.PNR, r.true_od, r.old_copies, r.new_copies) for r in found.collect()} == {("B1", "1", 2, 1), ("HOT", "1", 2, 1), (None, "2", 1, 0), ("B2", "2", 0, 1)}
+    assert re.search(r"hashpartitioning\(PNR#\d+, \d+\)", _plan(found))
