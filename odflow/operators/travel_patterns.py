@@ -6,15 +6,17 @@ take no part. All others are short.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+import itertools
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from odflow.functions.text import iso_date
+from odflow.functions.text import iso_date, sequence_number
 from odflow.operators import sequences
-from odflow.operators.journeys import journey_rows
-from odflow.operators.shared_bookings import unshared_segments
-from odflow.operators.skew import spread
+from odflow.operators.journeys import ORDER, journey_rows
+from odflow.operators.skew import broadcast_if_small, spread, task_count
+from odflow.schemas import SEGMENT_COLUMNS
 
 MARKET = ["journey_origin", "journey_destination"]
 LEAST_SHARE = 10_000  # a common sequence is in one of so many bookings
@@ -50,25 +52,59 @@ def return_trip_markets(segments: DataFrame) -> DataFrame:
     )
 
 
+def _with_stops(bookings: DataFrame) -> DataFrame:
+    """Add the airports that the rows ``ends`` (seq, o, d) visit, in order; one that follows itself counts once."""
+    stops = F.filter(F.flatten(F.transform(F.sort_array("ends"), lambda x: F.array(x["o"], x["d"]))), lambda x: x.isNotNull())
+    return bookings.withColumn("stops", stops).withColumn("stops", F.filter("stops", lambda x, k: (k == 0) | (x != F.get("stops", k - 1))))
+
+
 def stop_lists(segments: DataFrame) -> DataFrame:
-    """(PNRHash, stops): the airports that each booking visits, in order; one that follows itself counts once."""
-    ends = F.sort_array(F.collect_list(F.struct("seq", "ORIG_AP_CD", "DESTN_AP_CD")))
-    lists = segments.withColumn("seq", F.col("SEG_SEQ_NBR").cast("int")).groupBy("PNRHash").agg(ends.alias("ends"))
-    stops = F.filter(F.flatten(F.transform("ends", lambda x: F.array(x["ORIG_AP_CD"], x["DESTN_AP_CD"]))), lambda x: x.isNotNull())
-    lists = lists.select("PNRHash", stops.alias("stops"))
-    return lists.select("PNRHash", F.filter("stops", lambda x, k: (k == 0) | (x != F.get("stops", k - 1))).alias("stops"))
+    """(stops, bookings): each list of airports that bookings visit, in order, and how many visit it.
+
+    All rows of a booking meet in one task. Only hot bookings are cut into parts, and those
+    that are not shared are put together again.
+    """
+    kept = segments.select(*SEGMENT_COLUMNS).where("PNRHash is not null").withColumn("seq", sequence_number("SEG_SEQ_NBR")).where("seq is not null")
+
+    def flagged(rows: DataFrame, w: WindowSpec) -> DataFrame:
+        repeats = rows.withColumn("_repeats", F.col("seq").eqNullSafe(F.lag("seq").over(w)))
+        return repeats.withColumn("shared", F.max("_repeats").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+
+    rows = sequences.range_buckets(kept, "PNRHash", ORDER, distinct_rows=True, prepare=flagged)
+    end = F.when(~F.col("shared"), F.struct("seq", F.col("ORIG_AP_CD").alias("o"), F.col("DESTN_AP_CD").alias("d")))
+    parts = rows.groupBy("PNRHash", sequences.BUCKET).agg(F.collect_list(end).alias("ends"), F.first("shared").alias("shared"))
+    whole = F.col(sequences.BUCKET) == 0
+    parts = _with_stops(parts.where(~whole | ~F.col("shared"))).select(
+        F.when(~whole, F.col("PNRHash")).alias("part_of"), "shared", F.when(~whole, F.col("ends")).alias("ends"), F.when(whole, F.col("stops")).alias("stops")
+    )
+    counts = parts.groupBy("part_of", "shared", "ends", "stops").agg(F.count(F.lit(1)).alias("bookings")).checkpoint()
+    cut = counts.where("part_of is not null").groupBy("part_of").agg(F.flatten(F.collect_list("ends")).alias("ends"), F.bool_or("shared").alias("shared"))
+    cut = cut.where(~F.col("shared") & (F.size("ends") == F.size(F.array_distinct("ends.seq"))))
+    return counts.where("part_of is null").select("stops", "bookings").union(_with_stops(cut).select("stops", F.lit(1).cast("long")))
 
 
 def common_stop_sequences(segments: DataFrame) -> DataFrame:
     """Sequences of three or more stops that at least two bookings, and one in 10,000, visit in that order.
 
     Other stops may lie between. The sequences are grown stop by stop, each only within
-    the bookings that contain its beginning.
+    the lists that contain its beginning. So common ones number at most some thousands of
+    times the sequences of one booking, however many bookings there are.
     """
-    lists = stop_lists(unshared_segments(segments)).select(F.transform("stops", lambda x: F.array(x)).alias("sequence")).checkpoint()
-    bookings, long_ones, longest = lists.agg(F.count(F.lit(1)), F.count_if(F.size("sequence") > 2), F.max(F.size("sequence"))).first()
-    least = max(2, -(-bookings // LEAST_SHARE))
-    # half a booking less, so that rounding can't raise the bound
-    span = PrefixSpan(minSupport=min(1.0, (least - 0.5) / max(long_ones, 1)), maxPatternLength=max(longest or 0, 3))
-    found = span.findFrequentSequentialPatterns(lists.where(F.size("sequence") > 2)).where((F.size("sequence") > 2) & (F.col("freq") >= least))
-    return found.select(F.array_join(F.flatten("sequence"), "-").alias("stops"), F.size("sequence").alias("length"), F.col("freq").alias("bookings"))
+    lists = stop_lists(segments)
+    least = max(2, -(-(lists.agg(F.sum("bookings")).first()[0] or 0) // LEAST_SHARE))
+    start = F.array().cast("array<string>").alias("sequence")
+    grown = lists.where(F.size("stops") > 2).select(start, F.col("stops").alias("rest"), "bookings")
+    grown = grown.repartition(task_count(grown.sparkSession, grown.count()))
+    found = []
+    for length in itertools.count(1):
+        # what follows the first visit, so each list counts once for a sequence
+        longer = grown.select("sequence", "rest", "bookings", F.explode(F.array_distinct("rest")).alias("stop"))
+        common = longer.groupBy("sequence", "stop").agg(F.sum("bookings").alias("common")).where(F.col("common") >= least).checkpoint()
+        if length > 2:
+            found.append(common.select(F.concat("sequence", F.array("stop")).alias("stops"), F.col("common").alias("bookings")))
+            if common.isEmpty():
+                break
+        after = F.slice("rest", F.array_position("rest", F.col("stop")).cast("int") + 1, F.size("rest"))
+        grown = longer.join(broadcast_if_small(common.drop("common")), ["sequence", "stop"]).select(F.concat("sequence", F.array("stop")).alias("sequence"), after.alias("rest"), "bookings")
+        grown = grown.where(F.size("rest") > F.greatest(F.lit(0), F.lit(2 - length))).checkpoint()
+    return reduce(DataFrame.union, found).select(F.array_join("stops", "-").alias("stops"), F.size("stops").alias("length"), "bookings")

@@ -74,3 +74,16 @@ def test_return_trips_move_the_segments_once(spark):
     assert [tuple(r) for r in found.collect()] == [("AAA", "BBB", 1, 1, 4.0)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "LeftAnti" not in plan
+
+
+def test_stop_lists_of_large_bookings(spark):
+    """Bookings made up for this test: two so large that they are cut into parts, one of them shared, and small ones."""
+    def row(booking, number, origin, destination, flight="1"):
+        return (booking, str(number), origin, destination, "EY", flight, "EY", "2026-01-01")
+
+    long_one = [row("L", n, f"A{n:03d}", f"A{n + 1:03d}") for n in range(400)]
+    shared = [row("S", n, "AAA", "BBB") for n in range(1, 400)] + [row("S", 1, "AAA", "BBB", "2")]
+    small = [row(f"B{k}", n, *ends) for k in range(3) for n, ends in ((1, ("AAA", "BBB")), (2, ("BBB", "AAA")))]
+    segments = spark.createDataFrame(long_one + shared + small + small, schemas.SEGMENTS)
+    found = {(tuple(r.stops), r.bookings) for r in travel_patterns.stop_lists(segments).collect()}
+    assert found == {(tuple(f"A{n:03d}" for n in range(401)), 1), (("AAA", "BBB", "AAA"), 3)}
